@@ -1,0 +1,88 @@
+"""Alternating least squares over rating blocks, one Spark stage per side and iteration.
+
+It fits the same model as MLlib's ``ALS`` and is used for what that estimator cannot do: split a
+hot movie over many tasks, start from given vectors, work in double precision, report errors between
+iterations and advance many fits with one shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Iterator, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from reelrank.operators.als_tasks import STEP_ROWS, Trial, send_given_vectors, solve_block
+from reelrank.operators.blocks import MESSAGES, Message, RatingBlocks
+from reelrank.sources.scratch import checkpoint
+
+
+class Solver:
+    """Runs one or more numbered trials that advance together.
+
+    Its results are *solved rows*, one per ``side``, ``trial`` and ``id``, with the id's
+    ``features`` and these sums over its ratings:
+
+    * ``rating_count`` and ``squared_error`` of the training ratings;
+    * ``squared_lengths`` of both vectors of each training rating;
+    * ``held_out_count`` and ``held_out_error`` of the held-out ratings that are no cold starts.
+    """
+
+    def __init__(self, blocks: RatingBlocks, trials: Mapping[int, Trial]) -> None:
+        self._blocks = blocks
+        self._trials = dict(trials)
+
+    def random_start(self, seed: int) -> DataFrame:
+        """Movie vectors (``trial``, ``id``, ``features``) that depend on id and seed alone.
+
+        Small random entries around one shared direction, which stands for the general level of
+        the ratings, need about half the iterations of a start without it.
+        """
+        ranks = ", ".join(f"{number}, {t.factor_rank}" for number, t in self._trials.items())
+        entry = f"if(i = 1, 2D, 0D) + 0.2D * xxhash64(id, i, {seed:d}L) / pow(2, 63)"
+        return (
+            self._blocks.ids("movie")
+            .selectExpr("id", f"explode(map({ranks})) AS (trial, length)")
+            .selectExpr("trial", "id", f"transform(sequence(1, length), i -> {entry}) AS features")
+        )
+
+    def run(
+        self, movies: DataFrame, stops: Collection[int], with_users: bool = False
+    ) -> Iterator[tuple[int, DataFrame]]:
+        """Iterate from some movie vectors, yielding the movies' solved rows at each stop.
+
+        An iteration solves all users and then all movies, and ends in a checkpoint. With
+        ``with_users`` the rows of the last stop include the users.
+        """
+        last = max(stops)
+        to_users = self._send("movie", movies)
+        for done in range(1, last + 1):
+            report_users = with_users and done == last
+            to_movies = self._step("user", to_users, report_users)
+            if report_users:
+                to_movies = checkpoint(to_movies)
+            to_users = checkpoint(self._step("movie", to_movies, done in stops))
+            if report_users:
+                yield done, _solved("user", to_movies).union(_solved("movie", to_users))
+            elif done in stops:
+                yield done, _solved("movie", to_users)
+
+    def solve_once(self, side: str, fixed_side: str, fixed: DataFrame) -> DataFrame:
+        """The solved rows of one side, given vectors of the other."""
+        return _solved(side, self._step(side, self._send(fixed_side, fixed), report=True))
+
+    def _send(self, side: str, vectors: DataFrame) -> DataFrame:
+        block = self._blocks.block_of(side).alias("block")
+        function = partial(send_given_vectors, self._trials)
+        rows = vectors.select(block, "trial", "id", "features")
+        return self._blocks.apply(side, rows, function, MESSAGES)
+
+    def _step(self, side: str, rows: DataFrame, report: bool) -> DataFrame:
+        messages = rows.where("block IS NOT NULL").selectExpr(*Message._fields)
+        function = partial(solve_block, self._trials, report)
+        return self._blocks.apply(side, messages, function, STEP_ROWS)
+
+
+def _solved(side: str, rows: DataFrame) -> DataFrame:
+    columns = [name for name in rows.columns if name not in Message._fields]
+    return rows.where("block IS NULL").selectExpr(f"'{side}' AS side", "trial", *columns)

@@ -1,0 +1,151 @@
+"""What one task of alternating least squares does with its block and the messages sent to it."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reelrank.operators.arrays import grouped, positions_in, to_lists, to_vectors
+from reelrank.operators.blocks import MESSAGES, Block, Message, message_contents, message_table
+from reelrank.operators.least_squares import (
+    Problems,
+    errors_from_moments,
+    solve_moments,
+    with_zero_row,
+)
+
+# A step returns messages and, if asked, solved rows. The latter have no block.
+STEP_ROWS = f"""{MESSAGES}, id bigint, features array<double>, rating_count bigint,
+    squared_error double, squared_lengths double, held_out_count bigint, held_out_error double"""
+
+
+class Trial(NamedTuple):
+    """One fit. The ratings of ``held_out_fold`` are only evaluated, never learned from."""
+
+    factor_rank: int
+    reg_param: float
+    held_out_fold: int | None = None
+    dtype: type = np.float64
+
+
+def send_given_vectors(
+    trials: dict[int, Trial], block: Block, lane: range, rows: pa.Table
+) -> pa.Table:
+    """Messages with the vectors in ``rows``; the block's other ids get zeros."""
+    messages: list[Message] = []
+    for number in filter(trials.__contains__, lane):
+        length = trials[number].factor_rank
+        given = to_vectors(rows.filter(pc.equal(rows["trial"], number)))
+        vectors = np.zeros((len(block.ids), length), trials[number].dtype)
+        vectors[np.searchsorted(block.ids, given.ids)] = given.values.reshape(-1, length)
+        messages.extend(block.send(number, vectors))
+    return message_table(messages)
+
+
+def solve_block(
+    trials: dict[int, Trial], report: bool, block: Block, lane: range, received: pa.Table
+) -> pa.Table:
+    """Solve the block's ids for each trial of a lane, as rows of ``STEP_ROWS``."""
+    training = cache(lambda held_out_fold: _problems(block, block.fold != held_out_fold))
+    messages: list[Message] = []
+    reports = [_solved_rows(0, block.ids[:0], np.empty((0, 0)), *np.empty((2, 0, 3)))]
+    for number in filter(trials.__contains__, lane):
+        trial = trials[number]
+        step = _Step(block, number, trial, training(trial.held_out_fold), received)
+        messages.extend(step.messages())
+        if report:
+            reports.append(step.report())
+    return pa.concat_tables([message_table(messages), *reports], promote_options="default")
+
+
+class _Step:
+    """One trial's half iteration in one block."""
+
+    def __init__(
+        self, block: Block, number: int, trial: Trial, training: Problems, received: pa.Table
+    ) -> None:
+        self._block, self._number, self._trial, self._training = block, number, trial, training
+        ids, numbers = message_contents(received, number, False, trial.dtype)
+        order = np.argsort(ids, kind="stable")
+        self._partner_ids = ids[order]
+        self._partners = with_zero_row(numbers.reshape(-1, trial.factor_rank)[order])
+        self._vectors = training.solve(self._partners, trial.reg_param)
+        self._hot_rows, self._hot_moments = self._add_up_hot_ids(received)
+        self._vectors[self._hot_rows] = solve_moments(self._hot_moments[:, 0], trial.reg_param)
+
+    def messages(self) -> Iterator[Message]:
+        """The new vectors for the blocks that hold their ratings, and moments for hot partners."""
+        block = self._block
+        yield from block.send(self._number, self._vectors)
+        if len(block.summed):
+            hot, owner = np.unique(block.partner[block.summed], return_inverse=True)
+            own_rows, own = block.owners()[block.summed], with_zero_row(self._vectors)
+            moments = self._moments(block.summed, len(hot), owner, own_rows, own)
+            hot_ids = self._partner_ids[hot]
+            for target, rows in grouped(block.partner_block[hot]):
+                yield Message(target, self._number, True, hot_ids[rows], moments[rows])
+
+    def report(self) -> pa.Table:
+        """The new vectors with their errors."""
+        block, vectors, hot = self._block, self._vectors, self._hot_rows
+        held_out = _problems(block, block.fold == self._trial.held_out_fold)
+        errors = [part.errors(self._partners, vectors) for part in (self._training, held_out)]
+        for part in range(self._hot_moments.shape[1]):
+            errors[part][hot] = errors_from_moments(self._hot_moments[:, part], vectors[hot])
+        return _solved_rows(self._number, block.ids, vectors, *errors)
+
+    def _add_up_hot_ids(self, received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and moments of the own hot ids: what was sent, plus the few ratings held here."""
+        block, width = self._block, self._trial.factor_rank + 2
+        ids, numbers = message_contents(received, self._number, True, np.float64)
+        rows, received_for = np.unique(np.searchsorted(block.ids, ids), return_inverse=True)
+        if not len(rows):
+            return rows, np.empty((0, 1, width, width))
+        owner = positions_in(rows, block.owners())
+        held = np.flatnonzero(owner >= 0)
+        moments = self._moments(held, len(rows), owner[held], block.partner[held], self._partners)
+        np.add.at(moments, received_for, numbers.reshape(len(ids), *moments.shape[1:]))
+        return rows, moments
+
+    def _moments(
+        self,
+        picked: np.ndarray,
+        size: int,
+        owner: np.ndarray,
+        partner: np.ndarray,
+        partners: np.ndarray,
+    ) -> np.ndarray:
+        """Per owner, moments of the picked training ratings and of any held-out ones."""
+        held_out = self._block.fold[picked] == self._trial.held_out_fold
+        rating = self._block.rating[picked]
+        parts = [~held_out] if self._trial.held_out_fold is None else [~held_out, held_out]
+        problems = (Problems(size, owner[part], partner[part], rating[part]) for part in parts)
+        return np.stack([part.moments(partners) for part in problems], axis=1)
+
+
+def _problems(block: Block, picked: np.ndarray) -> Problems:
+    owner = block.owners()[picked]
+    return Problems(len(block.ids), owner, block.partner[picked], block.rating[picked])
+
+
+def _solved_rows(
+    trial: int, ids: np.ndarray, vectors: np.ndarray, training: np.ndarray, held_out: np.ndarray
+) -> pa.Table:
+    count, error, partner_lengths = training.T
+    return pa.table(
+        {
+            "trial": np.full(len(ids), trial, np.int32),
+            "id": ids,
+            "features": to_lists(vectors.astype(np.float64)),
+            "rating_count": count.astype(np.int64),
+            "squared_error": error,
+            "squared_lengths": partner_lengths + count * np.nansum(vectors**2, axis=1),
+            "held_out_count": held_out[:, 0].astype(np.int64),
+            "held_out_error": held_out[:, 1],
+        }
+    )

@@ -1,0 +1,205 @@
+"""Approximate best matches through an inverted file.
+
+The right-hand vectors are divided into about sqrt(n) cells, and each left-hand vector is scored
+only against the few cells that suit it best. Every row takes part in the search. A bounded sample
+serves only to place the cells and to learn how many of them the wanted recall needs.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.limits import Limits, parts_needed
+from reelrank.model import DEFAULT_SEED
+from reelrank.operators.arrays import Vectors, flattened, grouped, slices, to_lists, to_vectors
+from reelrank.operators.ordering import top_per_group
+from reelrank.operators.tiles import (
+    CHUNK_SCORES,
+    LEFT,
+    RIGHT,
+    Tile,
+    each_shard,
+    map_tiles,
+    measure,
+    product,
+    shard,
+)
+from reelrank.operators.top_k import (
+    MATCHES,
+    best_in_tile,
+    cells_reaching,
+    keep_best,
+    kth_best_floor,
+    merge_matches,
+)
+from reelrank.sources.scratch import materialize
+
+_SAMPLE_PER_CELL = 48
+_MAX_SAMPLE_VALUES = 4_000_000
+_TRIAL_QUERIES = 500
+_LLOYD_STEPS = 4
+
+# Per cell, its members' ids and their vectors as columns.
+_Index = dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+class Cells(NamedTuple):
+    """Cell ``centres``, one per row, and how many cells each search ``probes``."""
+
+    centres: np.ndarray
+    probes: int = 1
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell with the nearest centre, for each vector."""
+        half_lengths = (self.centres**2).sum(axis=1) / 2
+        return np.concatenate([(s - half_lengths).argmax(axis=1) for s in self._scores(vectors)])
+
+    def to_search(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector the cells whose centres score highest with it, the best one first."""
+        kept = [0, self.probes - 1]
+        return np.concatenate(
+            [np.argpartition(-s, kept, axis=1)[:, : self.probes] for s in self._scores(vectors)]
+        )
+
+    def _scores(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        for chunk in slices(len(vectors), CHUNK_SCORES // len(self.centres)):
+            yield vectors[chunk] @ self.centres.T
+
+
+def approximate_matches(
+    left: DataFrame, right: DataFrame, k: int, recall: float, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Like ``top_matches``, but only about the share ``recall`` of the matches are the true best.
+
+    Scores are exact, and every left id gets ``k`` matches if the right table has as many. The
+    cells are broadcast within ``Limits.broadcast_values`` and shuffled to their searches beyond.
+    """
+    spark = left.sparkSession
+    # Of equal vectors only the k smallest ids can ever be chosen, so copies cannot swell a cell.
+    right = materialize(top_per_group(right, "features", ["id"], k).drop("place"), "candidates")
+    left_rows, right_rows, length = measure(left, right)
+    if not left_rows or not right_rows:
+        return spark.createDataFrame([], MATCHES)
+    wanted = min(_SAMPLE_PER_CELL * math.isqrt(right_rows), _MAX_SAMPLE_VALUES // max(length, 1))
+    members = _sample(right, right_rows, max(wanted, 4 * k), seed)
+    queries = _sample(left, left_rows, _TRIAL_QUERIES, seed)
+    cells = _calibrated(_placed(members, k, seed), queries, members, k, recall)
+    if right_rows * length <= Limits.of(spark).broadcast_values:
+        return _search_broadcast(left, left_rows, to_vectors(right.toArrow()), cells, k)
+    return _search_shuffled(left, right, cells, k)
+
+
+def _sample(vectors: DataFrame, rows: int, wanted: int, seed: int) -> Vectors:
+    return to_vectors(vectors.sample(fraction=min(1.0, wanted / rows), seed=seed).toArrow())
+
+
+def _placed(sample: Vectors, k: int, seed: int) -> Cells:
+    """K-means centres, without those whose cell might not fill a list of ``k``."""
+    values = sample.values
+    count = max(1, len(values) // _SAMPLE_PER_CELL)
+    cells = Cells(np.random.default_rng(seed).choice(values, count, replace=False))
+    for _ in range(_LLOYD_STEPS):
+        cells = Cells(np.array([values[rows].mean(axis=0) for _, rows in grouped(cells.home(values))]))
+    sizes = np.bincount(cells.home(values), minlength=len(cells.centres))
+    filled = np.flatnonzero(sizes >= k)
+    return Cells(cells.centres[filled if len(filled) else [0]])
+
+
+def _calibrated(cells: Cells, queries: Vectors, members: Vectors, k: int, recall: float) -> Cells:
+    """The cells with as many probes as the recall takes within the sample.
+
+    The best matches in the whole table are better still, and lie in no more cells.
+    """
+    exact = pa.Table.from_batches(best_in_tile(Tile(queries, members, np.empty(0, int)), k))
+    query = np.searchsorted(queries.ids, exact["id"].to_numpy())
+    home = cells.home(members.values[np.searchsorted(members.ids, exact["match_id"].to_numpy())])
+    cell_ranks = (-queries.values @ cells.centres.T).argsort(axis=1).argsort(axis=1)
+    needed = math.ceil(np.quantile(cell_ranks[query, home], recall)) + 1
+    return Cells(cells.centres, min(max(needed, 2), len(cells.centres)))
+
+
+def _search_broadcast(
+    left: DataFrame, left_rows: int, right: Vectors, cells: Cells, k: int
+) -> DataFrame:
+    context = left.sparkSession.sparkContext
+    by_cell = grouped(cells.home(right.values))
+    index = context.broadcast(
+        {cell: (right.ids[rows], right.values[rows].T.copy()) for cell, rows in by_cell}
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _search_cells(to_vectors(batch), index.value, cells, k)
+
+    tasks = parts_needed(left_rows, Limits.of(left.sparkSession).tile_rows)
+    return left.repartition(max(tasks, context.defaultParallelism), "id").mapInArrow(search, MATCHES)
+
+
+def _search_cells(queries: Vectors, index: _Index, cells: Cells, k: int) -> pa.RecordBatch:
+    """Each query's best cell sets a bar, so its other cells add only a few candidates."""
+    probed = cells.to_search(queries.values)
+    floors = np.full(len(queries.ids), -np.inf)
+    found = []
+    for sets_bar, columns in ((True, probed[:, :1]), (False, probed[:, 1:])):
+        for cell, positions in grouped(columns.ravel()):
+            if cell not in index:
+                continue
+            rows = positions // columns.shape[1]
+            member_ids, members = index[cell]
+            scores = product(queries.values[rows], members)
+            if sets_bar:
+                floors[rows] = kth_best_floor(scores, k)
+            at = cells_reaching(scores, floors[rows])
+            found.append((queries.ids[rows[at[0]]], member_ids[at[1]], scores[at]))
+    ids, match_ids, scores = map(np.concatenate, zip(*found))
+    return keep_best(ids, match_ids, scores, scores, k)
+
+
+def _search_shuffled(left: DataFrame, right: DataFrame, cells: Cells, k: int) -> DataFrame:
+    """One grid of tiles per cell, sized by how many members and searches that cell has."""
+    members = right.withColumns({"role": F.lit(RIGHT), "cells": _cells_of(cells, is_member=True)})
+    searches = left.withColumns({"role": F.lit(LEFT), "cells": _cells_of(cells, is_member=False)})
+    placed = materialize(members.unionByName(searches), "cells").select(
+        "role", "id", "features", F.explode("cells").alias("cell")
+    )
+    layout, tiles = _tile_layout(placed)
+    is_left = F.col("role") == LEFT
+    height, width, copy = F.col("height"), F.col("width"), F.col("copy")
+    row = F.when(is_left, shard("id", height)).otherwise(copy)
+    column = F.when(is_left, copy).otherwise(shard("id", width))
+    rows = (
+        placed.join(F.broadcast(layout), "cell")
+        .withColumn("copy", each_shard(F.when(is_left, width).otherwise(height)))
+        .select((F.col("first_tile") + row * width + column).alias("tile"), "role", "id", "features")
+    )
+    return merge_matches(map_tiles(rows, tiles, partial(best_in_tile, k=k), MATCHES), k)
+
+
+def _cells_of(cells: Cells, is_member: bool) -> Column:
+    def assign(features: pa.Array) -> pa.Array:
+        vectors = flattened(features).astype(np.float64).reshape(len(features), -1)
+        chosen = cells.home(vectors)[:, None] if is_member else cells.to_search(vectors)
+        return to_lists(chosen.astype(np.int32))
+
+    return F.arrow_udf(assign, "array<int>")("features")
+
+
+def _tile_layout(placed: DataFrame) -> tuple[DataFrame, int]:
+    """Each cell's grid of tiles, and the number of tiles. The sample size bounds the cells."""
+    spark = placed.sparkSession
+    tile_rows = Limits.of(spark).tile_rows
+    sizes = placed.groupBy("cell").agg(*(F.count_if(F.col("role") == r) for r in (LEFT, RIGHT)))
+    grids, tiles = [], 0
+    for cell, searches, members in sizes.collect():
+        height, width = parts_needed(searches, tile_rows), parts_needed(members, tile_rows)
+        grids.append((cell, height, width, tiles))
+        tiles += height * width
+    return spark.createDataFrame(grids, "cell int, height int, width int, first_tile int"), tiles

@@ -1,0 +1,55 @@
+"""Conversions between Arrow columns and NumPy arrays, for code that runs inside tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+class Vectors(NamedTuple):
+    """Ascending ``ids`` and their vectors, the rows of the double matrix ``values``."""
+
+    ids: np.ndarray
+    values: np.ndarray
+
+
+def flattened(lists: pa.ChunkedArray) -> np.ndarray:
+    """The entries of a list column, one list after the other."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+
+
+def to_vectors(rows: pa.Table) -> Vectors:
+    """The ``id`` and ``features`` columns of some rows."""
+    ids = rows["id"].to_numpy()
+    entries = flattened(rows["features"]).astype(np.float64)
+    order = np.argsort(ids)
+    return Vectors(ids[order], entries.reshape(len(ids), len(entries) // max(len(ids), 1))[order])
+
+
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a list column with one list per row."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def positions_in(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands in a non-empty sorted array; -1 if it is absent."""
+    positions = np.searchsorted(ascending, wanted).clip(max=len(ascending) - 1)
+    return np.where(ascending[positions] == wanted, positions, -1)
+
+
+def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key with the ascending positions at which it occurs."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+def slices(length: int, step: int) -> Iterator[slice]:
+    """Consecutive slices of ``step`` items, at least one each, that cover ``length``."""
+    step = max(step, 1)
+    return (slice(start, start + step) for start in range(0, length, step))

@@ -1,0 +1,268 @@
+"""The rating matrix cut into blocks of users and blocks of movies, for iterative fitting.
+
+The ratings are shuffled into their blocks once. After that only vectors move: each goes once to
+every block of the other side that needs it, not once per rating.
+
+A *hot* user or movie would overload its block, so its ratings are not sent there. They stay with
+their other end, whose block adds them up and sends the hot id one partial sum. Where both ends are
+hot, the one with fewer ratings keeps the rating.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.ratings import PAIR
+from reelrank.limits import Limits, parts_needed, partitions_for
+from reelrank.operators.arrays import flattened, grouped, to_lists
+from reelrank.operators.statistics import rating_counts
+from reelrank.operators.tiles import each_shard, shard
+from reelrank.sources.scratch import materialize
+
+OTHER_SIDE = {"user": "movie", "movie": "user"}
+MESSAGES = "block int, trial int, is_sum boolean, ids binary, numbers binary"
+
+_PACKED = """side string, block int, ids array<bigint>, held array<int>, partner array<int>,
+    rating array<double>, fold array<int>, summed array<int>, partner_block array<int>,
+    route_block array<int>, route_row array<int>"""
+
+# The threshold for being hot rises with the data so that no side has more hot ids than this.
+_MAX_HOT_IDS = 100_000
+# Fewer ratings than this are not worth a task of their own.
+_MIN_TASK_RATINGS = 120_000
+
+
+class Message(NamedTuple):
+    """Vectors, or partial sums for hot ids, on their way to a block of the other side."""
+
+    block: int
+    trial: int
+    is_sum: bool
+    ids: np.ndarray
+    numbers: np.ndarray
+
+
+class Block(NamedTuple):
+    """One block as a task sees it. A *partner* is the other end of a rating.
+
+    Attributes:
+        ids: The block's own ids, ascending.
+        held: Per own id, how many of its ratings the block holds. Ratings are in that order.
+        partner: Per rating, the partner's position among the block's partners by ascending id.
+        rating: Per rating, its value.
+        fold: Per rating, its fold.
+        summed: Positions of the ratings that this block adds up for a hot partner.
+        partner_block: Per partner, its block.
+        route_block: With ``route_row``, which block of the other side needs which own vector.
+    """
+
+    ids: np.ndarray
+    held: np.ndarray
+    partner: np.ndarray
+    rating: np.ndarray
+    fold: np.ndarray
+    summed: np.ndarray
+    partner_block: np.ndarray
+    route_block: np.ndarray
+    route_row: np.ndarray
+
+    def owners(self) -> np.ndarray:
+        """Per rating, the position of its own id."""
+        return np.repeat(np.arange(len(self.ids)), self.held)
+
+    def send(self, trial: int, vectors: np.ndarray) -> Iterator[Message]:
+        """The messages that take the vectors of the block's own ids where they are needed."""
+        for block, routes in grouped(self.route_block):
+            rows = self.route_row[routes]
+            yield Message(block, trial, False, self.ids[rows], vectors[rows])
+
+
+BlockFunction = Callable[[Block, range, pa.Table], pa.Table]
+
+
+class RatingBlocks:
+    """Current ratings, packed once by user and once by movie.
+
+    Several ``trials`` (fits of the same ratings) can share the blocks and every shuffle. While
+    there are fewer blocks than cores, each block is copied to several *lanes* that divide the
+    trials among them. A *task* is one block in one lane.
+    """
+
+    def __init__(self, ratings: DataFrame, fold: Column | int = 0, trials: int = 1) -> None:
+        spark = ratings.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        ids = (F.col(name).cast("bigint") for name in PAIR)
+        values = F.col("rating").cast("double"), F.lit(fold).cast("int").alias("fold")
+        ratings = materialize(ratings.select(*ids, *values), "ratings")
+        total = ratings.count()
+        threshold = max(Limits.of(spark).hot_ratings, total // _MAX_HOT_IDS)
+        self._counts = {}
+        for side, hot in _hot_ids(ratings, total, threshold).items():
+            ratings = _with_heat(ratings, side, hot)
+            load = total - sum(count - threshold for _, count in hot)
+            self._counts[side] = blocks_needed(spark, load, trials)
+        self._trials = trials
+        self._lanes = min(trials, parts_needed(cores, min(self._counts.values())))
+        packed = materialize(self._pack(ratings), "rating-blocks")
+        self._packed = {side: self._in_lanes(packed, side) for side in OTHER_SIDE}
+
+    @contextmanager
+    def cached(self) -> Iterator[RatingBlocks]:
+        """Keep the blocks on the executors. Lost ones are rebuilt from the written ratings."""
+        for packed in self._packed.values():
+            packed.persist()
+        try:
+            yield self
+        finally:
+            for packed in self._packed.values():
+                packed.unpersist()
+
+    def ids(self, side: str) -> DataFrame:
+        """The distinct ``id`` values of a side."""
+        first_lane = self._packed[side].where(f"task % {self._lanes} = 0")
+        return first_lane.select(F.explode("ids").alias("id"))
+
+    def vectors_per_task_and_trial(self) -> int:
+        """At most how many vectors a task receives for each trial that is run."""
+        both = self._packed["user"].union(self._packed["movie"])
+        most_partners = both.agg(F.max(F.size("partner_block"))).first()[0]
+        return parts_needed(most_partners or 0, self._lanes)
+
+    def block_of(self, side: str, id_column: str = "id") -> Column:
+        """The block that an id of a side belongs to."""
+        return shard(id_column, self._counts[side])
+
+    def apply(self, side: str, rows: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
+        """Call a function with each task's block, its trials and the rows addressed to it.
+
+        ``rows`` are addressed by their ``block`` and ``trial``. Only they are shuffled.
+        """
+        lanes, trials = self._lanes, self._trials
+
+        def run(packed: pa.Table, received: pa.Table) -> pa.Table:
+            block = Block(*(flattened(packed[name]) for name in Block._fields))
+            lane = packed["task"][0].as_py() % lanes
+            return function(block, range(lane, trials, lanes), received)
+
+        addressed = self._to_tasks(side, rows, lane=f"trial % {lanes}")
+        tasks = self._packed[side].groupBy("task").cogroup(addressed.groupBy("task"))
+        return tasks.applyInArrow(run, schema)
+
+    def _to_tasks(self, side: str, rows: DataFrame, lane: str) -> DataFrame:
+        partitions = partitions_for(rows.sparkSession, self._counts[side] * self._lanes)
+        numbered = rows.selectExpr("*", f"block * {self._lanes} + {lane} AS task")
+        return numbered.repartitionById(partitions, "task")
+
+    def _in_lanes(self, packed: DataFrame, side: str) -> DataFrame:
+        copies = packed.where(f"side = '{side}'").withColumn("lane", each_shard(self._lanes))
+        return self._to_tasks(side, copies, "lane")
+
+    def _pack(self, ratings: DataFrame) -> DataFrame:
+        partitions = partitions_for(ratings.sparkSession, sum(self._counts.values()))
+        return (
+            self._rows_for(ratings, "user")
+            .union(self._rows_for(ratings, "movie"))
+            .selectExpr("*", f"block + if(side = 'user', 0, {self._counts['user']}) AS target")
+            .repartitionById(partitions, "target")
+            .groupBy("target")
+            .applyInArrow(_pack_block, _PACKED)
+        )
+
+    def _rows_for(self, ratings: DataFrame, side: str) -> DataFrame:
+        """The ratings that a side's blocks hold, and for the others only where they are held."""
+        other = OTHER_SIDE[side]
+        rows = ratings.select(
+            F.lit(side).alias("side"),
+            self.block_of(side, f"{side}_id").alias("block"),
+            F.col(f"{side}_id").alias("id"),
+            self.block_of(other, f"{other}_id").alias("partner_block"),
+            F.expr(f"{other}_heat <= {side}_heat AS held_there"),
+            F.expr(f"{side}_heat <= {other}_heat AS held_here"),
+            F.col(f"{other}_id").alias("partner"),
+            "rating",
+            "fold",
+        )
+        routes = rows.where("NOT held_here").drop("partner", "rating", "fold").distinct()
+        return rows.where("held_here").unionByName(routes, allowMissingColumns=True)
+
+
+def blocks_needed(spark: SparkSession, ratings: int, trials: int = 1) -> int:
+    """Enough blocks that each fits a task, and that the trials keep the cores busy."""
+    cores_per_trial = parts_needed(spark.sparkContext.defaultParallelism, trials)
+    for_cores = min(cores_per_trial, parts_needed(ratings, _MIN_TASK_RATINGS))
+    return max(2, for_cores, parts_needed(ratings, Limits.of(spark).block_ratings))
+
+
+def message_table(messages: Iterable[Message]) -> pa.Table:
+    """Messages as rows of ``MESSAGES``. Arrays travel as bytes, which Spark copies in one piece."""
+    messages = list(messages)
+    return pa.table(
+        {
+            "block": pa.array([message.block for message in messages], pa.int32()),
+            "trial": pa.array([message.trial for message in messages], pa.int32()),
+            "is_sum": pa.array([message.is_sum for message in messages], pa.bool_()),
+            "ids": pa.array([message.ids.tobytes() for message in messages], pa.binary()),
+            "numbers": pa.array([message.numbers.tobytes() for message in messages], pa.binary()),
+        }
+    )
+
+
+def message_contents(
+    messages: pa.Table, trial: int, is_sum: bool, dtype: type
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the flat numbers in one trial's messages of one kind."""
+    wanted = (messages["trial"].to_numpy() == trial) & (messages["is_sum"].to_numpy() == is_sum)
+    ids, numbers = (
+        b"".join(messages[column][row].as_buffer() for row in np.flatnonzero(wanted))
+        for column in ("ids", "numbers")
+    )
+    return np.frombuffer(ids, np.int64), np.frombuffer(numbers, dtype)
+
+
+def _hot_ids(ratings: DataFrame, total: int, threshold: int) -> dict[str, list[tuple[int, int]]]:
+    """Per side, the ids above the threshold with their counts: at most total / threshold."""
+    hot = {side: [] for side in OTHER_SIDE}
+    if total > threshold:
+        above = rating_counts(ratings).where(F.col("rating_count") > threshold)
+        for side, hot_id, count in above.collect():
+            hot[side].append((hot_id, count))
+    return hot
+
+
+def _with_heat(ratings: DataFrame, side: str, hot: list[tuple[int, int]]) -> DataFrame:
+    """Add ``<side>_heat``: 0 unless the id is hot, else a rank by count that no two sides share."""
+    column = f"{side}_heat"
+    if not hot:
+        return ratings.withColumn(column, F.lit(0))
+    heats = [(hot_id, 2 * count + (side == "movie")) for hot_id, count in hot]
+    lookup = ratings.sparkSession.createDataFrame(heats, f"{side}_id bigint, {column} bigint")
+    return ratings.join(F.broadcast(lookup), f"{side}_id", "left").fillna({column: 0})
+
+
+def _pack_block(rows: pa.Table) -> pa.Table:
+    ids = np.unique(rows["id"].to_numpy())
+    held = rows.filter(rows["held_here"]).sort_by([("id", "ascending"), ("partner", "ascending")])
+    _, first, partner = np.unique(held["partner"].to_numpy(), return_index=True, return_inverse=True)
+    needed = rows.filter(rows["held_there"])
+    needed_by = needed["partner_block"].to_numpy().astype(np.int64)
+    routes = np.unique(needed_by * len(ids) + np.searchsorted(ids, needed["id"].to_numpy()))
+    small_numbers = {
+        "held": np.bincount(np.searchsorted(ids, held["id"].to_numpy()), minlength=len(ids)),
+        "partner": partner,
+        "fold": held["fold"].to_numpy(),
+        "summed": np.flatnonzero(~held["held_there"].to_numpy()),
+        "partner_block": held["partner_block"].to_numpy()[first],
+        "route_block": routes // len(ids),
+        "route_row": routes % len(ids),
+    }
+    arrays = {name: values.astype(np.int32) for name, values in small_numbers.items()}
+    arrays.update(ids=ids, rating=held["rating"].to_numpy())
+    columns = {name: to_lists(arrays[name][None]) for name in Block._fields}
+    return pa.table({"side": rows["side"][:1], "block": rows["block"][:1], **columns})

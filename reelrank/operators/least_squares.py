@@ -1,0 +1,120 @@
+"""The many small ridge regressions inside one block, solved in batches.
+
+Each id ``i`` gets the vector ``x`` that minimises, over its ``n`` ratings,
+``sum((rating - x . partner vector)^2) + reg_param * n * |x|^2``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from reelrank.operators.arrays import grouped, slices
+
+# Ids are batched with others that have up to this many times their number of ratings.
+_SIZE_STEP = 1.25
+_BATCH_RATINGS = 8_192
+
+
+class Batch(NamedTuple):
+    """Some ids with about equally many ratings, padded to a rectangle.
+
+    Padding has rating 0 and partner -1, which picks the zero row that ends every partner matrix.
+    """
+
+    rows: np.ndarray
+    counts: np.ndarray
+    partners: np.ndarray
+    ratings: np.ndarray
+
+
+class Problems:
+    """The ratings of ``size`` ids, given as the positions of their ``owner`` and ``partner``."""
+
+    def __init__(self, size: int, owner: np.ndarray, partner: np.ndarray, rating: np.ndarray):
+        self.counts = np.bincount(owner, minlength=size)
+        order = np.argsort(owner, kind="stable")
+        self._batches = list(_batches(self.counts, partner[order], rating[order]))
+
+    def solve(self, partners: np.ndarray, reg_param: float) -> np.ndarray:
+        """Every id's best vector; NaN for an id without ratings."""
+        length = partners.shape[1]
+        vectors = np.full((len(self.counts), length), np.nan, partners.dtype)
+        for batch in self._batches:
+            known = partners.take(batch.partners, axis=0)
+            ratings = batch.ratings[..., None].astype(partners.dtype)
+            penalty = reg_param * batch.counts
+            if known.shape[1] < length:
+                # Fewer ratings than unknowns: the dual system is smaller and has the same answer.
+                solved = known.mT @ _ridge(known @ known.mT, ratings, penalty)
+            else:
+                solved = _ridge(known.mT @ known, known.mT @ ratings, penalty)
+            vectors[batch.rows] = solved[..., 0]
+        return vectors
+
+    def moments(self, partners: np.ndarray) -> np.ndarray:
+        """Per id, the sum over its ratings of ``z z^T`` with ``z = (partner vector, rating, 1)``.
+
+        Moments of different parts of an id's ratings add up, and determine both its best vector
+        and its errors. Partners without a vector are left out.
+        """
+        width = partners.shape[1] + 2
+        sums = np.zeros((len(self.counts), width, width))
+        for batch in self._batches:
+            terms = np.dstack([partners[batch.partners], batch.ratings, batch.partners >= 0])
+            terms[np.isnan(terms[..., 0])] = 0
+            sums[batch.rows] = terms.mT @ terms
+        return sums
+
+    def errors(self, partners: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """Per id: ratings with both vectors, their squared error and partners' squared length."""
+        totals = np.zeros((len(self.counts), 3))
+        for batch in self._batches:
+            known = partners[batch.partners]
+            misses = (known @ vectors[batch.rows, :, None])[..., 0] - batch.ratings
+            counted = (batch.partners >= 0) & ~np.isnan(misses)
+            terms = np.dstack([counted, misses**2, np.einsum("ijk,ijk->ij", known, known)])
+            totals[batch.rows] = terms.sum(axis=1, where=counted[..., None])
+        return totals
+
+
+def solve_moments(moments: np.ndarray, reg_param: float) -> np.ndarray:
+    """What ``Problems.solve`` gives, from moments."""
+    counts = moments[:, -1, -1]
+    gram, targets = moments[:, :-2, :-2].copy(), moments[:, :-2, -2:-1]
+    vectors = _ridge(gram, targets, reg_param * counts.clip(min=1))[..., 0]
+    return np.where(counts[:, None] > 0, vectors, np.nan)
+
+
+def errors_from_moments(moments: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """What ``Problems.errors`` gives, from moments."""
+    weights = np.column_stack([vectors, np.full(len(vectors), -1.0)])
+    squared_error = np.einsum("ij,ijk,ik->i", weights, moments[:, :-1, :-1], weights).clip(min=0)
+    lengths = np.einsum("ijj->i", moments[:, :-2, :-2])
+    totals = np.column_stack([moments[:, -1, -1], squared_error, lengths])
+    return np.where(np.isnan(vectors[:, :1]), 0.0, totals)
+
+
+def with_zero_row(vectors: np.ndarray) -> np.ndarray:
+    """Vectors as a partner matrix."""
+    return np.pad(vectors, ((0, 1), (0, 0)))
+
+
+def _ridge(gram: np.ndarray, targets: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    diagonal = np.arange(gram.shape[1])
+    gram[:, diagonal, diagonal] += penalty[:, None]
+    return np.linalg.solve(gram, targets)
+
+
+def _batches(counts: np.ndarray, partner: np.ndarray, rating: np.ndarray) -> Iterator[Batch]:
+    starts = counts.cumsum() - counts
+    rated = np.flatnonzero(counts)
+    partner, rating = np.append(partner, -1), np.append(rating, 0.0)
+    for _, members in grouped(np.ceil(np.log(counts[rated]) / np.log(_SIZE_STEP))):
+        offsets = np.arange(counts[rated[members]].max())
+        for chunk in slices(len(members), _BATCH_RATINGS // len(offsets)):
+            rows = rated[members[chunk]]
+            picks = np.where(offsets < counts[rows, None], starts[rows, None] + offsets, -1)
+            yield Batch(rows, counts[rows], partner[picks], rating[picks])

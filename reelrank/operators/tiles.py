@@ -1,0 +1,168 @@
+"""The product of two vector tables, cut into tiles of bounded size.
+
+Scoring is one huge matrix product. Joining every user to every movie would turn each cell into a
+row. Instead Spark routes the vectors to tiles, a task multiplies its tile, and only what the job
+wants from the tile (the best ten, a sum, a list) becomes rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.limits import Limits, parts_needed, partitions_for
+from reelrank.operators.arrays import Vectors, positions_in, slices, to_vectors
+
+LEFT, RIGHT, EXCLUDED = range(3)
+
+# Scores computed at a time; about what fits a core's cache.
+CHUNK_SCORES = 1 << 17
+# Fewer scores than this are not worth a task of their own.
+_MIN_TASK_SCORES = 1 << 19
+
+
+class Tile(NamedTuple):
+    """The vectors of one tile, and its ``excluded`` cells as ascending row-major positions."""
+
+    left: Vectors
+    right: Vectors
+    excluded: np.ndarray
+
+    def scores(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Left ids and their scores, a few rows at a time. Excluded cells are minus infinity."""
+        width = len(self.right.ids)
+        columns = np.ascontiguousarray(self.right.values.T)
+        for rows in slices(len(self.left.ids), CHUNK_SCORES // width):
+            scores = product(self.left.values[rows], columns)
+            first, last = np.searchsorted(self.excluded, [rows.start * width, rows.stop * width])
+            scores.put(self.excluded[first:last] - rows.start * width, -np.inf)
+            yield self.left.ids[rows], scores
+
+
+TileFunction = Callable[[Tile], Iterator[pa.RecordBatch]]
+
+
+def product(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """A matrix product that adds the terms of every cell in the same order.
+
+    BLAS does not promise that, and equal vectors must get equal scores for ties to go by id.
+    """
+    return np.einsum("ik,kj->ij", rows, columns)
+
+
+def as_vectors(table: DataFrame, id_column: str) -> DataFrame:
+    """A vector table under the column names ``id`` and ``features``."""
+    return table.select(F.col(id_column).cast("bigint").alias("id"), "features")
+
+
+def measure(left: DataFrame, right: DataFrame) -> tuple[int, int, int]:
+    """The row counts of two vector tables and the length of their vectors, in one job."""
+    both = left.selectExpr("true AS is_left", "0 AS length").unionByName(
+        right.selectExpr("false AS is_left", "size(features) AS length")
+    )
+    sizes = ["count_if(is_left)", "count_if(NOT is_left)", "coalesce(max(length), 0)"]
+    return tuple(both.selectExpr(*sizes).first())
+
+
+def shard(id_column: str, shards: Column | int) -> Column:
+    """Which of ``shards`` even parts an id belongs to."""
+    return F.pmod(F.xxhash64(id_column), shards).cast("int")
+
+
+def each_shard(shards: Column | int) -> Column:
+    """Repeats a row once for every part."""
+    return F.explode(F.sequence(F.lit(0), F.lit(shards) - 1))
+
+
+def map_tiles(
+    rows: DataFrame,
+    tiles: int,
+    function: TileFunction,
+    schema: str,
+    shared_right: Broadcast[tuple] | None = None,
+) -> DataFrame:
+    """Apply a function to every tile that has vectors on both sides.
+
+    ``rows`` have a ``tile`` number, a ``role`` and an ``id``; vectors come with ``features`` and
+    excluded cells with the ``match_id`` of their right side.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        left_rows, right_rows, pairs = (
+            table.filter(pc.equal(table["role"], role)) for role in (LEFT, RIGHT, EXCLUDED)
+        )
+        left = to_vectors(left_rows)
+        right = Vectors(*shared_right.value) if shared_right else to_vectors(right_rows)
+        if len(left.ids) and len(right.ids):
+            yield from function(Tile(left, right, _cells(pairs, left, right)))
+
+    partitions = partitions_for(rows.sparkSession, tiles)
+    return rows.repartitionById(partitions, "tile").groupBy("tile").applyInArrow(run, schema)
+
+
+class ScoreGrid:
+    """All scores of two tables of ``id`` and ``features``.
+
+    The right table is counted first. It is broadcast if it is within ``Limits.broadcast_values``;
+    otherwise it is cut into blocks as the left one always is, and shuffled to the tiles.
+    """
+
+    def __init__(self, left: DataFrame, right: DataFrame) -> None:
+        spark = left.sparkSession
+        limits = Limits.of(spark)
+        left_rows, right_rows, length = measure(left, right)
+        self._left, self._right = left, right
+        self._shared_right = None
+        self.right_rows = right_rows
+        self.left_blocks = parts_needed(left_rows, limits.tile_rows)
+        self.right_blocks = parts_needed(right_rows, limits.tile_rows)
+        if right_rows * length <= limits.broadcast_values:
+            scores = left_rows * right_rows
+            cores = spark.sparkContext.defaultParallelism
+            self._shared_right = spark.sparkContext.broadcast(tuple(to_vectors(right.toArrow())))
+            self.right_blocks = 1
+            self.left_blocks = max(
+                self.left_blocks,
+                parts_needed(scores, limits.task_scores),
+                min(cores, parts_needed(scores, _MIN_TASK_SCORES)),
+            )
+
+    def map(
+        self, function: TileFunction, schema: str, excluded: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows that a function makes of each tile, less the ``id``, ``match_id`` pairs."""
+        row_start = shard("id", self.left_blocks) * self.right_blocks
+        rows = self._left.withColumn("block", each_shard(self.right_blocks)).select(
+            (row_start + F.col("block")).alias("tile"), F.lit(LEFT).alias("role"), "id", "features"
+        )
+        if not self._shared_right:
+            tile = F.col("block") * self.right_blocks + shard("id", self.right_blocks)
+            copies = self._right.withColumn("block", each_shard(self.left_blocks))
+            rows = rows.union(copies.select(tile, F.lit(RIGHT), "id", "features"))
+        if excluded is not None:
+            tile = row_start + shard("match_id", self.right_blocks)
+            cells = self._on_grid(excluded).withColumns({"tile": tile, "role": F.lit(EXCLUDED)})
+            rows = rows.unionByName(cells, allowMissingColumns=True)
+        tiles = self.left_blocks * self.right_blocks
+        return map_tiles(rows, tiles, function, schema, self._shared_right)
+
+    def _on_grid(self, pairs: DataFrame) -> DataFrame:
+        """The distinct pairs with a right vector: at most one tile row's worth for any id."""
+        known = self._right.select(F.col("id").alias("match_id"))
+        return pairs.join(known, "match_id", "semi").distinct()
+
+
+def _cells(pairs: pa.Table, left: Vectors, right: Vectors) -> np.ndarray:
+    if not pairs.num_rows:
+        return np.empty(0, np.int64)
+    rows = positions_in(left.ids, pairs["id"].to_numpy())
+    columns = positions_in(right.ids, pairs["match_id"].to_numpy())
+    return np.sort((rows * len(right.ids) + columns)[rows >= 0])
