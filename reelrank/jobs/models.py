@@ -6,14 +6,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from reelrank.model import DEFAULT_SEED, FactorModel, ModelParams
-from reelrank.operators.als import Solver
-from reelrank.operators.als_tasks import Trial
-from reelrank.operators.blocks import RatingBlocks
-from reelrank.operators.fitting import fit_model, given_start, model_from_sides
-from reelrank.operators.scoring import vector_length
+from reelrank.functions.ratings import PAIR
+from reelrank.model import DEFAULT_SEED, FactorModel, ModelParams, Trial, vector_length
+from reelrank.operators.als.blocks import RatingBlocks
+from reelrank.operators.als.fit import Fit
+from reelrank.operators.fitting import fit_model, next_model
 from reelrank.sources.models import load_model, save_model
-from reelrank.sources.scratch import scratch_scope
+from reelrank.sources.scratch import materialize, scratch_scope
 from reelrank.store import Store, new_run_id
 
 
@@ -27,7 +26,7 @@ def fit_and_save(
 
 
 def refit_and_save(
-    store: Store, current: DataFrame, movie_vectors: DataFrame, params: ModelParams, run_id: str = ""
+    store: Store, current: DataFrame, movies: DataFrame, params: ModelParams, run_id: str = ""
 ) -> FactorModel:
     """Fit in double precision from earlier movie vectors and make the result the store's model.
 
@@ -35,20 +34,18 @@ def refit_and_save(
     movie vectors are kept after every iteration; a restart goes on from the last that were.
     """
     run_id = run_id or new_run_id()
-    params = replace(params, factor_rank=vector_length(movie_vectors) or params.factor_rank)
+    params = replace(params, factor_rank=vector_length(movies) or params.factor_rank)
     progress = store.refit_progress
-    tags = progress.tags()
-    done = max((n for n in range(params.max_iter) if f"{run_id}-{n}" in tags), default=0)
-    if done:
-        movie_vectors = progress.written_by(f"{run_id}-{done}")
-    left = params.max_iter - done
-    with scratch_scope(store.spark), RatingBlocks(current).cached() as blocks:
-        solver = Solver(blocks, {0: Trial(params.factor_rank, params.reg_param)})
-        start = given_start(blocks, "movie", movie_vectors)
-        for step, solved in solver.run(start, range(1, left + 1), with_users=True):
-            model = model_from_sides(solved)
-            if step < left:
-                progress.replace(model.movies, f"{run_id}-{done + step}")
-            else:
-                save_model(model, params, store.model_folder)
+    with (
+        scratch_scope(store.spark),
+        RatingBlocks(materialize(current.select(*PAIR, "rating"), "ratings")) as blocks,
+    ):
+        fit = Fit(blocks, [Trial(params.factor_rank, params.reg_param)])
+        for done in range(1, params.max_iter):
+            tag = f"{run_id}-{done}"
+            if not progress.has(tag):
+                solved = fit.from_movies(movies).next_movies()
+                progress.replace(solved.selectExpr("id AS movie_id", "features"), tag)
+            movies = progress.written_by(tag)
+        save_model(next_model(fit.from_movies(movies)), params, store.model_folder)
     return load_model(store.spark, store.model_folder)

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reelrank.functions.posters import DEFAULT_SITE, FilmSite
+from reelrank.functions.shards import shard
 from reelrank.limits import parts_needed
 from reelrank.operators.posters import fetch_queue, movies_with_found_posters
-from reelrank.operators.tiles import shard
 from reelrank.sources.downloads import Fetch, download_pages, fetch_text
 from reelrank.sources.scratch import materialize, scratch_scope
 from reelrank.store import Store, new_run_id
 
 DEFAULT_CONNECTIONS = 8
-PAGES_PER_WRITE = 5_000
+PAGES_PER_CONNECTION_AND_WRITE = 500
 
 
 def backfill_posters(
@@ -40,7 +40,7 @@ def scrape_posters(
     """
     with scratch_scope(store.spark):
         queue = materialize(fetch_queue(movies, links, store.title_pages.read(), site), "queue")
-        instalments = parts_needed(queue.count(), PAGES_PER_WRITE)
+        instalments = parts_needed(queue.count(), connections * PAGES_PER_CONNECTION_AND_WRITE)
         for instalment in range(instalments):
             urls = queue.where(shard("url", instalments) == instalment)
             store.title_pages.upsert(download_pages(urls, connections, fetch))

@@ -50,4 +50,5 @@ def parts_needed(total: int, per_part: int) -> int:
 
 def partitions_for(spark: SparkSession, pieces: int) -> int:
     """One partition per piece of work, until that would flood the scheduler with tasks."""
-    return min(pieces, _MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(pieces, max(configured, _MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))

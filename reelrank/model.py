@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import astuple, dataclass
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 DEFAULT_SEED = 12345
+SIDES = ("user", "movie")
 
 
 @dataclass(frozen=True, order=True)
@@ -16,7 +20,7 @@ class ModelParams:
 
     Attributes:
         factor_rank: Length of every vector.
-        max_iter: Iterations; each solves all users and then all movies.
+        max_iter: Iterations; each solves both sides once.
         reg_param: Weight of the penalty on a vector's squared length, counted once per rating.
     """
 
@@ -29,14 +33,45 @@ class ModelParams:
             raise ValueError(f"Model parameters must be positive and finite: {self}")
 
 
+class Trial(NamedTuple):
+    """The settings of a fit that is advanced step by step, and the precision of its arithmetic."""
+
+    factor_rank: int
+    reg_param: float
+    dtype: type = np.float64
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """One vector per user and per movie. Their dot product is the score of the pair.
 
     Attributes:
-        users: ``user_id`` and ``features``.
-        movies: ``movie_id`` and ``features``, of the same length.
+        users: ``user_id`` and ``features``. A fit adds the ``rating_count`` behind each vector.
+        movies: The same with ``movie_id``; all vectors have one length.
     """
 
     users: DataFrame
     movies: DataFrame
+
+    @classmethod
+    def from_sides(cls, vectors: DataFrame) -> FactorModel:
+        """The inverse of ``sides``."""
+        users, movies = (
+            vectors.where(F.col("side") == side).drop("side").withColumnRenamed("id", f"{side}_id")
+            for side in SIDES
+        )
+        return cls(users, movies)
+
+    def sides(self) -> DataFrame:
+        """All vectors in one table, under their ``side`` ('user' or 'movie') and ``id``."""
+        users, movies = (
+            vectors.select(F.lit(side).alias("side"), "*").withColumnRenamed(f"{side}_id", "id")
+            for side, vectors in zip(SIDES, (self.users, self.movies))
+        )
+        return users.unionByName(movies)
+
+
+def vector_length(vectors: DataFrame) -> int:
+    """The common length of a table's ``features``; 0 if it has no rows."""
+    first = vectors.select(F.size("features")).first()
+    return first[0] if first else 0

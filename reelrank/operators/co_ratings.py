@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR
-from reelrank.limits import Limits, parts_needed, partitions_for
-from reelrank.operators.arrays import grouped
+from reelrank.functions.shards import shard
+from reelrank.limits import Limits, partitions_for, parts_needed
 from reelrank.operators.joins import join_aggregate
+from reelrank.operators.matrix.arrays import grouped
 from reelrank.operators.neighbours import SIMILARITY_DECIMALS
 from reelrank.operators.ordering import LIST_LENGTH, top_per_group
-from reelrank.operators.tiles import shard
 from reelrank.sources.scratch import materialize
 
 MIN_COMMON_USERS = 10
@@ -82,7 +82,8 @@ def _pair_sums(current: DataFrame, min_common: int) -> DataFrame:
     return (
         join_aggregate(ratings, reach, "user_id")
         .withColumn("other", F.explode("reach"))
-        .selectExpr(*PAIR, "rating", "group", "least(group, other) low", "greatest(group, other) high")
+        .selectExpr("*", "least(group, other) AS low", "greatest(group, other) AS high")
+        .drop("reach", "other")
         .withColumns({"share": shard("user_id", shares), "has_all_users": shares == 1})
         .repartition(partitions_for(spark, tiles), "low", "high", "share")
         .groupBy("low", "high", "share")

@@ -17,7 +17,8 @@ def components(ratings: DataFrame) -> DataFrame:
     graph of movies alone, so the iterations never touch the ratings again.
     """
     links = ratings.select(PAIR)
-    anchors = materialize(links.groupBy("user_id").agg(F.min("movie_id").alias("anchor")), "anchors")
+    anchor = F.min("movie_id").alias("anchor")
+    anchors = materialize(links.groupBy("user_id").agg(anchor), "anchors")
     edges = materialize(
         links.join(anchors, "user_id").selectExpr("movie_id AS high", "anchor AS low").distinct(),
         "movie-graph",

@@ -17,22 +17,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.shards import each_shard, shard
 from reelrank.limits import Limits, parts_needed
 from reelrank.model import DEFAULT_SEED
-from reelrank.operators.arrays import Vectors, flattened, grouped, slices, to_lists, to_vectors
-from reelrank.operators.ordering import top_per_group
-from reelrank.operators.tiles import (
+from reelrank.operators.matrix.arrays import (
+    Vectors,
+    flattened,
+    grouped,
+    slices,
+    to_lists,
+    to_vectors,
+)
+from reelrank.operators.matrix.tiles import (
     CHUNK_SCORES,
     LEFT,
     RIGHT,
     Tile,
-    each_shard,
     map_tiles,
     measure,
     product,
-    shard,
 )
-from reelrank.operators.top_k import (
+from reelrank.operators.matrix.top_k import (
     MATCHES,
     best_in_tile,
     cells_reaching,
@@ -40,6 +45,7 @@ from reelrank.operators.top_k import (
     kth_best_floor,
     merge_matches,
 )
+from reelrank.operators.ordering import top_per_group
 from reelrank.sources.scratch import materialize
 
 _SAMPLE_PER_CELL = 48
@@ -107,7 +113,8 @@ def _placed(sample: Vectors, k: int, seed: int) -> Cells:
     count = max(1, len(values) // _SAMPLE_PER_CELL)
     cells = Cells(np.random.default_rng(seed).choice(values, count, replace=False))
     for _ in range(_LLOYD_STEPS):
-        cells = Cells(np.array([values[rows].mean(axis=0) for _, rows in grouped(cells.home(values))]))
+        by_cell = grouped(cells.home(values))
+        cells = Cells(np.array([values[rows].mean(axis=0) for _, rows in by_cell]))
     sizes = np.bincount(cells.home(values), minlength=len(cells.centres))
     filled = np.flatnonzero(sizes >= k)
     return Cells(cells.centres[filled if len(filled) else [0]])
@@ -140,7 +147,8 @@ def _search_broadcast(
             yield _search_cells(to_vectors(batch), index.value, cells, k)
 
     tasks = parts_needed(left_rows, Limits.of(left.sparkSession).tile_rows)
-    return left.repartition(max(tasks, context.defaultParallelism), "id").mapInArrow(search, MATCHES)
+    spread = left.repartition(max(tasks, context.defaultParallelism), "id")
+    return spread.mapInArrow(search, MATCHES)
 
 
 def _search_cells(queries: Vectors, index: _Index, cells: Cells, k: int) -> pa.RecordBatch:
@@ -178,7 +186,8 @@ def _search_shuffled(left: DataFrame, right: DataFrame, cells: Cells, k: int) ->
     rows = (
         placed.join(F.broadcast(layout), "cell")
         .withColumn("copy", each_shard(F.when(is_left, width).otherwise(height)))
-        .select((F.col("first_tile") + row * width + column).alias("tile"), "role", "id", "features")
+        .withColumn("tile", F.col("first_tile") + row * width + column)
+        .select("tile", "role", "id", "features")
     )
     return merge_matches(map_tiles(rows, tiles, partial(best_in_tile, k=k), MATCHES), k)
 

@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.limits import Limits, parts_needed, partitions_for
-from reelrank.operators.arrays import Vectors, positions_in, slices, to_vectors
+from reelrank.functions.shards import each_shard, shard
+from reelrank.limits import Limits, partitions_for, parts_needed
+from reelrank.operators.matrix.arrays import Vectors, positions_in, slices, to_vectors
 
 LEFT, RIGHT, EXCLUDED = range(3)
 
@@ -45,6 +46,11 @@ class Tile(NamedTuple):
             scores.put(self.excluded[first:last] - rows.start * width, -np.inf)
             yield self.left.ids[rows], scores
 
+    def transposed(self) -> Tile:
+        """The same tile with its two sides exchanged."""
+        rows, columns = np.divmod(self.excluded, len(self.right.ids))
+        return Tile(self.right, self.left, np.sort(columns * len(self.left.ids) + rows))
+
 
 TileFunction = Callable[[Tile], Iterator[pa.RecordBatch]]
 
@@ -71,16 +77,6 @@ def measure(left: DataFrame, right: DataFrame) -> tuple[int, int, int]:
     return tuple(both.selectExpr(*sizes).first())
 
 
-def shard(id_column: str, shards: Column | int) -> Column:
-    """Which of ``shards`` even parts an id belongs to."""
-    return F.pmod(F.xxhash64(id_column), shards).cast("int")
-
-
-def each_shard(shards: Column | int) -> Column:
-    """Repeats a row once for every part."""
-    return F.explode(F.sequence(F.lit(0), F.lit(shards) - 1))
-
-
 def map_tiles(
     rows: DataFrame,
     tiles: int,

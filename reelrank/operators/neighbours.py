@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import norm
-from reelrank.operators.approximate import approximate_matches
 from reelrank.operators.catalogue import stored_only, with_stored_title
+from reelrank.operators.matrix.approximate import approximate_matches
+from reelrank.operators.matrix.tiles import ScoreGrid, as_vectors
+from reelrank.operators.matrix.top_k import merge_matches, top_matches
 from reelrank.operators.ordering import LIST_LENGTH
-from reelrank.operators.tiles import ScoreGrid, as_vectors
-from reelrank.operators.top_k import merge_matches, top_matches
 
 # Similarities that agree to this many decimals tie, so that rounding noise never decides a list.
 SIMILARITY_DECIMALS = 9

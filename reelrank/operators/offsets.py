@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR
 from reelrank.operators.joins import join_aggregate
+from reelrank.operators.sizes import RatingSizes, blocks_needed, with_user_part
 from reelrank.sources.scratch import materialize
 
 SHRINKAGE = 5.0
@@ -27,7 +30,8 @@ def adjusted_means(
     ratings = materialize(current.select(*PAIR, "rating"), "ratings")
     mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
     ratings = ratings.select(*PAIR, (F.col("rating") - mean).alias("excess"))
-    movies = _solve(ratings, shrinkage, tolerance)
+    with _RatingsByUser(ratings) as by_user:
+        movies = _solve(by_user, shrinkage, tolerance)
     users = (
         ratings.join(movies.select("movie_id", "offset"), "movie_id")
         .groupBy("user_id")
@@ -43,7 +47,40 @@ def adjusted_means(
     )
 
 
-def _solve(ratings: DataFrame, shrinkage: float, tolerance: float) -> DataFrame:
+class _RatingsByUser:
+    """Ratings cached by user, so that a step can sum over each user without shuffling them.
+
+    Users with too many ratings for one task stay out of the cache and are joined instead.
+    """
+
+    def __init__(self, ratings: DataFrame) -> None:
+        sizes = RatingSizes.of(ratings)
+        parted = with_user_part(ratings, sizes)
+        partitions = blocks_needed(ratings.sparkSession, sizes.ratings)
+        self._split = parted.where("part IS NOT NULL").drop("part") if sizes.split_users else None
+        self._whole = parted.where("part IS NULL").drop("part").repartition(partitions, "user_id")
+
+    def __enter__(self) -> Self:
+        self._whole.persist().count()
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._whole.unpersist()
+
+    def with_user_totals(self, *totals: Column, movies: DataFrame | None = None) -> DataFrame:
+        """Each rating beside aggregates over its user's ratings and their rows of ``movies``."""
+
+        def per_user(ratings: DataFrame) -> DataFrame:
+            rows = ratings if movies is None else ratings.join(movies, "movie_id")
+            return rows.groupBy("user_id").agg(*totals)
+
+        rows = self._whole.join(per_user(self._whole).hint("shuffle_hash"), "user_id")
+        if self._split is None:
+            return rows
+        return rows.union(join_aggregate(self._split, per_user(self._split), "user_id"))
+
+
+def _solve(ratings: _RatingsByUser, shrinkage: float, tolerance: float) -> DataFrame:
     """The movies' offsets, by conjugate gradients with the diagonal as preconditioner.
 
     Simply alternating between users and movies would take some ten times as many passes.
@@ -73,18 +110,16 @@ def _solve(ratings: DataFrame, shrinkage: float, tolerance: float) -> DataFrame:
     raise ArithmeticError(f"The offsets did not converge in {_MAX_STEPS} steps")
 
 
-def _equations(ratings: DataFrame, shrinkage: float) -> DataFrame:
+def _equations(ratings: _RatingsByUser, shrinkage: float) -> DataFrame:
     """One equation per movie, starting from offsets of zero.
 
     The matrix is diagonally dominant with no positive entry off the diagonal, so no offset is
     further from its true value than the largest ``residual`` over ``row_sum``.
     """
     weight = F.count("*") + shrinkage
-    users = ratings.groupBy("user_id").agg(
-        (F.sum("excess") / weight).alias("user_excess"), (shrinkage / weight).alias("slack")
-    )
+    totals = (F.sum("excess") / weight).alias("user_excess"), (shrinkage / weight).alias("slack")
     movies = (
-        join_aggregate(ratings, users, "user_id")
+        ratings.with_user_totals(*totals)
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("rating_count"),
@@ -98,15 +133,11 @@ def _equations(ratings: DataFrame, shrinkage: float) -> DataFrame:
     )
 
 
-def _with_image(state: DataFrame, ratings: DataFrame, shrinkage: float) -> DataFrame:
+def _with_image(state: DataFrame, ratings: _RatingsByUser, shrinkage: float) -> DataFrame:
     """Add ``image``, the matrix of the equations times ``direction``."""
-    by_user = (
-        ratings.join(state.select("movie_id", "direction"), "movie_id")
-        .groupBy("user_id")
-        .agg((F.sum("direction") / (F.count("*") + shrinkage)).alias("absorbed"))
-    )
+    absorbed = (F.sum("direction") / (F.count("*") + shrinkage)).alias("absorbed")
     by_movie = (
-        join_aggregate(ratings, by_user, "user_id")
+        ratings.with_user_totals(absorbed, movies=state.select("movie_id", "direction"))
         .groupBy("movie_id")
         .agg(F.sum("absorbed").alias("absorbed"))
     )

@@ -12,6 +12,12 @@ from reelrank.sources.scratch import materialize
 LIST_LENGTH = 10
 
 
+def check_list_length(k: int) -> None:
+    """Raise ``ValueError`` unless lists of length ``k`` can hold something."""
+    if k < 1:
+        raise ValueError(f"The list length must be at least 1, not {k}")
+
+
 def top_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 as ``place``.
 

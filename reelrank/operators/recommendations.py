@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR
 from reelrank.model import FactorModel
-from reelrank.operators.approximate import approximate_matches
 from reelrank.operators.catalogue import stored_only, with_stored_title
+from reelrank.operators.matrix.approximate import approximate_matches
+from reelrank.operators.matrix.tiles import as_vectors
 from reelrank.operators.ordering import LIST_LENGTH, top_per_group, with_position
 from reelrank.operators.scoring import as_shown, top_movies
-from reelrank.operators.tiles import as_vectors
 
 
 def best_unseen(
@@ -25,7 +25,8 @@ def best_unseen(
 def nearly_best_movies(model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.97) -> DataFrame:
     """Like ``top_movies``, but scores each user against only a part of the catalogue."""
     users, movies = as_vectors(model.users, "user_id"), as_vectors(model.movies, "movie_id")
-    return approximate_matches(users, movies, k, recall).toDF("user_id", "place", "movie_id", "score")
+    matches = approximate_matches(users, movies, k, recall)
+    return matches.toDF("user_id", "place", "movie_id", "score")
 
 
 def popular_for_new_users(

@@ -10,6 +10,8 @@ from reelrank.functions.times import MICROS_PER_SECOND
 BURST_GAP_SECONDS = 600
 LOOKBACK_SECONDS = 3_600
 
+_EARLIER_ROWS = Window.unboundedPreceding, -1
+
 
 def request_totals(requests: DataFrame) -> DataFrame:
     """Per ``id``, the sum of ``requests`` and the greatest ``last_requested_at``."""
@@ -40,7 +42,7 @@ def merge_bursts(pieces: DataFrame) -> DataFrame:
     )
     begins = F.unix_micros("first_at")
     in_order = Window.partitionBy("user_ref").orderBy("first_at")
-    reached = F.max(F.unix_micros("last_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max(F.unix_micros("last_at")).over(in_order.rowsBetween(*_EARLIER_ROWS))
     return (
         pieces.groupBy("user_ref", (begins - F.pmod(begins, gap)).alias("slot"))
         .agg(*extent)
@@ -95,7 +97,7 @@ def _timeline(events: DataFrame) -> DataFrame:
     """
     events = events.withColumn("minute", F.expr(f"instant div {60 * MICROS_PER_SECOND}"))
     within = Window.partitionBy("user_ref", "minute").orderBy("instant")
-    before = Window.partitionBy("user_ref").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("user_ref").orderBy("minute").rowsBetween(*_EARLIER_ROWS)
     carried = (
         events.groupBy("user_ref", "minute")
         .agg(F.sum("change").alias("change"), F.max("voted").alias("voted"))

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import MAX_RATING, MIN_RATING
+from reelrank.functions.shards import shard
 from reelrank.limits import parts_needed
 from reelrank.model import FactorModel
-from reelrank.operators.arrays import flattened, grouped, slices, to_lists
+from reelrank.operators.matrix.arrays import flattened, grouped, slices, to_lists
+from reelrank.operators.matrix.tiles import CHUNK_SCORES, Tile, product
+from reelrank.operators.matrix.top_k import top_matches
 from reelrank.operators.ordering import LIST_LENGTH
 from reelrank.operators.scoring import user_movie_grid
-from reelrank.operators.tiles import CHUNK_SCORES, Tile, product, shard
-from reelrank.operators.top_k import top_matches
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
@@ -30,7 +31,7 @@ _MOVIES_PER_MERGE = 128
 
 
 def exposure(model: FactorModel) -> DataFrame:
-    """Per movie: in how many top lists it is, its mean prediction, and how often the limits bite."""
+    """Per movie: how many top lists it is in, its mean prediction and how often the limits bite."""
     grid = user_movie_grid(model)
     totals = grid.map(
         _totals_in_tile, "movie_id bigint, users bigint, tenths bigint, low bigint, high bigint"
@@ -67,8 +68,8 @@ def score_quantiles(model: FactorModel) -> DataFrame:
         summaries = branches.applyInArrow(_merge_summaries, _SUMMARIES)
     estimates = (F.col("points")[int(q * _POINTS)].alias(name) for name, q in QUANTILES.items())
     return (
-        model.movies.join(summaries.select("movie_id", "user_count", *estimates), "movie_id", "left")
-        .select("movie_id", "user_count", *QUANTILES)
+        model.movies.join(summaries, "movie_id", "left")
+        .select("movie_id", "user_count", *estimates)
         .fillna({"user_count": 0})
     )
 

@@ -17,17 +17,11 @@ from reelrank.functions.ratings import (
     shown_rating,
 )
 from reelrank.functions.vectors import dot
-from reelrank.model import FactorModel
-from reelrank.operators.arrays import to_lists
+from reelrank.model import FactorModel, vector_length
+from reelrank.operators.matrix.arrays import to_lists
+from reelrank.operators.matrix.tiles import ScoreGrid, Tile, as_vectors
+from reelrank.operators.matrix.top_k import top_matches, top_matches_of_right
 from reelrank.operators.ordering import LIST_LENGTH
-from reelrank.operators.tiles import ScoreGrid, Tile, as_vectors
-from reelrank.operators.top_k import top_matches
-
-
-def vector_length(vectors: DataFrame) -> int:
-    """The common length of a table's ``features``; 0 if it has no rows."""
-    first = vectors.select(F.size("features")).first()
-    return first[0] if first else 0
 
 
 def for_requests(model: FactorModel, requests: DataFrame) -> FactorModel:
@@ -98,17 +92,17 @@ def ranked_predictions(model: FactorModel) -> DataFrame:
     )
 
 
-def top_movies(model: FactorModel, k: int = LIST_LENGTH, seen: DataFrame | None = None) -> DataFrame:
+def top_movies(
+    model: FactorModel, k: int = LIST_LENGTH, seen: DataFrame | None = None
+) -> DataFrame:
     """Each user's ``k`` best movies with ``place`` and ``score``, leaving out ``seen`` pairs."""
-    excluded = None if seen is None else seen.selectExpr("user_id AS id", "movie_id AS match_id")
-    matches = top_matches(user_movie_grid(model), k, excluded)
+    matches = top_matches(user_movie_grid(model), k, _as_cells(seen))
     return matches.toDF("user_id", "place", "movie_id", "score")
 
 
 def top_users(model: FactorModel, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each movie's ``k`` best users with ``place`` and ``score``, leaving out ``seen`` pairs."""
-    grid = ScoreGrid(as_vectors(model.movies, "movie_id"), as_vectors(model.users, "user_id"))
-    matches = top_matches(grid, k, seen.selectExpr("movie_id AS id", "user_id AS match_id"))
+    matches = top_matches_of_right(user_movie_grid(model), k, _as_cells(seen))
     return matches.toDF("movie_id", "place", "user_id", "score")
 
 
@@ -117,6 +111,10 @@ def as_shown(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted_rating", shown_rating(F.col("score"))).drop("score")
 
 
+def _as_cells(pairs: DataFrame | None) -> DataFrame | None:
+    return None if pairs is None else pairs.selectExpr("user_id AS id", "movie_id AS match_id")
+
+
 def _all_scores(grid: ScoreGrid) -> DataFrame:
     return grid.map(_cells_in_tile, "user_id bigint, movie_id bigint, score double")
 

@@ -11,6 +11,8 @@ from reelrank.functions.titles import genre_names
 from reelrank.operators.joins import join_aggregate
 from reelrank.operators.ordering import LIST_LENGTH, top_per_group
 from reelrank.operators.ratings import valid_ratings
+from reelrank.operators.sizes import rating_counts
+from reelrank.sources.scratch import materialize
 
 HALF_STARS = range(1, 11)
 MIN_CHART_RATINGS = 20
@@ -19,12 +21,6 @@ MIN_CHART_RATINGS = 20
 _SKETCH_PRECISION = 15
 
 
-def rating_counts(ratings: DataFrame) -> DataFrame:
-    """``rating_count`` per ``side`` ('user' or 'movie') and ``id``, in one pass."""
-    sides = ratings.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (side, id)")
-    return sides.groupBy("side", "id").agg(F.count("*").alias("rating_count"))
-
-
 def matrix_size(current: DataFrame) -> DataFrame:
     """One row with the shape of the rating matrix; ``cells`` is the size of a full refresh."""
     of_user = F.when(F.col("side") == "user", F.col("rating_count"))
@@ -78,6 +74,7 @@ def user_profiles(current: DataFrame) -> DataFrame:
 
     ``expected_rating`` is what the user would average by giving each movie its mean rating.
     """
+    current = materialize(current, "ratings")
     movie_means = current.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
     return (
         join_aggregate(current, movie_means, "movie_id")

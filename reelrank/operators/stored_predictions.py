@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import id_text, is_number, on_scale, one_decimal, shown_rating
 from reelrank.functions.vectors import dot
-from reelrank.model import FactorModel
+from reelrank.model import FactorModel, vector_length
 from reelrank.operators.averages import movie_averages
 from reelrank.operators.joins import join_aggregate
-from reelrank.operators.scoring import vector_length
 
 # Both lists side by side, as long as the longer one.
 _ENTRIES = """CAST(
@@ -34,12 +33,13 @@ def repaired_lists(lists: DataFrame) -> DataFrame:
     Each list is repaired within its row, so nothing is shuffled.
     """
     by_movie = f"""sort_array(filter(
-        transform({_ENTRIES}, (e, i) -> named_struct('movie_id', e.movie_id, 'i', i, 'score', e.score)),
+        transform({_ENTRIES},
+            (e, i) -> named_struct('movie_id', e.movie_id, 'i', i, 'score', e.score)),
         e -> e.movie_id IS NOT NULL AND e.score IS NOT NULL AND NOT isnan(e.score)))"""
     first_of_each_movie = """sort_array(array_compact(zip_with(
         by_movie,
         array_prepend(by_movie.movie_id, NULL),
-        (e, before) -> if(e IS NULL OR e.movie_id <=> before, NULL, struct(e.i, e.movie_id, e.score))
+        (e, last) -> if(e IS NULL OR e.movie_id <=> last, NULL, struct(e.i, e.movie_id, e.score))
         )))"""
     off_scale = F.filter("kept.score", lambda score: ~on_scale(one_decimal(score)))
     return (
@@ -57,8 +57,8 @@ def repaired_lists(lists: DataFrame) -> DataFrame:
 
 def drift(lists: DataFrame, model: FactorModel) -> DataFrame:
     """Per listed user of a model, how far its shown predictions are from the stored ones."""
-    users = model.users.select(id_text("user_id").alias("id"), F.col("features").alias("user_vector"))
-    known = lists.join(users, "id")
+    users = model.users.selectExpr("user_id", "features AS user_vector")
+    known = lists.join(users, id_text("user_id") == F.col("id"))
     new_score = dot("user_vector", "features", vector_length(model.movies))
     change = F.abs(shown_rating(F.col("new_score")) - shown_rating(F.col("score")))
     return (
@@ -116,7 +116,7 @@ def movie_details(lists: DataFrame, movies: DataFrame, current: DataFrame) -> Da
     )
     averages = movie_averages(current).select(id_text("movie_id").alias("id"), "avg_rating")
     facts = movies.select("id", "title", "released", "poster_link").join(averages, "id", "left")
-    rows = predicted.join(own, ["user_ref", "movie_id"], "left").withColumn("id", id_text("movie_id"))
-    return join_aggregate(rows, facts, "id").select(
+    rows = predicted.join(own, ["user_ref", "movie_id"], "left")
+    return join_aggregate(rows.withColumn("id", id_text("movie_id")), facts, "id").select(
         "user_ref", "movie_id", *facts.columns[1:], "predicted_rating", "own_rating"
     )

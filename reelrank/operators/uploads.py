@@ -79,7 +79,7 @@ def uploaded_catalogue(lines: DataFrame) -> DataFrame:
 
 
 def file_ledger(lines: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Per ratings file, how many of ``lines`` were accepted and rejected, and their ratings' sum."""
+    """Per ratings file, how many ``lines`` were accepted and rejected, and the ratings' sum."""
     received = lines_of(lines, "ratings").selectExpr("file_name", "line_no > 1 AS is_record")
     return (
         received.unionByName(accepted.select("file_name", "rating"), allowMissingColumns=True)

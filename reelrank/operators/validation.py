@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, product
 from statistics import fmean
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.model import DEFAULT_SEED, ModelParams
-from reelrank.operators.als import Solver
-from reelrank.operators.als_tasks import Trial
-from reelrank.operators.blocks import RatingBlocks
+from reelrank.limits import Limits, parts_needed
+from reelrank.model import DEFAULT_SEED, ModelParams, Trial
+from reelrank.operators.als.blocks import RatingBlocks
+from reelrank.operators.als.fit import Fit
+from reelrank.sources.scratch import materialize, scratch_scope
 
 CURVE_ITERATIONS = 25
+PARALLEL_FOLDS = 3
 
-# Trials run together as long as no task receives more vector entries than this.
-_TASK_ENTRIES = 64_000_000
 # Single precision halves the shuffle, and is safe once the penalty dwarfs its rounding errors.
 _SINGLE_PRECISION_FROM = 0.01
 
 
 @dataclass(frozen=True)
 class ParamGrid:
-    """The values to try; by default the 5 x 5 x 5 combinations that tuning has always covered."""
+    """The values to try; by default 5 x 5 x 5 combinations."""
 
     factor_ranks: Sequence[int] = (10, 20, 30, 40, 50)
     max_iters: Sequence[int] = (5, 10, 15, 20, 25)
@@ -43,39 +44,49 @@ class ParamGrid:
         values = product(self.factor_ranks, self.max_iters, map(float, self.reg_params))
         return sorted({ModelParams(*combination) for combination in values})
 
+    def trials(self) -> list[Trial]:
+        """One trial per rank and penalty: its longest fit passes through all shorter ones."""
+        shapes = sorted({(params.factor_rank, params.reg_param) for params in self.combinations()})
+        return [
+            Trial(rank, penalty, np.float32 if penalty >= _SINGLE_PRECISION_FROM else np.float64)
+            for rank, penalty in shapes
+        ]
+
 
 DEFAULT_GRID = ParamGrid()
 
 
 def cross_validate(
-    training: DataFrame, grid: ParamGrid, folds: int, seed: int = DEFAULT_SEED
+    training: DataFrame,
+    grid: ParamGrid,
+    folds: int,
+    seed: int = DEFAULT_SEED,
+    parallelism: int = PARALLEL_FOLDS,
 ) -> dict[ModelParams, float | None]:
     """Each combination's RMSE on a held-out ``fold``, averaged over the folds.
 
-    A fit of 25 iterations passes through the fits of 5, 10, 15 and 20, so there is one trial per
-    rank, penalty and fold, measured along the way: 75 for the default grid instead of 375 fits.
-    The trials share the rating blocks and the shuffles. A fold in which every rating is a cold
-    start is left out of the average, which is ``None`` if that leaves none.
+    The default grid takes 75 trials instead of 375 fits, and the trials of a fold share the cached
+    ratings and every shuffle. Up to ``parallelism`` folds run at a time. A fold in which every
+    rating is a cold start is left out of the average, which is ``None`` if that leaves none.
+
+    ``training`` is read several times, so it should be a written table.
     """
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
-    shapes = sorted({(params.factor_rank, params.reg_param) for params in grid.combinations()})
-    trials = [
-        Trial(rank, reg, fold, np.float32 if reg >= _SINGLE_PRECISION_FROM else np.float64)
-        for (rank, reg), fold in product(shapes, range(folds))
-    ]
-    errors = defaultdict(list)
-    with RatingBlocks(training, F.col("fold"), len(trials)).cached() as blocks:
-        entries_per_trial = blocks.vectors_per_task_and_trial() * max(grid.factor_ranks)
-        for wave in batched(enumerate(trials), max(1, _TASK_ENTRIES // entries_per_trial)):
-            solver = Solver(blocks, dict(wave))
-            for done, movies in solver.run(solver.random_start(seed), grid.max_iters):
-                measured = movies.groupBy("trial").agg(_held_out_rmse()).dropna()
-                for number, error in measured.collect():
-                    trial = trials[number]
-                    errors[ModelParams(trial.factor_rank, done, trial.reg_param)].append(error)
+    spark = training.sparkSession
+    cores = parts_needed(spark.sparkContext.defaultParallelism, min(folds, parallelism))
+
+    @inheritable_thread_target(spark)
+    def measure(fold: int) -> dict[ModelParams, float]:
+        ratings = training.withColumn("is_train", F.col("fold") != fold)
+        with scratch_scope(spark), RatingBlocks(ratings, cores) as blocks:
+            return _held_out_errors(blocks, grid, seed) if blocks.sizes.ratings else {}
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        by_fold = [errors for errors in pool.map(measure, range(folds)) if errors]
     return {
-        params: fmean(errors[params]) if errors[params] else None for params in grid.combinations()
+        params: fmean(errors[params] for errors in by_fold) if by_fold else None
+        for params in grid.combinations()
     }
 
 
@@ -86,24 +97,40 @@ def fit_history(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Loss, training error and test error after each iteration of one fit to ``is_train``."""
-    with RatingBlocks(split, fold=F.col("is_train")).cached() as blocks:
-        solver = Solver(blocks, {0: Trial(params.factor_rank, params.reg_param, held_out_fold=0)})
+    loss = F.sum("train_error") + params.reg_param * F.sum("squared_lengths")
+    with RatingBlocks(materialize(split, "split")) as blocks:
+        start = Fit(blocks, [Trial(params.factor_rank, params.reg_param)]).from_random(seed)
         measured = [
-            movies.withColumn("round_no", F.lit(done))
-            for done, movies in solver.run(solver.random_start(seed), range(1, iterations + 1))
+            fit.errors().withColumn("round_no", F.lit(done))
+            for done, fit in start.iterations(iterations)
         ]
-    loss = F.sum("squared_error") + params.reg_param * F.sum("squared_lengths")
-    return (
-        reduce(DataFrame.union, measured)
-        .groupBy("round_no")
-        .agg(
-            (loss / F.sum("rating_count")).alias("loss"),
-            F.sqrt(F.sum("squared_error") / F.sum("rating_count")).alias("train_rmse"),
-            _held_out_rmse().alias("test_rmse"),
-            F.sum("held_out_count").alias("test_pairs"),
+        history = (
+            reduce(DataFrame.union, measured)
+            .groupBy("round_no")
+            .agg(
+                F.try_divide(loss, F.sum("train_count")).alias("loss"),
+                _rmse("train").alias("train_rmse"),
+                _rmse("test").alias("test_rmse"),
+                F.sum("test_count").alias("test_pairs"),
+            )
         )
-    )
+        return materialize(history, "history")
+
+
+def _held_out_errors(blocks: RatingBlocks, grid: ParamGrid, seed: int) -> dict[ModelParams, float]:
+    """Trials run in waves, as many at a time as their movie vectors can be broadcast together."""
+    numbers_per_trial = blocks.sizes.movies * max(grid.factor_ranks)
+    wave = max(1, Limits.of(blocks.spark).broadcast_values // numbers_per_trial)
+    errors = {}
+    for trials in batched(grid.trials(), wave):
+        for done, fit in Fit(blocks, trials).from_random(seed).iterations(max(grid.max_iters)):
+            if done in grid.max_iters:
+                measured = fit.errors().groupBy("trial").agg(_rmse("test").alias("rmse")).dropna()
+                for number, error in measured.collect():
+                    trial = trials[number]
+                    errors[ModelParams(trial.factor_rank, done, trial.reg_param)] = error
+    return errors
 
 
-def _held_out_rmse() -> Column:
-    return F.sqrt(F.try_divide(F.sum("held_out_error"), F.sum("held_out_count"))).alias("rmse")
+def _rmse(part: str) -> Column:
+    return F.sqrt(F.try_divide(F.sum(f"{part}_error"), F.sum(f"{part}_count")))

@@ -44,12 +44,6 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint: cheaper than a table, but of unknown size."""
-    ensure_checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point Spark's own checkpoints at the shared folder unless they already have one."""
     root = _shared_root(spark)
