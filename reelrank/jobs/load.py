@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.posters import DEFAULT_SITE, FilmSite
-from reelrank.functions.ratings import is_valid_rating
+from reelrank.functions.ratings import RATING_FIELDS, is_valid_rating
 from reelrank.jobs.averages import update_averages
 from reelrank.operators.catalogue import enriched_movies
 from reelrank.operators.ratings import keyed_ratings
@@ -50,7 +50,8 @@ def load_ratings(store: Store, raw: DataFrame, replace: bool = False, run_id: st
     """
     write = store.ratings.replace if replace else store.ratings.upsert
     write(keyed_ratings(raw), run_id)
-    invalid = raw.where(~is_valid_rating()).count()
+    # Not a filter: pushed down, it would skip row groups whose statistics do not show their NaNs.
+    invalid = raw.agg(F.count_if(~is_valid_rating())).first()[0]
     logger.info("Kept %d invalid rows out of the ratings table", invalid)
     return invalid
 
@@ -92,6 +93,13 @@ def quarantine_uploads(store: Store, lines: DataFrame) -> None:
     store.quarantine.upsert(rejected_lines(lines))
 
 
+def load_uploads(store: Store, lines: DataFrame) -> None:
+    """Merge the sound lines of uploaded ratings files, and quarantine all unusable lines."""
+    quarantine_uploads(store, lines)
+    accepted = accepted_ratings(checked_rating_lines(lines))
+    store.ratings.upsert(keyed_ratings(accepted.select(RATING_FIELDS)))
+
+
 def _stage_report(stage: str, read: DataFrame, written: DataFrame) -> DataFrame:
     rows = read.selectExpr("true AS was_read").union(written.selectExpr("false"))
     return rows.agg(

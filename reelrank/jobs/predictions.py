@@ -90,7 +90,8 @@ def update_recommendations(
     """Fit a model and replace each of its users' lists by their ``k`` best unrated ``movies``."""
     with scratch_scope(store.spark):
         model = fit_model(current, params, seed)
-        store.recommendations.upsert_and_rewrite(best_unseen(model, current, movies, k), model.users)
+        lists = best_unseen(model, current, movies, k)
+        store.recommendations.upsert_and_rewrite(lists, model.users)
 
 
 def _stored_form(model: FactorModel, run_id: str) -> DataFrame:

@@ -31,7 +31,8 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows read and written by each stage of filling an empty store."""
     names = ("movies", "links", "title_pages", "ratings")
-    return load.initial_load(empty_store(spark), *(read_delivery(spark, data_dir, n) for n in names))
+    delivered = (read_delivery(spark, data_dir, name) for name in names)
+    return load.initial_load(empty_store(spark), *delivered)
 
 
 def read_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def movie_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_movies_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's ten nearest stored movies in the model, for a 'more like this' row."""
-    return neighbours.similar_movies(*read_tables(spark, data_dir, "movie_factors", "stored_movies"))
+    vectors, movies = read_tables(spark, data_dir, "movie_factors", "stored_movies")
+    return neighbours.similar_movies(vectors, movies)
 
 
 def similar_movies_by_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,13 @@ from importlib.resources import files
 
 def equivalent_queries() -> dict[str, str]:
     """One self-contained statement per plan that has one, by the plan's name."""
-    folder = files(__name__)
-    shared = (folder / "_shared.sql").read_text()
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text()})"
-        for file in sorted(folder.iterdir(), key=lambda file: file.name)
+        file.name.removesuffix(".sql"): with_shared_subqueries(file.read_text())
+        for file in sorted(files(__name__).iterdir(), key=lambda file: file.name)
         if file.name.endswith(".sql") and not file.name.startswith("_")
     }
+
+
+def with_shared_subqueries(query: str) -> str:
+    """A query together with the definitions that it may use."""
+    return f"{(files(__name__) / '_shared.sql').read_text()}SELECT * FROM (\n{query})"

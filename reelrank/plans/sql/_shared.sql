@@ -1,14 +1,15 @@
+-- Parquet statistics leave out NaN, so DuckDB may skip a range check. Hence the explicit isnan.
 WITH valid_export AS (
     SELECT user_id, movie_id, rating, rated_at
     FROM ratings
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL
-        AND rating BETWEEN 0.5 AND 5
+        AND rating BETWEEN 0.5 AND 5 AND NOT isnan(rating)
 ),
 valid_feed AS (
     SELECT user_id, movie_id, rating, rated_at, received_at
     FROM rating_feed
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL
-        AND rating BETWEEN 0.5 AND 5
+        AND rating BETWEEN 0.5 AND 5 AND NOT isnan(rating)
 ),
 valid_both AS (
     SELECT * FROM valid_export UNION ALL SELECT * EXCLUDE (received_at) FROM valid_feed

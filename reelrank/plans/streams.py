@@ -8,6 +8,7 @@ from reelrank.operators.averages import STATISTICS
 from reelrank.plans.inputs import empty_store, saved_model, store_with
 from reelrank.sources.inputs import read_table, stream_table
 from reelrank.streaming import deliveries, ratings, requests
+from reelrank.streaming.batches import await_all
 
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +35,7 @@ def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_movie_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's votes per hour. Rows over a day late, or from the future, are set aside."""
     store, feed = empty_store(spark), stream_table(spark, data_dir, "rating_feed")
-    for query in (ratings.count_hourly_votes(feed, store), ratings.set_aside_untimely(feed, store)):
-        query.awaitTermination()
+    await_all(ratings.count_hourly_votes(feed, store), ratings.set_aside_untimely(feed, store))
     return store.hourly_votes.read()
 
 

@@ -27,12 +27,12 @@ def fetch_text(url: str) -> str | None:
 
 
 def download_pages(urls: DataFrame, connections: int, fetch: Fetch = fetch_text) -> DataFrame:
-    """One capture per ``url``, over at most ``connections`` at a time; failures have no ``html``."""
+    """One capture per ``url``, at most ``connections`` at a time; failures have no ``html``."""
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for url in batch["url"].to_pylist():
-                html = pa.array([fetch(url)], pa.string())
-                yield pa.record_batch({"url": [url], "html": html, "fetched_at": [datetime.now(UTC)]})
+                html, now = pa.array([fetch(url)], pa.string()), datetime.now(UTC)
+                yield pa.record_batch({"url": [url], "html": html, "fetched_at": [now]})
 
     return urls.select("url").repartition(connections, "url").mapInArrow(download, TITLE_PAGES)

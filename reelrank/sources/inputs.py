@@ -28,6 +28,11 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).csv(path, header=True, escape='"')
 
 
+def is_delivered(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``read_delivery`` would find the table."""
+    return any(exists(spark, f"{folder}/{name}.{ending}") for ending in ("csv", "parquet"))
+
+
 def read_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<name>.csv`` if the folder holds one, otherwise ``<name>.parquet``."""
     csv_path = f"{folder}/{name}.csv"

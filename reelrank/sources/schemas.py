@@ -24,8 +24,11 @@ INPUT_SCHEMAS = {
 }
 
 KEYED_RATINGS = f"id string, {RATINGS}"
-PREDICTIONS = "id string, movie_ids array<bigint>, predicted_ratings array<double>, run_id string"
-RECOMMENDATIONS = "user_id bigint, place int, movie_id bigint, title string, predicted_rating double"
+PREDICTION_LISTS = "id string, movie_ids array<bigint>, predicted_ratings array<double>"
+PREDICTIONS = f"{PREDICTION_LISTS}, run_id string"
+RECOMMENDATIONS = (
+    "user_id bigint, place int, movie_id bigint, title string, predicted_rating double"
+)
 RATING_TOTALS = "movie_id bigint, received_on date, rating_count bigint, rating_sum decimal(30,15)"
 MOVIE_VECTORS = "movie_id bigint, features array<double>"
 QUARANTINE = f"{UPLOAD_LINES}, reason string"

@@ -68,7 +68,8 @@ class Table:
         """The table's rows now, or as they stood right after the write tagged ``as_of``."""
         versions = self._versions()
         if as_of:
-            versions = versions[: versions.index(self._tagged(as_of)) + 1]
+            number = self._tagged(as_of).number
+            versions = [version for version in versions if version.number <= number]
         return self._rows(versions)
 
     def written_by(self, tag: str) -> DataFrame:
@@ -141,7 +142,8 @@ class Table:
             changes = self._combine(_stack(base.join(changed_keys, self._key, "semi"), changes))
         elif len(live) > 2:
             changes = self._newest(changes)
-        return _stack(base.join(changed_keys, self._key, "left_anti"), changes)
+        untouched = base.join(changed_keys, self._key, "left_anti")
+        return _stack(untouched.select(base.columns), changes)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         """Each key's row from the latest folder; folder names sort in the order of writing."""

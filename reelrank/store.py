@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.ratings import PAIR
 from reelrank.operators.posters import best_posters
 from reelrank.operators.ratings import latest_ratings
 from reelrank.operators.requests import merge_bursts, request_totals
@@ -30,31 +31,32 @@ class Store:
         self.root = root.rstrip("/")
         self.params_file = f"{self.root}/model_params.csv"
         self.model_folder = f"{self.root}/model"
+        table, sums = self.table, self._sums
 
-        # What the web application reads.
-        self.movies = self.table("movies", schemas.STORED_MOVIES, ["id"])
-        self.ratings = self.table("ratings", schemas.KEYED_RATINGS, ["id"], latest_ratings)
-        self.predictions = self.table("predictions", schemas.PREDICTIONS, ["id"])
-        self.recommendations = self.table("recommendations", schemas.RECOMMENDATIONS, ["user_id"])
+        # What the web application reads. A rating's id spells out its pair, which joins faster.
+        self.movies = table("movies", schemas.STORED_MOVIES, ["id"])
+        self.ratings = table("ratings", schemas.KEYED_RATINGS, PAIR, latest_ratings)
+        self.predictions = table("predictions", schemas.PREDICTIONS, ["id"])
+        self.recommendations = table("recommendations", schemas.RECOMMENDATIONS, ["user_id"])
 
         # What the batch jobs keep between runs.
-        self.enriched_movies = self.table("enriched_movies", schemas.CATALOGUE, ["id"])
-        self.title_pages = self.table("title_pages", schemas.TITLE_PAGES)
-        self.rating_totals = self.table("rating_totals", schemas.RATING_TOTALS)
-        self.refit_progress = self.table("refit_progress", schemas.MOVIE_VECTORS, ["movie_id"])
-        self.quarantine = self.table("quarantine", schemas.QUARANTINE, LINE_KEY)
+        self.enriched_movies = table("enriched_movies", schemas.CATALOGUE, ["id"])
+        self.title_pages = table("title_pages", schemas.TITLE_PAGES)
+        self.rating_totals = table("rating_totals", schemas.RATING_TOTALS)
+        self.refit_progress = table("refit_progress", schemas.MOVIE_VECTORS, ["movie_id"])
+        self.quarantine = table("quarantine", schemas.QUARANTINE, LINE_KEY)
 
         # What the streams report.
-        self.uploaded_ratings = self.table("uploaded_ratings", schemas.UPLOADED_RATINGS)
-        self.upload_ledger = self._sums("upload_ledger", schemas.UPLOAD_LEDGER, "file_name")
-        self.feed_ledger = self._sums("feed_ledger", schemas.FEED_LEDGER, "received_on")
-        self.daily_errors = self._sums("daily_errors", schemas.DAILY_ERRORS, "received_on")
-        self.posters = self.table("posters", schemas.POSTERS, ["id"], best_posters)
-        self.served_users = self.table("served_users", schemas.SERVED_USERS, ["id"], request_totals)
-        self.request_bursts = self.table("request_bursts", schemas.BURSTS, ["user_ref"], merge_bursts)
-        self.request_activity = self.table("request_activity", schemas.REQUEST_ACTIVITY, ["request_id"])
-        self.hourly_votes = self.table("hourly_votes", schemas.HOURLY_VOTES, ["movie_id", "hour_start"])
-        self.untimely_ratings = self.table("untimely_ratings", schemas.RATING_FEED)
+        self.uploaded_ratings = table("uploaded_ratings", schemas.UPLOADED_RATINGS)
+        self.upload_ledger = sums("upload_ledger", schemas.UPLOAD_LEDGER, "file_name")
+        self.feed_ledger = sums("feed_ledger", schemas.FEED_LEDGER, "received_on")
+        self.daily_errors = sums("daily_errors", schemas.DAILY_ERRORS, "received_on")
+        self.posters = table("posters", schemas.POSTERS, ["id"], best_posters)
+        self.served_users = table("served_users", schemas.SERVED_USERS, ["id"], request_totals)
+        self.request_bursts = table("request_bursts", schemas.BURSTS, ["user_ref"], merge_bursts)
+        self.request_activity = table("request_activity", schemas.REQUEST_ACTIVITY, ["request_id"])
+        self.hourly_votes = table("hourly_votes", schemas.HOURLY_VOTES, ["movie_id", "hour_start"])
+        self.untimely_ratings = table("untimely_ratings", schemas.RATING_FEED)
 
     def table(
         self, name: str, schema: str, key: Sequence[str] = (), combine: Combine | None = None

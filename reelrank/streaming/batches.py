@@ -13,6 +13,8 @@ from reelrank.store import Store
 
 BatchFunction = Callable[[DataFrame, str], None]
 
+_POLL_SECONDS = 5
+
 
 def start_stream(
     rows: DataFrame,
@@ -42,6 +44,17 @@ def start_stream(
     )
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class DeliveryLog:
     """The distinct rows that a stream has delivered so far.
 

@@ -12,8 +12,10 @@ from reelrank.store import Store
 from reelrank.streaming.batches import start_stream
 
 
-def ingest_rating_files(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Sort uploaded lines into ``uploaded_ratings`` and ``quarantine``, and keep ``upload_ledger``."""
+def ingest_rating_files(
+    lines: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
+    """Sort lines into ``uploaded_ratings`` and ``quarantine``, and keep ``upload_ledger``."""
 
     def process(batch: DataFrame, tag: str) -> None:
         checked = checked_rating_lines(batch)

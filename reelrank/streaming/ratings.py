@@ -83,20 +83,25 @@ def daily_errors(store: Store) -> DataFrame:
     )
 
 
-def count_hourly_votes(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def count_hourly_votes(
+    feed: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep count and mean of each movie's distinct on-time ratings per hour in ``hourly_votes``.
 
     Batches must come in order of ``received_at``. Then no on-time row is behind a watermark of
-    just over a day, and the state holds only that last day.
+    just over a day, and the state holds only that last day. Repeats are dropped per input
+    partition first, so that a flood of copies does not meet in one task.
     """
     # A watermark starts at second 0, so earlier ratings are tracked as if made just after it.
     event_time = F.expr("timestamp_seconds(greatest(rated_at, 1)) AS event_time")
     hour_start = F.expr("timestamp_seconds(rated_at - pmod(rated_at, 3600)) AS hour_start")
     hours = (
         feed.where(is_valid_rating() & _is_on_time())
-        .select(*RATING_FIELDS, event_time)
+        .select(*RATING_FIELDS, event_time, F.spark_partition_id().alias("salt"))
         .withWatermark("event_time", f"{MAX_DELAY_SECONDS + 1} seconds")
         .dropDuplicates()
+        .drop("salt")
+        .dropDuplicates()
         .groupBy("movie_id", hour_start, F.window("event_time", "1 hour"))
         .agg(F.count("*").alias("votes"), F.avg("rating").alias("mean_rating"))
         .drop("window")
@@ -108,7 +113,9 @@ def count_hourly_votes(feed: DataFrame, store: Store, interval: str | None = Non
     return start_stream(hours, store, "hourly-votes", process, interval, "update")
 
 
-def set_aside_untimely(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def set_aside_untimely(
+    feed: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Append the valid rows that ``count_hourly_votes`` skips to ``store.untimely_ratings``."""
     untimely = feed.where(is_valid_rating() & ~_is_on_time())
     return start_stream(untimely, store, "untimely", store.untimely_ratings.upsert, interval)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.ratings import id_text, is_valid_rating
@@ -71,7 +70,8 @@ def match_ratings(
         first, last = time_span(batch.selectExpr("unix_micros(nvl(requested_at, received_at))"))
         users = batch.select("user_ref").distinct()
         affected = join_aggregate(all_requests.between(first, last + lookback), users, "user_ref")
-        nearby = join_aggregate(all_votes.between(first - lookback, last + lookback), users, "user_ref")
+        in_reach = all_votes.between(first - lookback, last + lookback)
+        nearby = join_aggregate(in_reach, users, "user_ref")
         to_answer = affected.unionByName(new.where("user_ref IS NULL"))
         store.request_activity.upsert(recent_activity(to_answer, nearby), tag)
 
