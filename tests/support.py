@@ -1,27 +1,45 @@
-"""Helpers that the tests share: the sample data, DuckDB, and comparison of results."""
+"""Helpers that the tests share: input folders, DuckDB, stopped runs and comparison of results."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from reelrank.plans.sql import equivalent_queries
+from reelrank.plans.sql import equivalent_queries, with_shared_subqueries
 from reelrank.sources.schemas import INPUT_SCHEMAS
 
 SQL = equivalent_queries()
 
+_STOPPED = "stopped by the test"
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as 'sf0.01'."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def write_tables(folder: Path, tables: Mapping[str, pa.Table]) -> str:
+    """Add one Parquet file to each of some tables of an input folder."""
+    for name, table in tables.items():
+        files = folder / f"{name}.parquet"
+        files.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, files / f"{uuid4().hex}.parquet")
+    return str(folder)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each input table in a folder."""
     connection = duckdb.connect()
@@ -38,6 +56,52 @@ def by_sql(name: str, data_dir: str) -> pa.Table:
     return duck(data_dir).sql(SQL[name]).to_arrow_table()
 
 
+def ask(data_dir: str, query: str, **results: pa.Table) -> list[tuple]:
+    """The rows of a DuckDB query over a folder, the shared subqueries and some results."""
+    connection = duck(data_dir)
+    for name, table in results.items():
+        connection.register(name, table)
+    return connection.sql(with_shared_subqueries(query)).fetchall()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change some of the session's settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_after(table: str, writes: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped right after it has written to a table so many times."""
+    write, seen = DataFrameWriter.parquet, []
+
+    def write_and_stop(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        if f"/{table}/" in path:
+            seen.append(path)
+            if len(seen) == writes:
+                raise RuntimeError(_STOPPED)
+
+    with patch.object(DataFrameWriter, "parquet", write_and_stop):
+        with pytest.raises(Exception, match=_STOPPED):
+            yield
+
+
+def unreadable(frame: DataFrame) -> DataFrame:
+    """A frame with the same columns whose computation fails."""
+    return frame.where(F.raise_error(F.concat(F.lit("unreadable "), F.hash("*"))).isNull())
+
+
 def rows(frame: DataFrame) -> list[tuple]:
     """All rows as tuples in a fixed order, nulls first."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(v is not None, v) for v in row])
@@ -46,8 +110,8 @@ def rows(frame: DataFrame) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; floating-point values within 1e-9."""
     actual, expected = (_sorted(table) for table in (actual, expected))
-    assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    assert actual.column_names == expected.column_names, actual.column_names
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows for {expected.num_rows}"
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())
 
@@ -71,4 +135,4 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
         values = (array.fill_null(0).to_numpy() for array in (actual, expected))
         np.testing.assert_allclose(*values, rtol=1e-9, atol=1e-9, err_msg=name)
     else:
-        assert actual == expected, f"{name} differs ({actual.type} and {expected.type})"
+        assert actual == expected, f"{name} differs: {actual.diff(expected)[:500]}"
