@@ -7,20 +7,31 @@ linear and off the stack however long a line is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# Kinds of field. Each is free of quotes or wholly quoted, with inner quotes doubled.
+ANY = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+FILLED = r'(?:"(?:[^"]++|"")++"|[^",]++)'
+WHOLE_NUMBER = r'(?:[0-9]++|"[0-9]++")'
+DECIMAL_NUMBER = r'(?:[0-9]++(?:\.[0-9]++)?|"[0-9]++(?:\.[0-9]++)?")'
+
+
+def has_fields(line: Column, kinds: Sequence[str]) -> Column:
+    """Whether a line consists of exactly these kinds of field."""
+    return line.rlike(rf"\A{','.join(kinds)}\z")
 
 
 def is_well_quoted(line: Column) -> Column:
-    """Whether every field is free of quotes or wholly quoted, with inner quotes doubled."""
-    return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    """Whether a line consists of any number of fields."""
+    return line.rlike(rf"\A{ANY}(?:,{ANY})*+\z")
 
 
 def split_fields(line: Column) -> Column:
     """The fields of a well-quoted line, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({ANY}),"), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
@@ -29,13 +40,3 @@ def field_text(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     text = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
     return F.when(~field.isin("", '""'), text.otherwise(field))
-
-
-def whole_number(text: Column) -> Column:
-    """ASCII digits as a 64-bit integer; null for any other text and on overflow."""
-    return F.when(text.rlike(r"\A[0-9]++\z"), text.try_cast("bigint"))
-
-
-def decimal_number(text: Column) -> Column:
-    """ASCII digits with an optional fraction as a double; null for any other text."""
-    return F.when(text.rlike(r"\A[0-9]++(?:\.[0-9]++)?\z"), text.try_cast("double"))

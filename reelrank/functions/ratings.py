@@ -18,10 +18,14 @@ def on_scale(rating: Column) -> Column:
     return rating.between(MIN_RATING, MAX_RATING)
 
 
+def is_complete() -> Column:
+    """Whether a row has all four rating fields."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RATING_FIELDS))
+
+
 def is_valid_rating() -> Column:
-    """Whether a row has all four rating fields and a rating on the scale. Never null."""
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RATING_FIELDS))
-    return complete & on_scale(F.col("rating"))
+    """Whether a row is complete and its rating is on the scale. Never null."""
+    return is_complete() & on_scale(F.col("rating"))
 
 
 def id_text(name: str) -> Column:

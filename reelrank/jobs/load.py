@@ -12,7 +12,7 @@ from reelrank.functions.ratings import RATING_FIELDS, is_valid_rating
 from reelrank.jobs.averages import update_averages
 from reelrank.operators.catalogue import enriched_movies
 from reelrank.operators.ratings import keyed_ratings
-from reelrank.operators.uploads import accepted_ratings, checked_rating_lines, rejected_lines
+from reelrank.operators.uploads import accepted_ratings, rejected_lines, rejected_ratings
 from reelrank.store import Store, new_run_id
 
 INITIAL_LOAD = "initial-load"
@@ -82,10 +82,9 @@ def initial_load(
 
 def read_uploaded_ratings(lines: DataFrame) -> tuple[DataFrame, int]:
     """The sound lines of uploaded ratings files as typed rows, and the number of other lines."""
-    checked = checked_rating_lines(lines)
-    rejected = checked.where("reason IS NOT NULL").count()
+    rejected = rejected_ratings(lines).count()
     logger.info("Rejected %d lines of the uploaded ratings files", rejected)
-    return accepted_ratings(checked), rejected
+    return accepted_ratings(lines), rejected
 
 
 def quarantine_uploads(store: Store, lines: DataFrame) -> None:
@@ -96,8 +95,7 @@ def quarantine_uploads(store: Store, lines: DataFrame) -> None:
 def load_uploads(store: Store, lines: DataFrame) -> None:
     """Merge the sound lines of uploaded ratings files, and quarantine all unusable lines."""
     quarantine_uploads(store, lines)
-    accepted = accepted_ratings(checked_rating_lines(lines))
-    store.ratings.upsert(keyed_ratings(accepted.select(RATING_FIELDS)))
+    store.ratings.upsert(keyed_ratings(accepted_ratings(lines).select(RATING_FIELDS)))
 
 
 def _stage_report(stage: str, read: DataFrame, written: DataFrame) -> DataFrame:

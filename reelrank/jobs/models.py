@@ -40,12 +40,10 @@ def refit_and_save(
         scratch_scope(store.spark),
         RatingBlocks(materialize(current.select(*PAIR, "rating"), "ratings")) as blocks,
     ):
-        fit = Fit(blocks, [Trial(params.factor_rank, params.reg_param)])
+        fit = Fit(blocks, [Trial(params.factor_rank, params.reg_param)]).from_movies(movies)
         for done in range(1, params.max_iter):
             tag = f"{run_id}-{done}"
-            if not progress.has(tag):
-                solved = fit.from_movies(movies).next_movies()
-                progress.replace(solved.selectExpr("id AS movie_id", "features"), tag)
-            movies = progress.written_by(tag)
-        save_model(next_model(fit.from_movies(movies)), params, store.model_folder)
+            progress.replace(fit.next_movies().select("trial", "id", "features"), tag)
+            fit = fit.with_movies(progress.written_by(tag))
+        save_model(next_model(fit), params, store.model_folder)
     return load_model(store.spark, store.model_folder)

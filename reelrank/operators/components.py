@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR
-from reelrank.operators.joins import join_aggregate
+from reelrank.operators.joins import join_aggregate, join_measured
 from reelrank.sources.scratch import materialize
 
 
@@ -35,7 +35,7 @@ def components(ratings: DataFrame) -> DataFrame:
         F.expr("count_if(side = 'user') AS component_users"),
         F.expr("count_if(side = 'movie') AS component_movies"),
     )
-    return join_aggregate(members, sizes, "component").select("side", "id", *sizes.columns)
+    return join_measured(members, sizes, "component").select("side", "id", *sizes.columns)
 
 
 def _stars(edges: DataFrame) -> DataFrame:

@@ -1,17 +1,30 @@
-"""Joins on keys that may be hot."""
+"""Joins of many rows, whose key may be hot, to an aggregate with one row per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from reelrank.sources.scratch import materialize
+
 
 def join_aggregate(
     rows: DataFrame, aggregate: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows to an aggregate with one row per key, however skewed the rows are.
+    """For an aggregate that grows with the rows, such as one per user.
 
     An aggregate that is joined on its grouping key keeps its partitioning, and adaptive execution
-    cannot split the hot partitions of such a join. Behind a shuffle of its own the aggregate is
-    measured: it is broadcast if it is small, and otherwise the hot partitions are split.
+    cannot split the hot partitions of such a join. Behind a shuffle of its own it can.
     """
     return rows.join(aggregate.hint("rebalance"), key, how)
+
+
+def join_measured(
+    rows: DataFrame, aggregate: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """For an aggregate that is usually small, such as one per movie.
+
+    Spark takes an aggregate to be as large as its input and would shuffle all the rows to it. Once
+    written it has a true size: the rows stay where they are if that allows a broadcast, and
+    otherwise their hot partitions are split.
+    """
+    return rows.join(materialize(aggregate, "lookup"), key, how)

@@ -165,7 +165,7 @@ def _search_cells(queries: Vectors, index: _Index, cells: Cells, k: int) -> pa.R
             scores = product(queries.values[rows], members)
             if sets_bar:
                 floors[rows] = kth_best_floor(scores, k)
-            at = cells_reaching(scores, floors[rows])
+            at = cells_reaching(scores, floors[rows], k)
             found.append((queries.ids[rows[at[0]]], member_ids[at[1]], scores[at]))
     ids, match_ids, scores = map(np.concatenate, zip(*found))
     return keep_best(ids, match_ids, scores, scores, k)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR, RATING_FIELDS, is_valid_rating, on_scale, rating_id
+from reelrank.operators.joins import join_aggregate
 
 
 def valid_ratings(*tables: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def changes_to(stored: DataFrame, incoming: DataFrame, period: str) -> DataFrame
 
     The store is cut down to the incoming pairs first, so only those rows are ordered.
     """
-    affected = stored.select(RATING_FIELDS).join(incoming, PAIR, "semi")
+    affected = stored.select(RATING_FIELDS).join(incoming.select(PAIR).distinct(), PAIR)
     history = incoming.unionByName(affected, allowMissingColumns=True)
     return standing_changes(history, period).where(F.col(period).isNotNull())
 
@@ -135,9 +136,10 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
         .where("conflicting")
     )
     return (
-        valid.join(conflicting, PAIR, "semi")
+        join_aggregate(valid, conflicting.select(PAIR), PAIR)
+        .select(rating_id().alias("id"), "rating", "rated_at")
         .distinct()
-        .groupBy(rating_id().alias("id"))
+        .groupBy("id")
         .agg(
             F.count_distinct("rating").alias("distinct_ratings"),
             F.count("*").alias("submissions"),

@@ -40,12 +40,8 @@ def popular_for_new_users(
     pairs = valid.select(PAIR).distinct()
     raters = pairs.groupBy("movie_id").agg(F.count("*").alias("raters"))
     chart = with_position(with_stored_title(raters, movies), F.desc("raters"), "movie_id")
-    rated = (
-        valid.select(PAIR)
-        .join(known_users, "user_id", "left_anti")
-        .distinct()
-        .join(chart.select("movie_id", "position"), "movie_id", "left")
-    )
+    positions = chart.select("movie_id", "position")
+    rated = pairs.join(known_users, "user_id", "left_anti").join(positions, "movie_id", "left")
     unrated = (
         rated.groupBy("user_id")
         .agg((F.count("position") + k).alias("depth"))

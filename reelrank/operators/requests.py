@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.times import MICROS_PER_SECOND
+from reelrank.operators.joins import join_aggregate
+from reelrank.sources.scratch import materialize
 
 BURST_GAP_SECONDS = 600
 LOOKBACK_SECONDS = 3_600
@@ -63,7 +65,8 @@ def recent_activity(requests: DataFrame, votes: DataFrame) -> DataFrame:
     """
     lookback = LOOKBACK_SECONDS * MICROS_PER_SECOND
     requests = requests.withColumn("instant", F.unix_micros("requested_at"))
-    votes = votes.withColumn("instant", F.unix_micros("received_at"))
+    votes = _near(votes, "received_at", requests, "requested_at", slots_apart=-1)
+    votes = materialize(votes.withColumn("instant", F.unix_micros("received_at")), "votes")
     events = (
         _recency_changes(votes, lookback)
         .unionByName(votes.selectExpr("user_ref", "instant", "instant AS voted"), True)
@@ -79,6 +82,25 @@ def recent_activity(requests: DataFrame, votes: DataFrame) -> DataFrame:
     )
 
 
+def requests_after(requests: DataFrame, votes: DataFrame) -> DataFrame:
+    """The requests whose ``recent_activity`` some votes may change, and few others."""
+    return _near(requests, "requested_at", votes, "received_at", slots_apart=1)
+
+
+def _near(
+    rows: DataFrame, time: str, others: DataFrame, their_time: str, slots_apart: int
+) -> DataFrame:
+    """The rows in the same slot as one of the user's ``others``, or ``slots_apart`` from it."""
+
+    def slot(column: str) -> Column:
+        return F.floor(F.unix_seconds(column) / LOOKBACK_SECONDS)
+
+    both_slots = F.explode(F.array(slot(their_time), slot(their_time) + slots_apart))
+    wanted = others.select("user_ref", both_slots.alias("slot")).distinct()
+    slotted = rows.withColumn("slot", slot(time))
+    return join_aggregate(slotted, wanted, ["user_ref", "slot"]).select(rows.columns)
+
+
 def _recency_changes(votes: DataFrame, lookback: int) -> DataFrame:
     """A ``change`` of +1 at each instant from which a movie is recent, and of -1 when that ends."""
     previous_end = F.lag("ends").over(Window.partitionBy("user_ref", "movie_id").orderBy("ends"))

@@ -20,7 +20,7 @@ from reelrank.functions.vectors import dot
 from reelrank.model import FactorModel, vector_length
 from reelrank.operators.matrix.arrays import to_lists
 from reelrank.operators.matrix.tiles import ScoreGrid, Tile, as_vectors
-from reelrank.operators.matrix.top_k import top_matches, top_matches_of_right
+from reelrank.operators.matrix.top_k import rank_rows, top_matches, top_matches_of_right
 from reelrank.operators.ordering import LIST_LENGTH
 
 
@@ -132,12 +132,11 @@ def _cells_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
 
 def _lists_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
     for user_ids, scores in tile.scores():
-        order = np.argsort(-scores, axis=1, kind="stable")
-        shown = np.take_along_axis(scores, order, axis=1).round(1).clip(MIN_RATING, MAX_RATING)
+        columns, descending = rank_rows(scores)
         yield pa.record_batch(
             {
                 "user_id": user_ids,
-                "movie_ids": to_lists(tile.right.ids[order]),
-                "predicted_ratings": to_lists(shown),
+                "movie_ids": to_lists(tile.right.ids[columns]),
+                "predicted_ratings": to_lists(descending.round(1).clip(MIN_RATING, MAX_RATING)),
             }
         )

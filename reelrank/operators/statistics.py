@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import PAIR, average_rating, exact, id_text
 from reelrank.functions.times import is_plausible_time, utc_day
 from reelrank.functions.titles import genre_names
-from reelrank.operators.joins import join_aggregate
+from reelrank.operators.joins import join_measured
 from reelrank.operators.ordering import LIST_LENGTH, top_per_group
 from reelrank.operators.ratings import valid_ratings
 from reelrank.operators.sizes import rating_counts
@@ -77,7 +77,7 @@ def user_profiles(current: DataFrame) -> DataFrame:
     current = materialize(current, "ratings")
     movie_means = current.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
     return (
-        join_aggregate(current, movie_means, "movie_id")
+        join_measured(current, movie_means, "movie_id")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("num_of_ratings"),

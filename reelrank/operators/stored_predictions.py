@@ -5,19 +5,21 @@ Lists from earlier runs may be null, of unequal length, unrounded, or name a mov
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import id_text, is_number, on_scale, one_decimal, shown_rating
 from reelrank.functions.vectors import dot
 from reelrank.model import FactorModel, vector_length
 from reelrank.operators.averages import movie_averages
-from reelrank.operators.joins import join_aggregate
+from reelrank.operators.joins import join_measured
+from reelrank.sources.scratch import materialize
 
 # Both lists side by side, as long as the longer one.
 _ENTRIES = """CAST(
     arrays_zip(coalesce(movie_ids, array()), coalesce(predicted_ratings, array()))
     AS array<struct<movie_id: bigint, score: double>>)"""
+_NUMBERED = "array<struct<movie_id: bigint, at: int, score: double>>"
 
 
 def list_entries(lists: DataFrame) -> DataFrame:
@@ -32,19 +34,14 @@ def repaired_lists(lists: DataFrame) -> DataFrame:
     ``dropped`` counts the removed positions and ``clamped`` the scores that the limits changed.
     Each list is repaired within its row, so nothing is shuffled.
     """
-    by_movie = f"""sort_array(filter(
-        transform({_ENTRIES},
-            (e, i) -> named_struct('movie_id', e.movie_id, 'i', i, 'score', e.score)),
-        e -> e.movie_id IS NOT NULL AND e.score IS NOT NULL AND NOT isnan(e.score)))"""
-    first_of_each_movie = """sort_array(array_compact(zip_with(
-        by_movie,
-        array_prepend(by_movie.movie_id, NULL),
-        (e, last) -> if(e IS NULL OR e.movie_id <=> last, NULL, struct(e.i, e.movie_id, e.score))
-        )))"""
+    usable = F.filter("entries", lambda entry: entry.movie_id.isNotNull() & is_number(entry.score))
+    has_repeats = F.size(F.array_distinct("usable.movie_id")) < F.size("usable")
+    kept = F.when(has_repeats, _first_of_each_movie("usable")).otherwise(F.col("usable"))
     off_scale = F.filter("kept.score", lambda score: ~on_scale(one_decimal(score)))
     return (
-        lists.selectExpr("id", f"size({_ENTRIES}) AS positions", f"{by_movie} AS by_movie")
-        .selectExpr("id", "positions", f"{first_of_each_movie} AS kept")
+        lists.selectExpr("id", f"{_ENTRIES} AS entries")
+        .select("id", F.size("entries").alias("positions"), usable.alias("usable"))
+        .select("id", "positions", kept.alias("kept"))
         .select(
             "id",
             F.col("kept.movie_id").alias("movie_ids"),
@@ -78,9 +75,9 @@ def drift(lists: DataFrame, model: FactorModel) -> DataFrame:
 
 def staleness(lists: DataFrame, valid: DataFrame) -> DataFrame:
     """Per user who has ratings or a list, how that list differs from the set of rated movies."""
-    rated = valid.select("movie_id").distinct().withColumn("is_rated", F.lit(True))
+    rated = materialize(valid.selectExpr("movie_id", "true AS is_rated").distinct(), "rated")
     entries = lists.selectExpr("id", "explode_outer(array_distinct(movie_ids)) AS movie_id")
-    listed = join_aggregate(entries, rated, "movie_id", "left").withColumn("has_list", F.lit(True))
+    listed = entries.join(rated, "movie_id", "left").withColumn("has_list", F.lit(True))
     active = valid.select("user_id").distinct()
     counts = (
         active.select(id_text("user_id").alias("id"), F.lit(True).alias("is_active"))
@@ -92,7 +89,7 @@ def staleness(lists: DataFrame, valid: DataFrame) -> DataFrame:
             F.count("is_rated").alias("covered"),
             (F.count("movie_id") - F.count("is_rated")).alias("obsolete_movies"),
         )
-        .withColumn("missing_movies", rated.agg(F.count("*")).scalar() - F.col("covered"))
+        .withColumn("missing_movies", rated.count() - F.col("covered"))
     )
     status = (
         F.when(F.isnull("has_list"), "no_list")
@@ -117,6 +114,21 @@ def movie_details(lists: DataFrame, movies: DataFrame, current: DataFrame) -> Da
     averages = movie_averages(current).select(id_text("movie_id").alias("id"), "avg_rating")
     facts = movies.select("id", "title", "released", "poster_link").join(averages, "id", "left")
     rows = predicted.join(own, ["user_ref", "movie_id"], "left")
-    return join_aggregate(rows.withColumn("id", id_text("movie_id")), facts, "id").select(
+    return join_measured(rows.withColumn("id", id_text("movie_id")), facts, "id").select(
         "user_ref", "movie_id", *facts.columns[1:], "predicted_rating", "own_rating"
     )
+
+
+def _first_of_each_movie(entries: str) -> Column:
+    """Entries without later repeats of a movie. Sorting finds those without comparing all pairs."""
+    by_movie = F.sort_array(
+        F.transform(entries, lambda entry, at: F.struct(entry.movie_id, at, entry.score))
+    )
+    movie_before = F.array_prepend(F.sort_array(f"{entries}.movie_id"), None)
+
+    def unless_repeated(entry: Column, before: Column) -> Column:
+        is_first = entry.isNotNull() & ~entry.movie_id.eqNullSafe(before)
+        return F.when(is_first, F.struct(entry.at, entry.dropFields("at").alias("entry")))
+
+    firsts = F.array_compact(F.zip_with(by_movie.cast(_NUMBERED), movie_before, unless_repeated))
+    return F.sort_array(firsts)["entry"]

@@ -1,76 +1,67 @@
 """Uploaded CSV files, given as one row per line: ``file_name``, ``line_no`` and ``raw_line``.
 
-Each line is checked on its own, so there is no shuffle and a bad line never spoils the next.
+Each line is checked on its own, so there is no shuffle and a bad line never spoils the next. A
+sound line costs one pattern match; only the others are examined for the reason.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.csv_lines import (
-    decimal_number,
+    ANY,
+    DECIMAL_NUMBER,
+    FILLED,
+    WHOLE_NUMBER,
     field_text,
+    has_fields,
     is_well_quoted,
     split_fields,
-    whole_number,
 )
-from reelrank.functions.ratings import RATING_FIELDS, on_scale
+from reelrank.functions.ratings import RATING_FIELDS, is_complete, is_valid_rating
 
 LINE_KEY = ["file_name", "line_no"]
 
 # The fields of each kind of upload, by position.
-_FIELDS = {
-    "ratings": RATING_FIELDS,
-    "movies": ["id", "title", "genres"],
-    "links": ["id", "imdbid", "tmdbid"],
-}
-
-
-def lines_of(lines: DataFrame, kind: str) -> DataFrame:
-    """The lines of all files named ``<kind>.csv``, headers included."""
-    return lines.where(F.col("file_name").endswith(f"/{kind}.csv"))
-
-
-def checked_rating_lines(lines: DataFrame) -> DataFrame:
-    """Every ratings line below the header, with typed fields and the ``reason`` to reject it."""
-    numbers = {
-        name: (decimal_number if name == "rating" else whole_number)(F.col(name))
-        for name in RATING_FIELDS
-    }
-    reason = F.when(_any_null(RATING_FIELDS), "not_a_number").when(
-        ~on_scale(F.col("rating")), "out_of_range"
-    )
-    return (
-        _records(lines, "ratings", required=RATING_FIELDS)
-        .withColumns(numbers)
-        .withColumn("reason", F.coalesce("reason", reason))
-    )
+_RATING_FORM = (WHOLE_NUMBER, WHOLE_NUMBER, DECIMAL_NUMBER, WHOLE_NUMBER)
+_CATALOGUE_FORM = (FILLED, ANY, ANY)
+_CATALOGUE_FIELDS = {"movies": ["id", "title", "genres"], "links": ["id", "imdbid", "tmdbid"]}
 
 
-def accepted_ratings(checked: DataFrame) -> DataFrame:
-    """The sound ones of the ``checked_rating_lines``, as typed ratings with their origin."""
-    return checked.where("reason IS NULL").select(*LINE_KEY, *RATING_FIELDS)
+def accepted_ratings(lines: DataFrame) -> DataFrame:
+    """The sound lines of the ratings files, as typed ratings with their origin."""
+    return _typed_ratings(lines).where(is_valid_rating()).select(*LINE_KEY, *RATING_FIELDS)
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """The unusable ones of some checked lines, unchanged and with the reason."""
-    return checked.where("reason IS NOT NULL").select(*LINE_KEY, "raw_line", "reason")
+def rejected_ratings(lines: DataFrame) -> DataFrame:
+    """The other lines of the ratings files, unchanged and with the ``reason``."""
+    reason = _defect([FILLED] * 4).when(~is_complete(), "not_a_number").otherwise("out_of_range")
+    unsound = _typed_ratings(lines).where(~is_valid_rating())
+    return unsound.select(*LINE_KEY, "raw_line", reason.alias("reason"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The unusable lines of all three kinds of upload."""
-    return (
-        rejected(checked_rating_lines(lines))
-        .unionByName(rejected(_records(lines, "movies", required=["id"])))
-        .unionByName(rejected(_records(lines, "links", required=["id"])))
+    catalogue = (
+        _records(lines, *_CATALOGUE_FIELDS)
+        .where(~has_fields(F.col("raw_line"), _CATALOGUE_FORM))
+        .select(*LINE_KEY, "raw_line", _defect(_CATALOGUE_FORM).alias("reason"))
     )
+    return rejected_ratings(lines).unionByName(catalogue)
 
 
 def catalogue_records(lines: DataFrame, kind: str) -> DataFrame:
     """The distinct sound records of the 'movies' or 'links' uploads, all fields as text."""
-    records = _records(lines, kind, required=["id"])
-    return records.where("reason IS NULL").select(_FIELDS[kind]).distinct()
+    line = F.col("raw_line")
+    texts = (
+        field_text(F.get("fields", position)).alias(name)
+        for position, name in enumerate(_CATALOGUE_FIELDS[kind])
+    )
+    sound = _records(lines, kind).where(has_fields(line, _CATALOGUE_FORM))
+    return sound.withColumn("fields", _once(split_fields(line))).select(*texts).distinct()
 
 
 def uploaded_catalogue(lines: DataFrame) -> DataFrame:
@@ -80,7 +71,7 @@ def uploaded_catalogue(lines: DataFrame) -> DataFrame:
 
 def file_ledger(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per ratings file, how many ``lines`` were accepted and rejected, and the ratings' sum."""
-    received = lines_of(lines, "ratings").selectExpr("file_name", "line_no > 1 AS is_record")
+    received = lines.where(_is_from("ratings")).selectExpr("file_name", "line_no != 1 AS is_record")
     return (
         received.unionByName(accepted.select("file_name", "rating"), allowMissingColumns=True)
         .groupBy("file_name")
@@ -92,28 +83,40 @@ def file_ledger(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame, kind: str, required: list[str]) -> DataFrame:
-    """The lines below the header with their fields as text, and what is wrong with their form."""
-    names = _FIELDS[kind]
+def _is_from(*kinds: str) -> Column:
+    return F.expr(" OR ".join(f"endswith(file_name, '/{kind}.csv')" for kind in kinds))
+
+
+def _records(lines: DataFrame, *kinds: str) -> DataFrame:
+    """The lines below the header in all files named ``<kind>.csv``."""
+    return lines.where(_is_from(*kinds)).where("line_no != 1")
+
+
+def _typed_ratings(lines: DataFrame) -> DataFrame:
+    """Every ratings line with its four fields. One is null unless all are numbers that fit."""
+    line = F.col("raw_line")
+    numbers = F.when(has_fields(line, _RATING_FORM), F.split(F.replace(line, F.lit('"')), ","))
+    typed = {
+        name: F.get("numbers", position).try_cast("double" if name == "rating" else "bigint")
+        for position, name in enumerate(RATING_FIELDS)
+    }
+    return _records(lines, "ratings").withColumn("numbers", _once(numbers)).withColumns(typed)
+
+
+def _defect(form: Sequence[str]) -> Column:
+    """The first way in which a line falls short of some ``FILLED`` and ``ANY`` fields."""
     line = F.col("raw_line")
-    reason = (
+    return (
         F.when(line == "", "empty")
         .when(~is_well_quoted(line), "quoting")
-        .when(F.size("fields") != len(names), "field_count")
-        .when(_any_null(required), "missing")
-    )
-    # Filters cannot be pushed through a generator, so the line is split once rather than once
-    # for every mention of a field in the pushed-down condition.
-    fields = F.explode(F.array(split_fields(line)))
-    return (
-        lines_of(lines, kind)
-        .where("line_no != 1")
-        .withColumn("fields", fields)
-        .withColumns({name: field_text(F.get("fields", at)) for at, name in enumerate(names)})
-        .withColumn("reason", reason)
-        .drop("fields")
+        .when(~has_fields(line, [ANY] * len(form)), "field_count")
+        .when(~has_fields(line, form), "missing")
     )
 
 
-def _any_null(names: list[str]) -> Column:
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
+def _once(value: Column) -> Column:
+    """A value that is computed once per row, however often a later filter mentions it.
+
+    Spark would copy the expression into the pushed-down filter, but not through a generator.
+    """
+    return F.explode(F.array(value))

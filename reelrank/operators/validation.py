@@ -18,6 +18,7 @@ from reelrank.limits import Limits, parts_needed
 from reelrank.model import DEFAULT_SEED, ModelParams, Trial
 from reelrank.operators.als.blocks import RatingBlocks
 from reelrank.operators.als.fit import Fit
+from reelrank.session import overridden
 from reelrank.sources.scratch import materialize, scratch_scope
 
 CURVE_ITERATIONS = 25
@@ -25,6 +26,8 @@ PARALLEL_FOLDS = 3
 
 # Single precision halves the shuffle, and is safe once the penalty dwarfs its rounding errors.
 _SINGLE_PRECISION_FROM = 0.01
+# An iteration's shuffle is never read again, and left to the garbage collector they pile up.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,7 @@ def cross_validate(
         with scratch_scope(spark), RatingBlocks(ratings, cores) as blocks:
             return _held_out_errors(blocks, grid, seed) if blocks.sizes.ratings else {}
 
-    with ThreadPoolExecutor(parallelism) as pool:
+    with overridden(spark, _DROP_SHUFFLES), ThreadPoolExecutor(parallelism) as pool:
         by_fold = [errors for errors in pool.map(measure, range(folds)) if errors]
     return {
         params: fmean(errors[params] for errors in by_fold) if by_fold else None

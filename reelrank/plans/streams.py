@@ -36,7 +36,7 @@ def stream_movie_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's votes per hour. Rows over a day late, or from the future, are set aside."""
     store, feed = empty_store(spark), stream_table(spark, data_dir, "rating_feed")
     await_all(ratings.count_hourly_votes(feed, store), ratings.set_aside_untimely(feed, store))
-    return store.hourly_votes.read()
+    return ratings.hourly_votes(store)
 
 
 def stream_user_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

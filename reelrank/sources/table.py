@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ class Table:
         key: Non-null columns that identify a row.
         combine: Reduces the old and new rows of each key to what the table should show. It must
             not depend on how the rows are ordered or batched. By default the newest row wins.
+        options: Options for the Parquet writer.
     """
 
     def __init__(
@@ -44,12 +45,14 @@ class Table:
         schema: str,
         key: Sequence[str] = (),
         combine: Combine | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._key = list(key)
         self._combine = combine
+        self._options = dict(options or {})
         self._written_schemas: dict[str, StructType] = {}
 
     def version(self) -> int:
@@ -98,7 +101,7 @@ class Table:
         versions = self._versions()
         if len(_live(versions)) > 1:
             path = new_version_path(self._folder, latest_number(versions), FULL)
-            self._rows(versions).write.parquet(path)
+            self._rows(versions).write.options(**self._options).parquet(path)
 
     def superseded_paths(self) -> list[str]:
         """Folders that the current state no longer needs, for a retention policy to expire."""
@@ -119,7 +122,7 @@ class Table:
         if any(version.tag == tag for version in versions):
             return
         path = new_version_path(self._folder, latest_number(versions) + 1, kind, tag)
-        rows.write.parquet(path)
+        rows.write.options(**self._options).parquet(path)
         self._written_schemas[path] = rows.schema
 
     def _scan(self, versions: list[Version]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -17,6 +17,10 @@ from reelrank.operators.uploads import LINE_KEY
 from reelrank.sources import schemas
 from reelrank.sources.table import Combine, Table
 
+# Spark reads up to 4,096 rows of a row group at once. With a whole catalogue in every row, small
+# row groups are what keeps that within a task's memory.
+_LONG_LISTS = {"parquet.block.size": str(2 * 1024**2)}
+
 
 def new_run_id() -> str:
     """A name for a run that is not meant to be resumed."""
@@ -31,19 +35,19 @@ class Store:
         self.root = root.rstrip("/")
         self.params_file = f"{self.root}/model_params.csv"
         self.model_folder = f"{self.root}/model"
-        table, sums = self.table, self._sums
+        table, sums = self._table, self._sums
 
         # What the web application reads. A rating's id spells out its pair, which joins faster.
         self.movies = table("movies", schemas.STORED_MOVIES, ["id"])
         self.ratings = table("ratings", schemas.KEYED_RATINGS, PAIR, latest_ratings)
-        self.predictions = table("predictions", schemas.PREDICTIONS, ["id"])
+        self.predictions = table("predictions", schemas.PREDICTIONS, ["id"], options=_LONG_LISTS)
         self.recommendations = table("recommendations", schemas.RECOMMENDATIONS, ["user_id"])
 
         # What the batch jobs keep between runs.
         self.enriched_movies = table("enriched_movies", schemas.CATALOGUE, ["id"])
         self.title_pages = table("title_pages", schemas.TITLE_PAGES)
         self.rating_totals = table("rating_totals", schemas.RATING_TOTALS)
-        self.refit_progress = table("refit_progress", schemas.MOVIE_VECTORS, ["movie_id"])
+        self.refit_progress = table("refit_progress", schemas.REFIT_PROGRESS)
         self.quarantine = table("quarantine", schemas.QUARANTINE, LINE_KEY)
 
         # What the streams report.
@@ -55,23 +59,36 @@ class Store:
         self.served_users = table("served_users", schemas.SERVED_USERS, ["id"], request_totals)
         self.request_bursts = table("request_bursts", schemas.BURSTS, ["user_ref"], merge_bursts)
         self.request_activity = table("request_activity", schemas.REQUEST_ACTIVITY, ["request_id"])
-        self.hourly_votes = table("hourly_votes", schemas.HOURLY_VOTES, ["movie_id", "hour_start"])
+        self.hourly_votes = sums("hourly_votes", schemas.HOURLY_VOTES, "movie_id", "hour_start")
         self.untimely_ratings = table("untimely_ratings", schemas.RATING_FEED)
 
-    def table(
-        self, name: str, schema: str, key: Sequence[str] = (), combine: Combine | None = None
+        # What the streams remember in order to recognise redelivered rows.
+        self.scored_ratings_log = table("scored_ratings_log", schemas.FEED_LOG)
+        self.served_requests_log = table("served_requests_log", schemas.REQUEST_LOG)
+        self.burst_requests_log = table("burst_requests_log", schemas.REQUEST_LOG)
+        self.matched_requests_log = table("matched_requests_log", schemas.REQUEST_LOG)
+        self.matched_votes_log = table("matched_votes_log", schemas.VOTE_LOG)
+
+    def _table(
+        self,
+        name: str,
+        schema: str,
+        key: Sequence[str] = (),
+        combine: Combine | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> Table:
         """A table in a folder of this store; see ``Table`` for the arguments."""
-        return Table(self.spark, f"{self.root}/{name}", schema, key, combine)
+        return Table(self.spark, f"{self.root}/{name}", schema, key, combine, options)
 
     def tables(self) -> dict[str, Table]:
         """The store's tables by name."""
         return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
 
-    def _sums(self, name: str, schema: str, key: str) -> Table:
+    def _sums(self, name: str, schema: str, *key: str) -> Table:
         """A table to which an upsert adds its figures."""
-        return self.table(name, schema, [key], partial(_add_up, key))
+        return self._table(name, schema, key, partial(_add_up, key))
 
 
-def _add_up(key: str, rows: DataFrame) -> DataFrame:
-    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))
+def _add_up(key: Sequence[str], rows: DataFrame) -> DataFrame:
+    figures = (F.sum(name).alias(name) for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*figures)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.sources.scratch import scratch_scope
+from reelrank.sources.table import Table
 from reelrank.store import Store
 
 BatchFunction = Callable[[DataFrame, str], None]
@@ -38,7 +39,7 @@ def start_stream(
     return (
         rows.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/streams/{name}/checkpoint")
+        .option("checkpointLocation", f"{store.root}/streams/{name}")
         .trigger(**trigger)
         .start()
     )
@@ -55,6 +56,21 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a watermarked stream, once, for a query in 'update' mode.
+
+    ``dropDuplicates`` would send a flood of copies to one task, whereas an aggregate shrinks it
+    before the shuffle. A row is new as long as it has been seen in only one micro-batch.
+    """
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 class DeliveryLog:
     """The distinct rows that a stream has delivered so far.
 
@@ -63,19 +79,23 @@ class DeliveryLog:
     the shuffle, and a batch reads only the files that overlap its own span of time.
     """
 
-    def __init__(self, store: Store, name: str, schema: str, time_column: str) -> None:
-        self._table = store.table(f"streams/{name}", f"{schema}, micros bigint")
+    def __init__(self, table: Table, time_column: str) -> None:
+        self._table = table
         self._micros = F.unix_micros(time_column)
 
     def add(self, rows: DataFrame, tag: str) -> DataFrame:
         """Remember a batch, and return those of its distinct rows that had not come before."""
         if not self._table.has(tag):
             new = rows.distinct()
-            if self._table.version():
+            if self.batches():
                 new = new.subtract(self.between(*time_span(rows.select(self._micros))))
             self._table.upsert(new.withColumn("micros", self._micros), tag)
         return self._table.written_by(tag).drop("micros")
 
+    def batches(self) -> int:
+        """How many batches have been added."""
+        return self._table.version()
+
     def between(self, first: int, last: int) -> DataFrame:
         """The remembered rows from one instant to another, in microseconds since 1970."""
         return self._table.read().where(F.col("micros").between(first, last)).drop("micros")

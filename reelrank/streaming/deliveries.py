@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.posters import DEFAULT_SITE, FilmSite
 from reelrank.operators.posters import known_posters
-from reelrank.operators.uploads import accepted_ratings, checked_rating_lines, file_ledger, rejected
+from reelrank.operators.uploads import accepted_ratings, file_ledger, rejected_ratings
 from reelrank.store import Store
 from reelrank.streaming.batches import start_stream
 
@@ -18,9 +18,8 @@ def ingest_rating_files(
     """Sort lines into ``uploaded_ratings`` and ``quarantine``, and keep ``upload_ledger``."""
 
     def process(batch: DataFrame, tag: str) -> None:
-        checked = checked_rating_lines(batch)
-        store.uploaded_ratings.upsert(accepted_ratings(checked), tag)
-        store.quarantine.upsert(rejected(checked), tag)
+        store.uploaded_ratings.upsert(accepted_ratings(batch), tag)
+        store.quarantine.upsert(rejected_ratings(batch), tag)
         store.upload_ledger.upsert(file_ledger(batch, store.uploaded_ratings.written_by(tag)), tag)
 
     return start_stream(lines, store, "uploads", process, interval)

@@ -12,9 +12,8 @@ from reelrank.jobs.averages import apply_feed, publish_running_averages
 from reelrank.model import FactorModel
 from reelrank.operators.ratings import keyed_ratings
 from reelrank.operators.scoring import score_pairs
-from reelrank.sources.schemas import RATING_FEED
 from reelrank.store import Store
-from reelrank.streaming.batches import DeliveryLog, start_stream
+from reelrank.streaming.batches import DeliveryLog, first_deliveries, start_stream
 
 MAX_DELAY_SECONDS = SECONDS_PER_DAY
 
@@ -54,7 +53,7 @@ def watch_errors(
     feed: DataFrame, model: FactorModel, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Add a model's errors on each distinct valid rating to its day in ``store.daily_errors``."""
-    delivered = DeliveryLog(store, "errors/ratings", RATING_FEED, "received_at")
+    delivered = DeliveryLog(store.scored_ratings_log, "received_at")
 
     def process(batch: DataFrame, tag: str) -> None:
         sums = (
@@ -86,31 +85,35 @@ def daily_errors(store: Store) -> DataFrame:
 def count_hourly_votes(
     feed: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep count and mean of each movie's distinct on-time ratings per hour in ``hourly_votes``.
+    """Add each distinct on-time rating to its movie and hour in ``store.hourly_votes``.
 
     Batches must come in order of ``received_at``. Then no on-time row is behind a watermark of
-    just over a day, and the state holds only that last day. Repeats are dropped per input
-    partition first, so that a flood of copies does not meet in one task.
+    just over a day, and the state holds only that last day.
     """
     # A watermark starts at second 0, so earlier ratings are tracked as if made just after it.
     event_time = F.expr("timestamp_seconds(greatest(rated_at, 1)) AS event_time")
     hour_start = F.expr("timestamp_seconds(rated_at - pmod(rated_at, 3600)) AS hour_start")
-    hours = (
+    votes = (
         feed.where(is_valid_rating() & _is_on_time())
-        .select(*RATING_FIELDS, event_time, F.spark_partition_id().alias("salt"))
+        .select(*RATING_FIELDS, event_time)
         .withWatermark("event_time", f"{MAX_DELAY_SECONDS + 1} seconds")
-        .dropDuplicates()
-        .drop("salt")
-        .dropDuplicates()
-        .groupBy("movie_id", hour_start, F.window("event_time", "1 hour"))
-        .agg(F.count("*").alias("votes"), F.avg("rating").alias("mean_rating"))
-        .drop("window")
     )
 
-    def process(updated: DataFrame, _tag: str) -> None:
-        store.hourly_votes.upsert(updated)
+    def process(new: DataFrame, tag: str) -> None:
+        if store.hourly_votes.has(tag):
+            # A replayed batch writes nothing, but it has to run for its state to be saved.
+            new.write.format("noop").mode("append").save()
+        sums = F.count("*").alias("votes"), F.sum("rating").alias("rating_sum")
+        store.hourly_votes.upsert(new.groupBy("movie_id", hour_start).agg(*sums), tag)
 
-    return start_stream(hours, store, "hourly-votes", process, interval, "update")
+    return start_stream(first_deliveries(votes), store, "hourly-votes", process, interval, "update")
+
+
+def hourly_votes(store: Store) -> DataFrame:
+    """Votes and mean rating per movie and hour, from the sums that ``count_hourly_votes`` keeps."""
+    return store.hourly_votes.read().selectExpr(
+        "movie_id", "hour_start", "votes", "rating_sum / votes AS mean_rating"
+    )
 
 
 def set_aside_untimely(

@@ -9,21 +9,24 @@ from reelrank.functions.ratings import id_text, is_valid_rating
 from reelrank.functions.times import MICROS_PER_SECOND
 from reelrank.jobs.predictions import publish
 from reelrank.model import FactorModel
-from reelrank.operators.joins import join_aggregate
-from reelrank.operators.requests import LOOKBACK_SECONDS, bursts, recent_activity, request_totals
+from reelrank.operators.requests import (
+    LOOKBACK_SECONDS,
+    bursts,
+    recent_activity,
+    request_totals,
+    requests_after,
+)
 from reelrank.operators.scoring import for_requests
-from reelrank.sources.schemas import REFRESH_REQUESTS
+from reelrank.sources.scratch import materialize
 from reelrank.store import Store
 from reelrank.streaming.batches import DeliveryLog, start_stream, time_span
 
-_VOTES = "user_ref string, movie_id bigint, received_at timestamp"
-
 
 def serve_requests(
     requests: DataFrame, model: FactorModel, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert each requested user's list from a saved model, and count them in ``served_users``."""
-    delivered = DeliveryLog(store, "refresh/requests", REFRESH_REQUESTS, "requested_at")
+    delivered = DeliveryLog(store.served_requests_log, "requested_at")
     known = model.users.select(id_text("user_id").alias("id"))
 
     def process(batch: DataFrame, tag: str) -> None:
@@ -41,7 +44,7 @@ def track_bursts(requests: DataFrame, store: Store, interval: str | None = None)
     A batch writes the bursts among its own requests. The table merges them with the others, so a
     late request can extend a burst or join two.
     """
-    delivered = DeliveryLog(store, "bursts/requests", REFRESH_REQUESTS, "requested_at")
+    delivered = DeliveryLog(store.burst_requests_log, "requested_at")
 
     def process(batch: DataFrame, tag: str) -> None:
         store.request_bursts.upsert(bursts(delivered.add(batch, tag)), tag)
@@ -58,22 +61,21 @@ def match_ratings(
     the earlier ones that its new ratings may fall before.
     """
     lookback = LOOKBACK_SECONDS * MICROS_PER_SECOND
-    all_requests = DeliveryLog(store, "activity/requests", REFRESH_REQUESTS, "requested_at")
-    all_votes = DeliveryLog(store, "activity/votes", _VOTES, "received_at")
+    all_requests = DeliveryLog(store.matched_requests_log, "requested_at")
+    all_votes = DeliveryLog(store.matched_votes_log, "received_at")
     votes = feed.where(is_valid_rating()).select(
         id_text("user_id").alias("user_ref"), "movie_id", "received_at"
     )
 
     def process(batch: DataFrame, tag: str) -> None:
         new = all_requests.add(batch.where("request_id IS NOT NULL").select(requests.columns), tag)
-        all_votes.add(batch.where("request_id IS NULL").select(votes.columns), tag)
+        new_votes = all_votes.add(batch.where("request_id IS NULL").select(votes.columns), tag)
         first, last = time_span(batch.selectExpr("unix_micros(nvl(requested_at, received_at))"))
-        users = batch.select("user_ref").distinct()
-        affected = join_aggregate(all_requests.between(first, last + lookback), users, "user_ref")
+        if all_requests.batches() > 1:
+            affected = requests_after(all_requests.between(first, last + lookback), new_votes)
+            new = materialize(new.unionByName(affected).distinct(), "requests")
         in_reach = all_votes.between(first - lookback, last + lookback)
-        nearby = join_aggregate(in_reach, users, "user_ref")
-        to_answer = affected.unionByName(new.where("user_ref IS NULL"))
-        store.request_activity.upsert(recent_activity(to_answer, nearby), tag)
+        store.request_activity.upsert(recent_activity(new, in_reach), tag)
 
     both = requests.unionByName(votes, allowMissingColumns=True)
     return start_stream(both, store, "activity", process, interval)

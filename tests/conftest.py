@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelrank.limits import SETTING_PREFIX
-from reelrank.session import build_session
+from reelrank.session import build_session, overridden
 from reelrank.store import Store
 from tests.odd_tables import odd_tables
-from tests.support import sample_dir, settings, write_tables
+from tests.support import sample_dir, write_tables
 
 # Small enough that the odd tables are cut up the way a cluster-sized input is.
 _TIGHT_LIMITS = {
@@ -79,7 +79,7 @@ def medium_dir() -> str:
 def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Nothing is broadcast, and every table is cut into several blocks or tiles."""
     limits = {SETTING_PREFIX + name: value for name, value in _TIGHT_LIMITS.items()}
-    with settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with overridden(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

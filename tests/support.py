@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelrank.plans.sql import equivalent_queries, with_shared_subqueries
@@ -64,22 +64,6 @@ def ask(data_dir: str, query: str, **results: pa.Table) -> list[tuple]:
     return connection.sql(with_shared_subqueries(query)).fetchall()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change some of the session's settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, str(value))
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_after(table: str, writes: int = 1) -> Iterator[None]:
     """Expect the block to be stopped right after it has written to a table so many times."""

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from reelrank.plans import recommendations, scoring, statistics
+from reelrank.session import overridden
 from tests.brute_force import saved_vectors
-from tests.support import ask, settings
+from tests.support import ask
 
 
 @pytest.fixture(params=["odd", "odd-tight", "sample", "sample-shuffled"])
@@ -13,7 +14,7 @@ def data_dir(request, spark, odd_dir, medium_dir):
     if request.param == "odd-tight":
         request.getfixturevalue("tight_limits")
     shuffled = {"spark.reelrank.broadcast_values": 0, "spark.reelrank.tile_rows": 500}
-    with settings(spark, shuffled if request.param == "sample-shuffled" else {}):
+    with overridden(spark, shuffled if request.param == "sample-shuffled" else {}):
         yield odd_dir if request.param.startswith("odd") else medium_dir
 
 

@@ -5,10 +5,11 @@ import pytest
 from reelrank.model import ModelParams
 from reelrank.plans import catalogue, ratings
 from reelrank.plans.inputs import saved_model
+from reelrank.session import overridden
 from reelrank.sources import models
 from reelrank.sources.csv_files import read_csv_snapshot, read_upload_folder, write_csv_snapshot
 from reelrank.sources.inputs import read_delivery
-from tests.support import assert_same_rows, rows, settings, stopped_after
+from tests.support import assert_same_rows, rows, stopped_after
 
 
 def write_files(folder, files):
@@ -35,7 +36,7 @@ def test_ratings_load_from_csv_without_the_malformed_rows(spark, tmp_path):
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 400)]
     folder = write_files(tmp_path, {"a/ratings.csv": "\n".join(lines) + "\n", "a/notes.txt": "x"})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         read = read_upload_folder(spark, folder)
     assert rows(read.select("line_no", "raw_line")) == list(enumerate(lines, 1))
 

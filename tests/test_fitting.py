@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from reelrank.jobs.models import refit_and_save
-from reelrank.model import FactorModel, ModelParams
+from reelrank.model import FactorModel, ModelParams, Trial
+from reelrank.operators.als.blocks import RatingBlocks
+from reelrank.operators.als.fit import Fit
 from reelrank.operators.fitting import fit_model
 from reelrank.plans import training
 from reelrank.plans.inputs import exported_ratings, saved_model, saved_params
@@ -50,10 +52,24 @@ def test_fit_covers_every_id_and_ends_on_an_exact_step(spark, odd_dir, any_limit
     assert rmse(ratings, users, movies) < np.std([rating for *_, rating in ratings])
 
 
-def test_seed_decides_the_fit(spark, odd_dir):
-    current, params = exported_ratings(spark, odd_dir), ModelParams(2, 1, 0.1)
-    first, again, other = (rows(fit_model(current, params, seed).movies) for seed in (1, 1, 2))
-    assert first == again != other
+def test_fit_depends_on_the_seed_but_not_on_the_layout(spark, odd_dir):
+    def movies_after(current, seed):
+        return vectors_in(fit_model(current, ModelParams(2, 1, 0.1), seed).movies, "movie_id")
+
+    current = exported_ratings(spark, odd_dir)
+    first = movies_after(current, seed=1)
+    assert_same_vectors(movies_after(current.repartition(3), seed=1), first, tolerance=1e-5)
+    assert not np.allclose(movies_after(current, seed=2)[0], first[0])
+
+
+def test_fit_goes_on_after_its_cached_blocks_are_lost(spark, odd_dir):
+    with RatingBlocks(exported_ratings(spark, odd_dir)) as blocks:
+        start = Fit(blocks, [Trial(RANK, PENALTY)]).from_movies(saved_model(spark, odd_dir).movies)
+        fit = start.advanced()
+        spark.catalog.clearCache()
+        movies = vectors_in(fit.next_movies())
+    _, expected = alternate(ratings_of(odd_dir), saved_vectors(odd_dir, "movie"), PENALTY, 2)
+    assert_same_vectors(movies, expected)
 
 
 def test_warm_start_equals_plain_alternation(spark, odd_dir, any_limits):

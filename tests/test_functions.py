@@ -86,9 +86,10 @@ def test_fields_lose_their_quotes_and_nothing_else(spark):
 
 
 def test_only_plain_digits_are_numbers(spark):
-    cases = [("007", 7), (str(2**63 - 1), 2**63 - 1)]
-    cases += [(text, None) for text in (str(2**63), "-1", "+1", " 1", "1\n", "1.0", "١", "")]
-    assert_maps(spark, "string", csv_lines.whole_number(F.col(VALUE)), cases)
+    cases = [(text, True) for text in ("007", '"7"')]
+    cases += [(text, False) for text in ("-1", "+1", " 1", "1\n", "1.0", "١", "", '"7', "1,2")]
+    is_number = csv_lines.has_fields(F.col(VALUE), [csv_lines.WHOLE_NUMBER])
+    assert_maps(spark, "string", is_number, cases)
 
 
 def test_days_are_utc_days(spark):

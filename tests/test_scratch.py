@@ -5,14 +5,15 @@ from unittest.mock import Mock
 
 import pytest
 
+from reelrank.session import overridden
 from reelrank.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
-from tests.support import rows, settings
+from tests.support import rows
 
 
 @pytest.fixture
 def shared_folder(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
-        with settings(spark, {CHECKPOINT_SETTING: tmp_path}):
+    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with overridden(spark, {CHECKPOINT_SETTING: tmp_path}):
             yield tmp_path
 
 

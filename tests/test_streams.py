@@ -79,7 +79,8 @@ def test_bursts(replay):
 
 
 def test_requests_matched_with_ratings(replay):
-    replay(streams.stream_request_ratings, "votes", **unordered("refresh_requests", "rating_feed"))
+    both = unordered("refresh_requests", "rating_feed")
+    replay(streams.stream_request_ratings, "matched_votes_log", **both)
 
 
 def test_uploaded_files(replay, store, odd_dir):
