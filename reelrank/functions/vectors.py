@@ -18,3 +18,11 @@ def dot(left: str, right: str, length: int) -> Column:
 def norm(vector: Column) -> Column:
     """Euclidean length in double precision."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
+def unit(vector: Column) -> Column:
+    """A non-zero vector scaled to length 1.
+
+    The length is repeated because inside the lambda it would be computed again for every entry.
+    """
+    return F.zip_with(vector, F.array_repeat(norm(vector), F.size(vector)), lambda x, n: x / n)

@@ -21,9 +21,10 @@ class Limits:
         broadcast_values: Most vector entries (rows times length) that may be broadcast.
         tile_rows: Vectors on each side of a tile when neither side can be broadcast.
         task_scores: Scores that one task computes against a broadcast side.
-        block_ratings: Ratings that one task holds in memory.
-        hot_ratings: Ratings above which a user or movie is summed in parts, never gathered.
+        block_ratings: Ratings that one task of a fit holds in memory.
+        hot_ratings: Ratings above which a user or movie is never gathered in one task.
         tile_movies: Movies on each side of a tile of the co-rating matrix.
+        tile_ratings: Ratings in such a tile.
     """
 
     broadcast_values: int = 4_000_000
@@ -32,6 +33,7 @@ class Limits:
     block_ratings: int = 1_000_000
     hot_ratings: int = 100_000
     tile_movies: int = 1_500
+    tile_ratings: int = 4_000_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

@@ -1,26 +1,25 @@
 """Movies that the same users rate alike.
 
 Joining the ratings to themselves would turn a user with n ratings into n^2 rows. The sums behind a
-correlation are sparse matrix products instead: movies are hashed into groups, a task takes two
-groups and a share of the users, and it returns one row of sums per pair of movies.
+correlation are sparse matrix products instead. Movies are hashed into groups, and a user's ratings
+in one group form a *basket*. A *tile* takes the baskets of two groups from a share of the users,
+and returns one row of sums per pair of movies.
 """
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR
 from reelrank.functions.shards import shard
 from reelrank.limits import Limits, partitions_for, parts_needed
-from reelrank.operators.joins import join_aggregate
-from reelrank.operators.matrix.arrays import grouped
+from reelrank.operators.matrix.arrays import flattened, grouped, list_lengths
 from reelrank.operators.neighbours import SIMILARITY_DECIMALS
 from reelrank.operators.ordering import LIST_LENGTH, top_per_group
 from reelrank.sources.scratch import materialize
@@ -31,8 +30,8 @@ _SUMS = ["n", "x", "y", "xx", "yy", "xy"]
 _PAIR_SUMS = "movie_id bigint, neighbour_id bigint, " + ", ".join(f"{s} double" for s in _SUMS)
 # A variance below this share of the sum of squares is rounding noise on constant ratings.
 _NOISE = 1e-12
-# A small catalogue is still cut into up to this many groups, to keep the cores busy.
-_GROUPS_FOR_CORES = 4
+# With smaller groups more users fit a tile, so fewer tiles report on each pair of movies.
+_MIN_GROUPS = 4
 
 
 def similar_by_ratings(
@@ -48,7 +47,11 @@ def similar_by_ratings(
     )
     merit = F.rint(F.col("similarity") * 10**SIMILARITY_DECIMALS)
     neighbours = (
-        _pair_sums(current, min_common)
+        _tiled_baskets(materialize(current.select(*PAIR, "rating"), "ratings"))
+        .groupBy("low", "high", "share")
+        .applyInArrow(lambda tile: _sums_in_tile(tile, min_common), _PAIR_SUMS)
+        .groupBy("movie_id", "neighbour_id")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .where(F.col("n") >= min_common)
         .selectExpr(
             "stack(2, movie_id, neighbour_id, neighbour_id, movie_id) AS (movie_id, neighbour_id)",
@@ -62,56 +65,58 @@ def similar_by_ratings(
     )
 
 
-def _pair_sums(current: DataFrame, min_common: int) -> DataFrame:
-    """``_SUMS`` over the common users of each unordered pair of movies."""
-    spark = current.sparkSession
+def _tiled_baskets(ratings: DataFrame) -> DataFrame:
+    """Each basket once per tile (``low``, ``high``, ``share``) in which it can meet another."""
+    spark = ratings.sparkSession
     limits = Limits.of(spark)
-    ratings = materialize(current.select(*PAIR, "rating"), "ratings")
     total, movies = ratings.agg(F.count("*"), F.approx_count_distinct("movie_id")).first()
-    groups = max(
-        parts_needed(movies, limits.tile_movies),
-        _GROUPS_FOR_CORES // math.isqrt(parts_needed(total, limits.block_ratings)),
-    )
+    groups = max(_MIN_GROUPS, parts_needed(movies, limits.tile_movies))
     ratings = ratings.withColumn("group", shard("movie_id", groups))
     sizes = dict(ratings.groupBy("group").count().collect())
     loads = F.expr(f"array({', '.join(f'{sizes.get(group, 0)}L' for group in range(groups))})")
-    shares = F.ceil((loads[F.col("low")] + loads[F.col("high")]) / limits.block_ratings)
-    # A rating goes only to the tiles in which its user has rated something on the other side.
-    reach = ratings.groupBy("user_id").agg(F.collect_set("group").alias("reach"))
-    tiles = groups * (groups + parts_needed(total, limits.block_ratings))
+    shares = F.ceil((loads[F.col("low")] + loads[F.col("high")]) / limits.tile_ratings)
+    tiles = groups * (groups + parts_needed(total, limits.tile_ratings))
     return (
-        join_aggregate(ratings, reach, "user_id")
-        .withColumn("other", F.explode("reach"))
-        .selectExpr("*", "least(group, other) AS low", "greatest(group, other) AS high")
-        .drop("reach", "other")
+        ratings.repartition("user_id", "group")
+        .groupBy("user_id", "group")
+        .agg(F.collect_list(F.struct("movie_id", "rating")).alias("basket"))
+        .withColumn("rated_groups", F.collect_list("group").over(Window.partitionBy("user_id")))
+        .withColumn("other", F.explode("rated_groups"))
+        .selectExpr(
+            "user_id",
+            "group",
+            "basket.movie_id AS movie_ids",
+            "basket.rating AS ratings",
+            "least(group, other) AS low",
+            "greatest(group, other) AS high",
+        )
         .withColumns({"share": shard("user_id", shares), "has_all_users": shares == 1})
         .repartition(partitions_for(spark, tiles), "low", "high", "share")
-        .groupBy("low", "high", "share")
-        .applyInArrow(lambda tile: _sums_in_tile(tile, min_common), _PAIR_SUMS)
-        .groupBy("movie_id", "neighbour_id")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
 
 
 def _sums_in_tile(tile: pa.Table, min_common: int) -> pa.Table:
-    low = tile.filter(pc.equal(tile["group"], tile["low"]))
-    high = tile.filter(pc.equal(tile["group"], tile["high"])).sort_by("user_id")
-    neighbour_ids, columns = np.unique(high["movie_id"].to_numpy(), return_inverse=True)
-    starts, ends = (
-        np.searchsorted(high["user_id"].to_numpy(), low["user_id"].to_numpy(), side)
-        for side in ("left", "right")
+    """``_SUMS`` over the tile's common users, for each unordered pair of movies that has any."""
+    # Every user has a basket on both sides, so sorting lines the two up.
+    low, high = (
+        tile.filter(pc.equal(tile["group"], tile[side])).sort_by("user_id")
+        for side in ("low", "high")
     )
-    low_ratings, high_ratings = low["rating"].to_numpy(), high["rating"].to_numpy()
+    low_ratings, high_ratings = flattened(low["ratings"]), flattened(high["ratings"])
+    rater = np.repeat(np.arange(low.num_rows), list_lengths(low["ratings"]))
+    basket_sizes = list_lengths(high["ratings"])
+    basket_ends = basket_sizes.cumsum()
+    neighbour_ids, columns = np.unique(flattened(high["movie_ids"]), return_inverse=True)
     is_diagonal = tile["low"][0] == tile["high"][0]
-    fewest = min_common if tile["has_all_users"][0].as_py() else 1
-    pairs, sums = [np.empty((2, 0), np.int64)], [np.empty((len(_SUMS), 0))]
-    for movie_id, raters in grouped(low["movie_id"].to_numpy()):
-        lengths = ends[raters] - starts[raters]
-        others = np.arange(lengths.sum()) + np.repeat(ends[raters] - lengths.cumsum(), lengths)
-        x, y = np.repeat(low_ratings[raters], lengths), high_ratings[others]
+    fewest = max(min_common, 1) if tile["has_all_users"][0].as_py() else 1
+    pairs, sums = [], []
+    for movie_id, own in grouped(flattened(low["movie_ids"])):
+        sizes = basket_sizes[rater[own]]
+        others = np.arange(sizes.sum()) + np.repeat(basket_ends[rater[own]] - sizes.cumsum(), sizes)
+        x, y = np.repeat(low_ratings[own], sizes), high_ratings[others]
         add_up = partial(np.bincount, columns[others], minlength=len(neighbour_ids))
         row = np.array([add_up(terms) for terms in (None, x, y, x * x, y * y, x * y)])
-        kept = (row[0] >= max(fewest, 1)) & ((neighbour_ids > movie_id) | (not is_diagonal))
+        kept = (row[0] >= fewest) & ((neighbour_ids > movie_id) | (not is_diagonal))
         pairs.append(np.array([np.full(kept.sum(), movie_id), neighbour_ids[kept]]))
         sums.append(row[:, kept])
     return pa.table([*np.hstack(pairs), *np.hstack(sums)], ["movie_id", "neighbour_id", *_SUMS])

@@ -1,8 +1,9 @@
-"""Approximate best matches through an inverted file.
+"""Approximate best matches, from a shortlist per cluster.
 
-The right-hand vectors are divided into about sqrt(n) cells, and each left-hand vector is scored
-only against the few cells that suit it best. Every row takes part in the search. A bounded sample
-serves only to place the cells and to learn how many of them the wanted recall needs.
+Left vectors that point in nearly the same direction want nearly the same right vectors. So they
+are divided into about sqrt(n) clusters, and each cluster is scored only against its *shortlist*:
+the right vectors that score highest with its centre. Every row of both tables takes part. Bounded
+samples serve only to place the centres and to learn how long the shortlists have to be.
 """
 
 from __future__ import annotations
@@ -20,195 +21,173 @@ from pyspark.sql import functions as F
 from reelrank.functions.shards import each_shard, shard
 from reelrank.limits import Limits, parts_needed
 from reelrank.model import DEFAULT_SEED
-from reelrank.operators.matrix.arrays import (
-    Vectors,
-    flattened,
-    grouped,
-    slices,
-    to_lists,
-    to_vectors,
-)
-from reelrank.operators.matrix.tiles import (
-    CHUNK_SCORES,
-    LEFT,
-    RIGHT,
-    Tile,
-    map_tiles,
-    measure,
-    product,
-)
-from reelrank.operators.matrix.top_k import (
-    MATCHES,
-    best_in_tile,
-    cells_reaching,
-    keep_best,
-    kth_best_floor,
-    merge_matches,
-)
-from reelrank.operators.ordering import top_per_group
+from reelrank.operators.matrix.arrays import Vectors, grouped, slices, to_matrix, to_vectors
+from reelrank.operators.matrix.tiles import CHUNK_SCORES, LEFT, RIGHT, Tile, map_tiles, measure
+from reelrank.operators.matrix.top_k import MATCHES, best_in_tile, merge_matches
+from reelrank.operators.ordering import check_list_length, top_per_group
 from reelrank.sources.scratch import materialize
 
-_SAMPLE_PER_CELL = 48
+_SAMPLE_PER_CLUSTER = 48
 _MAX_SAMPLE_VALUES = 4_000_000
-_TRIAL_QUERIES = 500
+_MAX_TRIALS = 1_000
 _LLOYD_STEPS = 4
+# Relative slack under a bar, so that rounding cannot keep out the vector that set it.
+_SLACK = 1e-9
 
-# Per cell, its members' ids and their vectors as columns.
-_Index = dict[int, tuple[np.ndarray, np.ndarray]]
 
+class Shortlists(NamedTuple):
+    """Per cluster: its centre, the score that its shortlist reaches, and its number of *bands*.
 
-class Cells(NamedTuple):
-    """Cell ``centres``, one per row, and how many cells each search ``probes``."""
+    A band is a part of the cluster that fits a tile, so a crowded cluster is still spread out.
+    """
 
     centres: np.ndarray
-    probes: int = 1
+    bars: np.ndarray
+    bands: np.ndarray
+
+    def own_band(self) -> Column:
+        """The one band that a left vector belongs to."""
+        first_band = self.bands.cumsum() - self.bands
+
+        def assign(features: pa.Array, spread: pa.Array) -> pa.Array:
+            cluster = _nearest(to_matrix(features), self.centres)
+            band = first_band[cluster] + spread.to_numpy() % self.bands[cluster]
+            return pa.array(band, pa.int32())
 
-    def home(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell with the nearest centre, for each vector."""
-        half_lengths = (self.centres**2).sum(axis=1) / 2
-        return np.concatenate([(s - half_lengths).argmax(axis=1) for s in self._scores(vectors)])
+        return F.arrow_udf(assign, "int")("features", F.xxhash64("id"))
 
-    def to_search(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector the cells whose centres score highest with it, the best one first."""
-        kept = [0, self.probes - 1]
-        return np.concatenate(
-            [np.argpartition(-s, kept, axis=1)[:, : self.probes] for s in self._scores(vectors)]
-        )
+    def listing_bands(self) -> Column:
+        """All bands that have a right vector on their shortlist."""
 
-    def _scores(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        for chunk in slices(len(vectors), CHUNK_SCORES // len(self.centres)):
-            yield vectors[chunk] @ self.centres.T
+        def assign(features: pa.Array) -> pa.Array:
+            lengths, bands = [[0]], []
+            for scores in _scores(to_matrix(features), self.centres):
+                listed = (scores >= self.bars).repeat(self.bands, axis=1)
+                lengths.append(listed.sum(axis=1))
+                bands.append(listed.nonzero()[1].astype(np.int32))
+            return pa.ListArray.from_arrays(np.concatenate(lengths).cumsum(), np.concatenate(bands))
+
+        return F.arrow_udf(assign, "array<int>")("features")
 
 
 def approximate_matches(
-    left: DataFrame, right: DataFrame, k: int, recall: float, seed: int = DEFAULT_SEED
+    left: DataFrame,
+    right: DataFrame,
+    k: int,
+    recall: float,
+    *,
+    decimals: int | None = None,
+    others_only: bool = False,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Like ``top_matches``, but only about the share ``recall`` of the matches are the true best.
 
-    Scores are exact, and every left id gets ``k`` matches if the right table has as many. The
-    cells are broadcast within ``Limits.broadcast_values`` and shuffled to their searches beyond.
+    Scores are exact, and every left id gets ``k`` matches if the right table has as many.
     """
-    spark = left.sparkSession
-    # Of equal vectors only the k smallest ids can ever be chosen, so copies cannot swell a cell.
-    right = materialize(top_per_group(right, "features", ["id"], k).drop("place"), "candidates")
+    check_list_length(k)
+    spark, shortest = left.sparkSession, k + others_only
+    best = partial(best_in_tile, k=k, decimals=decimals, others_only=others_only)
+    right = materialize(_without_surplus_copies(right, shortest), "candidates")
     left_rows, right_rows, length = measure(left, right)
     if not left_rows or not right_rows:
         return spark.createDataFrame([], MATCHES)
-    wanted = min(_SAMPLE_PER_CELL * math.isqrt(right_rows), _MAX_SAMPLE_VALUES // max(length, 1))
-    members = _sample(right, right_rows, max(wanted, 4 * k), seed)
-    queries = _sample(left, left_rows, _TRIAL_QUERIES, seed)
-    cells = _calibrated(_placed(members, k, seed), queries, members, k, recall)
-    if right_rows * length <= Limits.of(spark).broadcast_values:
-        return _search_broadcast(left, left_rows, to_vectors(right.toArrow()), cells, k)
-    return _search_shuffled(left, right, cells, k)
 
+    trials, training = _set_aside_trials(_sample(left, left_rows, length, 1, seed), seed)
+    members = _sample(right, right_rows, length, shortest, seed + 1)
+    centres = _cluster_centres(training, seed)
+    exact = pa.Table.from_batches(best(Tile(trials, members)))
+    needed = _depth_for(recall, exact, trials, members, centres)
+    depth = min(max(needed, shortest), len(members.ids))
+
+    tile_rows = Limits.of(spark).tile_rows
+    sizes = np.bincount(_nearest(training, centres), minlength=len(centres))
+    bands = np.ceil(sizes.clip(min=1) * left_rows / len(training) / tile_rows).astype(int)
+    width = parts_needed(depth * right_rows // len(members.ids), tile_rows)
+    rows = _in_tiles(left, right, Shortlists(centres, _bars(centres, members, depth), bands), width)
+    matches = map_tiles(rows, _tasks(left, left_rows * width), best, MATCHES)
+    return matches if width == 1 else merge_matches(matches, k, decimals)
+
+
+def _without_surplus_copies(vectors: DataFrame, kept: int) -> DataFrame:
+    """Of equal vectors only the smallest ids can ever be chosen, so the rest need no scores."""
+    hashed = vectors.withColumn("digest", F.xxhash64("features"))
+    return top_per_group(hashed, "digest", ["id"], kept).select(vectors.columns)
+
+
+def _in_tiles(left: DataFrame, right: DataFrame, shortlists: Shortlists, width: int) -> DataFrame:
+    """Each band gets a row of ``width`` tiles, among which its shortlist is divided."""
+    searching = left.withColumn("band", shortlists.own_band()).withColumn("part", each_shard(width))
+    listed = right.withColumns(
+        {"band": F.explode(shortlists.listing_bands()), "part": shard("id", width)}
+    )
+    columns = f"band * {width} + part AS tile", "id", "CAST(features AS array<double>) AS features"
+    return searching.selectExpr(*columns, f"{LEFT} AS role").union(
+        listed.selectExpr(*columns, f"{RIGHT} AS role")
+    )
+
+
+def _tasks(left: DataFrame, left_copies: int) -> int:
+    """Tiles are often small, so a task takes several."""
+    spark = left.sparkSession
+    full_tiles = parts_needed(left_copies, Limits.of(spark).tile_rows)
+    return max(full_tiles, spark.sparkContext.defaultParallelism)
+
+
+def _sample(vectors: DataFrame, rows: int, length: int, fewest: int, seed: int) -> Vectors:
+    wanted = min(_SAMPLE_PER_CLUSTER * math.isqrt(rows), _MAX_SAMPLE_VALUES // max(length, 1))
+    fraction = min(1.0, max(wanted, 4 * fewest) / rows)
+    return to_vectors(vectors.sample(fraction=fraction, seed=seed).toArrow())
 
-def _sample(vectors: DataFrame, rows: int, wanted: int, seed: int) -> Vectors:
-    return to_vectors(vectors.sample(fraction=min(1.0, wanted / rows), seed=seed).toArrow())
 
+def _set_aside_trials(sample: Vectors, seed: int) -> tuple[Vectors, np.ndarray]:
+    """Some vectors to measure the recall with, and the others to place the centres."""
+    order = np.random.default_rng(seed).permutation(len(sample.ids))
+    count = min(_MAX_TRIALS, len(order) // 2)
+    trials = np.sort(order[: max(count, 1)])
+    return Vectors(sample.ids[trials], sample.values[trials]), sample.values[order[count:]]
 
-def _placed(sample: Vectors, k: int, seed: int) -> Cells:
-    """K-means centres, without those whose cell might not fill a list of ``k``."""
-    values = sample.values
-    count = max(1, len(values) // _SAMPLE_PER_CELL)
-    cells = Cells(np.random.default_rng(seed).choice(values, count, replace=False))
+
+def _cluster_centres(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """Centres of length 1, by k-means on the vectors' directions."""
+    directions = _unit(vectors)
+    count = parts_needed(len(vectors), _SAMPLE_PER_CLUSTER)
+    centres = np.random.default_rng(seed).choice(directions, count, replace=False)
     for _ in range(_LLOYD_STEPS):
-        by_cell = grouped(cells.home(values))
-        cells = Cells(np.array([values[rows].mean(axis=0) for _, rows in by_cell]))
-    sizes = np.bincount(cells.home(values), minlength=len(cells.centres))
-    filled = np.flatnonzero(sizes >= k)
-    return Cells(cells.centres[filled if len(filled) else [0]])
+        clusters = grouped(_nearest(directions, centres))
+        centres = _unit(np.array([directions[rows].sum(axis=0) for _, rows in clusters]))
+    return centres
 
 
-def _calibrated(cells: Cells, queries: Vectors, members: Vectors, k: int, recall: float) -> Cells:
-    """The cells with as many probes as the recall takes within the sample.
+def _depth_for(
+    recall: float, exact: pa.Table, trials: Vectors, members: Vectors, centres: np.ndarray
+) -> int:
+    """How many of the sampled members a shortlist needs to hold that share of the exact matches.
 
-    The best matches in the whole table are better still, and lie in no more cells.
+    The best matches in the whole table are better still, and rank no lower with the centre.
     """
-    exact = pa.Table.from_batches(best_in_tile(Tile(queries, members, np.empty(0, int)), k))
-    query = np.searchsorted(queries.ids, exact["id"].to_numpy())
-    home = cells.home(members.values[np.searchsorted(members.ids, exact["match_id"].to_numpy())])
-    cell_ranks = (-queries.values @ cells.centres.T).argsort(axis=1).argsort(axis=1)
-    needed = math.ceil(np.quantile(cell_ranks[query, home], recall)) + 1
-    return Cells(cells.centres, min(max(needed, 2), len(cells.centres)))
+    cluster = _nearest(trials.values, centres)[trials.ids.searchsorted(exact["id"])]
+    member = members.ids.searchsorted(exact["match_id"])
+    ranks = np.empty(len(member))
+    for number, rows in grouped(cluster):
+        costs = -members.values @ centres[number]
+        ranks[rows] = np.sort(costs).searchsorted(costs[member[rows]]) + 1
+    return math.ceil(np.quantile(ranks, recall)) if len(ranks) else 1
 
 
-def _search_broadcast(
-    left: DataFrame, left_rows: int, right: Vectors, cells: Cells, k: int
-) -> DataFrame:
-    context = left.sparkSession.sparkContext
-    by_cell = grouped(cells.home(right.values))
-    index = context.broadcast(
-        {cell: (right.ids[rows], right.values[rows].T.copy()) for cell, rows in by_cell}
-    )
+def _bars(centres: np.ndarray, members: Vectors, depth: int) -> np.ndarray:
+    chunks = _scores(centres, members.values)
+    bars = np.concatenate([np.partition(scores, -depth).take(-depth, axis=1) for scores in chunks])
+    return bars - _SLACK * np.abs(members.values).max()
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _search_cells(to_vectors(batch), index.value, cells, k)
-
-    tasks = parts_needed(left_rows, Limits.of(left.sparkSession).tile_rows)
-    spread = left.repartition(max(tasks, context.defaultParallelism), "id")
-    return spread.mapInArrow(search, MATCHES)
-
-
-def _search_cells(queries: Vectors, index: _Index, cells: Cells, k: int) -> pa.RecordBatch:
-    """Each query's best cell sets a bar, so its other cells add only a few candidates."""
-    probed = cells.to_search(queries.values)
-    floors = np.full(len(queries.ids), -np.inf)
-    found = []
-    for sets_bar, columns in ((True, probed[:, :1]), (False, probed[:, 1:])):
-        for cell, positions in grouped(columns.ravel()):
-            if cell not in index:
-                continue
-            rows = positions // columns.shape[1]
-            member_ids, members = index[cell]
-            scores = product(queries.values[rows], members)
-            if sets_bar:
-                floors[rows] = kth_best_floor(scores, k)
-            at = cells_reaching(scores, floors[rows], k)
-            found.append((queries.ids[rows[at[0]]], member_ids[at[1]], scores[at]))
-    ids, match_ids, scores = map(np.concatenate, zip(*found))
-    return keep_best(ids, match_ids, scores, scores, k)
-
-
-def _search_shuffled(left: DataFrame, right: DataFrame, cells: Cells, k: int) -> DataFrame:
-    """One grid of tiles per cell, sized by how many members and searches that cell has."""
-    members = right.withColumns({"role": F.lit(RIGHT), "cells": _cells_of(cells, is_member=True)})
-    searches = left.withColumns({"role": F.lit(LEFT), "cells": _cells_of(cells, is_member=False)})
-    placed = materialize(members.unionByName(searches), "cells").select(
-        "role", "id", "features", F.explode("cells").alias("cell")
-    )
-    layout, tiles = _tile_layout(placed)
-    is_left = F.col("role") == LEFT
-    height, width, copy = F.col("height"), F.col("width"), F.col("copy")
-    row = F.when(is_left, shard("id", height)).otherwise(copy)
-    column = F.when(is_left, copy).otherwise(shard("id", width))
-    rows = (
-        placed.join(F.broadcast(layout), "cell")
-        .withColumn("copy", each_shard(F.when(is_left, width).otherwise(height)))
-        .withColumn("tile", F.col("first_tile") + row * width + column)
-        .select("tile", "role", "id", "features")
-    )
-    return merge_matches(map_tiles(rows, tiles, partial(best_in_tile, k=k), MATCHES), k)
 
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([scores.argmax(axis=1) for scores in _scores(vectors, centres)])
 
-def _cells_of(cells: Cells, is_member: bool) -> Column:
-    def assign(features: pa.Array) -> pa.Array:
-        vectors = flattened(features).astype(np.float64).reshape(len(features), -1)
-        chosen = cells.home(vectors)[:, None] if is_member else cells.to_search(vectors)
-        return to_lists(chosen.astype(np.int32))
 
-    return F.arrow_udf(assign, "array<int>")("features")
+def _scores(rows: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[chunk] @ columns.T for chunk in slices(len(rows), CHUNK_SCORES // len(columns)))
 
 
-def _tile_layout(placed: DataFrame) -> tuple[DataFrame, int]:
-    """Each cell's grid of tiles, and the number of tiles. The sample size bounds the cells."""
-    spark = placed.sparkSession
-    tile_rows = Limits.of(spark).tile_rows
-    sizes = placed.groupBy("cell").agg(*(F.count_if(F.col("role") == r) for r in (LEFT, RIGHT)))
-    grids, tiles = [], 0
-    for cell, searches, members in sizes.collect():
-        height, width = parts_needed(searches, tile_rows), parts_needed(members, tile_rows)
-        grids.append((cell, height, width, tiles))
-        tiles += height * width
-    return spark.createDataFrame(grids, "cell int, height int, width int, first_tile int"), tiles
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)

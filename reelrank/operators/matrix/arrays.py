@@ -22,12 +22,22 @@ def flattened(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
+def list_lengths(lists: pa.ChunkedArray) -> np.ndarray:
+    """How many entries each list of a column has."""
+    return pc.list_value_length(lists).to_numpy()
+
+
+def to_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a double matrix."""
+    entries = flattened(lists).astype(np.float64)
+    return entries.reshape(len(lists), len(entries) // max(len(lists), 1))
+
+
 def to_vectors(rows: pa.Table) -> Vectors:
     """The ``id`` and ``features`` columns of some rows."""
     ids = rows["id"].to_numpy()
-    entries = flattened(rows["features"]).astype(np.float64)
     order = np.argsort(ids)
-    return Vectors(ids[order], entries.reshape(len(ids), len(entries) // max(len(ids), 1))[order])
+    return Vectors(ids[order], to_matrix(rows["features"])[order])
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

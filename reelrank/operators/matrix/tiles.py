@@ -14,12 +14,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.shards import each_shard, shard
 from reelrank.limits import Limits, partitions_for, parts_needed
-from reelrank.operators.matrix.arrays import Vectors, positions_in, slices, to_vectors
+from reelrank.operators.matrix.arrays import (
+    Vectors,
+    flattened,
+    list_lengths,
+    positions_in,
+    slices,
+    to_vectors,
+)
 
 LEFT, RIGHT, EXCLUDED = range(3)
 
@@ -34,18 +41,28 @@ class Tile(NamedTuple):
 
     left: Vectors
     right: Vectors
-    excluded: np.ndarray
+    excluded: np.ndarray = np.empty(0, np.int64)
 
-    def scores(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Left ids and their scores, a few rows at a time. Excluded cells are minus infinity."""
+    def scores(self, exact_ties: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Left ids and their scores, a few rows at a time. Excluded cells are minus infinity.
+
+        Without ``exact_ties`` it is much faster, but equal vectors may differ in the last digit.
+        """
+        multiply = product if exact_ties else np.matmul
         width = len(self.right.ids)
         columns = np.ascontiguousarray(self.right.values.T)
         for rows in slices(len(self.left.ids), CHUNK_SCORES // width):
-            scores = product(self.left.values[rows], columns)
+            scores = multiply(self.left.values[rows], columns)
             first, last = np.searchsorted(self.excluded, [rows.start * width, rows.stop * width])
             scores.put(self.excluded[first:last] - rows.start * width, -np.inf)
             yield self.left.ids[rows], scores
 
+    def without_own_matches(self) -> Tile:
+        """The same tile, in which no id can be matched with itself."""
+        own = positions_in(self.right.ids, self.left.ids)
+        cells = np.flatnonzero(own >= 0) * len(self.right.ids) + own[own >= 0]
+        return self._replace(excluded=np.union1d(self.excluded, cells))
+
     def transposed(self) -> Tile:
         """The same tile with its two sides exchanged."""
         rows, columns = np.divmod(self.excluded, len(self.right.ids))
@@ -79,28 +96,28 @@ def measure(left: DataFrame, right: DataFrame) -> tuple[int, int, int]:
 
 def map_tiles(
     rows: DataFrame,
-    tiles: int,
+    tasks: int,
     function: TileFunction,
     schema: str,
     shared_right: Broadcast[tuple] | None = None,
 ) -> DataFrame:
-    """Apply a function to every tile that has vectors on both sides.
+    """Apply a function to every tile that has vectors on both sides, in up to so many tasks.
 
-    ``rows`` have a ``tile`` number, a ``role`` and an ``id``; vectors come with ``features`` and
-    excluded cells with the ``match_id`` of their right side.
+    ``rows`` have a ``tile`` number, a ``role`` and an ``id``. Vectors come with ``features``, and
+    exclusions with the ``match_ids`` on the right that the id must not get.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        left_rows, right_rows, pairs = (
+        left_rows, right_rows, exclusions = (
             table.filter(pc.equal(table["role"], role)) for role in (LEFT, RIGHT, EXCLUDED)
         )
         left = to_vectors(left_rows)
         right = Vectors(*shared_right.value) if shared_right else to_vectors(right_rows)
         if len(left.ids) and len(right.ids):
-            yield from function(Tile(left, right, _cells(pairs, left, right)))
+            yield from function(Tile(left, right, _cells(exclusions, left, right)))
 
-    partitions = partitions_for(rows.sparkSession, tiles)
+    partitions = partitions_for(rows.sparkSession, tasks)
     return rows.repartitionById(partitions, "tile").groupBy("tile").applyInArrow(run, schema)
 
 
@@ -144,21 +161,28 @@ class ScoreGrid:
             copies = self._right.withColumn("block", each_shard(self.left_blocks))
             rows = rows.union(copies.select(tile, F.lit(RIGHT), "id", "features"))
         if excluded is not None:
-            tile = row_start + shard("match_id", self.right_blocks)
-            cells = self._on_grid(excluded).withColumns({"tile": tile, "role": F.lit(EXCLUDED)})
-            rows = rows.unionByName(cells, allowMissingColumns=True)
+            # Empty lists, because Arrow takes quadratic time over a run of null ones.
+            rows = rows.selectExpr("*", "array() AS match_ids")
+            rows = rows.unionByName(self._exclusions(excluded, row_start))
         tiles = self.left_blocks * self.right_blocks
         return map_tiles(rows, tiles, function, schema, self._shared_right)
 
-    def _on_grid(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs with a right vector: at most one tile row's worth for any id."""
-        known = self._right.select(F.col("id").alias("match_id"))
-        return pairs.join(known, "match_id", "semi").distinct()
+    def _exclusions(self, pairs: DataFrame, row_start: Column) -> DataFrame:
+        """One list per id and tile. It names only right vectors, so the tile's width bounds it."""
+        tile = row_start + shard("match_id", self.right_blocks)
+        return (
+            pairs.selectExpr("bigint(id) AS id", "bigint(match_id) AS match_id")
+            .join(self._right.selectExpr("id AS match_id"), "match_id", "semi")
+            .groupBy(tile.alias("tile"), "id")
+            .agg(F.collect_set("match_id").alias("match_ids"))
+            .selectExpr("*", f"{EXCLUDED} AS role", "array() AS features")
+        )
 
 
-def _cells(pairs: pa.Table, left: Vectors, right: Vectors) -> np.ndarray:
-    if not pairs.num_rows:
+def _cells(exclusions: pa.Table, left: Vectors, right: Vectors) -> np.ndarray:
+    if not exclusions.num_rows:
         return np.empty(0, np.int64)
-    rows = positions_in(left.ids, pairs["id"].to_numpy())
-    columns = positions_in(right.ids, pairs["match_id"].to_numpy())
+    lists = exclusions["match_ids"]
+    rows = np.repeat(positions_in(left.ids, exclusions["id"].to_numpy()), list_lengths(lists))
+    columns = positions_in(right.ids, flattened(lists))
     return np.sort((rows * len(right.ids) + columns)[rows >= 0])

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import norm
+from reelrank.functions.vectors import unit
 from reelrank.operators.catalogue import stored_only, with_stored_title
 from reelrank.operators.matrix.approximate import approximate_matches
 from reelrank.operators.matrix.tiles import ScoreGrid, as_vectors
-from reelrank.operators.matrix.top_k import merge_matches, top_matches
+from reelrank.operators.matrix.top_k import top_matches
 from reelrank.operators.ordering import LIST_LENGTH
 
 # Similarities that agree to this many decimals tie, so that rounding noise never decides a list.
@@ -20,8 +20,7 @@ def similar_movies(vectors: DataFrame, movies: DataFrame, k: int = LIST_LENGTH)
     """Each movie's ``k`` nearest other movies by cosine, among the stored ``movies``."""
     directions = unit_vectors(as_vectors(vectors, "movie_id"))
     grid = ScoreGrid(directions, stored_only(directions, movies, "id"))
-    itself = vectors.selectExpr("movie_id AS id", "movie_id AS match_id")
-    nearest = top_matches(grid, k, itself, SIMILARITY_DECIMALS)
+    nearest = top_matches(grid, k, decimals=SIMILARITY_DECIMALS, others_only=True)
     return with_stored_title(nearest, movies, "match_id").selectExpr(
         "id AS movie_id",
         "place",
@@ -34,15 +33,15 @@ def similar_movies(vectors: DataFrame, movies: DataFrame, k: int = LIST_LENGTH)
 def similar_users(vectors: DataFrame, k: int = LIST_LENGTH, recall: float = 0.9) -> DataFrame:
     """About the ``k`` nearest other users of each user by cosine, without comparing all pairs."""
     directions = unit_vectors(as_vectors(vectors, "user_id"))
-    with_self = approximate_matches(directions, directions, k + 1, recall)
-    others = merge_matches(with_self.where("id != match_id"), k)
-    return others.toDF("user_id", "place", "neighbour_id", "similarity")
+    nearest = approximate_matches(
+        directions, directions, k, recall, decimals=SIMILARITY_DECIMALS, others_only=True
+    )
+    scale = 10**SIMILARITY_DECIMALS
+    rounded = nearest.withColumn("score", F.rint(F.col("score") * scale) / scale)
+    return rounded.toDF("user_id", "place", "neighbour_id", "similarity")
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """``features`` scaled to length 1. Zero vectors have no direction and are left out."""
-    return (
-        vectors.where("array_max(features) != 0 OR array_min(features) != 0")
-        .withColumn("length", norm(F.col("features")))
-        .selectExpr("id", "transform(features, x -> x / length) AS features")
-    )
+    directed = vectors.where("array_max(features) != 0 OR array_min(features) != 0")
+    return directed.withColumn("features", unit(F.col("features")))

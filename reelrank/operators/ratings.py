@@ -77,16 +77,15 @@ def changes_to(stored: DataFrame, incoming: DataFrame, period: str) -> DataFrame
     return standing_changes(history, period).where(F.col(period).isNotNull())
 
 
-def merge_outcomes(before: DataFrame, updates: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows ``after`` a merge, each marked as 'inserted', 'updated' or 'unchanged'."""
-    incoming = updates.select(*RATING_FIELDS, F.lit(1).alias("merge"))
-    outcome = F.when(F.col("previous_rating").isNull(), "inserted").otherwise("updated")
-    outcomes = (
-        changes_to(before, incoming, "merge")
-        .where("previous_rating IS DISTINCT FROM rating")
-        .select(*PAIR, outcome.alias("outcome"))
+def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ratings ``after`` a merge, each marked as 'inserted', 'updated' or 'unchanged'."""
+    outcome = (
+        F.when(F.isnull("previous_rating"), "inserted")
+        .when(F.col("previous_rating") != F.col("rating"), "updated")
+        .otherwise("unchanged")
     )
-    return after.join(outcomes, PAIR, "left").fillna({"outcome": "unchanged"})
+    previous = before.selectExpr(*PAIR, "rating AS previous_rating")
+    return after.join(previous, PAIR, "left").select(*after.columns, outcome.alias("outcome"))
 
 
 def account_for_rows(sources: Mapping[str, DataFrame]) -> DataFrame:

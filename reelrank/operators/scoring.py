@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import (
     MAX_RATING,
     MIN_RATING,
+    PAIR,
     cold_start_status,
     id_text,
     shown_rating,
@@ -112,7 +113,7 @@ def as_shown(scored: DataFrame) -> DataFrame:
 
 
 def _as_cells(pairs: DataFrame | None) -> DataFrame | None:
-    return None if pairs is None else pairs.selectExpr("user_id AS id", "movie_id AS match_id")
+    return None if pairs is None else pairs.select(PAIR).toDF("id", "match_id")
 
 
 def _all_scores(grid: ScoreGrid) -> DataFrame:

@@ -9,7 +9,6 @@ from reelrank.jobs import load
 from reelrank.operators import ratings
 from reelrank.plans.inputs import empty_store, store_with
 from reelrank.sources.inputs import read_delivery, read_table, read_uploads
-from reelrank.store import new_run_id
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +20,10 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings store after the feed is merged into it, with each row's ``outcome``."""
-    store, run_id = store_with(spark, data_dir, ratings=True), new_run_id()
+    store = store_with(spark, data_dir, ratings=True)
     before = store.ratings.read()
-    load.load_ratings(store, read_table(spark, data_dir, "rating_feed"), run_id=run_id)
-    merged = ratings.merge_outcomes(before, store.ratings.written_by(run_id), store.ratings.read())
+    load.load_ratings(store, read_table(spark, data_dir, "rating_feed"))
+    merged = ratings.merge_outcomes(before, store.ratings.read())
     return merged.select("id", *RATING_FIELDS, "outcome")
 
 

@@ -20,7 +20,8 @@ _TIGHT_LIMITS = {
     "tile_rows": 25,
     "block_ratings": 250,
     "hot_ratings": 25,
-    "tile_movies": 20,
+    "tile_movies": 9,
+    "tile_ratings": 200,
 }
 
 
