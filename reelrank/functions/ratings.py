@@ -61,31 +61,6 @@ def shown_rating(score: Column) -> Column:
     return F.when(is_number(score), limited)
 
 
-def exact(rating: Column) -> Column:
-    """A rating as a decimal, so that sums do not depend on order and can be undone exactly."""
-    return rating.cast("decimal(18,15)")
-
-
-def rounded_mean(exact_sum: Column, count: Column) -> Column:
-    """An exact sum over a count, rounded half-even to one decimal. Null if the count is 0."""
-    return F.bround(F.try_divide(exact_sum, count), 1).cast("double")
-
-
-def average_rating() -> Column:
-    """Aggregate: the exact mean of ``rating``, rounded half-even to one decimal."""
-    return rounded_mean(F.sum(exact(F.col("rating"))), F.count("rating"))
-
-
-def rmse(prediction: Column) -> Column:
-    """Aggregate: root mean squared difference from ``rating``; null predictions are skipped."""
-    return F.sqrt(F.avg(F.pow(prediction - F.col("rating"), 2)))
-
-
-def mae(prediction: Column) -> Column:
-    """Aggregate: mean absolute difference from ``rating``; null predictions are skipped."""
-    return F.avg(F.abs(prediction - F.col("rating")))
-
-
 def cold_start_status(knows_user: Column, knows_movie: Column, warm: str = "scored") -> Column:
     """``warm`` if a model knows both sides of a pair, otherwise which side it lacks."""
     return (

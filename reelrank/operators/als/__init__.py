@@ -6,8 +6,8 @@ learning curves, tuning and very popular movies need the same steps without thos
 
 An iteration is one map and one reduce:
 
-1. The ratings lie grouped by user (``blocks``) and never move again. Given the movie vectors, each
-   block solves its users and reports what its ratings say about each movie (``tasks``).
+1. The ratings are grouped by user once (``blocks``). Given the movie vectors, each block solves
+   its users and reports what its ratings say about each movie (``tasks``).
 2. The reports are shuffled by movie, added up and solved (``evidence``).
 
 ``fit`` strings the two together, and ``least_squares`` is the arithmetic inside the tasks.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.posters import DEFAULT_SITE, UNKNOWN_POSTER, FilmSite, or_unknown
-from reelrank.operators.joins import join_aggregate
+from reelrank.operators.joins import join_aggregate, matching_rows
 from reelrank.sources.scratch import materialize
 
 
@@ -48,9 +48,9 @@ def latest_page_posters(pages: DataFrame, site: FilmSite = DEFAULT_SITE) -> Data
         ),
         "latest-captures",
     )
-    disputed = materialize(latest.where("NOT settled").select("url", "fetched_at"), "disputed")
+    disputed = latest.where("NOT settled").select("url", "fetched_at")
     decided = (
-        pages.join(disputed, ["url", "fetched_at"], "semi")
+        matching_rows(pages, disputed)
         .groupBy("url")
         .agg(F.max("html").alias("html"))
         .select("url", site.first_poster().alias("poster"))

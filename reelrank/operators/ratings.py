@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.aggregates import latest_submission
 from reelrank.functions.ratings import PAIR, RATING_FIELDS, is_valid_rating, on_scale, rating_id
 from reelrank.operators.joins import join_aggregate
 
@@ -31,12 +32,11 @@ def latest_ratings(rows: DataFrame, *per: str) -> DataFrame:
     """
     key = [*PAIR, *per]
     carried = [name for name in rows.columns if name not in (*RATING_FIELDS, *per)]
-    if not carried:
-        rating = F.max_by("rating", _precedence()).alias("rating")
-        latest = rows.groupBy(key).agg(rating, F.max("rated_at").alias("rated_at"))
-        return latest.select(rows.columns)
-    earliness = [-F.unix_micros("received_at")] if "received_at" in carried else []
-    winner = F.max(F.struct("rated_at", "rating", *earliness, *carried))
+    if carried:
+        earliness = [-F.unix_micros("received_at")] if "received_at" in carried else []
+        winner = F.max(F.struct("rated_at", "rating", *earliness, *carried))
+    else:
+        winner = latest_submission()
     columns = [name if name in key else f"winner.{name}" for name in rows.columns]
     return rows.groupBy(key).agg(winner.alias("winner")).select(columns)
 
@@ -148,12 +148,3 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
             F.max("rated_at").alias("kept_at"),
         )
     )
-
-
-def _precedence() -> Column:
-    """One exact number that orders valid rows by ``rated_at``, then rating.
-
-    The time is its whole part and the rating its fraction. Unlike a struct it has a fixed width,
-    which lets Spark aggregate by hashing instead of sorting the ratings twice.
-    """
-    return F.col("rated_at").cast("decimal(19,0)") + (F.col("rating") / 8).cast("decimal(18,18)")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import PAIR, average_rating, exact, id_text
+from reelrank.functions.aggregates import average_rating, exact_sum
+from reelrank.functions.ratings import PAIR, id_text
 from reelrank.functions.times import is_plausible_time, utc_day
 from reelrank.functions.titles import genre_names
 from reelrank.operators.joins import join_measured
@@ -102,7 +103,7 @@ def best_by_genre(
         .agg(
             F.count("*").alias("num_of_ratings"),
             average_rating().alias("avg_rating"),
-            (F.sum(exact(F.col("rating"))) / F.count("*")).alias("mean"),
+            (exact_sum(F.col("rating")) / F.count("*")).alias("mean"),
         )
         .where(F.col("num_of_ratings") >= min_ratings)
     )

@@ -47,6 +47,13 @@ def quarantine_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.quarantine.read()
 
 
+def load_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings store that the sound lines of the uploaded ratings files build."""
+    store = empty_store(spark)
+    load.load_uploads(store, read_uploads(spark, data_dir))
+    return store.ratings.read()
+
+
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the export and of the feed are defective, repeated, superseded or kept."""
     sources = {name: read_table(spark, data_dir, name) for name in ("ratings", "rating_feed")}

@@ -93,4 +93,13 @@ upload_records AS (
         END AS reason
     FROM upload_lines
     WHERE kind != '' AND line_no != 1
+),
+uploaded_ratings AS (
+    SELECT file_name, line_no,
+        TRY_CAST(fields[1] AS BIGINT) AS user_id,
+        TRY_CAST(fields[2] AS BIGINT) AS movie_id,
+        TRY_CAST(fields[3] AS DOUBLE) AS rating,
+        TRY_CAST(fields[4] AS BIGINT) AS rated_at
+    FROM upload_records
+    WHERE kind = 'ratings' AND reason IS NULL
 )

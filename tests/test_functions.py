@@ -5,6 +5,7 @@ from math import inf, nan
 from pyspark.sql import functions as F
 
 from reelrank.functions import csv_lines, ratings, titles
+from reelrank.functions.aggregates import average_rating, exact_sum, latest_submission
 from reelrank.functions.posters import FilmSite, or_unknown
 from reelrank.functions.times import utc_day
 from reelrank.functions.vectors import dot, norm
@@ -35,11 +36,25 @@ def test_one_decimal_agrees_with_bround(spark):
 
 
 def test_averages_are_exact_on_ties(spark):
-    votes = {1: [4.0, 4.5], 2: [2.5] * 7 + [2.0] * 3, 3: [0.5, 0.6], 4: [5.0]}
+    votes = {1: [4.0, 4.5], 2: [2.5] * 7 + [2.0] * 3, 3: [0.5, 0.6], 4: [2.2500001]}
     given = [(movie, rating) for movie, values in votes.items() for rating in values]
     frame = spark.createDataFrame(given, "movie_id int, rating double")
-    averages = frame.groupBy("movie_id").agg(ratings.average_rating())
-    assert rows(averages) == [(1, 4.2), (2, 2.4), (3, 0.6), (4, 5.0)]
+    averages = frame.groupBy("movie_id").agg(average_rating())
+    assert rows(averages) == [(1, 4.2), (2, 2.4), (3, 0.6), (4, 2.3)]
+
+
+def test_fast_aggregates_equal_their_plain_forms(spark):
+    votes = spark.range(30_000).selectExpr(
+        "id div 5 AS pair",
+        "if(hash(id, 1) > 0, 2.75D + 2.25D * sin(id), (1 + pmod(hash(id), 10)) / 2) AS rating",
+        "array(-1, 0, 7, 7, 1L << 51, (1L << 51) + 1, xxhash64(id))[pmod(hash(id, 2), 7)] rated_at",
+    )
+    plain_sum = F.sum(F.col("rating").cast("decimal(18,15)"))
+    agreement = votes.groupBy("pair").agg(
+        (latest_submission() == F.max(F.struct("rated_at", "rating"))).alias("latest"),
+        (F.abs(exact_sum(F.col("rating")) - plain_sum) < 1e-14).alias("sum"),
+    )
+    assert rows(agreement.drop("pair").distinct()) == [(True, True)]
 
 
 def test_year_is_split_by_pattern(spark):

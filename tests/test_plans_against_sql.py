@@ -36,27 +36,54 @@ SIZED_PLANS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def started():
+    return {}
+
+
+@pytest.fixture
+def result_on(spark, request, started):
+    """Gives the result of the test's plan on a folder.
+
+    Tiny jobs mostly wait, so the first case of a test runs the plans of all its cases side by side.
+    """
+    test = request.function
+    cases = (item for item in request.session.items if item.function is test)
+    names = [item.callspec.params["name"] for item in cases]
+
+    def result(folder):
+        def compute(name):
+            return PLANS[name](spark, folder).toArrow()
+
+        if test not in started:
+            with ThreadPoolExecutor(6) as pool:
+                started[test] = {name: pool.submit(compute, name) for name in names}
+        return started[test][request.getfixturevalue("name")].result()
+
+    return result
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, small_dir, name):
-    assert_same_rows(PLANS[name](spark, small_dir), by_sql(name, small_dir))
+def test_sample_tables(result_on, small_dir, name):
+    assert_same_rows(result_on(small_dir), by_sql(name, small_dir))
 
 
 @pytest.mark.parametrize("name", BATCH_PLANS)
-def test_odd_tables(spark, odd_dir, name):
+def test_odd_tables(result_on, odd_dir, name):
     expected = by_sql(name, odd_dir)
     assert expected.num_rows
-    assert_same_rows(PLANS[name](spark, odd_dir), expected)
+    assert_same_rows(result_on(odd_dir), expected)
 
 
 @pytest.mark.parametrize("name", TILED_PLANS)
-def test_limits_do_not_change_results(spark, odd_dir, tight_limits, name):
-    assert_same_rows(PLANS[name](spark, odd_dir), by_sql(name, odd_dir))
+def test_limits_do_not_change_results(result_on, odd_dir, tight_limits, name):
+    assert_same_rows(result_on(odd_dir), by_sql(name, odd_dir))
 
 
 @pytest.mark.parametrize("name", SIZED_PLANS)
-def test_empty_tables(spark, empty_dir, name):
-    result = PLANS[name](spark, empty_dir)
+def test_empty_tables(result_on, empty_dir, name):
+    result = result_on(empty_dir)
     if name in SQL:
         assert_same_rows(result, by_sql(name, empty_dir))
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0
