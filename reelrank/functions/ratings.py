@@ -29,14 +29,19 @@ def is_valid_rating() -> Column:
 
 
 def id_text(name: str) -> Column:
-    """A numeric id in decimal.
+    """A numeric id in decimal, to compare with text ids.
 
-    Text ids are always compared in this direction: casting the text to a number would make
-    '042' match 42 and would fail on 'tmp-42'.
+    Left to Spark, the text would be cast instead: '042' would match 42, and 'tmp-42' would fail.
     """
     return F.col(name).cast("string")
 
 
+def id_number(name: str) -> Column:
+    """The numeric id of which a text id is the ``id_text``; null if there is none."""
+    number = F.col(name).try_cast("bigint")
+    return F.when(number.cast("string") == F.col(name), number)
+
+
 def rating_id() -> Column:
     """The key of a rating, ``<user_id>-<movie_id>``."""
     return F.concat(id_text("user_id"), F.lit("-"), id_text("movie_id"))

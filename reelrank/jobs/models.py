@@ -40,7 +40,7 @@ def refit_and_save(
         scratch_scope(store.spark),
         RatingBlocks(materialize(current.select(*PAIR, "rating"), "ratings")) as blocks,
     ):
-        fit = Fit(blocks, [Trial(params.factor_rank, params.reg_param)]).from_movies(movies)
+        fit = Fit(blocks, [Trial(params.factor_rank, params.reg_param)]).start_from_movies(movies)
         for done in range(1, params.max_iter):
             tag = f"{run_id}-{done}"
             progress.replace(fit.next_movies().select("trial", "id", "features"), tag)

@@ -53,15 +53,6 @@ class FactorModel:
     users: DataFrame
     movies: DataFrame
 
-    @classmethod
-    def from_sides(cls, vectors: DataFrame) -> FactorModel:
-        """The inverse of ``sides``."""
-        users, movies = (
-            vectors.where(F.col("side") == side).drop("side").withColumnRenamed("id", f"{side}_id")
-            for side in SIDES
-        )
-        return cls(users, movies)
-
     def sides(self) -> DataFrame:
         """All vectors in one table, under their ``side`` ('user' or 'movie') and ``id``."""
         users, movies = (

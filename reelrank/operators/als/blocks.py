@@ -58,15 +58,18 @@ class RatingBlocks:
         ratings: A written table with one row per user and movie. Those whose ``is_train`` is
             false, if there is such a column, are held out.
         cores: How many cores to keep busy when the ratings would fit fewer tasks; by default all.
+        sizes: The ratings' sizes, if they have been measured already.
     """
 
-    def __init__(self, ratings: DataFrame, cores: int | None = None) -> None:
+    def __init__(
+        self, ratings: DataFrame, cores: int | None = None, sizes: RatingSizes | None = None
+    ) -> None:
         spark = ratings.sparkSession
         is_train = "is_train" if "is_train" in ratings.columns else "true AS is_train"
         typed = ("bigint(user_id) user_id", "bigint(movie_id) movie_id", "double(rating) rating")
         ratings = ratings.selectExpr(*typed, is_train)
         self.spark = spark
-        self.sizes = RatingSizes.of(ratings)
+        self.sizes = sizes or RatingSizes.of(ratings)
         self.count = blocks_needed(spark, self.sizes.ratings, cores)
         self._ratings = ratings
         self._routes: dict[str, DataFrame] = {}

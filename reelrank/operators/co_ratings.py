@@ -46,8 +46,11 @@ def similar_by_ratings(
         " (n * xy - x * y) / sqrt((n * xx - x * x) * (n * yy - y * y)), NULL) AS similarity"
     )
     merit = F.rint(F.col("similarity") * 10**SIMILARITY_DECIMALS)
+    ratings = materialize(current.select(*PAIR, "rating"), "ratings")
+    # A movie with too few raters can have no neighbour, which rules out most of a long tail.
+    eligible = ratings.groupBy("movie_id").count().where(F.col("count") >= min_common)
     neighbours = (
-        _tiled_baskets(materialize(current.select(*PAIR, "rating"), "ratings"))
+        _tiled_baskets(ratings, materialize(eligible, "movies"))
         .groupBy("low", "high", "share")
         .applyInArrow(lambda tile: _sums_in_tile(tile, min_common), _PAIR_SUMS)
         .groupBy("movie_id", "neighbour_id")
@@ -65,19 +68,22 @@ def similar_by_ratings(
     )
 
 
-def _tiled_baskets(ratings: DataFrame) -> DataFrame:
-    """Each basket once per tile (``low``, ``high``, ``share``) in which it can meet another."""
+def _tiled_baskets(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each basket once per tile (``low``, ``high``, ``share``) in which it can meet another.
+
+    ``movies`` are those that take part, with the ``count`` of their ratings.
+    """
     spark = ratings.sparkSession
     limits = Limits.of(spark)
-    total, movies = ratings.agg(F.count("*"), F.approx_count_distinct("movie_id")).first()
-    groups = max(_MIN_GROUPS, parts_needed(movies, limits.tile_movies))
-    ratings = ratings.withColumn("group", shard("movie_id", groups))
-    sizes = dict(ratings.groupBy("group").count().collect())
+    groups = max(_MIN_GROUPS, parts_needed(movies.count(), limits.tile_movies))
+    movies = movies.withColumn("group", shard("movie_id", groups))
+    sizes = dict(movies.groupBy("group").sum("count").collect())
     loads = F.expr(f"array({', '.join(f'{sizes.get(group, 0)}L' for group in range(groups))})")
     shares = F.ceil((loads[F.col("low")] + loads[F.col("high")]) / limits.tile_ratings)
-    tiles = groups * (groups + parts_needed(total, limits.tile_ratings))
+    tiles = groups * (groups + parts_needed(sum(sizes.values()), limits.tile_ratings))
     return (
-        ratings.repartition("user_id", "group")
+        ratings.join(movies, "movie_id")
+        .repartition("user_id", "group")
         .groupBy("user_id", "group")
         .agg(F.collect_list(F.struct("movie_id", "rating")).alias("basket"))
         .withColumn("rated_groups", F.collect_list("group").over(Window.partitionBy("user_id")))

@@ -12,6 +12,7 @@ from reelrank.operators.matrix.approximate import approximate_matches
 from reelrank.operators.matrix.tiles import as_vectors
 from reelrank.operators.ordering import LIST_LENGTH, top_per_group, with_position
 from reelrank.operators.scoring import as_shown, top_movies
+from reelrank.sources.scratch import materialize
 
 
 def best_unseen(
@@ -41,7 +42,8 @@ def popular_for_new_users(
     raters = pairs.groupBy("movie_id").agg(F.count("*").alias("raters"))
     chart = with_position(with_stored_title(raters, movies), F.desc("raters"), "movie_id")
     positions = chart.select("movie_id", "position")
-    rated = pairs.join(known_users, "user_id", "left_anti").join(positions, "movie_id", "left")
+    of_new_users = pairs.join(known_users, "user_id", "left_anti")
+    rated = materialize(of_new_users.join(positions, "movie_id", "left"), "new-users")
     unrated = (
         rated.groupBy("user_id")
         .agg((F.count("position") + k).alias("depth"))

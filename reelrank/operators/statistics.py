@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.aggregates import average_rating, exact_sum
@@ -19,7 +19,7 @@ HALF_STARS = range(1, 11)
 MIN_CHART_RATINGS = 20
 
 # 2^15 registers give a standard error of 0.6 %.
-_SKETCH_PRECISION = 15
+_SKETCH_BITS = 15
 
 
 def matrix_size(current: DataFrame) -> DataFrame:
@@ -138,25 +138,25 @@ def monthly_reach(raw: DataFrame) -> DataFrame:
     the running union over them is small whatever the size of the input.
     """
     rated_at = F.col("rated_at")
+    counted = {
+        "users_so_far": F.col("user_id"),
+        "movies_so_far": F.col("movie_id"),
+        "pairs_so_far": F.xxhash64(*PAIR),
+    }
+    sketches = (F.hll_sketch_agg(ids, _SKETCH_BITS).alias(name) for name, ids in counted.items())
     months = (
         valid_ratings(raw)
         .where(is_plausible_time(rated_at))
         .groupBy(F.trunc(utc_day(rated_at), "month").alias("month_start"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("users"),
-            F.hll_sketch_agg("movie_id", _SKETCH_PRECISION).alias("movies"),
-            F.hll_sketch_agg(F.xxhash64(*PAIR), _SKETCH_PRECISION).alias("pairs"),
-        )
+        .agg(F.count("*").alias("row_count"), *sketches)
     )
-    return months.select(
-        "month_start",
-        "row_count",
-        F.hll_sketch_estimate("users").alias("active_users"),
-        *(_distinct_so_far(sketch) for sketch in ("users", "movies", "pairs")),
+    monthly = ["month_start", "row_count", "active_users"]
+    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("kind").orderBy("month_start"))
+    return (
+        months.withColumn("active_users", F.hll_sketch_estimate("users_so_far"))
+        .unpivot(monthly, list(counted), "kind", "sketch")
+        .withColumn("estimate", F.hll_sketch_estimate(so_far))
+        .groupBy(monthly)
+        .pivot("kind", list(counted))
+        .max("estimate")
     )
-
-
-def _distinct_so_far(sketch: str) -> Column:
-    merged = F.hll_union_agg(sketch).over(Window.orderBy("month_start"))
-    return F.hll_sketch_estimate(merged).alias(f"{sketch}_so_far")

@@ -8,7 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import id_text, is_number, on_scale, one_decimal, shown_rating
+from reelrank.functions.ratings import (
+    PAIR,
+    id_number,
+    id_text,
+    is_number,
+    on_scale,
+    one_decimal,
+    shown_rating,
+)
 from reelrank.functions.vectors import dot
 from reelrank.model import FactorModel, vector_length
 from reelrank.operators.averages import movie_averages
@@ -108,12 +116,10 @@ def movie_details(lists: DataFrame, movies: DataFrame, current: DataFrame) -> Da
         .groupBy(F.col("id").alias("user_ref"), "movie_id")
         .agg(shown_rating(F.min_by("score", "place")).alias("predicted_rating"))
     )
-    own = current.select(
-        id_text("user_id").alias("user_ref"), "movie_id", F.col("rating").alias("own_rating")
-    )
+    own = current.selectExpr(*PAIR, "rating AS own_rating")
     averages = movie_averages(current).select(id_text("movie_id").alias("id"), "avg_rating")
     facts = movies.select("id", "title", "released", "poster_link").join(averages, "id", "left")
-    rows = predicted.join(own, ["user_ref", "movie_id"], "left")
+    rows = predicted.withColumn("user_id", id_number("user_ref")).join(own, PAIR, "left")
     return join_measured(rows.withColumn("id", id_text("movie_id")), facts, "id").select(
         "user_ref", "movie_id", *facts.columns[1:], "predicted_rating", "own_rating"
     )

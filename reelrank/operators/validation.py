@@ -102,7 +102,7 @@ def fit_history(
     """Loss, training error and test error after each iteration of one fit to ``is_train``."""
     loss = F.sum("train_error") + params.reg_param * F.sum("squared_lengths")
     with RatingBlocks(materialize(split, "split")) as blocks:
-        start = Fit(blocks, [Trial(params.factor_rank, params.reg_param)]).from_random(seed)
+        start = Fit(blocks, [Trial(params.factor_rank, params.reg_param)]).start_at_random(seed)
         measured = [
             fit.errors().withColumn("round_no", F.lit(done))
             for done, fit in start.iterations(iterations)
@@ -126,7 +126,7 @@ def _held_out_errors(blocks: RatingBlocks, grid: ParamGrid, seed: int) -> dict[M
     wave = max(1, Limits.of(blocks.spark).broadcast_values // numbers_per_trial)
     errors = {}
     for trials in batched(grid.trials(), wave):
-        for done, fit in Fit(blocks, trials).from_random(seed).iterations(max(grid.max_iters)):
+        for done, fit in Fit(blocks, trials).start_at_random(seed).iterations(max(grid.max_iters)):
             if done in grid.max_iters:
                 measured = fit.errors().groupBy("trial").agg(_rmse("test").alias("rmse")).dropna()
                 for number, error in measured.collect():

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.jobs.predictions import import_predictions
 from reelrank.model import FactorModel, ModelParams
 from reelrank.operators.ratings import current_ratings, keyed_ratings
-from reelrank.sources.inputs import read_table, read_tables
+from reelrank.sources.inputs import read_delivery, read_table, read_tables
 from reelrank.sources.models import params_from
 from reelrank.sources.scratch import scratch_folder
 from reelrank.store import Store
@@ -24,8 +24,8 @@ def saved_model(spark: SparkSession, data_dir: str) -> FactorModel:
 
 
 def saved_params(spark: SparkSession, data_dir: str) -> ModelParams:
-    """The parameters in ``model_params``."""
-    return params_from(read_table(spark, data_dir, "model_params"))
+    """The parameters in ``model_params``, which may be the CSV file that tuning writes."""
+    return params_from(read_delivery(spark, data_dir, "model_params"))
 
 
 def empty_store(spark: SparkSession) -> Store:

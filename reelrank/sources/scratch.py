@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -44,6 +44,20 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_apart(
+    frame: DataFrame, column: str, values: Sequence[str], label: str
+) -> list[DataFrame]:
+    """Like ``materialize``, but as one table, with its own size, per value of a column."""
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, label)
+    parts = [f"{folder}/{column}={value}" for value in values]
+    for part in parts:
+        filesystem, path = locate(spark, part)
+        filesystem.mkdirs(path)
+    frame.write.mode("append").partitionBy(column).parquet(folder)
+    return [spark.read.schema(frame.drop(column).schema).parquet(part) for part in parts]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point Spark's own checkpoints at the shared folder unless they already have one."""
     root = _shared_root(spark)

@@ -27,6 +27,14 @@ from tests.odd_tables import ITERATIONS, PENALTY, RANK
 from tests.support import rows, stopped_after
 
 
+def model_in(result):
+    users, movies = (
+        result.where(f"side = '{side}'").drop("side").withColumnRenamed("id", f"{side}_id")
+        for side in ("user", "movie")
+    )
+    return FactorModel(users, movies)
+
+
 def both_sides(model):
     return vectors_in(model.users, "user_id"), vectors_in(model.movies, "movie_id")
 
@@ -36,7 +44,7 @@ def counts(ratings):
 
 
 def test_fit_covers_every_id_and_ends_on_an_exact_step(spark, odd_dir, any_limits):
-    model = FactorModel.from_sides(training.fit_factors(spark, odd_dir))
+    model = model_in(training.fit_factors(spark, odd_dir))
     ratings, (users, movies) = ratings_of(odd_dir), both_sides(model)
     assert rows(model.users.drop("features")) == counts(ratings)
     assert rows(model.movies.drop("features")) == counts(flipped(ratings))
@@ -64,8 +72,8 @@ def test_fit_depends_on_the_seed_but_not_on_the_layout(spark, odd_dir):
 
 def test_fit_goes_on_after_its_cached_blocks_are_lost(spark, odd_dir):
     with RatingBlocks(exported_ratings(spark, odd_dir)) as blocks:
-        start = Fit(blocks, [Trial(RANK, PENALTY)]).from_movies(saved_model(spark, odd_dir).movies)
-        fit = start.advanced()
+        earlier = saved_model(spark, odd_dir).movies
+        fit = Fit(blocks, [Trial(RANK, PENALTY)]).start_from_movies(earlier).advanced()
         spark.catalog.clearCache()
         movies = vectors_in(fit.next_movies())
     _, expected = alternate(ratings_of(odd_dir), saved_vectors(odd_dir, "movie"), PENALTY, 2)
@@ -73,7 +81,7 @@ def test_fit_goes_on_after_its_cached_blocks_are_lost(spark, odd_dir):
 
 
 def test_warm_start_equals_plain_alternation(spark, odd_dir, any_limits):
-    model = FactorModel.from_sides(training.warm_start_factors(spark, odd_dir))
+    model = model_in(training.warm_start_factors(spark, odd_dir))
     expected = alternate(ratings_of(odd_dir), saved_vectors(odd_dir, "movie"), PENALTY, ITERATIONS)
     for actual, wanted in zip(both_sides(model), expected):
         assert_same_vectors(actual, wanted)

@@ -60,6 +60,12 @@ def test_ratings_may_bring_an_added_column(spark, store):
     assert rows(stored) == [("1-1", 3.0, None), ("1-2", 4.0, "phone")]
 
 
+def test_second_quarantine_run_adds_no_line(spark, odd_dir, store):
+    for _ in range(2):
+        load.quarantine_uploads(store, read_table(spark, odd_dir, "upload_lines"))
+    assert_same_rows(store.quarantine.read(), by_sql("quarantine_upload_lines", odd_dir))
+
+
 def test_restarted_movie_load_skips_the_pages(spark, odd_dir, store):
     movies, links, pages = read_tables(spark, odd_dir, "movies", "links", "title_pages")
     store.movies.replace(read_table(spark, odd_dir, "stored_movies"))

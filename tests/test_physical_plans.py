@@ -80,7 +80,7 @@ def test_hot_key_is_split_in_a_join_with_its_aggregate(spark):
 
 def test_an_iteration_shuffles_only_the_evidence(spark, odd_dir):
     with RatingBlocks(exported_ratings(spark, odd_dir)) as blocks:
-        plan = plan_of(Fit(blocks, [Trial(2, 0.1)]).from_random(1).next_movies())
+        plan = plan_of(Fit(blocks, [Trial(2, 0.1)]).start_at_random(1).next_movies())
     above_the_cache, _ = plan.split("InMemoryTableScan")
     assert above_the_cache.count("Exchange") == 1
 
