@@ -88,6 +88,7 @@ def _tiled_baskets(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("movie_id", "rating")).alias("basket"))
         .withColumn("rated_groups", F.collect_list("group").over(Window.partitionBy("user_id")))
         .withColumn("other", F.explode("rated_groups"))
+        .where("other != group OR size(basket) > 1")
         .selectExpr(
             "user_id",
             "group",

@@ -24,6 +24,23 @@ _TIGHT_LIMITS = {
     "tile_ratings": 200,
 }
 
+# Tiny jobs never repay the optimising compiler, and on a local disk the default ways to commit a
+# file start several shell commands each.
+_QUICK_ON_TINY_DATA = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        " -XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -35,11 +52,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            # Tiny jobs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
-            "spark.driver.memory": "3g",
+            **_QUICK_ON_TINY_DATA,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -21,7 +21,7 @@ TITLES = [
     *("Night Train (1999)", "Padded  (2001)  ", "No Year", "(1999)", "", " ", "abc", None),
     *("Range (2006-2007)", "Twice (1990) (1991)", "Arabic (١٩٩٩)", "Tab\t(1999)", "End (1999)\n"),
     *('Say "hi", 🎬 (1984)', "back\\slash\\", '\\"', "two\nlines", "crlf\r\nend\r", "#hash", '"'),
-    *("﻿mark", "nul\0", "null", "\\N", "\U0001f3ac", "～", "long " * 3000 + "(1970)"),
+    *("\ufeffmark", "nul\0", "null", "\\N", "\U0001f3ac", "～", "long " * 3000 + "(1970)"),
 ]
 GENRES = ["Drama", "drama| Drama |Comedy", "(none)", "", "|", "ÉPOS|Sci-Fi", "Comedy|(NONE)", None]
 
@@ -159,7 +159,7 @@ def _pages(random: Random) -> list[tuple]:
 
 def _uploads(random: Random) -> list[tuple]:
     files = {
-        "a/ratings.csv": ["﻿userId,movieId,rating,timestamp", *_RATING_LINES],
+        "a/ratings.csv": ["\ufeffuserId,movieId,rating,timestamp", *_RATING_LINES],
         "b/ratings.csv": ["9,9,4.0,9", "8,8,4.0,8"],
         "header-only/ratings.csv": ['broken"header'],
         "a/movies.csv": ["id,title,genres", *_CATALOGUE_LINES],

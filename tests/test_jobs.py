@@ -146,7 +146,7 @@ def test_scrape_downloads_only_what_is_still_missing(spark, store):
     assert store.title_pages.read().count() == 5
 
 
-@pytest.mark.parametrize(("name", "expected"), [("page", "caf�"), ("absent", None)])
+@pytest.mark.parametrize(("name", "expected"), [("page", "caf\ufffd"), ("absent", None)])
 def test_fetch_gives_text_or_nothing(tmp_path, name, expected):
     (tmp_path / "page").write_bytes(b"caf\xe9")
     assert fetch_text((tmp_path / name).as_uri()) == expected
