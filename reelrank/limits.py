@@ -25,6 +25,7 @@ class Limits:
         hot_ratings: Ratings above which a user or movie is never gathered in one task.
         tile_movies: Movies on each side of a tile of the co-rating matrix.
         tile_ratings: Ratings in such a tile.
+        pending_upserts: Upserts after which a table is compacted.
     """
 
     broadcast_values: int = 4_000_000
@@ -34,6 +35,7 @@ class Limits:
     hot_ratings: int = 100_000
     tile_movies: int = 1_500
     tile_ratings: int = 4_000_000
+    pending_upserts: int = 200
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

@@ -89,9 +89,9 @@ class RatingBlocks:
     def __exit__(self, *_error: object) -> None:
         self._packed.unpersist()
 
-    def ids(self, side: str) -> DataFrame:
-        """The distinct ``id`` values of the 'user' or 'movie' side."""
-        return self._ratings.selectExpr(f"{side}_id AS id").distinct()
+    def movie_ids(self) -> DataFrame:
+        """The distinct ``id`` values of the rated movies."""
+        return self._ratings.selectExpr("movie_id AS id").distinct()
 
     def share(self, side: str, vectors: DataFrame, at_most: int) -> SharedVectors:
         """Compute rows of ``trial``, ``id`` and ``features`` now and make them ready for ``map``.

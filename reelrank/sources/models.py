@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.model import FactorModel, ModelParams
 from reelrank.sources.filesystem import exists, write_text
-from reelrank.sources.inputs import read_csv_table
 from reelrank.sources.versions import FULL, finished_versions, latest_number, new_version_path
 
-# The header of the parameter file.
+# The columns of the parameter file.
 PARAMS_HEADER = "Rank,MaxIter,RegParam"
+_PARAMS_SCHEMA = "Rank int, MaxIter int, RegParam double"
 
 
 def params_from(table: DataFrame) -> ModelParams:
-    """The only row of a parameter table.
+    """The only row of a table of rank, iterations and penalty.
 
     Raises:
         ValueError: If there is not exactly one row, or a value is missing or not positive.
     """
-    rows = table.select("factor_rank", "max_iter", "reg_param").take(2)
+    rows = table.take(2)
     if len(rows) != 1:
         raise ValueError("The model parameters must be exactly one row")
     return ModelParams(*rows[0])
@@ -31,7 +31,7 @@ def read_params_file(spark: SparkSession, path: str) -> ModelParams:
     """The parameters in a CSV file, or in a folder of CSV parts."""
     if not exists(spark, path):
         raise FileNotFoundError(f"There is no parameter file at {path}")
-    return params_from(read_csv_table(spark, path, "model_params"))
+    return params_from(spark.read.csv(path, _PARAMS_SCHEMA, header=True))
 
 
 def write_params_file(spark: SparkSession, path: str, params: ModelParams) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelrank.limits import Limits
 from reelrank.sources.versions import (
     CHANGES,
     FULL,
@@ -25,8 +26,10 @@ class Table:
 
     An upsert writes only the rows it is given, so its cost does not depend on the size of the
     table. Reading joins the full copy with the changed keys, and the copy is not shuffled while
-    those are few. Every write goes to a new folder: a stop leaves the earlier state readable,
-    and a frame returned by ``read`` keeps showing the state it was read at.
+    those are few. After ``Limits.pending_upserts`` upserts they are folded into a new copy.
+
+    Every write goes to a new folder: a stop leaves the earlier state readable, and a frame
+    returned by ``read`` keeps showing the state it was read at.
 
     A write with a ``tag`` happens at most once. A table takes one writer at a time.
 
@@ -86,6 +89,8 @@ class Table:
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Insert or update ``rows``, which hold each key once. Without a key, append them."""
         self._write(rows, CHANGES, tag)
+        if len(_live(self._versions())) > Limits.of(self._spark).pending_upserts:
+            self.compact()
 
     def upsert_and_rewrite(self, rows: DataFrame, keys: DataFrame, tag: str = "") -> None:
         """Replace the rows of ``keys`` by ``rows`` in a new full copy.

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.session import overridden
 from reelrank.sources.table import Table
 from tests.support import rows, unreadable
 
@@ -91,6 +92,15 @@ def test_compaction_keeps_rows_tags_and_version(table, frame):
     assert rows(table.read()) == [("a", 1), ("b", 20), ("c", 3)]
 
 
+def test_piled_up_upserts_are_compacted(spark, table, frame):
+    with overridden(spark, {"spark.reelrank.pending_upserts": 2}):
+        table.upsert(frame(("b", 20)))
+        assert table.superseded_paths() == []
+        table.upsert(frame(("c", 30)))
+    assert len(table.superseded_paths()) == 3
+    assert rows(table.read()) == [("a", 1), ("b", 20), ("c", 30)]
+
+
 def test_tags_are_checked(table, frame):
     with pytest.raises(ValueError, match="run name"):
         table.upsert(frame(("a", 1)), "../elsewhere")
