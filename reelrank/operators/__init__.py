@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where data is kept."""
+"""Transformations from DataFrames to DataFrames. None of them knows where data is kept.
+
+An operator that iterates, or that lays out its work by the size of its input, runs Spark jobs as
+soon as it is called and keeps what it needs in scratch space.
+"""

@@ -36,16 +36,32 @@ _SLACK = 1e-9
 
 
 class Shortlists(NamedTuple):
-    """Per cluster: its centre, the score that its shortlist reaches, and its number of *bands*.
+    """The clusters, and how their work is cut into tiles.
 
-    A band is a part of the cluster that fits a tile, so a crowded cluster is still spread out.
+    Attributes:
+        centres: Per cluster, its centre.
+        bars: Per cluster, the score with the centre that puts a right vector on its shortlist.
+        bands: Per cluster, into how many parts its left vectors are divided.
+        width: Into how many parts every shortlist is divided. A band has one tile for each.
     """
 
     centres: np.ndarray
     bars: np.ndarray
     bands: np.ndarray
-
-    def own_band(self) -> Column:
+    width: int
+
+    def in_tiles(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The vectors of both sides, once for every tile that needs them."""
+        searching = left.withColumn("band", self._own_band()).withColumns(
+            {"role": F.lit(LEFT), "part": each_shard(self.width)}
+        )
+        listed = right.withColumn("band", F.explode(self._listing_bands())).withColumns(
+            {"role": F.lit(RIGHT), "part": shard("id", self.width)}
+        )
+        tile = F.col("band") * self.width + F.col("part")
+        return searching.unionByName(listed).select(tile.alias("tile"), "role", "id", "features")
+
+    def _own_band(self) -> Column:
         """The one band that a left vector belongs to."""
         first_band = self.bands.cumsum() - self.bands
 
@@ -56,7 +72,7 @@ class Shortlists(NamedTuple):
 
         return F.arrow_udf(assign, "int")("features", F.xxhash64("id"))
 
-    def listing_bands(self) -> Column:
+    def _listing_bands(self) -> Column:
         """All bands that have a right vector on their shortlist."""
 
         def assign(features: pa.Array) -> pa.Array:
@@ -92,19 +108,20 @@ def approximate_matches(
     if not left_rows or not right_rows:
         return spark.createDataFrame([], MATCHES)
 
-    trials, training = _set_aside_trials(_sample(left, left_rows, length, 1, seed), seed)
+    searchers = _sample(left, left_rows, length, 1, seed)
     members = _sample(right, right_rows, length, shortest, seed + 1)
+    trials, training = _set_aside_trials(searchers, seed)
     centres = _cluster_centres(training, seed)
     exact = pa.Table.from_batches(best(Tile(trials, members)))
     needed = _depth_for(recall, exact, trials, members, centres)
     depth = min(max(needed, shortest), len(members.ids))
 
     tile_rows = Limits.of(spark).tile_rows
-    sizes = np.bincount(_nearest(training, centres), minlength=len(centres))
-    bands = np.ceil(sizes.clip(min=1) * left_rows / len(training) / tile_rows).astype(int)
+    bands = _bands(centres, searchers, left_rows / tile_rows)
     width = parts_needed(depth * right_rows // len(members.ids), tile_rows)
-    rows = _in_tiles(left, right, Shortlists(centres, _bars(centres, members, depth), bands), width)
-    matches = map_tiles(rows, _tasks(left, left_rows * width), best, MATCHES)
+    rows = Shortlists(centres, _bars(centres, members, depth), bands, width).in_tiles(left, right)
+    tasks = max(parts_needed(left_rows * width, tile_rows), spark.sparkContext.defaultParallelism)
+    matches = map_tiles(rows, tasks, best, MATCHES)
     return matches if width == 1 else merge_matches(matches, k, decimals)
 
 
@@ -114,25 +131,6 @@ def _without_surplus_copies(vectors: DataFrame, kept: int) -> DataFrame:
     return top_per_group(hashed, "digest", ["id"], kept).select(vectors.columns)
 
 
-def _in_tiles(left: DataFrame, right: DataFrame, shortlists: Shortlists, width: int) -> DataFrame:
-    """Each band gets a row of ``width`` tiles, among which its shortlist is divided."""
-    searching = left.withColumn("band", shortlists.own_band()).withColumn("part", each_shard(width))
-    listed = right.withColumns(
-        {"band": F.explode(shortlists.listing_bands()), "part": shard("id", width)}
-    )
-    columns = f"band * {width} + part AS tile", "id", "CAST(features AS array<double>) AS features"
-    return searching.selectExpr(*columns, f"{LEFT} AS role").union(
-        listed.selectExpr(*columns, f"{RIGHT} AS role")
-    )
-
-
-def _tasks(left: DataFrame, left_copies: int) -> int:
-    """Tiles are often small, so a task takes several."""
-    spark = left.sparkSession
-    full_tiles = parts_needed(left_copies, Limits.of(spark).tile_rows)
-    return max(full_tiles, spark.sparkContext.defaultParallelism)
-
-
 def _sample(vectors: DataFrame, rows: int, length: int, fewest: int, seed: int) -> Vectors:
     wanted = min(_SAMPLE_PER_CLUSTER * math.isqrt(rows), _MAX_SAMPLE_VALUES // max(length, 1))
     fraction = min(1.0, max(wanted, 4 * fewest) / rows)
@@ -140,8 +138,12 @@ def _sample(vectors: DataFrame, rows: int, length: int, fewest: int, seed: int)
 
 
 def _set_aside_trials(sample: Vectors, seed: int) -> tuple[Vectors, np.ndarray]:
-    """Some vectors to measure the recall with, and the others to place the centres."""
-    order = np.random.default_rng(seed).permutation(len(sample.ids))
+    """Some vectors to measure the recall with, and others to place the centres.
+
+    Zero vectors are of no use for either, as any shortlist suits them.
+    """
+    directed = np.flatnonzero(sample.values.any(axis=1))
+    order = np.random.default_rng(seed).permutation(directed if len(directed) else [0])
     count = min(_MAX_TRIALS, len(order) // 2)
     trials = np.sort(order[: max(count, 1)])
     return Vectors(sample.ids[trials], sample.values[trials]), sample.values[order[count:]]
@@ -174,6 +176,12 @@ def _depth_for(
     return math.ceil(np.quantile(ranks, recall)) if len(ranks) else 1
 
 
+def _bands(centres: np.ndarray, searchers: Vectors, full_tiles: float) -> np.ndarray:
+    """Each cluster's share of the tiles that all left vectors would fill; at least one."""
+    sizes = np.bincount(_nearest(searchers.values, centres), minlength=len(centres))
+    return np.ceil(sizes.clip(min=1) / sizes.sum() * full_tiles).astype(int)
+
+
 def _bars(centres: np.ndarray, members: Vectors, depth: int) -> np.ndarray:
     chunks = _scores(centres, members.values)
     bars = np.concatenate([np.partition(scores, -depth).take(-depth, axis=1) for scores in chunks])

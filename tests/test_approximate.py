@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 
+from reelrank.model import FactorModel
+from reelrank.operators.neighbours import similar_users
+from reelrank.operators.recommendations import nearly_best_movies
 from reelrank.plans import recommendations, scoring, statistics
 from reelrank.session import overridden
 from tests.brute_force import saved_vectors
-from tests.support import ask
+from tests.support import ask, rows
 
 
 @pytest.fixture(params=["odd", "odd-tight", "sample", "sample-shuffled"])
@@ -52,6 +55,19 @@ def test_nearly_closest_users(spark, data_dir):
     assert recall_of(result, ids, ids, cosines) >= 0.8
 
 
+@pytest.mark.parametrize("vector", [[0.0, 0.0], [1.0, 0.0]])
+def test_lone_user_gets_every_movie_of_a_tiny_catalogue(spark, vector):
+    users = spark.createDataFrame([(7, vector)], "user_id bigint, features array<float>")
+    movies = spark.range(3).selectExpr("id AS movie_id", "array(float(3 - id), 1F) AS features")
+    result = nearly_best_movies(FactorModel(users.coalesce(1), movies))
+    assert rows(result) == [(7, movie + 1, movie, (3 - movie) * vector[0]) for movie in range(3)]
+
+
+def test_lone_user_has_no_neighbours(spark):
+    users = spark.range(2).selectExpr("id AS user_id", "array(float(id), 0F) AS features")
+    assert rows(similar_users(users)) == []
+
+
 def test_score_quantiles(spark, data_dir):
     _, users = as_matrix(saved_vectors(data_dir, "user"))
     movie_ids, movies = as_matrix(saved_vectors(data_dir, "movie"))
