@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR
-from reelrank.operators.joins import join_aggregate, join_measured
+from reelrank.operators.graphs import connected_roots
+from reelrank.operators.joins import join_measured
 from reelrank.sources.scratch import materialize
 
 
@@ -23,7 +24,7 @@ def components(ratings: DataFrame) -> DataFrame:
         links.join(anchors, "user_id").selectExpr("movie_id AS high", "anchor AS low").distinct(),
         "movie-graph",
     )
-    roots = _stars(edges.where("high != low")).selectExpr("high AS anchor", "low AS root")
+    roots = connected_roots(edges).withColumnRenamed("node", "anchor")
     users = anchors.selectExpr("'user' AS side", "user_id AS id", "anchor")
     movies = edges.selectExpr("'movie' AS side", "high AS id", "high AS anchor").distinct()
     members = (
@@ -36,39 +37,3 @@ def components(ratings: DataFrame) -> DataFrame:
         F.expr("count_if(side = 'movie') AS component_movies"),
     )
     return join_measured(members, sizes, "component").select("side", "id", *sizes.columns)
-
-
-def _stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges from ``high`` to ``low`` until each leads to the least node of its component.
-
-    This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). Its steps grow with the logarithm of a chain's length, and it finds a node's
-    least neighbour by aggregation, so a hub's edges are never gathered.
-    """
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "movie-graph")
-    return edges
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach each node's higher neighbours to its least neighbour."""
-    least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    joined = join_aggregate(edges, least, "low", "left")
-    return joined.selectExpr("high", "coalesce(least, low) AS low").distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its lower neighbours to its least neighbour."""
-    joined = join_aggregate(edges, _least_neighbours(edges), "high")
-    return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled"))
-    return degrees.where("unsettled").isEmpty()
