@@ -16,10 +16,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import overridden
 from reelrank.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a written table again, so Spark may free their disk at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -40,7 +44,8 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once, into scratch space, and return a scan of the written rows."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
-    frame.write.mode("append").parquet(folder)
+    with overridden(spark, _RELEASE_SHUFFLES):
+        frame.write.mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -54,7 +59,8 @@ def materialize_apart(
     for part in parts:
         filesystem, path = locate(spark, part)
         filesystem.mkdirs(path)
-    frame.write.mode("append").partitionBy(column).parquet(folder)
+    with overridden(spark, _RELEASE_SHUFFLES):
+        frame.write.mode("append").partitionBy(column).parquet(folder)
     return [spark.read.schema(frame.drop(column).schema).parquet(part) for part in parts]
 
 
