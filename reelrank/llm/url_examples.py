@@ -1,0 +1,47 @@
+"""A small labelled URL table to start from, until a team has labelled its own crawl."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Words that name sites commonly kept out of training data, one topic per line: gambling, adult
+# content, pharmacy spam, advertising and tracking, scams and piracy.
+UNWANTED_WORDS = """
+    baccarat bets betting blackjack bookmaker casino gambling jackpot lottery poker roulette slots
+    adult camgirls erotic escort fetish hentai hookup nsfw nude porn sexy xxx
+    cialis diet-pills no-prescription pills steroids tramadol viagra xanax
+    ads adserver affiliate banners clickbait popunder popups tracker tracking
+    backlinks get-rich keygen link-farm malware payday phishing replica scam spam torrent warez
+"""
+
+# Words that name ordinary sites: learning, news, public life, technology, leisure, daily life.
+ORDINARY_WORDS = """
+    academy archive biology college course dictionary education encyclopedia grammar history
+    journal language lecture library mathematics museum physics research school science theory
+    article chronicle editorial gazette herald interview magazine news opinion report weather
+    council court election foundation government health hospital law ministry nation transport
+    developer documentation engineering forum handbook manual network software support tutorial
+    architecture books cooking garden hiking music painting poetry recipes theatre travel wiki
+    clothing cycling fishing housing marble nursing publishing sailing teaching timetable writing
+"""
+
+# Every word stands in every shape, so that only the words tell the labels apart.
+URL_SHAPES = (
+    "https://%s.example.com/",
+    "http://www.best-%s.example.net/en/index.html",
+    "https://m.%s-world.example.org/de/17",
+    "https://blog.example.com/fr/2021/%s",
+)
+
+
+def starter_examples(spark: SparkSession) -> DataFrame:
+    """Rows of ``url`` and ``blocked`` on domains that are reserved for examples."""
+    labelled = [
+        F.struct(F.split(F.lit(" ".join(words.split())), " "), F.lit(blocked))
+        for words, blocked in ((UNWANTED_WORDS, True), (ORDINARY_WORDS, False))
+    ]
+    lists = spark.range(0, 1, 1, 1).select(F.inline(F.array(*labelled))).toDF("words", "blocked")
+    urls = F.array(*(F.format_string(shape, "word") for shape in URL_SHAPES))
+    words = lists.select(F.explode("words").alias("word"), "blocked")
+    return words.select(F.explode(urls).alias("url"), "blocked")
