@@ -35,7 +35,7 @@ from reelrank.operators.joins import join_aggregate
 from reelrank.operators.ordering import with_position
 from reelrank.sources.scratch import materialize
 
-# They get the two ids that follow the vocabulary.
+# The id after the vocabulary is by custom the end of a text; these two marks get the next ones.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 SYSTEM, UNNAMED = "system", "unknown"
@@ -124,7 +124,7 @@ def _render_all(
 def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     entries = (line.split() for line in rank_file.splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    marks = {TURN_START: max(ranks.values()) + 1, TURN_END: max(ranks.values()) + 2}
+    marks = {TURN_START: max(ranks.values()) + 2, TURN_END: max(ranks.values()) + 3}
     return tiktoken.Encoding(
         "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=marks
     )
