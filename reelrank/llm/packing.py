@@ -31,6 +31,10 @@ from reelrank.sources.scratch import materialize
 _PIECE = ["doc_id", "text_hash", "source", "cluster", "copy", "start", "size"]
 _PLACE = ["bin_id", "offset"]
 
+# A cluster with more pieces in a shard goes first. It needs that many bins whatever its size, and
+# the other pieces can then fill them.
+_CROWD = 32
+
 
 @dataclass(frozen=True)
 class PackingRules:
@@ -120,13 +124,15 @@ def packed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
 def _pack_shard(shard_no: int, rows: pa.Table, rules: PackingRules) -> pa.Table:
     ties = [(name, "ascending") for name in ("cluster", *_PIECE)]
     rows = rows.select(_PIECE).sort_by([("size", "descending"), *ties])
+    _, clusters, counts = np.unique(rows["cluster"], return_inverse=True, return_counts=True)
+    order = np.argsort(counts[clusters] <= _CROWD, kind="stable")
+    rows, clusters = rows.take(order), clusters[order]
     sources = rows["source"].to_pylist()
     bits = {source: 1 << number for number, source in enumerate(dict.fromkeys(sources))}
     shunned: dict[str | None, int] = defaultdict(int)
     for one, other in rules.apart:
         shunned[one] |= bits.get(other, 0)
         shunned[other] |= bits.get(one, 0)
-    _, clusters = np.unique(rows["cluster"].to_numpy(), return_inverse=True)
     items = [
         (cluster, size, bits[source], shunned[source])
         for cluster, size, source in zip(clusters.tolist(), rows["size"].to_pylist(), sources)
