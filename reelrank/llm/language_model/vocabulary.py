@@ -67,9 +67,9 @@ class Vocabulary:
         group = sliced_udf(partial(_group_of, groups=groups), "bigint")(word)
         by_group = counts.groupBy(group).agg(F.sum(count), F.count("*")).collect()
         numbers, tokens, distinct = np.array(by_group, np.int64).reshape(-1, 3).T
-        grouped = np.bincount(numbers, tokens + SMOOTHING * distinct, groups) + SMOOTHING
-        grouped -= np.bincount(_group_of(common[:shortlist], groups), listed, groups)
-        masses = np.concatenate([listed, grouped])
+        grouped = np.bincount(numbers, tokens + SMOOTHING * distinct, groups)
+        grouped = grouped - np.bincount(_group_of(common[:shortlist], groups), listed, groups)
+        masses = np.concatenate([listed, grouped.clip(min=0) + SMOOTHING])
         return cls(
             common, common_counts, len(listed), masses, int(tokens.sum()), int(distinct.sum())
         )
