@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,22 +28,32 @@ ORDINARY_WORDS = """
     clothing cycling fishing housing marble nursing publishing sailing teaching timetable writing
 """
 
-# Every word stands in every shape, so that only the words tell the labels apart.
+# Every word stands in every shape, so that only the words tell the labels apart. Its neighbour is
+# an ordinary word that changes each time: such a word must not excuse an unwanted one, and the
+# n-grams inside a word must carry its weight where host names run words together.
 URL_SHAPES = (
-    "https://%s.example.com/",
-    "http://www.best-%s.example.net/en/index.html",
-    "https://m.%s-world.example.org/de/17",
-    "https://blog.example.com/fr/2021/%s",
+    "https://{word}.example.com/{neighbour}",
+    "http://www.{neighbour}-{word}.example.net/en/index.html",
+    "https://m.{word}-{neighbour}.example.org/de/17",
+    "https://blog.example.com/fr/2021/{neighbour}{word}s",
+    "http://{neighbour}{word}24.example.org/",
+    "https://my{word}{neighbour}.example.net/es/",
 )
 
 
 def starter_examples(spark: SparkSession) -> DataFrame:
-    """Rows of ``url`` and ``blocked`` on domains that are reserved for examples."""
-    labelled = [
-        F.struct(F.split(F.lit(" ".join(words.split())), " "), F.lit(blocked))
-        for words, blocked in ((UNWANTED_WORDS, True), (ORDINARY_WORDS, False))
-    ]
-    lists = spark.range(0, 1, 1, 1).select(F.inline(F.array(*labelled))).toDF("words", "blocked")
-    urls = F.array(*(F.format_string(shape, "word") for shape in URL_SHAPES))
-    words = lists.select(F.explode("words").alias("word"), "blocked")
-    return words.select(F.explode(urls).alias("url"), "blocked")
+    """Rows of ``url`` and ``blocked`` on domains that are reserved for examples.
+
+    All words also count as ordinary with their letters rotated, so that a name which means nothing
+    to the model is allowed.
+    """
+    meaningless = codecs.encode(UNWANTED_WORDS + ORDINARY_WORDS, "rot13")
+    unwanted, ordinary = (
+        F.split(F.lit(" ".join(words.split())), " ")
+        for words in (UNWANTED_WORDS, ORDINARY_WORDS + meaningless)
+    )
+    words = spark.range(0, 1, 1, 1).select(F.explode(F.concat(unwanted, ordinary)).alias("word"))
+    shaped = words.withColumn("shape", F.explode(F.lit(list(URL_SHAPES))))
+    neighbour = ordinary[F.pmod(F.hash("word", "shape"), F.size(ordinary))]
+    url = F.replace(F.replace("shape", F.lit("{word}"), "word"), F.lit("{neighbour}"), neighbour)
+    return shaped.select(url.alias("url"), F.array_contains(unwanted, words.word).alias("blocked"))

@@ -41,7 +41,7 @@ class UrlModel:
 
 
 def train_url_model(
-    examples: DataFrame, penalty: float = 1e-4, iterations: int = 15, max_examples: int = 200_000
+    examples: DataFrame, penalty: float = 1e-4, iterations: int = 25, max_examples: int = 200_000
 ) -> UrlModel:
     """Fit a model with an L2 ``penalty`` to rows of ``url`` and a boolean ``blocked``.
 
