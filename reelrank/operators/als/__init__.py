@@ -1,4 +1,4 @@
-"""Alternating least squares, step by step, for the jobs that MLlib's estimator cannot serve.
+"""Alternating least squares, step by step: the one solver behind every fit, at every size.
 
 ``pyspark.ml.recommendation.ALS`` always starts at random, works in single precision, reports
 nothing between iterations and gathers all ratings of a movie in one task. Warm starts, fold-ins,

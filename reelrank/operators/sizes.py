@@ -19,14 +19,12 @@ class RatingSizes(NamedTuple):
     """How many ratings, users and movies there are.
 
     Attributes:
-        busiest: The most ratings that any one user or movie has.
         split_users: How many users have more than ``Limits.hot_ratings``.
     """
 
     ratings: int
     users: int
     movies: int
-    busiest: int
     split_users: int
 
     @classmethod
@@ -37,7 +35,6 @@ class RatingSizes(NamedTuple):
             "coalesce(sum(rating_count) div 2, 0)",
             "count_if(side = 'user')",
             "count_if(side = 'movie')",
-            "coalesce(max(rating_count), 0)",
             f"count_if(side = 'user' AND rating_count > {hot_ratings})",
         )
         return cls(*sizes.first())

@@ -10,7 +10,7 @@ from reelrank.operators import evaluation
 from reelrank.operators.fitting import fit_model
 from reelrank.operators.ratings import current_ratings, valid_ratings
 from reelrank.operators.split import assign_split, baseline_errors, segment_summary
-from reelrank.plans.inputs import exported_ratings, saved_model, saved_params
+from reelrank.plans.inputs import exported_ratings, saved_model, saved_params, written_ratings
 from reelrank.sources.inputs import read_table, read_tables
 from reelrank.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's new ratings beside what a fit to the export would have shown for them."""
-    current = exported_ratings(spark, data_dir)
+    current = written_ratings(spark, data_dir)
     later = current_ratings(read_table(spark, data_dir, "rating_feed"))
     model = fit_model(current, saved_params(spark, data_dir))
     return evaluation.predict_later_ratings(model, current, later)

@@ -9,7 +9,7 @@ from reelrank.model import FactorModel, ModelParams
 from reelrank.operators.ratings import current_ratings, keyed_ratings
 from reelrank.sources.inputs import read_delivery, read_table, read_tables
 from reelrank.sources.models import params_from
-from reelrank.sources.scratch import scratch_folder
+from reelrank.sources.scratch import materialize, scratch_folder
 from reelrank.store import Store
 
 
@@ -18,6 +18,11 @@ def exported_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def written_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same without their times, reduced once for plans that read them several times."""
+    return materialize(exported_ratings(spark, data_dir).drop("rated_at"), "ratings")
+
+
 def saved_model(spark: SparkSession, data_dir: str) -> FactorModel:
     """The model in ``user_factors`` and ``movie_factors``."""
     return FactorModel(*read_tables(spark, data_dir, "user_factors", "movie_factors"))

@@ -9,7 +9,13 @@ from reelrank.operators import neighbours, recommendations, scoring
 from reelrank.operators.co_ratings import similar_by_ratings
 from reelrank.operators.ordering import LIST_LENGTH
 from reelrank.operators.ratings import valid_ratings
-from reelrank.plans.inputs import empty_store, exported_ratings, saved_model, saved_params
+from reelrank.plans.inputs import (
+    empty_store,
+    exported_ratings,
+    saved_model,
+    saved_params,
+    written_ratings,
+)
 from reelrank.sources.inputs import read_table, read_tables
 
 
@@ -27,7 +33,7 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored recommendations after a fresh fit: each user's ten best unrated stored movies."""
     store, params = empty_store(spark), saved_params(spark, data_dir)
     movies = read_table(spark, data_dir, "stored_movies")
-    update_recommendations(store, exported_ratings(spark, data_dir), movies, params)
+    update_recommendations(store, written_ratings(spark, data_dir), movies, params)
     return store.recommendations.read()
 
 

@@ -1,8 +1,12 @@
 """Fitted models predict ratings that they have not seen, on the sample tables."""
 
+from itertools import pairwise
+
 import pytest
 
-from reelrank.plans import evaluation, predictions, recommendations
+from reelrank.operators.validation import fit_history
+from reelrank.plans import evaluation, predictions, recommendations, training
+from reelrank.plans.inputs import saved_params
 from tests.support import ask
 
 NEW_PAIRS = "current_feed ANTI JOIN current_export USING (user_id, movie_id)"
@@ -37,8 +41,37 @@ def test_ratings_that_arrive_after_the_fit(spark, medium_dir, spread):
     assert ask(medium_dir, error, result=result)[0][0] < 0.85 * spread
 
 
-def test_published_lists(spark, medium_dir, spread):
-    result = predictions.update_all_predictions(spark, medium_dir).toArrow()
+def test_saved_vectors(spark, medium_dir, spread):
+    result = training.fit_factors(spark, medium_dir).toArrow()
+    error = """SELECT sqrt(avg((rating - list_dot_product(u.features, m.features)) ** 2))
+        FROM current_export JOIN result u ON u.side = 'user' AND u.id = user_id
+        JOIN result m ON m.side = 'movie' AND m.id = movie_id"""
+    assert ask(medium_dir, error, result=result)[0][0] < 0.65 * spread
+
+
+def test_winner_of_the_full_grid(spark, medium_dir, spread):
+    report = training.tune_model(spark, medium_dir).collect()
+    (best,) = (row for row in report if row.is_best)
+    assert len({row[:3] for row in report}) == 125
+    assert best.cv_rmse == min(row.cv_rmse for row in report)
+    assert best.test_rmse < 0.85 * spread
+    assert [(best.total_rows,)] == ask(medium_dir, "SELECT count(*) FROM current_export")
+    assert abs(best.train_rows - 0.7 * best.total_rows) < 4 * (0.21 * best.total_rows) ** 0.5
+
+
+def test_curve_falls_and_ends_where_another_start_does(spark, medium_dir):
+    curve = sorted(training.convergence_curve(spark, medium_dir).collect())
+    assert [row.round_no for row in curve] == list(range(1, 26))
+    assert all(later.loss <= earlier.loss + 1e-6 for earlier, later in pairwise(curve))
+    split, params = evaluation.split_ratings(spark, medium_dir), saved_params(spark, medium_dir)
+    other = max(fit_history(split, params, seed=7).collect())
+    assert curve[-1].loss == pytest.approx(other.loss, rel=0.03)
+    assert curve[-1].test_rmse == pytest.approx(other.test_rmse, rel=0.05)
+
+
+@pytest.mark.parametrize("plan", ["update_all_predictions", "update_user_predictions"])
+def test_published_lists(spark, medium_dir, spread, plan):
+    result = getattr(predictions, plan)(spark, medium_dir).toArrow()
     error = """SELECT
         sqrt(avg((rating - predicted_ratings[list_position(movie_ids, movie_id)]) ** 2))
         FROM {} JOIN result ON id = user_id::VARCHAR WHERE refreshed"""
@@ -51,3 +84,7 @@ def test_recommended_movies_turn_out_to_be_liked(spark, medium_dir):
     lift = """SELECT avg(rating) - (SELECT avg(rating) FROM current_export)
         FROM result JOIN valid_feed USING (user_id, movie_id)"""
     assert ask(medium_dir, lift, result=result)[0][0] >= 0.5
+    commonest = """SELECT max(users) / sum(users) FROM (SELECT count(*) AS users FROM (
+        SELECT list(movie_id ORDER BY movie_id) AS movies FROM result GROUP BY user_id
+    ) GROUP BY movies)"""
+    assert ask(medium_dir, commonest, result=result)[0][0] <= 0.25

@@ -70,6 +70,15 @@ def test_fit_depends_on_the_seed_but_not_on_the_layout(spark, odd_dir):
     assert not np.allclose(movies_after(current, seed=2)[0], first[0])
 
 
+def test_limits_never_change_the_model(spark, odd_dir, request):
+    by_default = both_sides(model_in(training.fit_factors(spark, odd_dir)))
+    request.getfixturevalue("tight_limits")
+    cut_up = both_sides(model_in(training.fit_factors(spark, odd_dir)))
+    for actual, expected in zip(cut_up, by_default):
+        assert_same_vectors(actual, expected, tolerance=1e-5)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_fit_goes_on_after_its_cached_blocks_are_lost(spark, odd_dir):
     with RatingBlocks(exported_ratings(spark, odd_dir)) as blocks:
         earlier = saved_model(spark, odd_dir).movies
