@@ -10,8 +10,9 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,10 @@ from reelrank.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Nothing reads the shuffles behind a written table again, so Spark may free their disk at once.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+_override_in_use = Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -44,7 +45,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once, into scratch space, and return a scan of the written rows."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
-    with overridden(spark, _RELEASE_SHUFFLES):
+    with _releasing_shuffles(spark):
         frame.write.mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
@@ -59,18 +60,11 @@ def materialize_apart(
     for part in parts:
         filesystem, path = locate(spark, part)
         filesystem.mkdirs(path)
-    with overridden(spark, _RELEASE_SHUFFLES):
+    with _releasing_shuffles(spark):
         frame.write.mode("append").partitionBy(column).parquet(folder)
     return [spark.read.schema(frame.drop(column).schema).parquet(part) for part in parts]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point Spark's own checkpoints at the shared folder unless they already have one."""
-    root = _shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back the scratch folders created inside the block as soon as it ends.
@@ -88,6 +82,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(path, True)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a written table again, so Spark may free their disk.
+
+    Only one thread at a time changes the setting, or another could restore the changed value.
+    """
+    with ExitStack() as stack:
+        if _override_in_use.acquire(blocking=False):
+            stack.callback(_override_in_use.release)
+            stack.enter_context(overridden(spark, _RELEASE_SHUFFLES))
+        yield
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
