@@ -1,9 +1,12 @@
 """Approximate best matches, from a shortlist per cluster.
 
-Left vectors that point in nearly the same direction want nearly the same right vectors. So they
-are divided into about sqrt(n) clusters, and each cluster is scored only against its *shortlist*:
-the right vectors that score highest with its centre. Every row of both tables takes part. Bounded
-samples serve only to place the centres and to learn how long the shortlists have to be.
+Left vectors that point in nearly the same direction want nearly the same right vectors. So k-means
+over all of them makes about sqrt(n) clusters, and each cluster is scored only against its
+*shortlist*: the right vectors that score nearly best with its centre. How near is learned from the
+exact matches of some *trial* vectors, and grows with how widely a cluster spreads.
+
+Centres, shortlists and all their products are tables; only single numbers are collected. Whatever
+is chosen is chosen by a hash of the id, so the result does not depend on the layout of the files.
 """
 
 from __future__ import annotations
@@ -11,81 +14,36 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.shards import each_shard, shard
+from reelrank.functions.vectors import dot, norm, unit
 from reelrank.limits import Limits, parts_needed
 from reelrank.model import DEFAULT_SEED
-from reelrank.operators.matrix.arrays import Vectors, grouped, slices, to_matrix, to_vectors
-from reelrank.operators.matrix.tiles import CHUNK_SCORES, LEFT, RIGHT, Tile, map_tiles, measure
-from reelrank.operators.matrix.top_k import MATCHES, best_in_tile, merge_matches
+from reelrank.operators.matrix.arrays import to_lists
+from reelrank.operators.matrix.tiles import LEFT, RIGHT, ScoreGrid, Tile, map_tiles, measure
+from reelrank.operators.matrix.top_k import (
+    MATCHES,
+    best_in_tile,
+    merge_matches,
+    top_matches,
+    top_matches_of_right,
+)
 from reelrank.operators.ordering import check_list_length, top_per_group
 from reelrank.sources.scratch import materialize
 
-_SAMPLE_PER_CLUSTER = 48
-_MAX_SAMPLE_VALUES = 4_000_000
-_MAX_TRIALS = 1_000
-_LLOYD_STEPS = 4
-# Relative slack under a bar, so that rounding cannot keep out the vector that set it.
+_LLOYD_STEPS = 2
+_TRIALS_PER_CLUSTER = 4
+# Sums are taken over integers of this scale, so that their order does not matter.
+_FIXED_POINT = 2**20
+# Slack under a bar, so that rounding cannot keep out the vector that set it.
 _SLACK = 1e-9
 
 
-class Shortlists(NamedTuple):
-    """The clusters, and how their work is cut into tiles.
-
-    Attributes:
-        centres: Per cluster, its centre.
-        bars: Per cluster, the score with the centre that puts a right vector on its shortlist.
-        bands: Per cluster, into how many parts its left vectors are divided.
-        width: Into how many parts every shortlist is divided. A band has one tile for each.
-    """
-
-    centres: np.ndarray
-    bars: np.ndarray
-    bands: np.ndarray
-    width: int
-
-    def in_tiles(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """The vectors of both sides, once for every tile that needs them."""
-        searching = left.withColumn("band", self._own_band()).withColumns(
-            {"role": F.lit(LEFT), "part": each_shard(self.width)}
-        )
-        listed = right.withColumn("band", F.explode(self._listing_bands())).withColumns(
-            {"role": F.lit(RIGHT), "part": shard("id", self.width)}
-        )
-        tile = F.col("band") * self.width + F.col("part")
-        return searching.unionByName(listed).select(tile.alias("tile"), "role", "id", "features")
-
-    def _own_band(self) -> Column:
-        """The one band that a left vector belongs to."""
-        first_band = self.bands.cumsum() - self.bands
-
-        def assign(features: pa.Array, spread: pa.Array) -> pa.Array:
-            cluster = _nearest(to_matrix(features), self.centres)
-            band = first_band[cluster] + spread.to_numpy() % self.bands[cluster]
-            return pa.array(band, pa.int32())
-
-        return F.arrow_udf(assign, "int")("features", F.xxhash64("id"))
-
-    def _listing_bands(self) -> Column:
-        """All bands that have a right vector on their shortlist."""
-
-        def assign(features: pa.Array) -> pa.Array:
-            lengths, bands = [[0]], []
-            for scores in _scores(to_matrix(features), self.centres):
-                listed = (scores >= self.bars).repeat(self.bands, axis=1)
-                lengths.append(listed.sum(axis=1))
-                bands.append(listed.nonzero()[1].astype(np.int32))
-            return pa.ListArray.from_arrays(np.concatenate(lengths).cumsum(), np.concatenate(bands))
-
-        return F.arrow_udf(assign, "array<int>")("features")
-
-
 def approximate_matches(
     left: DataFrame,
     right: DataFrame,
@@ -102,27 +60,34 @@ def approximate_matches(
     """
     check_list_length(k)
     spark, shortest = left.sparkSession, k + others_only
-    best = partial(best_in_tile, k=k, decimals=decimals, others_only=others_only)
+    left = left.withColumn("features", F.col("features").cast("array<double>"))
     right = materialize(_without_surplus_copies(right, shortest), "candidates")
     left_rows, right_rows, length = measure(left, right)
     if not left_rows or not right_rows:
         return spark.createDataFrame([], MATCHES)
 
-    searchers = _sample(left, left_rows, length, 1, seed)
-    members = _sample(right, right_rows, length, shortest, seed + 1)
-    trials, training = _set_aside_trials(searchers, seed)
-    centres = _cluster_centres(training, seed)
-    exact = pa.Table.from_batches(best(Tile(trials, members)))
-    needed = _depth_for(recall, exact, trials, members, centres)
-    depth = min(max(needed, shortest), len(members.ids))
-
-    tile_rows = Limits.of(spark).tile_rows
-    bands = _bands(centres, searchers, left_rows / tile_rows)
-    width = parts_needed(depth * right_rows // len(members.ids), tile_rows)
-    rows = Shortlists(centres, _bars(centres, members, depth), bands, width).in_tiles(left, right)
-    tasks = max(parts_needed(left_rows * width, tile_rows), spark.sparkContext.defaultParallelism)
-    matches = map_tiles(rows, tasks, best, MATCHES)
-    return matches if width == 1 else merge_matches(matches, k, decimals)
+    clusters = math.isqrt(left_rows)
+    lot = F.xxhash64(F.lit(seed), "id")
+    is_trial = F.pmod(lot, max(clusters // _TRIALS_PER_CLUSTER, 1)) == 0
+    centres = _cluster_centres(left, clusters, lot)
+    members = materialize(_assigned(left, centres), "cluster-members")
+    profiles = materialize(_profiles(centres, members, right, shortest), "clusters")
+
+    trials = members.where(is_trial & F.col("cosine").isNotNull())
+    exact = top_matches_of_right(ScoreGrid(right, trials.select(left.columns)), shortest)
+    exact = exact.where("id != match_id") if others_only else exact
+    sought = exact.join(trials.select("id", "cluster"), "id").join(
+        right.selectExpr("id AS match_id", "features"), "match_id"
+    )
+    shortfall = (F.col("best") - dot("features", "centre", length)) / F.col("spread")
+    margin = sought.join(profiles, "cluster").agg(F.percentile(shortfall, recall)).first()[0]
+
+    shortlists = materialize(_shortlists(profiles, right, max(margin or 0, 0)), "shortlists")
+    rows, widest = _in_tiles(members, shortlists)
+    tiles = parts_needed(left_rows * widest, Limits.of(spark).tile_rows)
+    best = partial(best_in_tile, k=k, decimals=decimals, others_only=others_only)
+    matches = map_tiles(rows, max(tiles, spark.sparkContext.defaultParallelism), best, MATCHES)
+    return matches if widest == 1 else merge_matches(matches, k, decimals)
 
 
 def _without_surplus_copies(vectors: DataFrame, kept: int) -> DataFrame:
@@ -131,71 +96,89 @@ def _without_surplus_copies(vectors: DataFrame, kept: int) -> DataFrame:
     return top_per_group(hashed, "digest", ["id"], kept).select(vectors.columns)
 
 
-def _sample(vectors: DataFrame, rows: int, length: int, fewest: int, seed: int) -> Vectors:
-    wanted = min(_SAMPLE_PER_CLUSTER * math.isqrt(rows), _MAX_SAMPLE_VALUES // max(length, 1))
-    fraction = min(1.0, max(wanted, 4 * fewest) / rows)
-    return to_vectors(vectors.sample(fraction=fraction, seed=seed).toArrow())
-
-
-def _set_aside_trials(sample: Vectors, seed: int) -> tuple[Vectors, np.ndarray]:
-    """Some vectors to measure the recall with, and others to place the centres.
-
-    Zero vectors are of no use for either, as any shortlist suits them.
-    """
-    directed = np.flatnonzero(sample.values.any(axis=1))
-    order = np.random.default_rng(seed).permutation(directed if len(directed) else [0])
-    count = min(_MAX_TRIALS, len(order) // 2)
-    trials = np.sort(order[: max(count, 1)])
-    return Vectors(sample.ids[trials], sample.values[trials]), sample.values[order[count:]]
-
-
-def _cluster_centres(vectors: np.ndarray, seed: int) -> np.ndarray:
-    """Centres of length 1, by k-means on the vectors' directions."""
-    directions = _unit(vectors)
-    count = parts_needed(len(vectors), _SAMPLE_PER_CLUSTER)
-    centres = np.random.default_rng(seed).choice(directions, count, replace=False)
+def _cluster_centres(vectors: DataFrame, count: int, lot: Column) -> DataFrame:
+    """Up to so many centres of length 1, or 0, by k-means on the directions of all vectors."""
+    first = vectors.orderBy(norm(F.col("features")) == 0, lot).limit(count)
+    centres = materialize(first.withColumn("features", _direction("features")), "centres")
     for _ in range(_LLOYD_STEPS):
-        clusters = grouped(_nearest(directions, centres))
-        centres = _unit(np.array([directions[rows].sum(axis=0) for _, rows in clusters]))
+        sums = (
+            _assigned(vectors, centres)
+            .select("cluster", F.posexplode(_direction("features")))
+            .groupBy("cluster", "pos")
+            .agg(_exact_sum(F.col("col")).alias("total"))
+            .groupBy(F.col("cluster").alias("id"))
+            .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("sum"))
+        )
+        centres = materialize(sums.select("id", _direction("sum").alias("features")), "centres")
     return centres
 
 
-def _depth_for(
-    recall: float, exact: pa.Table, trials: Vectors, members: Vectors, centres: np.ndarray
-) -> int:
-    """How many of the sampled members a shortlist needs to hold that share of the exact matches.
-
-    The best matches in the whole table are better still, and rank no lower with the centre.
-    """
-    cluster = _nearest(trials.values, centres)[trials.ids.searchsorted(exact["id"])]
-    member = members.ids.searchsorted(exact["match_id"])
-    ranks = np.empty(len(member))
-    for number, rows in grouped(cluster):
-        costs = -members.values @ centres[number]
-        ranks[rows] = np.sort(costs).searchsorted(costs[member[rows]]) + 1
-    return math.ceil(np.quantile(ranks, recall)) if len(ranks) else 1
-
-
-def _bands(centres: np.ndarray, searchers: Vectors, full_tiles: float) -> np.ndarray:
-    """Each cluster's share of the tiles that all left vectors would fill; at least one."""
-    sizes = np.bincount(_nearest(searchers.values, centres), minlength=len(centres))
-    return np.ceil(sizes.clip(min=1) / sizes.sum() * full_tiles).astype(int)
+def _assigned(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    """The vectors with their nearest ``cluster`` and their ``cosine`` to it; null if zero."""
+    nearest = top_matches(ScoreGrid(vectors, centres), 1).withColumnRenamed("match_id", "cluster")
+    cosine = F.try_divide("score", norm(F.col("features"))).alias("cosine")
+    return vectors.join(nearest, "id").select("id", "features", "cluster", cosine)
 
 
-def _bars(centres: np.ndarray, members: Vectors, depth: int) -> np.ndarray:
-    chunks = _scores(centres, members.values)
-    bars = np.concatenate([np.partition(scores, -depth).take(-depth, axis=1) for scores in chunks])
-    return bars - _SLACK * np.abs(members.values).max()
+def _profiles(centres: DataFrame, members: DataFrame, right: DataFrame, k: int) -> DataFrame:
+    """Each ``cluster``, its ``centre``, that one's k-th ``best`` score, and its ``spread``."""
+    tops = top_matches_of_right(ScoreGrid(right, centres), k)
+    best = tops.groupBy(F.col("id").alias("cluster")).agg(F.min("score").alias("best"))
+    mean_distance = F.try_divide(_exact_sum(1 - F.col("cosine")), F.count("cosine"))
+    spread = F.greatest(mean_distance, F.lit(1 / _FIXED_POINT)).alias("spread")
+    named = centres.toDF("cluster", "centre")
+    return named.join(best, "cluster").join(members.groupBy("cluster").agg(spread), "cluster")
 
 
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([scores.argmax(axis=1) for scores in _scores(vectors, centres)])
+def _shortlists(profiles: DataFrame, right: DataFrame, margin: float) -> DataFrame:
+    """The right vectors with each ``cluster`` whose best they miss by at most so many spreads.
 
+    The bar becomes a further entry of the centre, so a vector clears it if their product is >= 0.
+    """
+    bar = F.col("best") - margin * F.col("spread") - _SLACK * (1 + F.abs("best"))
+    bars = profiles.select("cluster", F.array_append("centre", -bar)).toDF("id", "features")
+    extended = right.withColumn("features", F.array_append("features", F.lit(1).cast("float")))
+    schema = "id bigint, features array<double>, cluster bigint"
+    return ScoreGrid(extended, bars).map(_clearing_in_tile, schema)
+
+
+def _clearing_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
+    for ids, scores in tile.scores():
+        rows, columns = np.nonzero(scores >= 0)
+        vectors = tile.left.values[tile.left.ids.searchsorted(ids[rows]), :-1]
+        yield pa.record_batch(
+            {"id": ids[rows], "features": to_lists(vectors), "cluster": tile.right.ids[columns]}
+        )
 
-def _scores(rows: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
-    return (rows[chunk] @ columns.T for chunk in slices(len(rows), CHUNK_SCORES // len(columns)))
 
+def _in_tiles(members: DataFrame, shortlists: DataFrame) -> tuple[DataFrame, int]:
+    """Both sides, once for every tile that needs them, and the most parts of any shortlist.
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(lengths > 0, lengths, 1)
+    A cluster's members are cut into ``bands`` and its shortlist into ``parts``.
+    """
+    both = members.withColumn("role", F.lit(LEFT)).unionByName(
+        shortlists.withColumn("role", F.lit(RIGHT)), allowMissingColumns=True
+    )
+    is_left, tile_rows = F.col("role") == LEFT, Limits.of(both.sparkSession).tile_rows
+    cuts = both.groupBy("cluster").agg(
+        F.ceil(F.count_if(is_left) / tile_rows).cast("int").alias("bands"),
+        F.ceil(F.count_if(~is_left) / tile_rows).cast("int").alias("parts"),
+    )
+    bands, parts = F.col("bands"), F.col("parts")
+    earlier = F.sum(bands * parts).over(Window.orderBy("cluster")) - bands * parts
+    cuts = materialize(cuts.withColumn("first_tile", earlier), "cluster-tiles")
+    other = each_shard(F.when(is_left, parts).otherwise(bands))
+    band = F.when(is_left, shard("id", bands)).otherwise(F.col("other"))
+    part = F.when(is_left, F.col("other")).otherwise(shard("id", parts))
+    tile = (F.col("first_tile") + band * parts + part).cast("int").alias("tile")
+    rows = both.join(cuts, "cluster").withColumn("other", other)
+    return rows.select(tile, "role", "id", "features"), cuts.agg(F.max(parts)).first()[0]
+
+
+def _direction(name: str) -> Column:
+    vector = F.col(name)
+    return F.when(norm(vector) > 0, unit(vector)).otherwise(vector)
+
+
+def _exact_sum(values: Column) -> Column:
+    return F.sum(F.rint(values * _FIXED_POINT).cast("bigint")) / _FIXED_POINT

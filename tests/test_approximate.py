@@ -9,7 +9,7 @@ from reelrank.operators.recommendations import nearly_best_movies
 from reelrank.plans import recommendations, scoring, statistics
 from reelrank.session import overridden
 from tests.brute_force import saved_vectors
-from tests.support import ask, rows
+from tests.support import ask, assert_same_rows, rows
 
 
 @pytest.fixture(params=["odd", "odd-tight", "sample", "sample-shuffled"])
@@ -55,6 +55,13 @@ def test_nearly_closest_users(spark, data_dir):
     assert recall_of(result, ids, ids, cosines) >= 0.8
 
 
+def test_neighbours_do_not_depend_on_the_files(spark, medium_dir, tmp_path):
+    vectors = spark.read.parquet(f"{medium_dir}/user_factors.parquet")
+    vectors.repartition(5).write.parquet(f"{tmp_path}/user_factors.parquet")
+    folders = (medium_dir, str(tmp_path))
+    assert_same_rows(*(recommendations.approx_similar_users(spark, folder) for folder in folders))
+
+
 @pytest.mark.parametrize("vector", [[0.0, 0.0], [1.0, 0.0]])
 def test_lone_user_gets_every_movie_of_a_tiny_catalogue(spark, vector):
     users = spark.createDataFrame([(7, vector)], "user_id bigint, features array<float>")
