@@ -8,6 +8,7 @@ wants from the tile (the best ten, a sum, a list) becomes rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
@@ -132,16 +133,28 @@ class ScoreGrid:
         spark = left.sparkSession
         limits = Limits.of(spark)
         left_rows, right_rows, length = measure(left, right)
-        self._left, self._right = left, right
+        self._right = right
         self._shared_right = None
         self.right_rows = right_rows
-        self.left_blocks = parts_needed(left_rows, limits.tile_rows)
         self.right_blocks = parts_needed(right_rows, limits.tile_rows)
         if right_rows * length <= limits.broadcast_values:
-            scores = left_rows * right_rows
-            cores = spark.sparkContext.defaultParallelism
             self._shared_right = spark.sparkContext.broadcast(tuple(to_vectors(right.toArrow())))
             self.right_blocks = 1
+        self._set_left(left, left_rows)
+
+    def with_left(self, left: DataFrame) -> ScoreGrid:
+        """The grid of another left table, which shares the broadcast of the right one."""
+        grid = copy(self)
+        grid._set_left(left, left.count())
+        return grid
+
+    def _set_left(self, left: DataFrame, rows: int) -> None:
+        limits = Limits.of(left.sparkSession)
+        self._left = left
+        self.left_blocks = parts_needed(rows, limits.tile_rows)
+        if self._shared_right:
+            scores = rows * self.right_rows
+            cores = left.sparkSession.sparkContext.defaultParallelism
             self.left_blocks = max(
                 self.left_blocks,
                 parts_needed(scores, limits.task_scores),

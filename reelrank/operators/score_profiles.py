@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from reelrank.limits import parts_needed
 from reelrank.model import FactorModel
 from reelrank.operators.matrix.arrays import flattened, grouped, slices, to_lists
 from reelrank.operators.matrix.tiles import CHUNK_SCORES, Tile, product
-from reelrank.operators.matrix.top_k import top_matches
+from reelrank.operators.matrix.top_k import best_of_scores, top_matches
 from reelrank.operators.ordering import LIST_LENGTH
 from reelrank.operators.scoring import user_movie_grid
 
@@ -26,6 +27,7 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 _POINTS = 400
 _SHARES = (np.arange(_POINTS) + 0.5) / _POINTS
 _SUMMARIES = "movie_id bigint, origin bigint, user_count bigint, points array<double>"
+_TOTALS = "movie_id bigint, users bigint, tenths bigint, low bigint, high bigint, listed bigint"
 _MERGED_AT_ONCE = 64
 _MOVIES_PER_MERGE = 128
 
@@ -33,22 +35,23 @@ _MOVIES_PER_MERGE = 128
 def exposure(model: FactorModel) -> DataFrame:
     """Per movie: how many top lists it is in, its mean prediction and how often the limits bite."""
     grid = user_movie_grid(model)
-    totals = grid.map(
-        _totals_in_tile, "movie_id bigint, users bigint, tenths bigint, low bigint, high bigint"
-    )
-    listed = top_matches(grid, LIST_LENGTH).selectExpr("match_id AS movie_id", "place")
+    is_whole = grid.right_blocks == 1
+    totals = grid.map(partial(_totals_in_tile, with_lists=is_whole), _TOTALS)
+    if not is_whole:
+        # No tile sees a whole list, so the lists take a pass of their own.
+        listed = top_matches(grid, LIST_LENGTH).selectExpr("match_id AS movie_id", "1L AS listed")
+        totals = totals.unionByName(listed, allowMissingColumns=True)
     return (
         model.movies.select("movie_id")
         .unionByName(totals, allowMissingColumns=True)
-        .unionByName(listed, allowMissingColumns=True)
         .groupBy("movie_id")
         .agg(
-            F.count("place").alias("top_ten_users"),
+            F.sum("listed").alias("top_ten_users"),
             (F.sum("tenths") / F.sum("users") / 10).alias("mean_predicted"),
             F.sum("low").alias("too_low"),
             F.sum("high").alias("too_high"),
         )
-        .fillna({"too_low": 0, "too_high": 0})
+        .fillna({"top_ten_users": 0, "too_low": 0, "too_high": 0})
     )
 
 
@@ -74,18 +77,20 @@ def score_quantiles(model: FactorModel) -> DataFrame:
     )
 
 
-def _totals_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
-    lowest, highest = MIN_RATING * 10, MAX_RATING * 10
-    shown, low, high = np.zeros((3, len(tile.right.ids)), np.int64)
-    for _, scores in tile.scores():
+def _totals_in_tile(tile: Tile, with_lists: bool) -> Iterator[pa.RecordBatch]:
+    lowest, highest, movie_ids = MIN_RATING * 10, MAX_RATING * 10, tile.right.ids
+    shown, low, high, listed = np.zeros((4, len(movie_ids)), np.int64)
+    for user_ids, scores in tile.scores():
         tenths = np.rint(scores * 10)
         shown += tenths.clip(lowest, highest).sum(axis=0).astype(np.int64)
         low += (tenths < lowest).sum(axis=0)
         high += (tenths > highest).sum(axis=0)
+        if with_lists:
+            best = best_of_scores(user_ids, movie_ids, scores, LIST_LENGTH)
+            np.add.at(listed, movie_ids.searchsorted(best["match_id"]), 1)
     users = np.full_like(shown, len(tile.left.ids))
-    yield pa.record_batch(
-        {"movie_id": tile.right.ids, "users": users, "tenths": shown, "low": low, "high": high}
-    )
+    totals = {"users": users, "tenths": shown, "low": low, "high": high, "listed": listed}
+    yield pa.record_batch({"movie_id": movie_ids, **totals})
 
 
 def _summaries_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from reelrank.functions.ratings import (
     MIN_RATING,
     PAIR,
     cold_start_status,
-    id_text,
+    id_number,
     shown_rating,
 )
 from reelrank.functions.vectors import dot
@@ -24,12 +25,13 @@ from reelrank.operators.matrix.tiles import ScoreGrid, Tile, as_vectors
 from reelrank.operators.matrix.top_k import rank_rows, top_matches, top_matches_of_right
 from reelrank.operators.ordering import LIST_LENGTH
 
+_LISTS = "user_id bigint, movie_ids array<bigint>, predicted_ratings array<double>"
+
 
 def for_requests(model: FactorModel, requests: DataFrame) -> FactorModel:
     """The model cut down to the users whose id is some ``user_ref``, before anyone is scored."""
-    wanted = requests.select("user_ref").distinct()
-    users = model.users.join(wanted, id_text("user_id") == F.col("user_ref"), "semi")
-    return FactorModel(users, model.movies)
+    wanted = requests.select(id_number("user_ref").alias("user_id")).distinct()
+    return FactorModel(model.users.join(wanted, "user_id", "semi"), model.movies)
 
 
 def score_pairs(pairs: DataFrame, model: FactorModel) -> DataFrame:
@@ -56,25 +58,26 @@ def all_predictions(model: FactorModel) -> DataFrame:
 
 
 def prediction_lists(model: FactorModel) -> DataFrame:
-    """Per ``user_id`` all ``movie_ids``, best first, and their ``predicted_ratings``.
+    """Per ``user_id`` all ``movie_ids``, best first, and their ``predicted_ratings``."""
+    return lists_of(user_movie_grid(model))
+
+
+def lists_of(grid: ScoreGrid) -> DataFrame:
+    """The ``prediction_lists`` of a grid of users and movies.
 
     While the movies can be broadcast, each list is finished inside its tile and no score is
-    shuffled. Beyond that a user's scores come from several tiles and Spark puts them together.
+    shuffled. Beyond that every tile sends one sorted piece per user, and the pieces are merged.
     """
-    grid = user_movie_grid(model)
     if grid.right_blocks == 1:
-        schema = "user_id bigint, movie_ids array<bigint>, predicted_ratings array<double>"
-        return grid.map(_lists_in_tile, schema)
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("score"), "movie_id", "score")))
+        return grid.map(partial(_lists_in_tile, finish=_shown), _LISTS)
+    pieces = grid.map(partial(_lists_in_tile, finish=np.asarray), _LISTS)
+    piece = F.struct("movie_ids", "predicted_ratings")
     return (
-        _all_scores(grid)
-        .groupBy("user_id")
-        .agg(ranked.alias("ranked"))
-        .select(
-            "user_id",
-            F.col("ranked.movie_id").alias("movie_ids"),
-            F.transform("ranked.score", shown_rating).alias("predicted_ratings"),
-        )
+        pieces.groupBy("user_id")
+        .agg(F.collect_list(piece).alias("pieces"))
+        .select("user_id", F.flatten("pieces.movie_ids"), F.flatten("pieces.predicted_ratings"))
+        .toDF("user_id", "movie_ids", "scores")
+        .mapInArrow(_merge_pieces, _LISTS)
     )
 
 
@@ -131,13 +134,27 @@ def _cells_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _lists_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
+def _lists_in_tile(
+    tile: Tile, finish: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     for user_ids, scores in tile.scores():
         columns, descending = rank_rows(scores)
-        yield pa.record_batch(
-            {
-                "user_id": user_ids,
-                "movie_ids": to_lists(tile.right.ids[columns]),
-                "predicted_ratings": to_lists(descending.round(1).clip(MIN_RATING, MAX_RATING)),
-            }
-        )
+        yield _as_lists(user_ids, tile.right.ids[columns], finish(descending))
+
+
+def _merge_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for user_id, movies, scored in zip(*batch.columns):
+            movie_ids, scores = movies.values.to_numpy(), scored.values.to_numpy()
+            order = np.lexsort((movie_ids, -scores))[None]
+            yield _as_lists(np.array([user_id.as_py()]), movie_ids[order], _shown(scores[order]))
+
+
+def _shown(scores: np.ndarray) -> np.ndarray:
+    return scores.round(1).clip(MIN_RATING, MAX_RATING)
+
+
+def _as_lists(users: np.ndarray, movies: np.ndarray, ratings: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(
+        {"user_id": users, "movie_ids": to_lists(movies), "predicted_ratings": to_lists(ratings)}
+    )
