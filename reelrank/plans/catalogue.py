@@ -9,10 +9,9 @@ from reelrank.jobs import posters as poster_jobs
 from reelrank.operators import catalogue, posters, uploads
 from reelrank.operators.averages import STATISTICS
 from reelrank.plans.inputs import store_with
-from reelrank.sources.csv_files import read_csv_snapshot, write_csv_snapshot
+from reelrank.sources.csv_files import CsvSnapshot, read_csv_snapshot
 from reelrank.sources.inputs import read_delivery, read_table, read_tables, read_uploads
 from reelrank.sources.schemas import CATALOGUE
-from reelrank.sources.scratch import scratch_folder
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +57,6 @@ def backfill_posters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored movies saved as CSV files and restored, which spares a new search for posters."""
-    folder = scratch_folder(spark, "movies-csv")
-    write_csv_snapshot(read_table(spark, data_dir, "stored_movies").drop(*STATISTICS), folder)
-    return read_csv_snapshot(spark, folder, CATALOGUE)
+    snapshot = CsvSnapshot(spark)
+    snapshot.write(read_table(spark, data_dir, "stored_movies").drop(*STATISTICS))
+    return read_csv_snapshot(spark, snapshot.folder, CATALOGUE)

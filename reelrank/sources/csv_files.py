@@ -7,8 +7,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.sources.scratch import materialize
-from reelrank.sources.versions import FULL, finished_versions, latest_number, new_version_path
+from reelrank.sources.filesystem import exists
+from reelrank.sources.scratch import materialize, scratch_folder
 
 _LOSSLESS = {
     "header": True,
@@ -47,18 +47,27 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_csv_snapshot(rows: DataFrame, folder: str) -> None:
-    """Replace what ``read_csv_snapshot`` finds in a folder, once all files are complete."""
-    number = latest_number(finished_versions(rows.sparkSession, folder)) + 1
-    rows.write.options(**_LOSSLESS).csv(new_version_path(folder, number, FULL))
+class CsvSnapshot:
+    """A plain ``folder`` of CSV files whose content each write replaces.
+
+    Replacing deletes files, so the folder is always a new one of the snapshot's own: in ``parent``
+    if that is given, and otherwise in scratch space.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
+        own = f"{parent}/snapshot-{uuid4().hex}" if parent else scratch_folder(spark, "snapshot")
+        self.folder = own
+
+    def write(self, rows: DataFrame) -> None:
+        """Make ``rows`` all that the folder holds."""
+        rows.write.mode("overwrite").options(**_LOSSLESS).csv(self.folder)
 
 
 def read_csv_snapshot(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows last written to a folder, with nulls, empty text and line breaks as they were."""
-    versions = finished_versions(spark, folder)
-    if not versions:
+    """The rows in a snapshot's folder, with nulls, empty text and line breaks as they were."""
+    if not exists(spark, f"{folder}/_SUCCESS"):
         raise FileNotFoundError(f"{folder} holds no finished CSV snapshot")
     # Nulls are written as nothing and empty text as "". The reader tells them apart only if its
     # null marker is something else, and a random marker cannot collide with a real value.
     reader = spark.read.schema(schema).options(**_LOSSLESS, nullValue=uuid4().hex)
-    return reader.csv(versions[-1].path, multiLine=True, mode="FAILFAST")
+    return reader.csv(folder, multiLine=True, mode="FAILFAST")

@@ -7,7 +7,7 @@ from reelrank.plans import catalogue, ratings
 from reelrank.plans.inputs import saved_model
 from reelrank.session import overridden
 from reelrank.sources import models
-from reelrank.sources.csv_files import read_csv_snapshot, read_upload_folder, write_csv_snapshot
+from reelrank.sources.csv_files import CsvSnapshot, read_csv_snapshot, read_upload_folder
 from reelrank.sources.inputs import read_delivery
 from tests.support import assert_same_rows, rows, stopped_after
 
@@ -54,12 +54,16 @@ def test_upload_plans_accept_a_folder_of_files(spark, tmp_path):
 
 
 def test_csv_snapshot_is_replaced_by_the_next(spark, tmp_path):
-    schema, folder = "id string, title string", str(tmp_path)
+    schema, snapshot = "id string, title string", CsvSnapshot(spark, str(tmp_path))
+    write_files(tmp_path, {"neighbour.csv": "id\n7"})
     with pytest.raises(FileNotFoundError):
-        read_csv_snapshot(spark, folder, schema)
+        read_csv_snapshot(spark, snapshot.folder, schema)
     for content in ([("1", "old"), ("2", "old")], [("1", ""), ("3", None)]):
-        write_csv_snapshot(spark.createDataFrame(content, schema).coalesce(1), folder)
-    assert rows(read_csv_snapshot(spark, folder, schema)) == [("1", ""), ("3", None)]
+        snapshot.write(spark.createDataFrame(content, schema).coalesce(1))
+    assert rows(read_csv_snapshot(spark, snapshot.folder, schema)) == [("1", ""), ("3", None)]
+    plain = spark.read.csv(snapshot.folder, header=True, recursiveFileLookup=True)
+    assert rows(plain.select("id")) == [("1",), ("3",)]
+    assert (tmp_path / "neighbour.csv").exists()
 
 
 def test_parameter_file_is_one_row_under_a_header(spark, tmp_path):
