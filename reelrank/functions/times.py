@@ -15,9 +15,14 @@ def is_plausible_time(seconds: Column) -> Column:
     return seconds.between(0, LAST_SECOND_BEFORE_2100)
 
 
+def day_number(seconds: Column) -> Column:
+    """The whole UTC days between 1970 and a time in seconds since then."""
+    return F.floor(seconds / SECONDS_PER_DAY).cast("int")
+
+
 def utc_day(seconds: Column) -> Column:
     """The UTC date of a time in seconds since 1970."""
-    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(day_number(seconds))
 
 
 def received_on() -> Column:

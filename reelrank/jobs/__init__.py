@@ -1,5 +1,5 @@
 """Batch jobs that write to a store.
 
 A job that takes a ``run_id`` can be started again under the same one after a stop: the writes that
-had finished are skipped.
+had finished are skipped. Each write is tagged with its step too, so jobs can share a name.
 """

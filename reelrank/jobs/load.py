@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.posters import DEFAULT_SITE, FilmSite
 from reelrank.functions.ratings import RATING_FIELDS, is_valid_rating
-from reelrank.jobs.averages import update_averages
+from reelrank.jobs.averages import AVERAGES_STEP, update_averages
 from reelrank.operators.catalogue import enriched_movies
 from reelrank.operators.ratings import keyed_ratings
 from reelrank.operators.uploads import accepted_ratings, rejected_lines, rejected_ratings
+from reelrank.sources.versions import step_of
 from reelrank.store import Store, new_run_id
 
 INITIAL_LOAD = "initial-load"
+MOVIES_STEP = "load-movies"
 
 logger = logging.getLogger(__name__)
 
@@ -32,13 +34,12 @@ def load_movies(
 
     The enriched delivery is kept first, so that a restart does not go through the pages again.
     """
-    run_id = run_id or new_run_id()
-    if not store.enriched_movies.has(run_id):
-        store.enriched_movies.replace(enriched_movies(movies, links, pages, site), run_id)
-    delivered = store.enriched_movies.written_by(run_id)
+    tag = step_of(run_id or new_run_id(), MOVIES_STEP)
+    if not store.enriched_movies.has(tag):
+        store.enriched_movies.replace(enriched_movies(movies, links, pages, site), tag)
+    delivered = store.enriched_movies.written_by(tag)
     store.movies.upsert(
-        delivered.selectExpr("*", "double(NULL) AS avg_rating", "int(NULL) AS num_of_ratings"),
-        run_id,
+        delivered.selectExpr("*", "double(NULL) AS avg_rating", "int(NULL) AS num_of_ratings"), tag
     )
 
 
@@ -49,7 +50,7 @@ def load_ratings(store: Store, raw: DataFrame, replace: bool = False, run_id: st
     more than once. Columns beyond the four rating fields are stored too.
     """
     write = store.ratings.replace if replace else store.ratings.upsert
-    write(keyed_ratings(raw), run_id)
+    write(keyed_ratings(raw), step_of(run_id, "replace-ratings" if replace else "load-ratings"))
     # Not a filter: pushed down, it would skip row groups whose statistics do not show their NaNs.
     invalid = raw.agg(F.count_if(~is_valid_rating())).first()[0]
     logger.info("Kept %d invalid rows out of the ratings table", invalid)
@@ -67,16 +68,24 @@ def initial_load(
     """Fill an empty store with movies, ratings and averages, and report each stage's rows.
 
     Calling it again resumes an interrupted load and leaves a finished one as it is.
+
+    Raises:
+        FileExistsError: If the load is unfinished and other jobs have written movies or ratings.
     """
+    loaded, rated, averaged = (
+        step_of(INITIAL_LOAD, step) for step in (MOVIES_STEP, "ratings", AVERAGES_STEP)
+    )
+    in_use = any(table.version(INITIAL_LOAD) for table in (store.movies, store.ratings))
+    if in_use and not store.movies.has(averaged):
+        raise FileExistsError(f"{store.root} is in use; load movies and ratings into it instead")
     load_movies(store, movies, links, pages, site, INITIAL_LOAD)
-    store.ratings.replace(keyed_ratings(ratings), INITIAL_LOAD)
-    current = store.ratings.written_by(INITIAL_LOAD)
-    averages_run = f"{INITIAL_LOAD}-averages"
-    update_averages(store, current, averages_run)
+    store.ratings.replace(keyed_ratings(ratings), rated)
+    current = store.ratings.written_by(rated)
+    update_averages(store, current, INITIAL_LOAD)
     return (
-        _stage_report("movies", movies, store.movies.written_by(INITIAL_LOAD))
+        _stage_report("movies", movies, store.movies.written_by(loaded))
         .union(_stage_report("ratings", ratings, current))
-        .union(_stage_report("averages", current, store.movies.written_by(averages_run)))
+        .union(_stage_report("averages", current, store.movies.written_by(averaged)))
     )
 
 

@@ -12,7 +12,8 @@ from reelrank.operators.als.blocks import RatingBlocks
 from reelrank.operators.als.fit import Fit
 from reelrank.operators.fitting import fit_model, next_model
 from reelrank.sources.models import load_model, save_model
-from reelrank.sources.scratch import materialize, scratch_scope
+from reelrank.sources.scratch import scratch_scope
+from reelrank.sources.versions import step_of
 from reelrank.store import Store, new_run_id
 
 
@@ -36,13 +37,10 @@ def refit_and_save(
     run_id = run_id or new_run_id()
     params = replace(params, factor_rank=vector_length(movies) or params.factor_rank)
     progress = store.refit_progress
-    with (
-        scratch_scope(store.spark),
-        RatingBlocks(materialize(current.select(*PAIR, "rating"), "ratings")) as blocks,
-    ):
+    with scratch_scope(store.spark), RatingBlocks(current.select(*PAIR, "rating")) as blocks:
         fit = Fit(blocks, [Trial(params.factor_rank, params.reg_param)]).start_from_movies(movies)
         for done in range(1, params.max_iter):
-            tag = f"{run_id}-{done}"
+            tag = step_of(run_id, f"refit-{done}")
             progress.replace(fit.next_movies().select("trial", "id", "features"), tag)
             fit = fit.with_movies(progress.written_by(tag))
         save_model(next_model(fit), params, store.model_folder)

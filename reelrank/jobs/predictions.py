@@ -15,6 +15,7 @@ from reelrank.operators.recommendations import best_unseen
 from reelrank.operators.scoring import for_requests, prediction_lists
 from reelrank.operators.stored_predictions import repaired_lists
 from reelrank.sources.scratch import scratch_scope
+from reelrank.sources.versions import step_of
 from reelrank.store import Store, new_run_id
 
 
@@ -27,15 +28,16 @@ def update_all_predictions(
 ) -> str:
     """Fit a model and store every user's prediction of every rated movie.
 
-    Users without ratings keep their lists. Returns the ``run_id`` that marks the new rows.
+    Users without ratings keep their lists. Returns the tag that the new rows have as ``run_id``.
     """
-    run_id = run_id or new_run_id()
-    if not store.predictions.has(run_id):
+    tag = step_of(run_id or new_run_id(), "all-predictions")
+    if not store.predictions.has(tag):
         with scratch_scope(store.spark):
             model = fit_model(current, params, seed)
             keys = model.users.select(id_text("user_id").alias("id"))
-            store.predictions.upsert_and_rewrite(_stored_form(model, run_id), keys, run_id)
-    return run_id
+            lists = _stored_form(prediction_lists(model), tag)
+            store.predictions.upsert_and_rewrite(lists, keys, tag)
+    return tag
 
 
 def update_user_predictions(
@@ -48,13 +50,14 @@ def update_user_predictions(
 ) -> str:
     """Fit a model to all ratings, but score and store only the users that some request names.
 
-    Returns the ``run_id`` that marks the new rows.
+    Returns the tag that the new rows have as ``run_id``.
     """
-    run_id = run_id or new_run_id()
-    if not store.predictions.has(run_id):
+    tag = step_of(run_id or new_run_id(), "user-predictions")
+    if not store.predictions.has(tag):
         with scratch_scope(store.spark):
-            publish(store, for_requests(fit_model(current, params, seed), requests), run_id)
-    return run_id
+            model = for_requests(fit_model(current, params, seed), requests)
+            store_lists(store, prediction_lists(model), tag)
+    return tag
 
 
 def requests_for(spark: SparkSession, user_refs: Iterable[str]) -> DataFrame:
@@ -64,8 +67,12 @@ def requests_for(spark: SparkSession, user_refs: Iterable[str]) -> DataFrame:
 
 def publish(store: Store, model: FactorModel, run_id: str = "") -> None:
     """Upsert the full list of each user of a model that is already fitted."""
-    run_id = run_id or new_run_id()
-    store.predictions.upsert(_stored_form(model, run_id), run_id)
+    store_lists(store, prediction_lists(model), step_of(run_id or new_run_id(), "publish"))
+
+
+def store_lists(store: Store, lists: DataFrame, tag: str) -> None:
+    """Upsert finished ``prediction_lists``."""
+    store.predictions.upsert(_stored_form(lists, tag), tag)
 
 
 def import_predictions(store: Store, lists: DataFrame) -> None:
@@ -94,10 +101,7 @@ def update_recommendations(
         store.recommendations.upsert_and_rewrite(lists, model.users)
 
 
-def _stored_form(model: FactorModel, run_id: str) -> DataFrame:
-    return prediction_lists(model).select(
-        id_text("user_id").alias("id"),
-        "movie_ids",
-        "predicted_ratings",
-        F.lit(run_id).alias("run_id"),
+def _stored_form(lists: DataFrame, tag: str) -> DataFrame:
+    return lists.select(
+        id_text("user_id").alias("id"), "movie_ids", "predicted_ratings", F.lit(tag).alias("run_id")
     )

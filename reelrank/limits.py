@@ -22,10 +22,11 @@ class Limits:
         tile_rows: Vectors on each side of a tile when neither side can be broadcast.
         task_scores: Scores that one task computes against a broadcast side.
         block_ratings: Ratings that one task of a fit holds in memory.
-        hot_ratings: Ratings above which a user or movie is never gathered in one task.
+        hot_ratings: Ratings above which a user is never gathered in one task.
         tile_movies: Movies on each side of a tile of the co-rating matrix.
         tile_ratings: Ratings in such a tile.
         pending_upserts: Upserts after which a table is compacted.
+        batch_bytes: Bytes of input files in a micro-batch, which always takes at least one file.
     """
 
     broadcast_values: int = 4_000_000
@@ -36,6 +37,7 @@ class Limits:
     tile_movies: int = 1_500
     tile_ratings: int = 4_000_000
     pending_upserts: int = 200
+    batch_bytes: int = 4 * 1024**3
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

@@ -68,12 +68,8 @@ def standing_changes(rows: DataFrame, period: str) -> DataFrame:
 
 
 def changes_to(stored: DataFrame, incoming: DataFrame, period: str) -> DataFrame:
-    """The ``standing_changes`` that valid ``incoming`` rows make to the ``stored`` ratings.
-
-    The store is cut down to the incoming pairs first, so only those rows are ordered.
-    """
-    affected = stored.select(RATING_FIELDS).join(incoming.select(PAIR).distinct(), PAIR)
-    history = incoming.unionByName(affected, allowMissingColumns=True)
+    """The ``standing_changes`` that valid ``incoming`` rows make to their ``stored`` ratings."""
+    history = incoming.unionByName(stored.select(RATING_FIELDS), allowMissingColumns=True)
     return standing_changes(history, period).where(F.col(period).isNotNull())
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,18 +21,29 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+def matching_names(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
+    """Sorted names of what a glob pattern matches directly in ``parent``."""
+    filesystem, glob = locate(spark, f"{parent}/{pattern}")
+    return sorted(status.getPath().getName() for status in filesystem.globStatus(glob) or [])
+
+
+def finished_folders(spark: SparkSession, parent: str, known: Container[str] = ()) -> list[str]:
     """Sorted names of the folders in ``parent`` that Spark has finished writing."""
-    filesystem, markers = locate(spark, f"{parent}/*/_SUCCESS")
-    found = filesystem.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+    names = matching_names(spark, parent)
+    return [name for name in names if name in known or exists(spark, f"{parent}/{name}/_SUCCESS")]
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small UTF-8 file."""
+    """Write a small UTF-8 file under another name first, so that a stop never leaves half of it."""
     filesystem, path = locate(spark, location)
-    stream = filesystem.create(path)
+    _, draft = locate(spark, f"{path.getParent()}/_draft-{uuid4().hex}")
+    stream = filesystem.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+    context.rename(draft, path, options)

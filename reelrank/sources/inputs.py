@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.limits import Limits
 from reelrank.sources.csv_files import read_upload_folder
 from reelrank.sources.filesystem import exists
 from reelrank.sources.schemas import INPUT_SCHEMAS
@@ -52,9 +53,14 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream of its Parquet files, including those that land later."""
+    """A table as a stream of its Parquet files, including those that land later.
+
+    A batch takes so many files, or else as many as ``Limits.batch_bytes`` allows.
+    """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", Limits.of(spark).batch_bytes)
     # The file source rejects the plain path of a single file, but accepts a glob that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

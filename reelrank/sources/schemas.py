@@ -29,7 +29,7 @@ PREDICTIONS = f"{PREDICTION_LISTS}, run_id string"
 RECOMMENDATIONS = (
     "user_id bigint, place int, movie_id bigint, title string, predicted_rating double"
 )
-RATING_TOTALS = "movie_id bigint, received_on date, rating_count bigint, rating_sum decimal(30,15)"
+RATING_TOTALS = "movie_id bigint, rating_count bigint, rating_sum decimal(30,15)"
 REFIT_PROGRESS = "trial int, id bigint, features array<double>"
 QUARANTINE = f"{UPLOAD_LINES}, reason string"
 UPLOADED_RATINGS = f"file_name string, line_no bigint, {RATINGS}"
@@ -43,9 +43,4 @@ REQUEST_ACTIVITY = (
     "request_id bigint, user_ref string, movies_rated bigint, last_received_at timestamp"
 )
 HOURLY_VOTES = "movie_id bigint, hour_start timestamp, votes bigint, rating_sum double"
-
-# A log repeats its rows' time as a number, by which Parquet can skip files whatever the writer's
-# timestamp format.
-FEED_LOG = f"{RATING_FEED}, micros bigint"
-REQUEST_LOG = f"{REFRESH_REQUESTS}, micros bigint"
-VOTE_LOG = "user_ref string, movie_id bigint, received_at timestamp, micros bigint"
+VOTES = "user_ref string, movie_id bigint, received_at timestamp"

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.limits import Limits
+from reelrank.sources.filesystem import matching_names
+from reelrank.sources.scratch import materialize
 from reelrank.sources.versions import (
     CHANGES,
     FULL,
@@ -39,6 +41,7 @@ class Table:
         combine: Reduces the old and new rows of each key to what the table should show. It must
             not depend on how the rows are ordered or batched. By default the newest row wins.
         options: Options for the Parquet writer.
+        part: An integer expression by which each write is divided into folders, for ``read_parts``.
     """
 
     def __init__(
@@ -49,6 +52,7 @@ class Table:
         key: Sequence[str] = (),
         combine: Combine | None = None,
         options: Mapping[str, str] | None = None,
+        part: Column | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
@@ -56,11 +60,15 @@ class Table:
         self._key = list(key)
         self._combine = combine
         self._options = dict(options or {})
+        self.part = part
+        self._known: list[Version] = []
+        self._part_names: dict[str, list[str]] = {}
         self._written_schemas: dict[str, StructType] = {}
 
-    def version(self) -> int:
-        """A number that rises whenever the content is written; 0 before the first write."""
-        return latest_number(self._versions())
+    def version(self, ignored_run: str = "") -> int:
+        """A number that rises with every write outside ``ignored_run``; 0 before the first."""
+        ignored = {version.number for version in self._of_run(ignored_run)}
+        return max({version.number for version in self._known} - ignored, default=0)
 
     def tags(self) -> set[str]:
         """The tags of all finished writes."""
@@ -78,10 +86,47 @@ class Table:
             versions = [version for version in versions if version.number <= number]
         return self._rows(versions)
 
+    def snapshot(self) -> DataFrame:
+        """The rows now, for work that scans them several times: changes are merged only once."""
+        versions = self._versions()
+        rows = self._rows(versions)
+        return materialize(rows, "snapshot") if len(_live(versions)) > 1 else rows
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows with these keys. Everything is cut down first, so it is scanned only once."""
+        live = _live(self._versions())
+        if len(live) < 2 or not self._combine:
+            return self._rows(live).join(keys, self._key, "semi")
+        stored = _stack(self._scan(live[:1]), self._scan(live[1:]))
+        return self._combine(stored.join(keys, self._key, "semi"))
+
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """The rows in some parts of a table without a key. No other file is opened."""
+        wanted, paths = {f"part={part}" for part in parts}, []
+        for version in _live(self._versions()):
+            if version.path not in self._part_names:
+                self._part_names[version.path] = matching_names(self._spark, version.path)
+            names = wanted.intersection(self._part_names[version.path])
+            paths += [f"{version.path}/{name}" for name in names]
+        return self._spark.read.schema(self._schema).parquet(*paths) if paths else self._rows([])
+
+    def written_in(self, run_id: str) -> DataFrame | None:
+        """The current rows of the keys that any step of a run wrote; None if it wrote nothing."""
+        own = self._of_run(run_id)
+        if not own:
+            return None
+        written = self._scan(own)
+        is_final = own[0].number == latest_number(self._known) and not self._combine
+        return written if is_final else self.look_up(written.select(self._key))
+
     def written_by(self, tag: str) -> DataFrame:
         """Just the rows of the write with this tag."""
         return self._scan([self._tagged(tag)])
 
+    def stream_of(self, tag: str) -> DataFrame:
+        """The same as a stream, which delivers them all in its first batch."""
+        return self._spark.readStream.schema(self._schema).parquet(self._tagged(tag).path)
+
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole content."""
         self._write(rows, FULL, tag)
@@ -106,7 +151,7 @@ class Table:
         versions = self._versions()
         if len(_live(versions)) > 1:
             path = new_version_path(self._folder, latest_number(versions), FULL)
-            self._rows(versions).write.options(**self._options).parquet(path)
+            self._save(self._rows(versions), path)
 
     def superseded_paths(self) -> list[str]:
         """Folders that the current state no longer needs, for a retention policy to expire."""
@@ -114,7 +159,11 @@ class Table:
         return [version.path for version in versions[: len(versions) - len(_live(versions))]]
 
     def _versions(self) -> list[Version]:
-        return finished_versions(self._spark, self._folder)
+        self._known = finished_versions(self._spark, self._folder, self._known)
+        return self._known
+
+    def _of_run(self, run_id: str) -> list[Version]:
+        return [version for version in self._versions() if version.tag.startswith(f"{run_id}.")]
 
     def _tagged(self, tag: str) -> Version:
         for version in self._versions():
@@ -127,11 +176,19 @@ class Table:
         if any(version.tag == tag for version in versions):
             return
         path = new_version_path(self._folder, latest_number(versions) + 1, kind, tag)
-        rows.write.options(**self._options).parquet(path)
+        self._save(rows, path)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        writer = rows.write
+        if self.part is not None:
+            writer = rows.withColumn("part", self.part).write.partitionBy("part")
+        writer.options(**self._options).parquet(path)
         self._written_schemas[path] = rows.schema
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         paths = [version.path for version in versions]
+        if self.part is not None:
+            return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
         if len(paths) == 1 and paths[0] in self._written_schemas:
             return self._spark.read.schema(self._written_schemas[paths[0]]).parquet(*paths)
         return self._spark.read.parquet(*paths, mergeSchema=len(paths) > 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -14,7 +15,7 @@ from reelrank.sources.filesystem import finished_folders
 CHANGES = "changes"
 FULL = "full"
 
-_NAME = re.compile(rf"(\d+)\.({CHANGES}|{FULL})\.[0-9a-f]+\.([\w-]*)", re.ASCII)
+_NAME = re.compile(rf"(\d+)\.({CHANGES}|{FULL})\.[0-9a-f]+\.([\w.-]*)", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,23 @@ class Version:
     path: str
 
 
-def finished_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The versions of a folder, oldest first. An interrupted write is not among them."""
-    matches = filter(None, map(_NAME.fullmatch, finished_folders(spark, folder)))
+def step_of(run_id: str, step: str) -> str:
+    """The tag of one step of a run; none if the run has no name.
+
+    Jobs that share a run's name must not take each other's writes for their own.
+    """
+    return f"{run_id}.{step}" if run_id else ""
+
+
+def finished_versions(
+    spark: SparkSession, folder: str, known: Sequence[Version] = ()
+) -> list[Version]:
+    """The versions of a folder, oldest first. An interrupted write is not among them.
+
+    Those that are ``known`` to be finished are not examined again.
+    """
+    finished = {version.path.rpartition("/")[2] for version in known}
+    matches = filter(None, map(_NAME.fullmatch, finished_folders(spark, folder, finished)))
     return [Version(int(name[1]), name[2], name[3], f"{folder}/{name[0]}") for name in matches]
 
 
@@ -40,7 +55,7 @@ def new_version_path(folder: str, number: int, kind: str, tag: str = "") -> str:
     """Where to write a version. The random part keeps clear of interrupted attempts."""
     name = f"{number:010d}.{kind}.{uuid4().hex[:8]}.{tag or 'untagged'}"
     if not _NAME.fullmatch(name):
-        raise ValueError(f"A run name may hold only letters, digits, '-' and '_', not {tag!r}")
+        raise ValueError(f"A run name may hold only letters, digits and '.-_', not {tag!r}")
     return f"{folder}/{name}"
 
 

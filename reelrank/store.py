@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR
+from reelrank.functions.times import day_number
 from reelrank.operators.posters import best_posters
 from reelrank.operators.ratings import latest_ratings
 from reelrank.operators.requests import merge_bursts, request_totals
@@ -35,7 +36,7 @@ class Store:
         self.root = root.rstrip("/")
         self.params_file = f"{self.root}/model_params.csv"
         self.model_folder = f"{self.root}/model"
-        table, sums = self._table, self._sums
+        table, sums, log = self._table, self._sums, self._log
 
         # What the web application reads. A rating's id spells out its pair, which joins faster.
         self.movies = table("movies", schemas.STORED_MOVIES, ["id"])
@@ -46,7 +47,7 @@ class Store:
         # What the batch jobs keep between runs.
         self.enriched_movies = table("enriched_movies", schemas.CATALOGUE, ["id"])
         self.title_pages = table("title_pages", schemas.TITLE_PAGES)
-        self.rating_totals = table("rating_totals", schemas.RATING_TOTALS)
+        self.rating_totals = sums("rating_totals", schemas.RATING_TOTALS, "movie_id")
         self.refit_progress = table("refit_progress", schemas.REFIT_PROGRESS)
         self.quarantine = table("quarantine", schemas.QUARANTINE, LINE_KEY)
 
@@ -62,12 +63,15 @@ class Store:
         self.hourly_votes = sums("hourly_votes", schemas.HOURLY_VOTES, "movie_id", "hour_start")
         self.untimely_ratings = table("untimely_ratings", schemas.RATING_FEED)
 
-        # What the streams remember in order to recognise redelivered rows.
-        self.scored_ratings_log = table("scored_ratings_log", schemas.FEED_LOG)
-        self.served_requests_log = table("served_requests_log", schemas.REQUEST_LOG)
-        self.burst_requests_log = table("burst_requests_log", schemas.REQUEST_LOG)
-        self.matched_requests_log = table("matched_requests_log", schemas.REQUEST_LOG)
-        self.matched_votes_log = table("matched_votes_log", schemas.VOTE_LOG)
+        # What the streams remember in order to recognise re-ratings and redelivered rows.
+        self.starting_ratings = table("starting_ratings", schemas.RATINGS)
+        received, requested = F.unix_seconds("received_at"), F.unix_seconds("requested_at")
+        self.scored_ratings_log = log("scored_ratings_log", schemas.RATING_FEED, received)
+        self.counted_votes_log = log("counted_votes_log", schemas.RATINGS, F.col("rated_at"))
+        self.served_requests_log = log("served_requests_log", schemas.REFRESH_REQUESTS, requested)
+        self.burst_requests_log = log("burst_requests_log", schemas.REFRESH_REQUESTS, requested)
+        self.matched_requests_log = log("matched_requests_log", schemas.REFRESH_REQUESTS, requested)
+        self.matched_votes_log = log("matched_votes_log", schemas.VOTES, received)
 
     def _table(
         self,
@@ -84,6 +88,10 @@ class Store:
         """The store's tables by name."""
         return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
 
+    def _log(self, name: str, schema: str, seconds: Column) -> Table:
+        """A table that is only added to, with one part per UTC day of its rows' time."""
+        return Table(self.spark, f"{self.root}/{name}", schema, part=day_number(seconds))
+
     def _sums(self, name: str, schema: str, *key: str) -> Table:
         """A table to which an upsert adds its figures."""
         return self._table(name, schema, key, partial(_add_up, key))

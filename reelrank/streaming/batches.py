@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.table import Table
+from reelrank.sources.versions import step_of
 from reelrank.store import Store
 
 BatchFunction = Callable[[DataFrame, str], None]
@@ -18,12 +18,7 @@ _POLL_SECONDS = 5
 
 
 def start_stream(
-    rows: DataFrame,
-    store: Store,
-    name: str,
-    process: BatchFunction,
-    interval: str | None,
-    output_mode: str = "append",
+    rows: DataFrame, store: Store, name: str, process: BatchFunction, interval: str | None
 ) -> StreamingQuery:
     """Call ``process`` with every micro-batch and a tag that is the same if it is replayed.
 
@@ -33,12 +28,11 @@ def start_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(store.spark):
-            process(batch, f"{name}-{query_id[:8]}-{batch_id}")
+            process(batch, step_of(name, f"{query_id[:8]}-{batch_id}"))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/streams/{name}")
         .trigger(**trigger)
         .start()
@@ -56,52 +50,35 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a watermarked stream, once, for a query in 'update' mode.
-
-    ``dropDuplicates`` would send a flood of copies to one task, whereas an aggregate shrinks it
-    before the shuffle. A row is new as long as it has been seen in only one micro-batch.
-    """
-    return (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(rows.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 class DeliveryLog:
-    """The distinct rows that a stream has delivered so far.
+    """The distinct rows that a stream has delivered so far, in a table with one part per day.
 
     Where rows count however late they come, no watermark can bound a state store. This memory is a
     table instead. It costs the executors nothing between batches, a flood of copies shrinks before
-    the shuffle, and a batch reads only the files that overlap its own span of time.
+    the shuffle, and a batch reads only the days that its own rows fall on.
     """
 
-    def __init__(self, table: Table, time_column: str) -> None:
+    def __init__(self, table: Table) -> None:
         self._table = table
-        self._micros = F.unix_micros(time_column)
 
     def add(self, rows: DataFrame, tag: str) -> DataFrame:
         """Remember a batch, and return those of its distinct rows that had not come before."""
         if not self._table.has(tag):
             new = rows.distinct()
             if self.batches():
-                new = new.subtract(self.between(*time_span(rows.select(self._micros))))
-            self._table.upsert(new.withColumn("micros", self._micros), tag)
-        return self._table.written_by(tag).drop("micros")
+                new = new.subtract(self.on(self.days_of(rows)))
+            self._table.upsert(new, tag)
+        return self._table.written_by(tag)
 
     def batches(self) -> int:
         """How many batches have been added."""
         return self._table.version()
 
-    def between(self, first: int, last: int) -> DataFrame:
-        """The remembered rows from one instant to another, in microseconds since 1970."""
-        return self._table.read().where(F.col("micros").between(first, last)).drop("micros")
-
+    def days_of(self, rows: DataFrame, shift: int = 0) -> set[int]:
+        """The days that some of this log's rows fall on, and those ``shift`` days from them."""
+        days = rows.select(self._table.part).distinct().collect()
+        return {day + step for (day,) in days for step in (0, shift)}
 
-def time_span(micros: DataFrame) -> tuple[int, int]:
-    """The least and greatest value of a one-column frame; zeros if it is empty."""
-    first, last = micros.toDF("micros").agg(F.min("micros"), F.max("micros")).first()
-    return first or 0, last or 0
+    def on(self, days: Collection[int]) -> DataFrame:
+        """The remembered rows of some days."""
+        return self._table.read_parts(days)

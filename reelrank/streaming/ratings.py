@@ -8,15 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.ratings import RATING_FIELDS, is_valid_rating
 from reelrank.functions.times import SECONDS_PER_DAY, received_on
-from reelrank.jobs.averages import apply_feed, publish_running_averages
+from reelrank.jobs.averages import book_changes, publish_running_averages
 from reelrank.model import FactorModel
-from reelrank.operators.ratings import keyed_ratings
+from reelrank.operators.ratings import keyed_ratings, valid_ratings
 from reelrank.operators.scoring import score_pairs
+from reelrank.sources.scratch import materialize
+from reelrank.sources.versions import step_of
 from reelrank.store import Store
-from reelrank.streaming.batches import DeliveryLog, first_deliveries, start_stream
+from reelrank.streaming.batches import DeliveryLog, start_stream
+from reelrank.streaming.standing import changes_from
 
 MAX_DELAY_SECONDS = SECONDS_PER_DAY
 
+_AVERAGES = "live-averages"
+
 
 def upsert_ratings(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``store.ratings`` current, and count valid and invalid rows in ``store.feed_ledger``.
@@ -38,22 +43,28 @@ def upsert_ratings(feed: DataFrame, store: Store, interval: str | None = None) -
 def update_averages(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``store.ratings`` and the statistics in ``store.movies`` current.
 
-    Run it instead of ``upsert_ratings``, not beside it: both write the ratings table.
+    The stored ratings are read once, into Spark's keyed state, and a batch then costs what its own
+    rows cost. If another job has written ratings since the stream last ran, it starts afresh from
+    the table. Run it instead of ``upsert_ratings``, not beside it: both write the ratings table.
     """
+    name = step_of(_AVERAGES, f"from-{store.ratings.version(ignored_run=_AVERAGES)}")
 
-    def process(batch: DataFrame, _tag: str) -> None:
-        apply_feed(store, batch)
+    def process(batch: DataFrame, tag: str) -> None:
+        # Even a replayed batch that writes nothing has to run, for its state to be saved.
+        book_changes(store, materialize(batch, "changes"), tag)
         publish_running_averages(store)
 
+    store.starting_ratings.replace(store.ratings.read().select(RATING_FIELDS), name)
     publish_running_averages(store)
-    return start_stream(feed, store, "averages", process, interval)
+    changes = changes_from(store.starting_ratings.stream_of(name), valid_ratings(feed))
+    return start_stream(changes, store, name, process, interval)
 
 
 def watch_errors(
     feed: DataFrame, model: FactorModel, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Add a model's errors on each distinct valid rating to its day in ``store.daily_errors``."""
-    delivered = DeliveryLog(store.scored_ratings_log, "received_at")
+    delivered = DeliveryLog(store.scored_ratings_log)
 
     def process(batch: DataFrame, tag: str) -> None:
         sums = (
@@ -87,26 +98,18 @@ def count_hourly_votes(
 ) -> StreamingQuery:
     """Add each distinct on-time rating to its movie and hour in ``store.hourly_votes``.
 
-    Batches must come in order of ``received_at``. Then no on-time row is behind a watermark of
-    just over a day, and the state holds only that last day.
+    Whether a rating is on time follows from its own two times, so files may arrive in any order.
     """
-    # A watermark starts at second 0, so earlier ratings are tracked as if made just after it.
-    event_time = F.expr("timestamp_seconds(greatest(rated_at, 1)) AS event_time")
+    delivered = DeliveryLog(store.counted_votes_log)
     hour_start = F.expr("timestamp_seconds(rated_at - pmod(rated_at, 3600)) AS hour_start")
-    votes = (
-        feed.where(is_valid_rating() & _is_on_time())
-        .select(*RATING_FIELDS, event_time)
-        .withWatermark("event_time", f"{MAX_DELAY_SECONDS + 1} seconds")
-    )
 
-    def process(new: DataFrame, tag: str) -> None:
-        if store.hourly_votes.has(tag):
-            # A replayed batch writes nothing, but it has to run for its state to be saved.
-            new.write.format("noop").mode("append").save()
+    def process(batch: DataFrame, tag: str) -> None:
         sums = F.count("*").alias("votes"), F.sum("rating").alias("rating_sum")
-        store.hourly_votes.upsert(new.groupBy("movie_id", hour_start).agg(*sums), tag)
+        by_hour = delivered.add(batch, tag).groupBy("movie_id", hour_start)
+        store.hourly_votes.upsert(by_hour.agg(*sums), tag)
 
-    return start_stream(first_deliveries(votes), store, "hourly-votes", process, interval, "update")
+    votes = feed.where(is_valid_rating() & _is_on_time()).select(RATING_FIELDS)
+    return start_stream(votes, store, "hourly-votes", process, interval)
 
 
 def hourly_votes(store: Store) -> DataFrame:

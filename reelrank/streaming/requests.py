@@ -6,32 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.ratings import id_text, is_valid_rating
-from reelrank.functions.times import MICROS_PER_SECOND
-from reelrank.jobs.predictions import publish
+from reelrank.jobs.predictions import store_lists
 from reelrank.model import FactorModel
-from reelrank.operators.requests import (
-    LOOKBACK_SECONDS,
-    bursts,
-    recent_activity,
-    request_totals,
-    requests_after,
-)
-from reelrank.operators.scoring import for_requests
+from reelrank.operators.matrix.tiles import as_vectors
+from reelrank.operators.requests import bursts, recent_activity, request_totals, requests_after
+from reelrank.operators.scoring import for_requests, lists_of, user_movie_grid
 from reelrank.sources.scratch import materialize
 from reelrank.store import Store
-from reelrank.streaming.batches import DeliveryLog, start_stream, time_span
+from reelrank.streaming.batches import DeliveryLog, start_stream
 
 
 def serve_requests(
     requests: DataFrame, model: FactorModel, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert each requested user's list from a saved model, and count them in ``served_users``."""
-    delivered = DeliveryLog(store.served_requests_log, "requested_at")
-    known = model.users.select(id_text("user_id").alias("id"))
+    delivered = DeliveryLog(store.served_requests_log)
+    grid = user_movie_grid(model)
 
     def process(batch: DataFrame, tag: str) -> None:
         new = delivered.add(batch, tag)
-        publish(store, for_requests(model, new), tag)
+        users = as_vectors(materialize(for_requests(model, new).users, "users"), "user_id")
+        store_lists(store, lists_of(grid.with_left(users)), tag)
+        known = users.select(id_text("id").alias("id"))
         counted = new.selectExpr("user_ref id", "1L requests", "requested_at last_requested_at")
         store.served_users.upsert(request_totals(counted).join(known, "id", "semi"), tag)
 
@@ -44,7 +40,7 @@ def track_bursts(requests: DataFrame, store: Store, interval: str | None = None)
     A batch writes the bursts among its own requests. The table merges them with the others, so a
     late request can extend a burst or join two.
     """
-    delivered = DeliveryLog(store.burst_requests_log, "requested_at")
+    delivered = DeliveryLog(store.burst_requests_log)
 
     def process(batch: DataFrame, tag: str) -> None:
         store.request_bursts.upsert(bursts(delivered.add(batch, tag)), tag)
@@ -60,9 +56,8 @@ def match_ratings(
     Either stream may be late without limit. Each batch answers its new requests, and answers again
     the earlier ones that its new ratings may fall before.
     """
-    lookback = LOOKBACK_SECONDS * MICROS_PER_SECOND
-    all_requests = DeliveryLog(store.matched_requests_log, "requested_at")
-    all_votes = DeliveryLog(store.matched_votes_log, "received_at")
+    all_requests = DeliveryLog(store.matched_requests_log)
+    all_votes = DeliveryLog(store.matched_votes_log)
     votes = feed.where(is_valid_rating()).select(
         id_text("user_id").alias("user_ref"), "movie_id", "received_at"
     )
@@ -70,11 +65,11 @@ def match_ratings(
     def process(batch: DataFrame, tag: str) -> None:
         new = all_requests.add(batch.where("request_id IS NOT NULL").select(requests.columns), tag)
         new_votes = all_votes.add(batch.where("request_id IS NULL").select(votes.columns), tag)
-        first, last = time_span(batch.selectExpr("unix_micros(nvl(requested_at, received_at))"))
         if all_requests.batches() > 1:
-            affected = requests_after(all_requests.between(first, last + lookback), new_votes)
+            later = all_requests.on(all_votes.days_of(new_votes, shift=1))
+            affected = requests_after(later, new_votes)
             new = materialize(new.unionByName(affected).distinct(), "requests")
-        in_reach = all_votes.between(first - lookback, last + lookback)
+        in_reach = all_votes.on(all_requests.days_of(new, shift=-1))
         store.request_activity.upsert(recent_activity(new, in_reach), tag)
 
     both = requests.unionByName(votes, allowMissingColumns=True)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.posters import FilmSite
 from reelrank.jobs import averages, daily, load, posters
-from reelrank.jobs.predictions import import_predictions
-from reelrank.plans.inputs import exported_ratings, saved_params
+from reelrank.jobs.predictions import import_predictions, publish
+from reelrank.plans.inputs import exported_ratings, saved_model, saved_params
+from reelrank.session import overridden
 from reelrank.sources.downloads import fetch_text
 from reelrank.sources.inputs import read_table, read_tables
 from reelrank.sources.schemas import CATALOGUE, INPUT_SCHEMAS, RATINGS
@@ -89,6 +90,29 @@ def test_initial_load_survives_a_stop_after_every_write(spark, odd_dir, store):
     assert rows(stored) == sorted(ask(odd_dir, expected))
 
 
+def test_initial_load_refuses_a_store_in_use(spark, odd_dir, store):
+    load.load_ratings(store, read_table(spark, odd_dir, "rating_feed"))
+    inputs = read_tables(spark, odd_dir, "movies", "links", "title_pages", "ratings")
+    with pytest.raises(FileExistsError, match="in use"):
+        load.initial_load(store, *inputs)
+    assert (store.movies.version(), store.ratings.version()) == (0, 1)
+
+
+def test_different_jobs_may_share_the_name_of_a_run(spark, odd_dir, store):
+    names = ("ratings", "rating_feed", "stored_movies", "stored_predictions")
+    export, feed, movies, lists = read_tables(spark, odd_dir, *names)
+    store.movies.replace(movies)
+    import_predictions(store, lists)
+    load.load_ratings(store, export, run_id="monday")
+    averages.update_averages(store, store.ratings.read(), "monday")
+    report = daily.daily_refresh(store, feed, saved_params(spark, odd_dir), "monday")
+    assert_same_rows(report, by_sql("daily_refresh", odd_dir))
+    delivery = read_tables(spark, odd_dir, "movies", "links", "title_pages")
+    load.load_movies(store, *delivery, run_id="monday")
+    publish(store, saved_model(spark, odd_dir), "monday")
+    assert (store.movies.version(), store.predictions.version()) == (4, 3)
+
+
 def test_daily_refresh_resumes_on_the_ratings_it_began_with(spark, odd_dir, store):
     names = ("ratings", "rating_feed", "stored_movies", "stored_predictions")
     export, feed, movies, lists = read_tables(spark, odd_dir, *names)
@@ -120,6 +144,20 @@ def test_feed_days_can_be_applied_twice_and_out_of_order(spark, odd_dir, store):
         averages.apply_feed(store, feed, day)
     assert rows(averages.running_averages(store)) == sorted(ask(odd_dir, BOTH_AVERAGES))
     assert store.rating_totals.superseded_paths() == []
+    store.rating_totals.compact()
+    compacted = spark.read.parquet(*store.rating_totals.read().inputFiles())
+    assert compacted.count() == len(ask(odd_dir, BOTH_AVERAGES))
+
+
+def test_feed_looks_up_its_pairs_in_one_scan_of_the_stored_ratings(spark, odd_dir, store):
+    export, feed = read_tables(spark, odd_dir, "ratings", "rating_feed")
+    for run_id, delivery in (("base", export), ("pending", feed)):
+        load.load_ratings(store, delivery, run_id=run_id)
+    pairs = feed.select("user_id", "movie_id").distinct()
+    found = store.ratings.look_up(pairs)
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert found._jdf.queryExecution().sparkPlan().toString().count("base.load-ratings") == 1
+    assert_same_rows(found, store.ratings.read().join(pairs, pairs.columns).select(found.columns))
 
 
 def test_totals_recover_from_a_stop_between_their_two_writes(spark, odd_dir, store):

@@ -1,11 +1,18 @@
 """Streams give the batch answer, whatever the batches, and across restarts and a crash."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.jobs.load import load_ratings
 from reelrank.plans import streams
-from reelrank.sources.inputs import read_table
+from reelrank.session import overridden
+from reelrank.sources.inputs import read_table, stream_table
+from reelrank.sources.schemas import RATINGS
+from reelrank.streaming.batches import DeliveryLog
+from reelrank.streaming.ratings import count_hourly_votes, hourly_votes, update_averages
 from tests.odd_tables import odd_tables
 from tests.support import ask, assert_same_rows, by_sql, rows, stopped_after, write_tables
 
@@ -58,13 +65,58 @@ def test_averages(replay, spark, store, odd_dir):
     replay(streams.stream_rating_averages, "ratings", **unordered("rating_feed"))
 
 
+def test_averages_read_the_stored_ratings_only_when_they_start(spark, store, tmp_path):
+    def after(*rating):
+        sent = spark.createDataFrame([rating], RATINGS).withColumn("received_at", F.now())
+        sent.coalesce(1).write.mode("append").parquet(f"{tmp_path}/rating_feed.parquet")
+        query = update_averages(stream_table(spark, str(tmp_path), "rating_feed"), store)
+        query.awaitTermination()
+        return query.lastProgress["numInputRows"], store.movies.read().first().avg_rating
+
+    def load(users, rating):
+        given = [(user, 7, rating, 10) for user in users]
+        load_ratings(store, spark.createDataFrame(given, RATINGS).coalesce(1))
+
+    store.movies.replace(spark.sql("SELECT '7' AS id"))
+    load(range(4), 1.0)
+    assert after(0, 7, 5.0, 11) == (5, 2.0)
+    store.ratings.compact()
+    assert after(1, 7, 5.0, 11) == (1, 3.0)
+    load([4], 0.5)
+    assert after(4, 7, 3.0, 11) == (8, 3.0)
+
+
+def test_backlog_is_worked_off_in_bounded_batches(spark, store, odd_dir, tmp_path):
+    for number in range(PIECES):
+        write_tables(tmp_path, {"rating_feed": piece(odd_tables()["rating_feed"], number)})
+    with overridden(spark, {"spark.reelrank.batch_bytes": 1}):
+        feed = stream_table(spark, str(tmp_path), "rating_feed")
+    count_hourly_votes(feed, store).awaitTermination()
+    assert store.hourly_votes.version() == PIECES
+    assert_same_rows(hourly_votes(store), by_sql("stream_movie_activity", odd_dir))
+
+
+def test_very_late_row_reads_only_its_own_day(spark, store):
+    def votes(days):
+        return spark.createDataFrame([(1, 1, 3.0, day * 86_400) for day in days], RATINGS)
+
+    log = DeliveryLog(store.counted_votes_log)
+    log.add(votes(range(-1, 9)), "first")
+    log.add(votes([]), "empty")
+    store.counted_votes_log.compact()
+    late = votes([-1, 8, 9])
+    opened = {Path(file).parent.name for file in log.on(log.days_of(late)).inputFiles()}
+    assert opened == {"part=-1", "part=8"}
+    assert rows(log.add(late, "late")) == rows(votes([9]))
+
+
 def test_prediction_errors(replay):
     replay(streams.stream_prediction_error, "daily_errors", **unordered("rating_feed"))
 
 
 def test_hourly_votes_and_the_rows_set_aside(replay, store, odd_dir):
-    in_order = odd_tables()["rating_feed"].sort_by("received_at")
-    replay(streams.stream_movie_activity, "hourly_votes", rating_feed=in_order)
+    newest_first = odd_tables()["rating_feed"].sort_by([("received_at", "descending")])
+    replay(streams.stream_movie_activity, "hourly_votes", rating_feed=newest_first)
     untimely = """SELECT user_id, movie_id, rating, rated_at FROM valid_feed
         WHERE floor(epoch(received_at)) - rated_at NOT BETWEEN 0 AND 86400"""
     assert rows(store.untimely_ratings.read().drop("received_at")) == sorted(ask(odd_dir, untimely))
