@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR, RATING_FIELDS
 from reelrank.jobs.load import load_ratings
-from reelrank.sources.documents import CONTAINERS, DocumentDatabase
+from reelrank.sources.documents import CONTAINERS, Destination
 from reelrank.sources.scratch import materialize, scratch_scope
+from reelrank.sources.versions import step_of
 from reelrank.store import Store
 
 logger = logging.getLogger(__name__)
 
 
-def pull_ratings(store: Store, database: DocumentDatabase, now: int) -> int:
+def pull_ratings(store: Store, database: Destination, now: int) -> int:
     """Merge the database's ratings into the store; returns how many were invalid.
 
     A document without a time counts as made ``now``, in seconds since 1970, unless the store has
@@ -32,7 +33,26 @@ def pull_ratings(store: Store, database: DocumentDatabase, now: int) -> int:
         return load_ratings(store, ratings.select(RATING_FIELDS))
 
 
-def push_table(store: Store, database: DocumentDatabase, name: str) -> int:
+def push_run(store: Store, database: Destination, run_id: str) -> int:
+    """Upsert just the rows that a run wrote, without reading the database; returns how many.
+
+    Rows go as they stand now, so sending an old run again never undoes a newer one.
+    """
+    sent = 0
+    for name, container in CONTAINERS.items():
+        rows = store.tables()[name].written_in(run_id)
+        if rows is None:
+            continue
+        if "run_id" in rows.columns:
+            # A full refresh also copies the lists that it leaves as they are.
+            rows = rows.where(F.col("run_id").startswith(step_of(run_id, "")))
+        database.upsert(container, rows)
+        sent += rows.count()
+    logger.info("Sent %d documents of run %s", sent, run_id)
+    return sent
+
+
+def push_table(store: Store, database: Destination, name: str) -> int:
     """Upsert the rows of a table that the database lacks or has otherwise; returns how many.
 
     Writes cost a database far more than reads, so both sides are compared by digest first. That

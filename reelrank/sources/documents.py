@@ -1,4 +1,4 @@
-"""The document database behind the web application, reached through its Spark connector."""
+"""The documents behind the web application: in a database, or in a folder of JSON files."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reelrank.sources import schemas
+from reelrank.sources.versions import CHANGES, finished_versions, latest_number, new_version_path
 
 
 @dataclass(frozen=True)
@@ -19,6 +21,19 @@ class Container:
     name: str
     schema: str
 
+    def columns(self) -> list[str]:
+        """The store's names for the fields."""
+        return StructType.fromDDL(self.schema).names
+
+    def fields(self) -> StructType:
+        """The fields of a document."""
+        columns = StructType.fromDDL(self.schema)
+        return StructType([StructField(_camel_case(one.name), one.dataType) for one in columns])
+
+    def as_documents(self, rows: DataFrame) -> DataFrame:
+        """The container's columns of some rows, under the names of the fields."""
+        return rows.select(self.columns()).toDF(*self.fields().names)
+
 
 # The containers that the web application uses, by the name of the store's table.
 CONTAINERS = {
@@ -45,20 +60,45 @@ class DocumentDatabase:
 
     def read(self, spark: SparkSession, container: Container) -> DataFrame:
         """A container's documents under the store's column names; absent fields are null."""
-        columns = StructType.fromDDL(container.schema)
-        fields = [StructField(_camel_case(column.name), column.dataType) for column in columns]
-        reader = spark.read.format(self.connector).schema(StructType(fields))
-        return reader.options(**self._options_for(container)).load().toDF(*columns.names)
+        reader = spark.read.format(self.connector).schema(container.fields())
+        return reader.options(**self._options_for(container)).load().toDF(*container.columns())
 
     def upsert(self, container: Container, rows: DataFrame) -> None:
         """Write the container's columns of some rows as documents, from all executors at once."""
-        names = StructType.fromDDL(container.schema).names
-        writer = rows.select(names).toDF(*map(_camel_case, names)).write.format(self.connector)
+        writer = container.as_documents(rows).write.format(self.connector)
         writer.options(**self._options_for(container)).mode("append").save()
 
     def _options_for(self, container: Container) -> dict[str, str]:
         return {**self.options, self.container_option: container.name}
 
 
+@dataclass(frozen=True)
+class DocumentFolder:
+    """Documents as JSON lines, for a bulk importer or in place of a database.
+
+    Each upsert is a numbered delivery in the container's folder, and an id's latest counts.
+    """
+
+    root: str
+
+    def read(self, spark: SparkSession, container: Container) -> DataFrame:
+        """A container's documents under the store's column names."""
+        deliveries = finished_versions(spark, f"{self.root}/{container.name}")
+        documents = spark.read.json([one.path for one in deliveries], container.fields())
+        if len(deliveries) > 1:
+            latest = F.max_by(F.struct(*documents.columns), "_metadata.file_path")
+            documents = documents.groupBy("id").agg(latest.alias("latest")).select("latest.*")
+        return documents.toDF(*container.columns())
+
+    def upsert(self, container: Container, rows: DataFrame) -> None:
+        """Deliver the container's columns of some rows as documents."""
+        folder = f"{self.root}/{container.name}"
+        number = latest_number(finished_versions(rows.sparkSession, folder)) + 1
+        container.as_documents(rows).write.json(new_version_path(folder, number, CHANGES))
+
+
+Destination = DocumentDatabase | DocumentFolder
+
+
 def _camel_case(name: str) -> str:
     return re.sub("_(.)", lambda match: match[1].upper(), name)

@@ -11,9 +11,12 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from reelrank.jobs import predictions
 from reelrank.jobs.load import load_ratings
-from reelrank.jobs.sync import pull_ratings, push_table
-from reelrank.sources.documents import DocumentDatabase
+from reelrank.jobs.sync import pull_ratings, push_run, push_table
+from reelrank.plans.inputs import exported_ratings, saved_params
+from reelrank.sources.documents import CONTAINERS, DocumentDatabase, DocumentFolder
+from reelrank.sources.inputs import read_table
 from reelrank.sources.schemas import PREDICTIONS, RATINGS
 from tests.support import rows
 
@@ -61,6 +64,29 @@ def test_push_sends_only_what_differs(spark, store, database, tmp_path):
     assert document == {"id": "2", "movieIds": [7], "predictedRatings": [5.0]}
 
 
+def test_refresh_sends_its_own_lists_and_reads_none(spark, odd_dir, store, database, monkeypatch):
+    monkeypatch.delattr(DocumentDatabase, "read")
+    predictions.import_predictions(store, read_table(spark, odd_dir, "stored_predictions"))
+    current, params = exported_ratings(spark, odd_dir), saved_params(spark, odd_dir)
+    predictions.update_all_predictions(store, current, params, run_id="all")
+    assert push_run(store, database, "all") == current.select("user_id").distinct().count()
+    request = predictions.requests_for(spark, ["2"])
+    predictions.update_user_predictions(store, current, params, request, run_id="one")
+    assert push_run(store, database, "one") == 1
+
+
+def test_sending_an_old_run_again_undoes_nothing(spark, store, tmp_path):
+    folder = DocumentFolder(str(tmp_path / "documents"))
+    runs = {"old": [(1, 1, 3.0, 5), (1, 2, 3.0, 5)], "new": [(1, 2, 4.0, 6)]}
+    for run_id, given in runs.items():
+        load_ratings(store, spark.createDataFrame(given, RATINGS).coalesce(1), run_id=run_id)
+        assert push_run(store, folder, run_id) == len(given)
+    push_run(store, folder, "old")
+    held = folder.read(spark, CONTAINERS["ratings"]).select("id", "rating")
+    assert rows(held) == [("1-1", 3.0), ("1-2", 4.0)]
+    assert rows(folder.read(spark, CONTAINERS["movies"])) == []
+
+
 def test_pull_merges_dated_and_undated_ratings(spark, store, database, tmp_path):
     stored = [(1, movie, 3.0, 50) for movie in (1, 2, 3)]
     load_ratings(store, spark.createDataFrame(stored, RATINGS).coalesce(1))
