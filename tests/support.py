@@ -28,6 +28,8 @@ _STOPPED = "stopped by the test"
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
