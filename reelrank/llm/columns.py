@@ -1,8 +1,8 @@
-"""Column expressions over documents, and the join that applies decisions to them."""
+"""Column expressions over documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -27,13 +27,3 @@ def text_hash() -> Column:
 def row_key() -> Column:
     """Identifies a document up to repeats of its row. As a struct, it matches null ids too."""
     return F.struct("doc_id", text_hash())
-
-
-def with_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
-    """Join documents, each wrapped up as ``row``, to a narrow table with a unique ``key``.
-
-    The wrapping keeps the names of their columns out of the way. The join is hashed because the
-    decisions are a small fraction of each partition, and sorting the texts would spill them.
-    """
-    wrapped = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    return wrapped.join(decisions.hint("shuffle_hash"), "key", how)

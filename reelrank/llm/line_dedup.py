@@ -21,8 +21,9 @@ from xxhash import xxh3_128_digest
 from reelrank.functions.shards import each_shard, shard
 from reelrank.limits import parts_needed
 from reelrank.llm.arrays import as_struct, sliced_udf
-from reelrank.llm.columns import body, with_decisions
+from reelrank.llm.columns import body
 from reelrank.llm.cuckoo import SLOTS_PER_BUCKET, CuckooFilter
+from reelrank.llm.decisions import with_decisions
 from reelrank.sources.scratch import materialize
 
 _TABLES = ("holders", "shared", "filters")

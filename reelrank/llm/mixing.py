@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.shards import shard
 from reelrank.limits import parts_needed
-from reelrank.llm.columns import text_hash, with_decisions, word_count
+from reelrank.llm.columns import text_hash, word_count
+from reelrank.llm.decisions import numbered_copies, take_copies
 from reelrank.operators.ordering import with_position
 from reelrank.sources.scratch import materialize
 
@@ -59,50 +60,56 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (3, 1, 2)) -> DataF
 def plan_mixture(
     docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
 ) -> DataFrame:
-    """How many ``copies`` of each document the mixture takes.
+    """For every row, how many ``copies`` of it the mixture takes.
 
     ``weights`` holds ``source`` and ``weight``. Null is a source like any other, and one without a
     positive weight gives nothing. The sources share the budget by weight; what a source cannot give
-    within ``max_copies`` is shared by the others.
+    within ``max_copies`` is shared by the others. Each misses its target by at most half of one of
+    its documents.
 
-    A row also has ``doc_id``, ``source``, ``text_hash``, ``size`` in words, and its source's
-    ``source_size`` and ``target``. Input rows that agree in id, source and text are one document
-    with so many ``repeats``, each of which is taken ``copies`` times. A source misses its target by
-    at most half of one document. A document without words gets no fractional copy.
+    A row also has ``doc_id``, ``source``, ``size`` in words, and its source's ``source_size`` and
+    ``target``. Rows that agree in id, source and text share their copies as evenly as they can. A
+    document without words has its copies rounded down.
     """
+    rows = numbered_copies(_rounded(docs, weights, settings), "repeats")
+    share = F.expr("(copies + copy) div repeats").alias("copies")
+    return rows.select("doc_id", "source", "size", "source_size", "target", share)
+
+
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
+) -> DataFrame:
+    """The mixture itself: every document, unchanged, as often as ``plan_mixture`` takes it."""
+    rounded = _rounded(docs, weights, settings)
+    decisions = rounded.select(F.struct(*_DOCUMENT).alias("key"), "repeats", "copies")
+    return take_copies(docs, F.struct("doc_id", "source", text_hash()), decisions)
+
+
+def _rounded(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
+    """Each distinct document with its ``repeats`` in the input and its ``copies`` in all."""
     sized = docs.select("doc_id", "source", text_hash(), word_count().alias("size"))
     units = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("repeats")), "sizes")
-    units = units.withColumns({"origin": F.struct("source"), "words": F.expr("size * repeats")})
+    units = units.withColumn("origin", F.struct("source"))
     targets = _targets(units, weights, settings)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("repeats")
     lot = F.xxhash64(F.lit(settings.seed), *_DOCUMENT)
     undecided = units.join(targets, "origin").select(
         lot.alias("lot"),
         *_DOCUMENT,
-        *("size", "repeats", "source_size", "target", "words"),
-        F.floor(rate).alias("copies"),
-        ((rate - F.floor(rate)) * F.col("words")).alias("mass"),
+        *("size", "repeats", "source_size", "target"),
+        F.floor(expected).alias("copies"),
+        ((expected - F.floor(expected)) * F.col("size")).alias("mass"),
         shard(lot, F.col("groups")).alias("group"),
     )
     groups = targets.agg(F.max("groups")).first()[0] or 1
-    rounded = _round_up_the_tree(undecided, groups, settings.fan_in)
-    return rounded.select(*_DOCUMENT, "size", "repeats", "source_size", "target", "copies")
-
-
-def mix_sources(
-    docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
-) -> DataFrame:
-    """The mixture itself: every row, unchanged, as often as ``plan_mixture`` takes it."""
-    taken = plan_mixture(docs, weights, settings).where("copies > 0")
-    decisions = taken.select(F.struct(*_DOCUMENT).alias("key"), "copies")
-    joined = with_decisions(docs, F.struct("doc_id", "source", text_hash()), decisions, "inner")
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return _round_up_the_tree(undecided, groups, settings.fan_in)
 
 
 def _targets(units: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Each source's size, target and number of groups at the foot of the tree."""
     sizes = units.groupBy("origin").agg(
-        F.sum("words").alias("source_size"), F.ceil(F.count("*") / settings.fan_in).alias("groups")
+        F.expr("sum(size * repeats)").alias("source_size"),
+        F.ceil(F.count("*") / settings.fan_in).alias("groups"),
     )
     positive = weights.where("weight > 0").groupBy(F.struct("source").alias("origin"))
     weighted = sizes.join(
@@ -138,7 +145,7 @@ def _round_up_the_tree(undecided: DataFrame, groups: int, fan_in: int) -> DataFr
             break
         undecided = undecided.withColumn("group", (F.col("group") / fan_in).cast("int"))
         groups = parts_needed(groups, fan_in)
-    nearest = undecided.withColumn("copies", F.expr("copies + int(2 * mass > words)"))
+    nearest = undecided.withColumn("copies", F.expr("copies + int(2 * mass > size)"))
     return reduce(DataFrame.unionByName, decided, nearest)
 
 
@@ -171,13 +178,13 @@ def _duel(members: Column, standing: Column, rival: Column, level: int) -> Colum
     """Pour the mass of two members into one of them, with odds that keep both expectations."""
     holder, taken = standing["holder"], standing["taken"]
     total = standing["mass"] + members[rival]["mass"]
-    most = F.least(total, members[holder]["words"])
-    least = F.greatest(total - members[rival]["words"], F.lit(0.0))
+    most = F.least(total, members[holder]["size"])
+    least = F.greatest(total - members[rival]["size"], F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(members[rival]["lot"], F.lit(level)), 11) / 2.0**53
     holder_receives = draw * (most - least) < standing["mass"] - least
 
     def pour(receiver: Column, giver: Column) -> Column:
-        room = members[receiver]["words"]
+        room = members[receiver]["size"]
         filled = F.when(room > 0, F.array_append(taken, receiver)).otherwise(taken)
         overflows = _standing(giver, total - room, filled)
         return F.when(total >= room, overflows).otherwise(_standing(receiver, total, taken))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.arrays import sliced_udf
-from reelrank.llm.columns import body, row_key, with_decisions
+from reelrank.llm.columns import body, row_key
+from reelrank.llm.decisions import take_copies, with_decisions
 from reelrank.llm.near_dedup.buckets import linked_roots, shared_slots
 from reelrank.llm.near_dedup.sketches import SKETCHED, NearSettings, pack_words, sketch_texts
 from reelrank.operators.graphs import with_root
@@ -35,13 +36,8 @@ def drop_near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings(
     members = _members(docs, settings)
     keepers = _classes(members).select(F.col("keeper").alias("key"))
     kept = join_aggregate(members, keepers, "key", "semi").groupBy("key").count()
-    kept = materialize(kept, "keepers")
-    single = with_decisions(docs, row_key(), kept.where("count = 1"), "semi").select("row.*")
-    if kept.where("count > 1").isEmpty():
-        return single
-    repeats = with_decisions(docs, row_key(), kept.where("count > 1"), "semi")
-    chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    return single.union(repeats.groupBy("key").agg(chosen).select("row.*"))
+    decisions = materialize(kept.selectExpr("key", "count AS repeats", "1 AS copies"), "keepers")
+    return take_copies(docs, row_key(), decisions)
 
 
 def _members(docs: DataFrame, settings: NearSettings) -> DataFrame:

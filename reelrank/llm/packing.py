@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.shards import shard
 from reelrank.limits import partitions_for, parts_needed
 from reelrank.llm.columns import WORD, body, row_key, text_hash, word_count
+from reelrank.llm.decisions import numbered_copies
 from reelrank.sources.scratch import materialize
 
 _PIECE = ["doc_id", "text_hash", "source", "cluster", "copy", "start", "size"]
@@ -82,7 +83,7 @@ def pack_documents(
     )
     distinct = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("repeats")), "sizes")
     pieces = (
-        distinct.withColumn("copy", F.expr("explode(sequence(0, repeats - 1))"))
+        numbered_copies(distinct, "repeats")
         .withColumn("last", F.expr("greatest(length - 1, 0)"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(rules.capacity))))
         .withColumn("size", F.least(F.expr("length - start"), F.lit(rules.capacity)))

@@ -65,9 +65,8 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words ``taken`` from every row when the sources weigh 3, 1 and 2 in turn."""
     docs = read_corpus_table(spark, data_dir, "documents")
     planned = plan_mixture(docs, cyclic_weights(docs))
-    rows = planned.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def test_every_source_comes_near_its_target(spark, corpus, folder_with):
     sizes, largest, taken = Counter(), Counter(), Counter()
     for (_, source, size), repeats in Counter(given).items():
         sizes[source] += size * repeats
-        largest[source] = max(largest[source], size * repeats)
+        largest[source] = max(largest[source], size)
     targets = targets_for(sizes)
     for row in result:
         assert row.source_size == sizes[row.source]
@@ -58,3 +58,11 @@ def test_mixture_repeats_whole_rows_and_skips_unweighted_sources(frame_of):
     docs = frame_of([*twice, (2, "c d e f", "en", "other")])
     weights = docs.where("source IS NULL").select("source", F.lit(1).alias("weight"))
     assert rows(mix_sources(docs, weights)) == rows(frame_of(twice * 2))
+
+
+def test_flood_of_one_row_still_meets_the_target(frame_of):
+    docs = frame_of([(7, "a b c")] * 9000)
+    weights, settings = cyclic_weights(docs), MixSettings(budget=1.25)
+    planned = plan_mixture(docs, weights, settings)
+    assert rows(planned.groupBy("copies").count()) == [(1, 6750), (2, 2250)]
+    assert mix_sources(docs, weights, settings).count() == 11_250
