@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote
@@ -50,6 +52,9 @@ _RENDERED = """part bigint, speaker string, n_turns int, text string,
     loss_mask array<boolean>"""
 _TOKENS_PER_BATCH = 1 << 19
 
+# Merging takes quadratic time within an unbroken run, so longer ones are tokenized in pieces.
+_LONG_RUN = re.compile(r"\S{1000}|\s{1000}")
+
 
 class _Segment(NamedTuple):
     text: str
@@ -130,10 +135,16 @@ def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     )
 
 
+def _tokens(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    cuts = [0, *(run.end() for run in _LONG_RUN.finditer(text)), len(text)]
+    pieces = (encoding.encode_ordinary(text[start:end]) for start, end in pairwise(cuts))
+    return [token for piece in pieces for token in piece]
+
+
 def _perspectives(turns: Sequence[Mapping], encoding: tiktoken.Encoding) -> Iterator[dict]:
     def segment(text: str, before: str = "", after: str = "") -> _Segment:
         start, end = ([encoding.encode_single_token(m)] if m else [] for m in (before, after))
-        tokens = np.array(start + encoding.encode_ordinary(text) + end, np.int32)
+        tokens = np.array(start + _tokens(text, encoding) + end, np.int32)
         return _Segment(before + text + after, tokens)
 
     speakers = [turn["speaker"] for turn in turns]

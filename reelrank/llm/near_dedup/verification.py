@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,6 +14,8 @@ from reelrank.llm.near_dedup.sketches import NearSettings, labelled_kmers
 SLACK = 1e-9
 
 _COMPARED_AT_ONCE = 1 << 20
+# A band that could grow wider than this is worth trying a linear upper bound for first.
+_WIDE_BAND = 10_000
 
 
 def are_near(one: np.ndarray, other: np.ndarray, settings: NearSettings) -> bool:
@@ -79,9 +82,22 @@ def _overlaps(
 
 def _aligns(one: np.ndarray, other: np.ndarray, settings: NearSettings) -> bool:
     limit = int((1 - settings.similarity) * max(len(one), len(other)) + SLACK)
+    if limit > _WIDE_BAND and _edits_at_most(one, other, settings.k) <= limit:
+        return True
     return edit_distance(one, other, limit) is not None
 
 
+def _edits_at_most(one: np.ndarray, other: np.ndarray, k: int) -> int:
+    """The cost of keeping one word for each shared k-mer in their longest common order."""
+    kmers = [labelled_kmers(words, k) for words in (one, other)]
+    _, here, there = np.intersect1d(*kmers, assume_unique=True, return_indices=True)
+    chain_ends: list[int] = []
+    for place in there[np.argsort(here)].tolist():
+        length = bisect_left(chain_ends, place)
+        chain_ends[length : length + 1] = [place]
+    return len(one) + len(other) - 2 * len(chain_ends)
+
+
 def _slid(one: np.ndarray, other: np.ndarray, rows: np.ndarray, band: np.ndarray) -> np.ndarray:
     """Move each diagonal's row on while the sequences agree, in strides that grow."""
     moving, stride = np.flatnonzero(one[rows] == other[rows + band]), 16

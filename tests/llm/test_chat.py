@@ -64,7 +64,7 @@ def test_every_participant_becomes_the_assistant_once(rendered):
 
 
 def test_odd_turns(rendered):
-    long = f"{prose(0, 150_000)} {'x' * 20_000}{' ' * 20_000}."
+    long = f"{prose(0, 150_000)} {'x' * 1_000_000}{' ' * 1_100_000}."
     turns = [(None, None, None, None), (1, 0, "system", "alone"), (2, 0, "a", long)]
     turns += [(3, 1, "a", "second"), (3, 1, "a", "second"), (3, 1, "a", ""), (3, None, "a", "z")]
     assert {key: trained(example) for key, example in rendered(turns).items()} == {

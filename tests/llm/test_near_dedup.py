@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from reelrank.llm import plans
 from reelrank.llm.near_dedup import NearSettings, drop_near_duplicates, near_duplicate_classes
 from reelrank.llm.near_dedup.sketches import sketch_texts
-from reelrank.llm.near_dedup.verification import edit_distance
+from reelrank.llm.near_dedup.verification import are_near, edit_distance
 from tests.llm.corpus import edited, prose, words_of
 from tests.support import rows
 
@@ -91,3 +91,4 @@ def test_banded_alignment_equals_the_full_matrix(one, other, limit):
 def test_long_texts_align():
     words = np.arange(500_000, dtype=np.uint32)
     assert edit_distance(words, np.delete(words, np.s_[::1000]), 100_000) == 500
+    assert are_near(words, np.delete(words, np.s_[::1000])[:430_000], NearSettings())
