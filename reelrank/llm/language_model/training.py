@@ -7,11 +7,11 @@ averages their changes. Rounds grow geometrically, so their number is logarithmi
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.shards import shard
@@ -76,6 +76,29 @@ class LanguageModel:
     counts: DataFrame
     vocabulary: Vocabulary
     network: Network
+    settings: ModelSettings
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, settings: ModelSettings) -> LanguageModel:
+        """The model before its network has learned anything beyond the counts."""
+        words = Vocabulary.of(counts, settings.shortlist, settings.groups, settings.common_words)
+        network = Network.untrained(words.masses, settings.classes, settings.width, settings.seed)
+        return cls(counts, words, network, settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that ``save`` wrote."""
+        saved = spark.read.parquet(f"{folder}/network").first().asDict()
+        weights = np.frombuffer(saved.pop("weights"), np.float32)
+        model = cls.of_counts(spark.read.parquet(f"{folder}/counts"), ModelSettings(**saved))
+        return replace(model, network=model.network.with_weights(weights))
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. Otherwise it lasts as long as the application."""
+        self.counts.write.parquet(f"{folder}/counts")
+        row = {**asdict(self.settings), "weights": self.network.weights.tobytes()}
+        saved = self.counts.sparkSession.createDataFrame(pa.Table.from_pylist([row]))
+        saved.write.parquet(f"{folder}/network")
 
 
 def train_language_model(
@@ -85,13 +108,11 @@ def train_language_model(
 
     Without documents, all symbols are equally likely.
     """
-    counts = materialize(count_tokens(docs), "token-counts")
-    vocabulary = Vocabulary.of(counts, settings.shortlist, settings.groups, settings.common_words)
-    network = Network.untrained(vocabulary.masses, settings.classes, settings.width, settings.seed)
+    model = LanguageModel.of_counts(materialize(count_tokens(docs), "token-counts"), settings)
     with scratch_scope(docs.sparkSession):
-        for texts, shards in _rounds(docs, vocabulary, settings):
-            network = _mixed(network, texts, shards, settings)
-    return LanguageModel(counts, vocabulary, network)
+        for texts, shards in _rounds(docs, model.vocabulary, settings):
+            model = replace(model, network=_mixed(model.network, texts, shards, settings))
+    return model
 
 
 def _rounds(

@@ -8,7 +8,12 @@ import pyarrow as pa
 import pytest
 
 from reelrank.llm import plans
-from reelrank.llm.language_model import ModelSettings, score_documents, train_language_model
+from reelrank.llm.language_model import (
+    LanguageModel,
+    ModelSettings,
+    score_documents,
+    train_language_model,
+)
 from reelrank.llm.language_model.network import END, Network
 from tests.llm.corpus import by_sql, prose, words_of
 from tests.support import assert_same_rows, rows
@@ -60,7 +65,7 @@ def test_held_out_documents_beat_the_counts_alone(spark, medium_dir):
     assert (score - base) / tokens > 0.2
 
 
-def test_scores_equal_the_textbook_model_in_any_layout(frame_of):
+def test_scores_equal_the_textbook_model_in_any_layout(spark, frame_of, tmp_path):
     training = frame_of([(number, prose(number, 60)) for number in range(40)])
     model = train_language_model(training, TINY)
     counts, vocabulary = dict(rows(model.counts)), model.vocabulary
@@ -69,7 +74,9 @@ def test_scores_equal_the_textbook_model_in_any_layout(frame_of):
     masses[TINY.shortlist :] += 0.5
 
     texts = [prose("long", 9000), prose(3, 60), "never seen", None]
-    scored = score_documents(frame_of(list(enumerate(texts))), model).select("doc_id", "score")
+    model.save(str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    scored = score_documents(frame_of(list(enumerate(texts))), loaded).select("doc_id", "score")
     for text, (_, score) in zip(texts, rows(scored), strict=True):
         tokens = [*words_of(text), ""]
         symbols = vocabulary.look_up(pa.array(tokens))[0]
