@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelrank.functions.posters import DEFAULT_SITE, FilmSite
@@ -50,9 +50,13 @@ def load_ratings(store: Store, raw: DataFrame, replace: bool = False, run_id: st
     more than once. Columns beyond the four rating fields are stored too.
     """
     write = store.ratings.replace if replace else store.ratings.upsert
-    write(keyed_ratings(raw), step_of(run_id, "replace-ratings" if replace else "load-ratings"))
-    # Not a filter: pushed down, it would skip row groups whose statistics do not show their NaNs.
-    invalid = raw.agg(F.count_if(~is_valid_rating())).first()[0]
+    tag = step_of(run_id or new_run_id(), "replace-ratings" if replace else "load-ratings")
+    is_resumed, observation = store.ratings.has(tag), Observation()
+    count = F.count_if(~is_valid_rating()).alias("invalid")
+    write(keyed_ratings(raw.observe(observation, count)), tag)
+    # The write counts as it goes, unless it is skipped or Spark prunes it for lack of rows.
+    was_observed = not is_resumed and not store.ratings.written_by(tag).isEmpty()
+    invalid = (observation.get if was_observed else raw.agg(count).first())["invalid"]
     logger.info("Kept %d invalid rows out of the ratings table", invalid)
     return invalid
 

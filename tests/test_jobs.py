@@ -53,6 +53,12 @@ def test_nan_is_invalid_even_where_the_file_statistics_hide_it(spark, store, tmp
     assert rows(store.ratings.read().select("id")) == [("1-1",)]
 
 
+def test_invalid_rows_are_counted_when_nothing_is_written(spark, store):
+    raw = spark.createDataFrame([(1, 1, 9.0, 5), (1, 2, 3.0, 5)], RATINGS).coalesce(1)
+    assert load.load_ratings(store, raw.where("movie_id = 1")) == 1
+    assert [load.load_ratings(store, raw, run_id="twice") for _ in range(2)] == [1, 1]
+
+
 def test_ratings_may_bring_an_added_column(spark, store):
     load.load_ratings(store, spark.createDataFrame([(1, 1, 3.0, 5), (1, 2, 3.0, 5)], RATINGS))
     update = spark.createDataFrame([(1, 2, 4.0, 6, "phone")], f"{RATINGS}, device string")
