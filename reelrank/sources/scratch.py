@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -43,10 +43,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once, into scratch space, and return a scan of the written rows."""
-    spark = frame.sparkSession
+    return materialize_result(frame.sparkSession, lambda: frame, label)
+
+
+def materialize_result(spark: SparkSession, work: Callable[[], DataFrame], label: str) -> DataFrame:
+    """The same for the result of some work, whose own scratch tables are then given back."""
     folder = scratch_folder(spark, label)
-    with _releasing_shuffles(spark):
-        frame.write.mode("append").parquet(folder)
+    with scratch_scope(spark):
+        frame = work()
+        with _releasing_shuffles(spark):
+            frame.write.mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
