@@ -9,6 +9,7 @@ last return the columns that they were given.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from reelrank.llm.packing import pack_documents
 from reelrank.llm.plans import read_corpus_table
 from reelrank.llm.quality import keep_quality
 from reelrank.session import build_session
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
