@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.shards import shard
 from reelrank.llm.arrays import as_hash_lists, sliced_udf
-from reelrank.llm.near_dedup.sketches import NearSettings, labelled_kmers, unpack_words
+from reelrank.llm.near_dedup.sketches import NearSettings, distinct_kmers, unpack_words
 from reelrank.llm.near_dedup.verification import SLACK, are_near, spanning_links
 from reelrank.operators.graphs import connected_roots, with_root
 from reelrank.operators.joins import join_aggregate
@@ -118,7 +118,7 @@ def _split_by_rare_kmers(slots: DataFrame, words: DataFrame, settings: NearSetti
     """
 
     def kmers_of(packed: pa.Array) -> pa.Array:
-        return as_hash_lists([labelled_kmers(unpack_words(own), settings.k) for own in packed])
+        return as_hash_lists([distinct_kmers(unpack_words(own), settings.k) for own in packed])
 
     members = words.join(slots.select("node").distinct(), "node", "semi")
     kmer = F.explode_outer(sliced_udf(kmers_of, "array<bigint>")(F.col("words")))

@@ -43,12 +43,12 @@ class NearSettings:
     Attributes:
         similarity: Least edit similarity: one minus the words to insert, delete or replace, over
             the words of the longer text.
-        overlap: Least Jaccard similarity of the labelled k-mers, above 0.
+        overlap: Least Jaccard similarity of the sets of k-mers, above 0.
         k: Words in a k-mer. A shorter text is one k-mer.
         picks: K-mers in a sketch.
-        sketches: Sketches per text. A pair whose shared k-mers are in the same order is missed with
-            a probability near ``(1 - overlap ** picks) ** sketches``: by default 1 in 10,000 on
-            the threshold and 1 in 2 billion at 0.9.
+        sketches: Sketches per text. A pair that has the share ``j`` of its labelled k-mers in
+            common, in the same order, is missed with a probability near
+            ``(1 - j ** picks) ** sketches``: by default 1 in 10,000 at 0.8, 1 in 10^9 at 0.9.
         block_words: Words on each side of a tile of a bucket. It affects the plan alone.
     """
 
@@ -100,13 +100,24 @@ def unpack_words(packed: pa.Scalar) -> np.ndarray:
 
 
 def labelled_kmers(words: np.ndarray, k: int) -> np.ndarray:
-    """The hashes of the k-mers in text order; they all differ."""
+    """The hashes of the k-mers with their labels, in text order; they all differ."""
+    kmers = _kmers(words, k)
+    earlier, _ = occurrences(kmers)
+    return mix(kmers + earlier.view(np.uint64))
+
+
+def distinct_kmers(words: np.ndarray, k: int) -> np.ndarray:
+    """The set of the k-mers' hashes, without labels."""
+    ascending = np.sort(_kmers(words, k))
+    return ascending[np.append(True, ascending[1:] != ascending[:-1])]
+
+
+def _kmers(words: np.ndarray, k: int) -> np.ndarray:
     count = max(len(words) - k + 1, 1)
     kmers = np.zeros(count, np.uint64)
     for step in range(min(k, len(words))):
         kmers = (kmers + words[step : step + count]) * GOLDEN
-    earlier, _ = occurrences(kmers)
-    return mix(kmers + earlier.view(np.uint64))
+    return kmers
 
 
 def _sketches(kmers: np.ndarray, orders: np.ndarray, picks: int) -> np.ndarray:

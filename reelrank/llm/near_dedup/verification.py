@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from reelrank.llm.arrays import offsets_of
-from reelrank.llm.near_dedup.sketches import NearSettings, labelled_kmers
+from reelrank.llm.near_dedup.sketches import NearSettings, distinct_kmers, labelled_kmers
 
 # Lets a pair that is exactly on a threshold pass, although 0.8 has no exact binary form.
 SLACK = 1e-9
@@ -20,7 +20,7 @@ _WIDE_BAND = 10_000
 
 def are_near(one: np.ndarray, other: np.ndarray, settings: NearSettings) -> bool:
     """Whether two word sequences reach both thresholds."""
-    kmers = [labelled_kmers(words, settings.k) for words in (one, other)]
+    kmers = [distinct_kmers(words, settings.k) for words in (one, other)]
     differing = len(np.setxor1d(*kmers, assume_unique=True))
     overlaps = _overlaps(differing, sum(map(len, kmers)), settings)
     return overlaps and _aligns(one, other, settings)
@@ -34,7 +34,7 @@ def spanning_links(
     Each of the first ``askers`` texts is held against the later ones from ``start`` on. Texts that
     are connected already are not aligned, so there are fewer pairs than texts.
     """
-    kmers = [labelled_kmers(words, settings.k) for words in texts]
+    kmers = [distinct_kmers(words, settings.k) for words in texts]
     sizes, roots = np.array([len(own) for own in kmers]), roots.copy()
     for one, differing in zip(range(askers), _differences(kmers)):
         is_open = _overlaps(differing, sizes + sizes[one], settings) & (roots != roots[one])

@@ -30,13 +30,12 @@ def full_distance(one, other):
 
 def classes_of_all_pairs(docs):
     texts = [[w.lower().strip(string.punctuation) or w for w in words_of(t)] for _, t in docs]
-    kmers = [Counter(tuple(t[at : at + 5]) for at in range(max(len(t) - 4, 1))) for t in texts]
+    kmers = [{tuple(t[at : at + 5]) for at in range(max(len(t) - 4, 1))} for t in texts]
     labels = np.arange(len(docs))
     for a, b in combinations(range(len(docs)), 2):
         shorter, longer = sorted([len(texts[a]), len(texts[b])])
         if labels[a] != labels[b] and 5 * shorter >= 4 * longer:
-            shared = (kmers[a] & kmers[b]).total()
-            overlaps = 9 * shared >= 4 * (kmers[a].total() + kmers[b].total())
+            overlaps = 9 * len(kmers[a] & kmers[b]) >= 4 * (len(kmers[a]) + len(kmers[b]))
             if overlaps and 5 * full_distance(texts[a], texts[b]) <= longer:
                 labels[labels == labels[a]] = labels[b]
     members = [[docs[at][0] for at in np.flatnonzero(labels == label)] for label in labels]
