@@ -27,6 +27,7 @@ from reelrank.functions.shards import shard
 from reelrank.limits import partitions_for, parts_needed
 from reelrank.llm.columns import WORD, body, row_key, text_hash, word_count
 from reelrank.llm.decisions import numbered_copies
+from reelrank.operators.joins import join_aggregate
 from reelrank.sources.scratch import materialize
 
 _PIECE = ["doc_id", "text_hash", "source", "cluster", "copy", "start", "size"]
@@ -109,13 +110,21 @@ def packed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
 
     The lists are in the order of the bin. A word keeps the white space that follows it.
     """
+
+    def cut(piece: Column) -> Column:
+        own = F.slice("words", (piece["start"] + 1).cast("int"), piece["size"].cast("int"))
+        return piece.withField("text", F.array_join(own, ""))
+
     texts = docs.select(row_key().alias("key"), body().alias("text")).dropDuplicates(["key"])
-    placed = pieces.where("size > 0").withColumn("key", F.struct("doc_id", "text_hash"))
-    words = F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0)
-    text = F.array_join(F.slice(words, F.expr("int(start + 1)"), F.expr("int(size)")), "")
-    content = F.sort_array(F.collect_list(F.struct("offset", "doc_id", text.alias("text"))))
+    by_copy = pieces.where("size > 0").groupBy(F.struct("doc_id", "text_hash").alias("key"), "copy")
+    wanted = by_copy.agg(F.collect_list(F.struct("start", "size", *_PLACE)).alias("pieces"))
+    # Through a generator, a text is split once rather than once for each of its pieces.
+    words = F.explode(F.array(F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0)))
+    content = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
     return (
-        placed.join(texts, "key")
+        join_aggregate(wanted, texts, "key")
+        .withColumn("words", words)
+        .select("key.doc_id", F.inline(F.transform("pieces", cut)))
         .groupBy("bin_id")
         .agg(F.sum("size").alias("size"), content.alias("content"))
         .selectExpr("bin_id", "size", "content.doc_id AS doc_ids", "content.text AS texts")
