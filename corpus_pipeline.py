@@ -9,6 +9,7 @@ last return the columns that they were given.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.line_dedup import drop_shared_lines
 from reelrank.llm.mixing import cyclic_weights, mix_sources
 from reelrank.llm.near_dedup import drop_near_duplicates
-from reelrank.llm.packing import pack_documents
+from reelrank.llm.packing import pack_documents, packed_texts
 from reelrank.llm.plans import read_corpus_table
 from reelrank.llm.quality import keep_quality
 from reelrank.session import build_session
@@ -62,24 +63,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a folder.
+    """Apply the stages to the ``documents`` of a folder, and return where each piece goes."""
+    return stage_results(spark, sf_dir)[-1]
+
+
+def stage_results(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    """What each stage returns.
 
     Each result is written as Parquet to the shared checkpoint folder and read back, so a lost
     executor never costs more than tasks of the running stage.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+        results.append(docs)
+    return results
 
 
-def main() -> None:
-    """Run the pipeline and write its result to a new folder."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write the texts of its sequences to a new folder."""
     parser = argparse.ArgumentParser(description="From documents to packed training sequences.")
     parser.add_argument("input", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the placed pieces")
-    arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.input).write.parquet(arguments.output)
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    *_, mixture, pieces = stage_results(build_session("corpus-pipeline"), arguments.input)
+    packed_texts(mixture, pieces).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
