@@ -41,7 +41,9 @@ def numbered_copies(rows: DataFrame, count: str) -> DataFrame:
     """
     last, is_hot = F.col(count) - 1, F.col(count) > _COPIES_AT_ONCE
     firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE)))
-    spread = rows.where(is_hot).withColumn("copy", firsts).repartition("copy", count)
+    # Without a number of partitions, Spark would put the few small rows back into one.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spread = rows.where(is_hot).withColumn("copy", firsts).repartition(cores, "copy", count)
     batches = rows.where(~is_hot).withColumn("copy", F.lit(0)).union(spread)
     numbers = F.sequence("copy", F.least(F.col("copy") + _COPIES_AT_ONCE - 1, last))
     return batches.withColumn("copy", F.explode(numbers))

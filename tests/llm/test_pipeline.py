@@ -31,3 +31,11 @@ def test_each_stage_takes_effect(spark, folder_with):
 
 def test_no_documents_give_no_pieces(spark, folder_with):
     assert corpus_pipeline.run(spark, folder_with(documents=documents([]))).isEmpty()
+
+
+def test_command_writes_the_sequences(spark, folder_with, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _name: spark)
+    texts, output = [prose(number, 100) for number in range(4)], str(tmp_path / "sequences")
+    corpus_pipeline.main([folder_with(documents=documents(list(enumerate(texts)))), output])
+    packed = [text for row in spark.read.parquet(output).collect() for text in row.texts]
+    assert (len(packed), set(packed)) == (6, set(texts))
