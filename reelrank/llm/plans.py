@@ -15,7 +15,6 @@ from reelrank.llm.mixing import cyclic_weights, plan_mixture
 from reelrank.llm.near_dedup import near_duplicate_classes
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.quality import assess_quality
-from reelrank.llm.url_examples import starter_examples
 from reelrank.llm.url_filter import ALLOW, BLOCK, judge_urls, train_url_model
 
 # The editorial decisions that overrule the URL model.
@@ -55,10 +54,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict by ``URL_RULES``, or else by a model of the starter examples."""
+def url_filter(spark: SparkSession, data_dir: str, examples: DataFrame) -> DataFrame:
+    """Every page's verdict by ``URL_RULES``, or else by a model of labelled ``examples``."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    return judge_urls(pages, train_url_model(starter_examples(spark)), URL_RULES)
+    return judge_urls(pages, train_url_model(examples), URL_RULES)
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.llm import plans
-from reelrank.llm.url_examples import starter_examples
 from reelrank.llm.url_filter import judge_urls, train_url_model
 from tests.llm.corpus import by_sql
 from tests.support import assert_same_rows, rows
@@ -25,20 +24,26 @@ def pages(urls):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return train_url_model(starter_examples(spark))
+def examples(frame_of):
+    unwanted = "casino jackpot pills poker viagra".split()
+    ordinary = "history library museum software tutorial".split()
+    shapes = ("https://{}.test/", "http://www.{}s.test/index", "https://site.test/my{}")
+    urls = {shape.format(word): word in unwanted for word in unwanted + ordinary for shape in shapes}
+    urls |= {None: True, "http://unlabelled.test/": None}
+    return frame_of(pa.table({"url": list(urls), "blocked": list(urls.values())}))
 
 
-def test_rules_equal_their_sql(spark, small_dir, folder_with):
+def test_rules_equal_their_sql(spark, small_dir, folder_with, examples):
     sample = pq.read_table(f"{small_dir}/pages.parquet")["url"].to_pylist()
     nameless = pages(["http://a.org/"]).set_column(0, "page_id", pa.nulls(1, "int64"))
     table = pa.concat_tables([pages(ODD_URLS + sample), pages(ODD_URLS[:8]), nameless])
-    result = plans.url_filter(spark, folder_with(pages=table))
+    result = plans.url_filter(spark, folder_with(pages=table), examples)
     ruled = result.withColumn("verdict", F.when(F.col("rule").isNotNull(), F.col("verdict")))
     assert_same_rows(ruled.drop("score"), by_sql("url_rules", pages=table))
 
 
-def test_model_decides_where_no_rule_fits(model, frame_of):
+def test_model_decides_where_no_rule_fits(examples, frame_of):
+    model = train_url_model(examples)
     verdicts = {
         "https://luckycasinos.test/play": "block",
         "http://shop.test/buy-viagra-pills": "block",
@@ -66,6 +71,6 @@ def test_training_reaches_the_optimum(frame_of):
     assert (errors * margins).mean() == pytest.approx(penalty * sum(fitted.weights**2), abs=1e-3)
 
 
-def test_without_examples_everything_is_allowed(spark, frame_of):
-    untrained = train_url_model(starter_examples(spark).limit(0))
+def test_without_examples_everything_is_allowed(examples, frame_of):
+    untrained = train_url_model(examples.limit(0))
     assert rows(judge_urls(frame_of(pages([None])), untrained)) == [(0, "", "", None, "allow", 0.5)]
