@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 MIN_RATING = 0.5
 MAX_RATING = 5.0
 
+# A user likes the movies that they rate at least this highly.
+LIKED_FROM = 4.0
+
 PAIR = ["user_id", "movie_id"]
 RATING_FIELDS = [*PAIR, "rating", "rated_at"]
 

@@ -50,12 +50,7 @@ def similar_by_ratings(
     # A movie with too few raters can have no neighbour, which rules out most of a long tail.
     eligible = ratings.groupBy("movie_id").count().where(F.col("count") >= min_common)
     neighbours = (
-        _tiled_baskets(ratings, materialize(eligible, "movies"))
-        .groupBy("low", "high", "share")
-        .applyInArrow(lambda tile: _sums_in_tile(tile, min_common), _PAIR_SUMS)
-        .groupBy("movie_id", "neighbour_id")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
-        .where(F.col("n") >= min_common)
+        pair_sums(ratings, materialize(eligible, "movies"), min_common)
         .selectExpr(
             "stack(2, movie_id, neighbour_id, neighbour_id, movie_id) AS (movie_id, neighbour_id)",
             "bigint(n) AS common_users",
@@ -68,11 +63,24 @@ def similar_by_ratings(
     )
 
 
-def _tiled_baskets(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each basket once per tile (``low``, ``high``, ``share``) in which it can meet another.
+def pair_sums(ratings: DataFrame, movies: DataFrame, min_common: int = 1) -> DataFrame:
+    """One row per unordered pair of ``movie_id`` and ``neighbour_id`` with enough common raters.
 
+    ``n`` counts those, and the other columns sum their ratings ``x`` and ``y`` and the products.
     ``movies`` are those that take part, with the ``count`` of their ratings.
     """
+    return (
+        _tiled_baskets(ratings, movies)
+        .groupBy("low", "high", "share")
+        .applyInArrow(lambda tile: _sums_in_tile(tile, min_common), _PAIR_SUMS)
+        .groupBy("movie_id", "neighbour_id")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .where(F.col("n") >= min_common)
+    )
+
+
+def _tiled_baskets(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each basket once per tile (``low``, ``high``, ``share``) in which it can meet another."""
     spark = ratings.sparkSession
     limits = Limits.of(spark)
     groups = max(_MIN_GROUPS, parts_needed(movies.count(), limits.tile_movies))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.jobs.predictions import update_recommendations
 from reelrank.operators import neighbours, recommendations, scoring
 from reelrank.operators.co_ratings import similar_by_ratings
+from reelrank.operators.liked_together import recommend_by_likes
 from reelrank.operators.ordering import LIST_LENGTH
 from reelrank.operators.ratings import valid_ratings
 from reelrank.plans.inputs import (
@@ -37,6 +38,11 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.recommendations.read()
 
 
+def because_you_liked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated movies per user from what people like together, and the like behind each."""
+    return recommend_by_likes(written_ratings(spark, data_dir))
+
+
 def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For raters whom the model does not know, the ten most rated movies they have not rated."""
     return recommendations.popular_for_new_users(
