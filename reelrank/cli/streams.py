@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.posters import FilmSite
 from reelrank.sources.inputs import read_delivery, stream_table
-from reelrank.sources.models import load_model
+from reelrank.sources.models import load_extended_model
 from reelrank.store import Store
 from reelrank.streaming import deliveries, ratings, requests
 
@@ -36,7 +36,7 @@ def start_named_stream(
     """Start one of ``STREAMS`` on the tables in a folder. Scores come from the store's model."""
     arriving = partial(stream_table, store.spark, folder, files_per_batch=files_per_batch)
     feed, triggers = partial(arriving, "rating_feed"), partial(arriving, "refresh_requests")
-    model = partial(load_model, store.spark, store.model_folder)
+    model = partial(load_extended_model, store.spark, store.model_folder)
     match name:
         case "ratings":
             return [ratings.upsert_ratings(feed(), store, interval)]

@@ -5,13 +5,23 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR
 from reelrank.model import DEFAULT_SEED, FactorModel, ModelParams, Trial, vector_length
 from reelrank.operators.als.blocks import RatingBlocks
 from reelrank.operators.als.fit import Fit
+from reelrank.operators.evaluation import compare_models, new_pairs
 from reelrank.operators.fitting import fit_model, next_model
-from reelrank.sources.models import load_model, save_model
+from reelrank.operators.genre_vectors import estimate_vectors, movie_genres
+from reelrank.operators.ratings import current_ratings
+from reelrank.sources.models import (
+    estimated_vectors,
+    load_model,
+    load_model_params,
+    model_paths,
+    save_model,
+)
 from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.versions import step_of
 from reelrank.store import Store, new_run_id
@@ -45,3 +55,49 @@ def refit_and_save(
             fit = fit.with_movies(progress.written_by(tag))
         save_model(next_model(fit), params, store.model_folder)
     return load_model(store.spark, store.model_folder)
+
+
+def promote_model(
+    store: Store,
+    current: DataFrame,
+    feed: DataFrame,
+    params: ModelParams,
+    seed: int = DEFAULT_SEED,
+    run_id: str = "",
+) -> DataFrame:
+    """Fit a candidate, and make it the store's model if it predicts the feed's new pairs better.
+
+    Candidate and comparison are kept either way, and so is a replaced model. A restart under the
+    same ``run_id`` neither fits nor decides again. Returns the comparison with the numbers of
+    ``live_users`` and ``live_movies`` that scoring jobs now load.
+    """
+    spark, candidates, comparisons = store.spark, store.candidate_folder, store.model_comparisons
+    run_id = run_id or new_run_id()
+    tag = step_of(run_id, "promote")
+    saved = load_model(spark, store.model_folder)
+    if not model_paths(spark, candidates, tag):
+        with scratch_scope(spark):
+            save_model(fit_model(current, params, seed), params, candidates, tag)
+    candidate = load_model(spark, candidates, tag)
+    compared = compare_models(new_pairs(current_ratings(feed), current), saved, candidate)
+    comparisons.upsert(compared.withColumn("run_id", F.lit(run_id)), tag)
+    comparison = comparisons.written_by(tag).drop("run_id")
+    if comparison.first().promoted:
+        save_model(candidate, load_model_params(spark, candidates, tag), store.model_folder, tag)
+    live = load_model(spark, store.model_folder)
+    sizes = {"live_users": live.users.count(), "live_movies": live.movies.count()}
+    return comparison.withColumns({name: F.lit(size).cast("long") for name, size in sizes.items()})
+
+
+def estimate_missing_vectors(store: Store, *deliveries: DataFrame) -> DataFrame:
+    """Estimate vectors from genres for the stored or delivered movies that the model lacks.
+
+    They are saved beside the model, for ``load_extended_model``. Its own vectors stay as they are.
+    """
+    spark, folder = store.spark, store.model_folder
+    known, params = load_model(spark, folder).movies, load_model_params(spark, folder)
+    estimates = estimated_vectors(spark, folder)
+    with scratch_scope(spark):
+        genres = movie_genres(store.movies.read(), *deliveries)
+        estimates.replace(estimate_vectors(genres, known, params.reg_param))
+    return estimates.read()

@@ -8,7 +8,7 @@ from reelrank.jobs.predictions import import_predictions
 from reelrank.model import FactorModel, ModelParams
 from reelrank.operators.ratings import current_ratings, keyed_ratings
 from reelrank.sources.inputs import read_delivery, read_table, read_tables
-from reelrank.sources.models import params_from
+from reelrank.sources.models import params_from, save_model
 from reelrank.sources.scratch import materialize, scratch_folder
 from reelrank.store import Store
 
@@ -45,6 +45,7 @@ def store_with(
     movies: bool = False,
     ratings: bool = False,
     predictions: bool = False,
+    model: bool = False,
 ) -> Store:
     """A new store that starts with the chosen tables as the input folder has them."""
     store = empty_store(spark)
@@ -54,4 +55,6 @@ def store_with(
         store.ratings.replace(keyed_ratings(read_table(spark, data_dir, "ratings")))
     if predictions:
         import_predictions(store, read_table(spark, data_dir, "stored_predictions"))
+    if model:
+        save_model(saved_model(spark, data_dir), saved_params(spark, data_dir), store.model_folder)
     return store

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.model import FactorModel, ModelParams
 from reelrank.sources.filesystem import exists, write_text
+from reelrank.sources.schemas import ESTIMATED_VECTORS
+from reelrank.sources.table import Table
 from reelrank.sources.versions import FULL, finished_versions, latest_number, new_version_path
 
 # The columns of the parameter file.
@@ -39,29 +41,66 @@ def write_params_file(spark: SparkSession, path: str, params: ModelParams) -> No
     write_text(spark, path, f"{PARAMS_HEADER}\n{','.join(map(str, astuple(params)))}\n")
 
 
-def save_model(model: FactorModel, params: ModelParams, folder: str) -> None:
-    """Save both sets of vectors with their parameters; the three become visible together."""
+def save_model(model: FactorModel, params: ModelParams, folder: str, tag: str = "") -> None:
+    """Save both sets of vectors with their parameters; the three become visible together.
+
+    Earlier models stay in the folder. A save with a ``tag`` happens at most once.
+    """
     spark = model.users.sparkSession
-    path = new_version_path(folder, latest_number(finished_versions(spark, folder)) + 1, FULL)
+    if tag and model_paths(spark, folder, tag):
+        return
+    path = new_version_path(folder, latest_number(finished_versions(spark, folder)) + 1, FULL, tag)
     model.users.write.parquet(f"{path}/users")
     model.movies.write.parquet(f"{path}/movies")
     write_params_file(spark, f"{path}/params.csv", params)
     write_text(spark, f"{path}/_SUCCESS", "")
 
 
-def load_model(spark: SparkSession, folder: str) -> FactorModel:
-    """The model last saved in a folder."""
-    path = _latest_model(spark, folder)
-    return FactorModel(spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/movies"))
+def model_paths(spark: SparkSession, folder: str, tag: str = "") -> list[str]:
+    """Where the complete models of a folder lie, oldest first: all, or those saved with a tag."""
+    return [saved.path for saved in finished_versions(spark, folder) if tag in ("", saved.tag)]
+
+
+def load_model(spark: SparkSession, folder: str, tag: str = "") -> FactorModel:
+    """The model last saved in a folder, or the one saved with a tag."""
+    return _model_at(spark, _latest_model(spark, folder, tag))
+
+
+def load_model_params(spark: SparkSession, folder: str, tag: str = "") -> ModelParams:
+    """The parameters of that model."""
+    return _params_at(spark, _latest_model(spark, folder, tag))
+
 
+def restore_previous_model(spark: SparkSession, folder: str) -> None:
+    """Put the model that the last save replaced back into service, as a new save."""
+    paths = model_paths(spark, folder)
+    if len(paths) < 2:
+        raise FileNotFoundError(f"{folder} holds no earlier model")
+    save_model(_model_at(spark, paths[-2]), _params_at(spark, paths[-2]), folder)
 
-def load_model_params(spark: SparkSession, folder: str) -> ModelParams:
-    """The parameters of the model last saved in a folder."""
-    return read_params_file(spark, f"{_latest_model(spark, folder)}/params.csv")
 
+def estimated_vectors(spark: SparkSession, folder: str) -> Table:
+    """Vectors for movies that the last model lacks. They suit no other, so they lie beside it."""
+    return Table(spark, f"{_latest_model(spark, folder)}/estimates", ESTIMATED_VECTORS)
 
-def _latest_model(spark: SparkSession, folder: str) -> str:
-    versions = finished_versions(spark, folder)
-    if not versions:
+
+def load_extended_model(spark: SparkSession, folder: str) -> FactorModel:
+    """The model last saved in a folder, with its ``estimated_vectors`` among the movies."""
+    model, estimates = load_model(spark, folder), estimated_vectors(spark, folder).read()
+    own, added = (movies.select("movie_id", "features") for movies in (model.movies, estimates))
+    return FactorModel(model.users, own.union(added))
+
+
+def _latest_model(spark: SparkSession, folder: str, tag: str = "") -> str:
+    paths = model_paths(spark, folder, tag)
+    if not paths:
         raise FileNotFoundError(f"{folder} holds no saved model")
-    return versions[-1].path
+    return paths[-1]
+
+
+def _model_at(spark: SparkSession, path: str) -> FactorModel:
+    return FactorModel(spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/movies"))
+
+
+def _params_at(spark: SparkSession, path: str) -> ModelParams:
+    return read_params_file(spark, f"{path}/params.csv")

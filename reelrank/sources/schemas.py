@@ -31,6 +31,11 @@ RECOMMENDATIONS = (
 )
 RATING_TOTALS = "movie_id bigint, rating_count bigint, rating_sum decimal(30,15)"
 REFIT_PROGRESS = "trial int, id bigint, features array<double>"
+ESTIMATED_VECTORS = "movie_id bigint, genres_used int, features array<double>"
+MODEL_COMPARISONS = (
+    "new_pairs bigint, saved_covered bigint, candidate_covered bigint, compared bigint,"
+    " saved_rmse double, candidate_rmse double, promoted boolean, run_id string"
+)
 QUARANTINE = f"{UPLOAD_LINES}, reason string"
 UPLOADED_RATINGS = f"file_name string, line_no bigint, {RATINGS}"
 UPLOAD_LEDGER = "file_name string, accepted bigint, rejected bigint, rating_sum double"

@@ -36,6 +36,7 @@ class Store:
         self.root = root.rstrip("/")
         self.params_file = f"{self.root}/model_params.csv"
         self.model_folder = f"{self.root}/model"
+        self.candidate_folder = f"{self.root}/candidate_models"
         table, sums, log = self._table, self._sums, self._log
 
         # What the web application reads. A rating's id spells out its pair, which joins faster.
@@ -49,6 +50,7 @@ class Store:
         self.title_pages = table("title_pages", schemas.TITLE_PAGES)
         self.rating_totals = sums("rating_totals", schemas.RATING_TOTALS, "movie_id")
         self.refit_progress = table("refit_progress", schemas.REFIT_PROGRESS)
+        self.model_comparisons = table("model_comparisons", schemas.MODEL_COMPARISONS)
         self.quarantine = table("quarantine", schemas.QUARANTINE, LINE_KEY)
 
         # What the streams report.
