@@ -14,6 +14,7 @@ from reelrank.plans import (
     predictions,
     ratings,
     recommendations,
+    retention,
     scoring,
     statistics,
     streams,
@@ -32,6 +33,7 @@ _MODULES = (
     scoring,
     predictions,
     recommendations,
+    retention,
     streams,
 )
 

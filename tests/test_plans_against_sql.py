@@ -10,6 +10,7 @@ from tests.support import SQL, assert_same_rows, by_sql
 # The streams meet the odd tables in test_streams.py, piece by piece.
 BATCH_PLANS = [name for name in SQL if not name.startswith("stream_")]
 TILED_PLANS = [
+    "because_you_liked",
     "movie_audiences",
     "ranking_quality",
     "recommendation_exposure",
@@ -25,8 +26,10 @@ SIZED_PLANS = [
     "approx_score_quantiles",
     "approx_similar_users",
     "baseline_rmse",
+    "because_you_liked",
     "cold_start_recommendations",
     "daily_refresh",
+    "erase_inactive_users",
     "fold_in_movies",
     "fold_in_users",
     "rating_components",
@@ -35,6 +38,7 @@ SIZED_PLANS = [
     "recommendation_exposure",
     "similar_movies_by_ratings",
     "stream_request_ratings",
+    "vectors_from_genres",
 ]
 
 
