@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ class ProjectionSettings:
         block: Vectors in a block of the sorted order.
         overlap: Vectors of the next block that a window always takes in.
         seed: Chooses the projections.
+        passes_at_once: Passes whose vectors are shuffled together; 0 for all. Fewer need less disk
+            at a time, but more shuffling in all. The result is the same.
     """
 
     threshold: float = 0.95
@@ -50,6 +53,7 @@ class ProjectionSettings:
     block: int = 512
     overlap: int = 32
     seed: int = 0
+    passes_at_once: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.miss < 1 and 0 <= self.overlap < self.block):
@@ -126,11 +130,16 @@ def _linked(nodes: DataFrame, passes: _Passes) -> DataFrame:
         lengths = grouped(list_lengths(rows["embedding"]))
         return pa.concat_tables(_compare(rows.take(same), *tile, passes) for _, same in lengths)
 
+    def links_from(pass_no: int) -> DataFrame:
+        due = tiles.where(F.col("pass_no").between(pass_no, pass_no + at_once - 1))
+        links = due.groupBy("pass_no", "first", "second").applyInArrow(
+            compare, "node bigint, partner bigint, links bigint, may_repeat boolean"
+        )
+        return materialize(links, "vector-links")
+
+    at_once = passes.settings.passes_at_once or passes.count
     tiles = _tiles(nodes, passes).join(nodes.select("node", "copies", "embedding"), "node")
-    found = tiles.groupBy("pass_no", "first", "second").applyInArrow(
-        compare, "node bigint, partner bigint, links bigint, may_repeat boolean"
-    )
-    found = materialize(found, "vector-links")
+    found = reduce(DataFrame.union, map(links_from, range(0, passes.count, at_once)))
     once = found.where("NOT may_repeat").union(found.where("may_repeat").distinct())
     counts = once.groupBy("node").agg(F.sum("links").alias("links"))
     rooted = with_root(nodes.drop("embedding"), connected_roots(found.select("node", "partner")))

@@ -44,8 +44,10 @@ def crowded():
     return embeddings(enumerate(random.permutation(vectors).tolist()))
 
 
-def test_groups_larger_than_a_window_lose_no_link(frame_of, crowded):
-    result = embedding_duplicates(frame_of(crowded), ProjectionSettings(block=32, overlap=4))
+@pytest.mark.parametrize("passes_at_once", [0, 4])
+def test_groups_larger_than_a_window_lose_no_link(frame_of, crowded, passes_at_once):
+    settings = ProjectionSettings(block=32, overlap=4, passes_at_once=passes_at_once)
+    result = embedding_duplicates(frame_of(crowded), settings)
     assert_same_rows(result, by_sql("embedding_dedup", embeddings=crowded))
 
 
