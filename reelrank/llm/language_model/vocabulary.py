@@ -56,11 +56,7 @@ class Vocabulary:
     def of(cls, counts: DataFrame, shortlist: int, groups: int, common_words: int) -> Vocabulary:
         """Summarise the result of ``count_tokens``."""
         word, count = F.col("token"), F.col("count")
-        short = counts.where(F.octet_length(word) <= _MAX_COMMON_BYTES)
-        ranked = short.orderBy(word != _END_TOKEN, count.desc(), word)
-        top = ranked.limit(max(common_words, shortlist)).toArrow()
-        if not len(top):
-            top = pa.table({"token": [_END_TOKEN], "count": [0]})
+        top = _commonest(counts, shortlist, max(common_words, shortlist))
         common, common_counts = top["token"].combine_chunks(), top["count"].to_numpy()
         listed = common_counts[:shortlist] + SMOOTHING
 
@@ -96,6 +92,25 @@ def split_tokens(texts: pa.Array) -> Pieces:
     return Pieces(distinct, ids, words.offsets + np.arange(len(words.offsets), dtype=np.int32))
 
 
+def _commonest(counts: DataFrame, at_least: int, at_most: int) -> pa.Table:
+    """The end token and the commonest words, in descending order.
+
+    A plain top-k would send ``at_most`` rows from every partition to one task. So the list ends
+    with the last count whose words all fit, and no rarer word leaves the scan.
+    """
+    word, count = F.col("token"), F.col("count")
+    short = counts.where(F.octet_length(word) <= _MAX_COMMON_BYTES)
+    levels = short.where(word != _END_TOKEN).groupBy(count).agg(F.count("*").alias("words"))
+    levels = levels.orderBy(count.desc()).limit(at_most).toArrow()
+    too_rare = levels["count"].to_numpy()[levels["words"].to_numpy().cumsum() >= at_most]
+    fitting = short.where((count > int(too_rare.max(initial=0))) | (word == _END_TOKEN))
+    order = [word != _END_TOKEN, count.desc(), word]
+    top = fitting.orderBy(order).limit(at_most).toArrow()
+    if len(top) < at_least:
+        top = short.orderBy(order).limit(at_least).toArrow()
+    return top if len(top) else pa.table({"token": [_END_TOKEN], "count": [0]})
+
+
 def _count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in bounded(batch[0], TOKEN_SLICE_BYTES):

@@ -15,6 +15,7 @@ from reelrank.llm.language_model import (
     train_language_model,
 )
 from reelrank.llm.language_model.network import END, Network
+from reelrank.llm.language_model.vocabulary import Vocabulary
 from tests.llm.corpus import by_sql, prose, words_of
 from tests.support import assert_same_rows, rows
 
@@ -88,6 +89,17 @@ def test_scores_equal_the_textbook_model_in_any_layout(spark, frame_of, tmp_path
     assert (again.network.weights == model.network.weights).all()
 
 
+@pytest.mark.parametrize(
+    ("shortlist", "common_words", "listed"), [(1, 3, "z"), (3, 4, "za"), (1, 5, "zabc")]
+)
+def test_only_the_shortlist_ends_among_equally_common_words(spark, shortlist, common_words, listed):
+    given = [("", 1), ("c", 2), ("b", 2), ("a", 2), ("z", 9)]
+    counts = spark.createDataFrame(given, "token string, count long")
+    vocabulary = Vocabulary.of(counts, shortlist, 2, common_words)
+    assert vocabulary.common.to_pylist() == ["", *listed]
+    assert (vocabulary.shortlist, vocabulary.tokens, vocabulary.distinct) == (shortlist, 16, 5)
+
+
 def test_model_without_training_texts_still_scores(frame_of):
     model = train_language_model(frame_of([]), TINY)
     ((_, tokens, known, base, score, _),) = rows(score_documents(frame_of([(1, "a b")]), model))
