@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,5 +45,22 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     for range_no, size, last_serial in sorted(ranges):
         rows_so_far += size
         shifts[range_no] = rows_so_far - last_serial
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[range_no]")
-    return ranged.select(*rows.columns, (F.col("serial") + shift).alias("position"))
+    return ranged.select(*rows.columns, (F.col("serial") + _of_range(shifts)).alias("position"))
+
+
+def with_running_total(rows: DataFrame, amount: str, *order: Column | str) -> DataFrame:
+    """All rows with the sum of an integer column up to and including them, as ``running``.
+
+    Rows that tie in the order get the same sum. A window never sees more than one sorted range.
+    """
+    in_ranges = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    ranged = materialize(in_ranges, "ranges")
+    totals = dict(ranged.groupBy("range_no").agg(F.sum(amount)).collect())
+    earlier = (totals.get(range_no) or 0 for range_no in range(max(totals, default=0)))
+    inside = F.sum(amount).over(Window.partitionBy("range_no").orderBy(*order))
+    running = inside + _of_range(accumulate(earlier, initial=0))
+    return ranged.select(*rows.columns, running.alias("running"))
+
+
+def _of_range(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[range_no]")

@@ -9,8 +9,8 @@ from reelrank.functions.aggregates import average_rating, exact_sum
 from reelrank.functions.ratings import PAIR, id_text
 from reelrank.functions.times import is_plausible_time, utc_day
 from reelrank.functions.titles import genre_names
-from reelrank.operators.joins import join_measured
-from reelrank.operators.ordering import LIST_LENGTH, top_per_group
+from reelrank.operators.joins import join_aggregate, join_measured
+from reelrank.operators.ordering import LIST_LENGTH, top_per_group, with_running_total
 from reelrank.operators.ratings import valid_ratings
 from reelrank.operators.sizes import rating_counts
 from reelrank.sources.scratch import materialize
@@ -41,23 +41,19 @@ def matrix_size(current: DataFrame) -> DataFrame:
 def movie_distributions(current: DataFrame) -> DataFrame:
     """Each movie's half-star histogram, exact median and population standard deviation.
 
-    All three come from the number of votes per distinct value, so the window that finds the
-    median sees a handful of rows per movie, not its ratings.
+    All three come from the number of votes per distinct value. Their running total is taken over
+    sorted ranges, so even a movie with countless different ratings is never gathered in one task.
     """
     rating, votes = F.col("rating"), F.col("votes")
-    ascending = Window.partitionBy("movie_id").orderBy("rating")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    values = (
-        current.groupBy("movie_id", "rating")
-        .agg(F.count("*").alias("votes"))
-        .withColumns(
-            {
-                "up_to": F.sum(votes).over(ascending),
-                "total": F.sum(votes).over(whole),
-                "mean": F.sum(rating * votes).over(whole) / F.sum(votes).over(whole),
-            }
-        )
+    counted = current.groupBy("movie_id", "rating").agg(F.count("*").alias("votes"))
+    summed = with_running_total(counted, "votes", "movie_id", "rating")
+    movies = summed.groupBy("movie_id").agg(
+        F.min(F.col("running") - votes).alias("before"),
+        F.sum(votes).alias("total"),
+        (F.sum(rating * votes) / F.sum(votes)).alias("mean"),
     )
+    joined = join_aggregate(summed, movies, "movie_id")
+    values = joined.withColumn("up_to", F.expr("running - before"))
     histogram = (F.expr(f"sum(if(floor(rating * 2) = {half}, votes, 0))") for half in HALF_STARS)
     lower_middle = F.min(F.when(F.expr("up_to * 2 >= total"), rating))
     upper_middle = F.min(F.when(F.expr("up_to * 2 > total"), rating))
