@@ -9,6 +9,9 @@ further tiles, so dense groups lose no link. A pair is thus found for certain if
 in any pass, and there are as many passes as make that all but sure. Prefixes grow with the
 logarithm of the table, and the passes with about its sixth root.
 
+The passes shuffle only codes and short signatures, however long the vectors are. A vector itself
+travels to just those tiles in which its signature finds a likely partner.
+
 Tiles send on link counts and a spanning forest rather than their pairs. The work is quadratic only
 inside a run of vectors that all differ, as exact counts need.
 """
@@ -16,78 +19,21 @@ inside a run of vectors that all differ, as exact counts need.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.projections import LINKS, Passes, ProjectionSettings, Tile
 from reelrank.operators.graphs import connected_roots, with_root
 from reelrank.operators.joins import join_aggregate
-from reelrank.operators.matrix.arrays import grouped, list_lengths, to_lists, to_matrix
+from reelrank.operators.matrix.arrays import grouped, list_lengths, slices, to_lists
 from reelrank.operators.ordering import with_position
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, materialize_result
 
 _CODE_BITS = 48
-_RUNS_PER_BLOCK = 4
-
-
-@dataclass(frozen=True)
-class ProjectionSettings:
-    """Which vectors are linked, and how they are searched for.
-
-    Attributes:
-        threshold: Least cosine of a link, in double precision; above 0.
-        miss: Most probability of missing a pair on the threshold. Closer pairs fare far better.
-        block: Vectors in a block of the sorted order.
-        overlap: Vectors of the next block that a window always takes in.
-        seed: Chooses the projections.
-        passes_at_once: Passes whose vectors are shuffled together; 0 for all. Fewer need less disk
-            at a time, but more shuffling in all. The result is the same.
-    """
-
-    threshold: float = 0.95
-    miss: float = 1e-4
-    block: int = 512
-    overlap: int = 32
-    seed: int = 0
-    passes_at_once: int = 0
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.miss < 1 and 0 <= self.overlap < self.block):
-            raise ValueError(f"Need 0 < threshold <= 1, 0 < miss < 1 and overlap < block: {self}")
-
-
-@dataclass(frozen=True)
-class _Passes:
-    """So many passes, in which runs share so many leading bits."""
-
-    count: int
-    prefix_bits: int
-    settings: ProjectionSettings
-
-    @classmethod
-    def over(cls, vectors: int, settings: ProjectionSettings) -> _Passes:
-        prefix_bits = max((vectors * _RUNS_PER_BLOCK // settings.block).bit_length(), 1)
-        parted = 1 - (1 - math.acos(settings.threshold) / math.pi) ** prefix_bits
-        count = math.ceil(math.log(settings.miss) / math.log(max(parted, settings.miss)))
-        return cls(count, prefix_bits, settings)
-
-    def codes(self, vectors: np.ndarray, bits: int) -> np.ndarray:
-        """The first ``bits`` of each scaled vector's code, with one column per pass.
-
-        Both sides are rounded to integers, so the products are exact and every task gets the same.
-        """
-        rounded = np.rint(vectors * 2**20)
-        place_values = 1 << np.arange(bits)[::-1]
-        codes = np.empty((len(vectors), self.count), np.int64)
-        for number in range(self.count):
-            random = np.random.default_rng([self.settings.seed, number])
-            planes = np.rint(random.standard_normal((bits, vectors.shape[1])) * 2**10)
-            codes[:, number] = (rounded @ planes.T > 0) @ place_values
-        return codes
+_TILE = ["pass_no", "first", "second"]
 
 
 def embedding_duplicates(
@@ -110,7 +56,7 @@ def embedding_duplicates(
         F.min("vec_id").alias("least_id"),
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    linked = usable.join(_linked(nodes, _Passes.over(nodes.count(), settings)), "digest")
+    linked = usable.join(_linked(nodes, Passes.over(nodes.count(), settings)), "digest")
     alone = rows.where(F.col("digest").isNull()).selectExpr("vec_id", "0L", "vec_id")
     result = linked.select("vec_id", "n_links", "component_id").union(alone)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
@@ -122,24 +68,9 @@ def _is_usable(vector: Column) -> Column:
     return (largest > 0) & (largest < math.inf) & ~F.exists(vector, F.isnull)
 
 
-def _linked(nodes: DataFrame, passes: _Passes) -> DataFrame:
+def _linked(nodes: DataFrame, passes: Passes) -> DataFrame:
     """Each distinct vector's ``digest``, ``n_links`` and ``component_id``."""
-
-    def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        tile, rows = [part.as_py() for part in key], rows.sort_by("rank")
-        lengths = grouped(list_lengths(rows["embedding"]))
-        return pa.concat_tables(_compare(rows.take(same), *tile, passes) for _, same in lengths)
-
-    def links_from(pass_no: int) -> DataFrame:
-        due = tiles.where(F.col("pass_no").between(pass_no, pass_no + at_once - 1))
-        links = due.groupBy("pass_no", "first", "second").applyInArrow(
-            compare, "node bigint, partner bigint, links bigint, may_repeat boolean"
-        )
-        return materialize(links, "vector-links")
-
-    at_once = passes.settings.passes_at_once or passes.count
-    tiles = _tiles(nodes, passes).join(nodes.select("node", "copies", "embedding"), "node")
-    found = reduce(DataFrame.union, map(links_from, range(0, passes.count, at_once)))
+    found = materialize_result(nodes.sparkSession, partial(_links, nodes, passes), "vector-links")
     once = found.where("NOT may_repeat").union(found.where("may_repeat").distinct())
     counts = once.groupBy("node").agg(F.sum("links").alias("links"))
     rooted = with_root(nodes.drop("embedding"), connected_roots(found.select("node", "partner")))
@@ -149,29 +80,62 @@ def _linked(nodes: DataFrame, passes: _Passes) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, passes: _Passes) -> DataFrame:
-    """Each node's ``rank`` in each pass, once for every pair of blocks in which it takes part.
+def _links(nodes: DataFrame, passes: Passes) -> DataFrame:
+    """The verified ``LINKS`` of all passes."""
+
+    def sign(vectors: pa.Array) -> pa.Array:
+        return passes.signatures(vectors)
+
+    def verify(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        tile, rows = Tile(*(part.as_py() for part in key), passes), rows.sort_by("rank")
+        lengths = grouped(list_lengths(rows["embedding"]))
+        return pa.concat_tables(tile.links(rows.take(same)) for _, same in lengths)
+
+    def candidates_in(part: slice) -> DataFrame:
+        work = partial(_candidates, nodes, signatures, passes, range(passes.count)[part])
+        return materialize_result(nodes.sparkSession, work, "vector-candidates")
+
+    signature = F.arrow_udf(sign, "binary")("embedding").alias("signature")
+    signatures = materialize(nodes.select("node", signature), "signatures")
+    parts = slices(passes.count, passes.settings.passes_at_once or passes.count)
+    candidates = reduce(DataFrame.union, map(candidates_in, parts))
+    members = candidates.join(nodes.select("node", "copies", "embedding"), "node")
+    return members.groupBy(_TILE).applyInArrow(verify, LINKS)
 
-    All passes are ranked in one sort, of rows that leave the vectors behind.
+
+def _candidates(
+    nodes: DataFrame, signatures: DataFrame, passes: Passes, numbers: range
+) -> DataFrame:
+    """The rows of some passes' tiles that may have a link there, with their ``signature``."""
+
+    def screen(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return Tile(*(part.as_py() for part in key), passes).candidates(rows.sort_by("rank"))
+
+    members = _tiles(nodes, passes, numbers).join(signatures, "node")
+    return members.groupBy(_TILE).applyInArrow(screen, members.schema)
+
+
+def _tiles(nodes: DataFrame, passes: Passes, numbers: range) -> DataFrame:
+    """Each node's ``rank`` in some passes, once for every pair of blocks in which it takes part.
+
+    These passes are ranked in one sort, of rows that leave the vectors behind.
     """
     block, overlap = passes.settings.block, passes.settings.overlap
 
     def encode(vectors: pa.Array) -> pa.Array:
-        codes = np.empty((len(vectors), passes.count), np.int64)
-        for _, same in grouped(list_lengths(vectors)):
-            codes[same] = passes.codes(_scaled(vectors.take(same)), _CODE_BITS)
-        return to_lists(codes)
+        return to_lists(passes.codes(vectors, numbers, _CODE_BITS))
 
     coded = nodes.select(
         "node",
         F.size("embedding").alias("length"),
         F.col("digest.high").alias("tie"),
         F.posexplode_outer(F.arrow_udf(encode, "array<bigint>")("embedding")),
-    ).withColumnsRenamed({"pos": "pass_no", "col": "code"})
-    ranked = with_position(coded, "pass_no", "length", "code", "tie").select(
-        *("node", "pass_no", "length"),
-        F.shiftright("code", _CODE_BITS - passes.prefix_bits).alias("prefix"),
-        (F.col("position") - 1).alias("rank"),
+    )
+    ranked = with_position(coded, "pos", "length", "col", "tie").select(
+        *("node", "length"),
+        (F.col("pos") + numbers.start).alias("pass_no"),
+        F.shiftright("col", _CODE_BITS - passes.prefix_bits).alias("prefix"),
+        ((F.col("position") - 1) % passes.vectors).alias("rank"),
     )
     run = ["pass_no", "length", "prefix"]
     runs = ranked.groupBy(run).agg(F.min("rank").alias("head"), F.max("rank").alias("tail"))
@@ -185,58 +149,3 @@ def _tiles(nodes: DataFrame, passes: _Passes) -> DataFrame:
         .withColumns({"first": F.least(own, "partner"), "second": F.greatest(own, "partner")})
         .drop("partner")
     )
-
-
-def _scaled(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors with their largest entry near 1. A power of two does that without rounding."""
-    vectors = to_matrix(lists)
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    return np.ldexp(vectors, -exponents)
-
-
-def _compare(rows: pa.Table, pass_no: int, first: int, second: int, passes: _Passes) -> pa.Table:
-    """The links from block ``first`` to block ``second``, and within it if they are adjacent.
-
-    A pair belongs to the first pass in which it shares a run, and is only counted there. The rare
-    pair that shares none goes out on its own, because other windows may see it too.
-    """
-    vectors = _scaled(rows["embedding"])
-    norms = np.linalg.norm(vectors, axis=1)
-    own = np.count_nonzero(rows["rank"].to_numpy() // passes.settings.block == first)
-    cosines = vectors[:own] @ vectors.T / (norms[:own, None] * norms)
-    ones, others = np.nonzero(cosines >= passes.settings.threshold)
-    is_due = others > ones if second == first + 1 else others >= own
-    members, ends = np.unique([ones[is_due], others[is_due]], return_inverse=True)
-    nodes, copies = (rows[name].to_numpy()[members] for name in ("node", "copies"))
-
-    owners = np.full(ends.shape[1], -1)
-    unowned = np.arange(len(owners))
-    for number, prefixes in enumerate(passes.codes(vectors[members], passes.prefix_bits).T):
-        shares_run = prefixes[ends[0, unowned]] == prefixes[ends[1, unowned]]
-        owners[unowned[shares_run]], unowned = number, unowned[~shares_run]
-
-    counted, single = (_both_ways(ends[:, owners == owner]) for owner in (pass_no, -1))
-    links = np.bincount(counted[0], copies[counted[1]], len(members)).astype(np.int64)
-    linked = np.flatnonzero(links)
-    return pa.table(
-        {
-            "node": nodes[np.append(linked, single[0])],
-            "partner": nodes[np.append(_local_roots(counted, len(members))[linked], single[1])],
-            "links": np.append(links[linked], copies[single[1]]),
-            "may_repeat": np.repeat([False, True], [len(linked), single.shape[1]]),
-        }
-    )
-
-
-def _both_ways(ends: np.ndarray) -> np.ndarray:
-    return np.hstack([ends, ends[::-1]])
-
-
-def _local_roots(ends: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` members, the least one that these two-way edges connect it to."""
-    roots = np.arange(count)
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends[0]], roots[ends[1]])
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots

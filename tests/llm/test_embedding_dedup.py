@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelrank.llm import plans
-from reelrank.llm.embedding_dedup import ProjectionSettings, embedding_duplicates
+from reelrank.llm.embedding_dedup import embedding_duplicates
+from reelrank.llm.projections import Passes, ProjectionSettings, Tile
+from reelrank.operators.matrix.arrays import to_lists
 from tests.llm.corpus import by_sql
 from tests.support import assert_same_rows
 
@@ -55,3 +57,22 @@ def test_pairs_that_share_no_run_count_once(frame_of, crowded):
     """With two passes many pairs are found by the windows alone, here by both of them."""
     result = embedding_duplicates(frame_of(crowded), ProjectionSettings(miss=0.1, block=1000))
     assert_same_rows(result, by_sql("embedding_dedup", embeddings=crowded))
+
+
+@pytest.mark.parametrize("table_rows", [10**3, 10**6, 10**9])
+def test_signatures_pass_pairs_right_on_the_threshold(table_rows):
+    passes = Passes.over(table_rows, ProjectionSettings())
+    planes, _ = np.linalg.qr(np.random.default_rng(1).normal(size=(5000, 64, 2)))
+    ones, others = planes[..., 0], planes @ [0.95, np.sqrt(1 - 0.95**2)]
+    bits = [passes.unpacked(passes.signatures(to_lists(side))) for side in (ones, others)]
+    assert (bits[0] != bits[1]).sum(axis=(1, 2)).max() <= passes.max_distance
+
+
+def test_only_near_copies_are_fetched_and_in_one_pass():
+    passes, random = Passes.over(10**6, ProjectionSettings()), np.random.default_rng(2)
+    strangers = random.normal(size=(400, 64))
+    vectors = np.vstack([strangers, strangers[:20] + random.normal(0, 0.1, (20, 64))])
+    nodes, signatures = np.arange(len(vectors)), passes.signatures(to_lists(vectors))
+    rows = pa.table({"node": nodes, "rank": nodes, "signature": signatures})
+    fetched = [Tile(number, 0, 1, passes).candidates(rows) for number in range(passes.count)]
+    assert sorted(pa.concat_tables(fetched)["node"].to_pylist()) == [*range(20), *range(400, 420)]
