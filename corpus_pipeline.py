@@ -9,7 +9,7 @@ last return the columns that they were given.
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,8 @@ from reelrank.llm.packing import pack_documents, packed_texts
 from reelrank.llm.plans import read_corpus_table
 from reelrank.llm.quality import keep_quality
 from reelrank.session import build_session
-from reelrank.sources.scratch import materialize_result
+from reelrank.sources.scratch import materialize_result, scratch_scope
+from reelrank.sources.versions import FULL, finished_versions, latest_number, new_version_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,26 +68,54 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stage_results(spark, sf_dir)[-1]
 
 
-def stage_results(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+def stage_results(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> list[DataFrame]:
     """What each stage returns.
 
     Each result is written as Parquet to the shared checkpoint folder and read back, so a lost
-    executor never costs more than tasks of the running stage.
+    executor never costs more than tasks of the running stage. With a ``work_dir`` the results go
+    there and outlast the application: another run over the same files skips the finished stages.
     """
     docs, results = read_corpus_table(spark, sf_dir, "documents"), []
+    write = materialize_result
+    if work_dir:
+        write = partial(_write_once, folder=f"{work_dir}/input-{_files_digest(docs)}")
     for name, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
+        docs = write(spark, partial(stage, spark, docs, sf_dir), name)
         results.append(docs)
     return results
 
 
+def _files_digest(table: DataFrame) -> str:
+    """Changes when a file of the table is added, removed or rewritten."""
+    file = F.expr("xxhash64(file_path, file_size, file_modification_time) AS file")
+    files = table.select("_metadata.*").select(file).distinct()
+    return files.agg(F.hex(F.bit_xor("file"))).first()[0] or "empty"
+
+
+def _write_once(
+    spark: SparkSession, work: Callable[[], DataFrame], name: str, folder: str
+) -> DataFrame:
+    """The result that is complete in the folder under this name, computed if there is none."""
+    versions = finished_versions(spark, folder)
+    path = next((version.path for version in versions if version.tag == name), None)
+    if path is None:
+        path = new_version_path(folder, latest_number(versions) + 1, FULL, name)
+        with scratch_scope(spark):
+            work().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline and write the texts of its sequences to a new folder."""
     parser = argparse.ArgumentParser(description="From documents to packed training sequences.")
     parser.add_argument("input", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--work", help="folder that keeps each stage's result, to resume from")
     arguments = parser.parse_args(argv)
-    *_, mixture, pieces = stage_results(build_session("corpus-pipeline"), arguments.input)
+    results = stage_results(build_session("corpus-pipeline"), arguments.input, arguments.work)
+    for (name, _), result in zip(STAGES, results):
+        print(f"{name}: {result.count():,} rows")
+    *_, mixture, pieces = results
     packed_texts(mixture, pieces).write.parquet(arguments.output)
 
 
