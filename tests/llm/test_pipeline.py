@@ -2,7 +2,9 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, odd_documents, prose
@@ -39,3 +41,25 @@ def test_command_writes_the_sequences(spark, folder_with, tmp_path, monkeypatch)
     corpus_pipeline.main([folder_with(documents=documents(list(enumerate(texts)))), output])
     packed = [text for row in spark.read.parquet(output).collect() for text in row.texts]
     assert (len(packed), set(packed)) == (6, set(texts))
+
+
+def test_stopped_run_resumes_unless_its_input_changed(spark, folder_with, tmp_path, monkeypatch):
+    folder, started = folder_with(documents=documents([(1, "one"), (2, "two")])), []
+
+    def ids_left(*conditions):
+        def stage(number):
+            def keep(_spark, docs, _folder):
+                started.append(number)
+                return docs.where(conditions[number])
+
+            return f"stage{number}", keep
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(0), stage(1)])
+        last = corpus_pipeline.stage_results(spark, folder, str(tmp_path))[-1]
+        return sorted(row.doc_id for row in last.collect())
+
+    with pytest.raises(PySparkException, match="stopped"):
+        ids_left("doc_id > 1", "assert_true(doc_id < 0, 'stopped') IS NULL")
+    assert (ids_left("doc_id > 1", "true"), started) == ([2], [0, 1, 1])
+    pq.write_table(documents([(3, "three")]), f"{folder}/documents.parquet/later.parquet")
+    assert (ids_left("doc_id > 1", "true"), started) == ([2, 3], [0, 1, 1, 0, 1])
