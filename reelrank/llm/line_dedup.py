@@ -53,6 +53,9 @@ class LineSettings:
 class LineIndex:
     """Which documents hold which lines. It is immutable: a change returns a new index.
 
+    A change rewrites the shared keys, but only scans the holders, by far the largest table. What it
+    adds or deletes is kept beside them until ``save`` folds it in, so save and load now and then.
+
     Attributes:
         holders: One row per ``key`` and ``doc_id`` that holds it.
         shared: Each ``key`` with two or more ``references``, and its ``owner``.
@@ -89,7 +92,8 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with these documents too. Inserting a document twice changes nothing."""
-        added = _holders(docs, self.settings).join(self.holders, ["key", "doc_id"], "anti")
+        known = self.holders.join(_ids(docs), "doc_id", "semi")
+        added = _holders(docs, self.settings).join(known, ["key", "doc_id"], "anti")
         added = materialize(added, "line-holders")
         return self._recounted(self.holders.unionByName(added), added)
 
@@ -98,9 +102,9 @@ class LineIndex:
 
         A line that one of them owned passes to the next document that holds it.
         """
-        ids = docs.select("doc_id").distinct()
-        left = materialize(self.holders.join(ids, "doc_id", "anti"), "line-holders")
-        return self._recounted(left, self.holders.join(ids, "doc_id", "semi"))
+        ids = _ids(docs)
+        left, deleted = (self.holders.join(ids, "doc_id", how) for how in ("anti", "semi"))
+        return self._recounted(left, deleted)
 
     def dedup(self, docs: DataFrame) -> DataFrame:
         """Documents without the shared lines that others own; see ``dedup_lines``.
@@ -224,6 +228,11 @@ def _holders(docs: DataFrame, settings: LineSettings) -> DataFrame:
     return exploded.where(F.col("key").isNotNull()).distinct()
 
 
+def _ids(docs: DataFrame) -> DataFrame:
+    """Written, so that Spark knows whether they are few enough to send to the holders."""
+    return materialize(docs.select("doc_id").distinct(), "changed-documents")
+
+
 def _shared(holders: DataFrame) -> DataFrame:
     counts = [F.count("*").alias("references"), F.min("doc_id").alias("owner")]
     return holders.groupBy("key").agg(*counts).where(F.col("references") > 1)

@@ -48,6 +48,15 @@ def test_insertions_and_deletions_equal_a_fresh_start(spark, frame_of, tmp_path)
     assert np.count_nonzero(np.frombuffer(filters, np.uint16)) == index.shared.count()
 
 
+def test_deletion_leaves_the_holders_in_place_and_can_be_undone(frame_of):
+    first, second = (frame_of([(doc_id, "everybody's banner")]) for doc_id in (1, 2))
+    built = LineIndex.build(first.union(second))
+    without = built.delete(first)
+    assert set(built.holders.inputFiles()) < set(without.holders.inputFiles())
+    assert without.dedup(second).first().text == "everybody's banner"
+    assert without.insert(first).dedup(second).first().text == ""
+
+
 @pytest.mark.parametrize("members", [0, 900, 1200])
 def test_cuckoo_filter_loses_no_member_even_when_overfull(members):
     hashes = mix(np.arange(members + 50_000)).view(np.int64)
