@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 from reelrank.llm.arrays import offsets_of
 from reelrank.llm.columns import body
 from reelrank.operators.joins import join_aggregate
-from reelrank.operators.ordering import with_position
+from reelrank.operators.ordering import with_position, with_running_total
 from reelrank.sources.scratch import materialize
 
 # The id after the vocabulary is by custom the end of a text; these two marks get the next ones.
@@ -62,7 +62,11 @@ class _Segment(NamedTuple):
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", tokenizer: str | None = None, max_turns: int = 512
+    turns: DataFrame,
+    speaker: str = "role",
+    tokenizer: str | None = None,
+    max_turns: int = 512,
+    max_bytes: int = 4 << 20,
 ) -> DataFrame:
     """One training example per conversation and participant.
 
@@ -75,10 +79,11 @@ def rotate_perspectives(
     speaker's own words and their end marks. Marks that are typed inside a turn stay plain text
     among the tokens, and names are percent-encoded, so neither can forge a turn.
 
-    A conversation of more than ``max_turns`` is continued in further parts, each rendered for those
-    who speak in it. Turns go by number, null first, then by speaker and text; a repeated row is
-    rendered again. A null speaker is ``unknown``, and rows with a null id are one conversation. A
-    part in which only the system speaks has one row, with a null speaker and nothing to train on.
+    After every ``max_turns``, and after every ``max_bytes`` of text, a conversation is continued in
+    a part with a higher number, which is rendered for those who speak in it. No turn is ever cut.
+    Turns go by number, null first, then by speaker and text; a repeated row is rendered again. A
+    null speaker is ``unknown``, and rows with a null id are one conversation. A part in which only
+    the system speaks has one row, with a null speaker and nothing to train on.
     """
     path = Path(tokenizer) if tokenizer else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     said = F.struct(
@@ -87,24 +92,30 @@ def rotate_perspectives(
         body().alias("text"),
     )
     rows = turns.select(F.struct("conv_id").alias("key"), said.alias("said"))
-    parts = _with_part(rows, max_turns).groupBy("key.conv_id", "part")
+    parts = _with_part(rows, max_turns, max_bytes).groupBy("key.conv_id", "part")
     gathered = parts.agg(F.sort_array(F.collect_list("said")).alias("turns"))
     schema = StructType([gathered.schema["conv_id"], *StructType.fromDDL(_RENDERED)]).toNullable()
     render = partial(_render_all, ranks=path.read_bytes(), schema=to_arrow_schema(schema))
     return gathered.mapInArrow(render, schema)
 
 
-def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
+def _with_part(rows: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
     """Number the parts. Only the turns of long conversations are ranked, in a distributed sort."""
-    sizes = rows.groupBy("key").count()
-    long = materialize(sizes.where(F.col("count") > max_turns).select("key"), "long-conversations")
+    sized = rows.withColumn("bytes", F.octet_length("said.text"))
+    is_long = (F.count("*") > max_turns) | (F.sum("bytes") > max_bytes)
+    judged = sized.groupBy("key").agg(is_long.alias("is_long"))
+    long = materialize(judged.where("is_long").select("key"), "long-conversations")
     if long.isEmpty():
         return rows.withColumn("part", F.lit(0).cast("long"))
-    ranked = with_position(rows.join(long, "key", "semi"), "key", "said")
-    firsts = ranked.groupBy("key").agg(F.min("position").alias("first"))
-    cut = join_aggregate(ranked, firsts, "key").select(
-        *rows.columns, F.expr(f"(position - first) div {max_turns}").alias("part")
+    ranked = with_position(sized.join(long, "key", "semi"), "key", "said")
+    ends = with_running_total(ranked.select("position", "key", "bytes"), "bytes", "position")
+    starts = ends.selectExpr("position", "key", "running - bytes AS start")
+    firsts = starts.groupBy("key").agg(
+        F.min("position").alias("first"), F.min("start").alias("base")
     )
+    part = F.expr(f"(position - first) div {max_turns} + (start - base) div {max_bytes} AS part")
+    parts = join_aggregate(starts, firsts, "key").select("position", part)
+    cut = ranked.join(parts, "position").select(*rows.columns, "part")
     return cut.unionByName(rows.join(long, "key", "anti").withColumn("part", F.lit(0)))
 
 

@@ -91,6 +91,16 @@ def test_long_conversation_goes_on_in_parts(rendered):
     assert trained(examples[7, 0, "a"]) == ["short"]
 
 
+def test_few_but_long_turns_go_on_in_parts_too(rendered):
+    turns = [(conversation, 0, "a", "é" * 30) for conversation in (1, 2) for _ in range(5)]
+    examples = rendered([*turns, (3, 0, "a", "x" * 500)], max_bytes=100)
+    assert {key[:2]: example.n_turns for key, example in examples.items()} == {
+        **{(conversation, part): n for conversation in (1, 2) for part, n in enumerate([2, 2, 1])},
+        (3, 0): 1,
+    }
+    assert trained(examples[3, 0, "a"]) == ["x" * 500]
+
+
 def test_sample_turns_are_each_trained_on_once(spark, small_dir, tokenizer):
     expected = defaultdict(list)
     for turn in pq.read_table(f"{small_dir}/conversations.parquet").sort_by("turn").to_pylist():
