@@ -41,7 +41,7 @@ class ProjectionSettings:
     block: int = 512
     overlap: int = 32
     seed: int = 0
-    passes_at_once: int = 0
+    passes_at_once: int = 8
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.miss < 1 and 0 <= self.overlap < self.block):
