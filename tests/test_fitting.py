@@ -12,6 +12,7 @@ from reelrank.operators.als.fit import Fit
 from reelrank.operators.fitting import fit_model
 from reelrank.plans import training
 from reelrank.plans.inputs import exported_ratings, saved_model, saved_params
+from reelrank.session import overridden
 from reelrank.sources.models import load_model_params
 from tests.brute_force import (
     alternate,
@@ -89,6 +90,15 @@ def test_fit_goes_on_after_its_cached_blocks_are_lost(spark, odd_dir):
     assert_same_vectors(movies, expected)
 
 
+def test_blocks_that_share_a_task_give_the_same_fit(spark, odd_dir):
+    with overridden(spark, {"spark.reelrank.block_ratings": 100}):
+        blocks = RatingBlocks(exported_ratings(spark, odd_dir), cores=2, long_tasks=True)
+    assert blocks.count > blocks.tasks == 2
+    fit = Fit(blocks, [Trial(RANK, PENALTY)]).start_from_movies(saved_model(spark, odd_dir).movies)
+    _, expected = alternate(ratings_of(odd_dir), saved_vectors(odd_dir, "movie"), PENALTY, 1)
+    assert_same_vectors(vectors_in(fit.next_movies()), expected)
+
+
 def test_warm_start_equals_plain_alternation(spark, odd_dir, any_limits):
     model = model_in(training.warm_start_factors(spark, odd_dir))
     expected = alternate(ratings_of(odd_dir), saved_vectors(odd_dir, "movie"), PENALTY, ITERATIONS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.model import Trial
 from reelrank.operators.als.blocks import RatingBlocks
-from reelrank.operators.als.evidence import Reporter
+from reelrank.operators.als.evidence import Reporter, pooled
 from reelrank.operators.als.fit import Fit
 from reelrank.operators.joins import join_aggregate
 from reelrank.operators.ordering import top_per_group, with_position
@@ -93,6 +93,15 @@ def test_evidence_on_a_movie_does_not_grow_with_its_ratings():
     assert evidence_bytes(1) < evidence_bytes(100) == evidence_bytes(100_000)
 
 
+def test_evidence_of_a_task_does_not_grow_with_its_blocks():
+    reporter = Reporter(np.full(100, 7), np.arange(100), np.full(100, 4.0), 2)
+    of_one = reporter.evidence(0, np.ones((100, 10)))
+    [of_nine] = pooled([Trial(10, 0.1)], 2, iter([of_one] * 9))
+    one, nine = (np.frombuffer(batch["numbers"][0].as_py()) for batch in (of_one, of_nine))
+    assert of_nine.nbytes == of_one.nbytes
+    assert (nine == 9 * one).all()
+
+
 def test_busy_user_is_cut_into_parts(spark):
     ratings = spark.range(3_000).selectExpr("if(id % 3 = 0, -1, id) AS user_id", "id AS movie_id")
     with overridden(spark, {"spark.reelrank.hot_ratings": 100}):
