@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.jobs.models import refit_and_save
@@ -99,6 +100,18 @@ def test_blocks_that_share_a_task_give_the_same_fit(spark, odd_dir):
     assert_same_vectors(vectors_in(fit.next_movies()), expected)
 
 
+def test_blocks_stay_small_as_the_ratings_grow(spark):
+    def length(block, _shared):
+        yield pa.record_batch({"ratings": [len(block.rating)]})
+
+    for count in (400_000, 1_600_000):
+        ratings = spark.range(count).selectExpr("id div 9 user_id", "id % 50 movie_id", "3 rating")
+        lengths = RatingBlocks(ratings, cores=2).map(length, "ratings bigint", [])
+        total, largest = lengths.selectExpr("sum(ratings)", "max(ratings)").first()
+        assert total == count
+        assert largest < 220_000
+
+
 def test_warm_start_equals_plain_alternation(spark, odd_dir, any_limits):
     model = model_in(training.warm_start_factors(spark, odd_dir))
     expected = alternate(ratings_of(odd_dir), saved_vectors(odd_dir, "movie"), PENALTY, ITERATIONS)
