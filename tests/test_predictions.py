@@ -4,7 +4,10 @@ from collections import defaultdict
 
 import pytest
 
+from reelrank.operators.als import blocks
 from reelrank.plans import predictions, recommendations
+from reelrank.plans.inputs import exported_ratings
+from reelrank.session import overridden
 from tests.support import ask, assert_same_rows, by_sql, duck
 
 RATERS = "SELECT DISTINCT user_id::VARCHAR FROM current_export"
@@ -59,6 +62,15 @@ def test_recommendations_are_stored_movies_that_the_user_has_not_rated(spark, od
     assert not lists
 
 
+def test_small_blocks_give_the_same_recommendations(spark, odd_dir, monkeypatch):
+    expected = recommendations.recommend_unseen(spark, odd_dir)
+    monkeypatch.setattr(blocks, "_MIN_RATINGS_PER_MOVIE", 1)
+    with overridden(spark, {"spark.reelrank.small_block_ratings": 100}):
+        layout = blocks.RatingBlocks(exported_ratings(spark, odd_dir))
+        assert layout.count > layout.tasks
+        assert_same_rows(recommendations.recommend_unseen(spark, odd_dir), expected)
+
+
 def test_list_length_is_a_setting(spark, odd_dir):
     top_ten = by_sql("top_movies_per_user", odd_dir)
     top_three = top_ten.filter(top_ten["place"].to_numpy() <= 3)
