@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.ratings import RATING_FIELDS, is_valid_rating
 from reelrank.functions.times import SECONDS_PER_DAY, received_on
-from reelrank.jobs.averages import book_changes, publish_running_averages
+from reelrank.jobs.averages import book_changes, publish_running_averages, running_averages
 from reelrank.model import FactorModel
 from reelrank.operators.ratings import keyed_ratings, valid_ratings
 from reelrank.operators.scoring import score_pairs
@@ -16,7 +16,7 @@ from reelrank.sources.scratch import materialize
 from reelrank.sources.versions import step_of
 from reelrank.store import Store
 from reelrank.streaming.batches import DeliveryLog, start_stream
-from reelrank.streaming.standing import changes_from
+from reelrank.streaming.standing import changes_from, groups_for
 
 MAX_DELAY_SECONDS = SECONDS_PER_DAY
 
@@ -43,11 +43,13 @@ def upsert_ratings(feed: DataFrame, store: Store, interval: str | None = None) -
 def update_averages(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``store.ratings`` and the statistics in ``store.movies`` current.
 
-    The stored ratings are read once, into Spark's keyed state, and a batch then costs what its own
-    rows cost. If another job has written ratings since the stream last ran, it starts afresh from
-    the table. Run it instead of ``upsert_ratings``, not beside it: both write the ratings table.
+    The stored ratings are read once, into Spark's keyed state, and a batch then touches only the
+    groups of its own rows. If another job has written ratings since the stream last ran, or they
+    have outgrown the groups, it starts afresh from the table. Run it instead of ``upsert_ratings``,
+    not beside it: both write the ratings table.
     """
-    name = step_of(_AVERAGES, f"from-{store.ratings.version(ignored_run=_AVERAGES)}")
+    groups = groups_for(running_averages(store).agg(F.sum("num_of_ratings")).first()[0] or 0)
+    name = step_of(_AVERAGES, f"from-{store.ratings.version(ignored_run=_AVERAGES)}-in-{groups}")
 
     def process(batch: DataFrame, tag: str) -> None:
         # Even a replayed batch that writes nothing has to run, for its state to be saved.
@@ -56,7 +58,7 @@ def update_averages(feed: DataFrame, store: Store, interval: str | None = None)
 
     store.starting_ratings.replace(store.ratings.read().select(RATING_FIELDS), name)
     publish_running_averages(store)
-    changes = changes_from(store.starting_ratings.stream_of(name), valid_ratings(feed))
+    changes = changes_from(store.starting_ratings.stream_of(name), valid_ratings(feed), groups)
     return start_stream(changes, store, name, process, interval)
 
 

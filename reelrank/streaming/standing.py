@@ -1,4 +1,8 @@
-"""Every user's current ratings as keyed state, to tell a re-rating from a first one."""
+"""The current ratings as keyed state, to tell a re-rating from a first one.
+
+The state is keyed by a hash group of the user-movie pair. A call into Python costs as much as
+thousands of ratings do, so a key per user would spend nearly all its time on calls.
+"""
 
 from __future__ import annotations
 
@@ -6,53 +10,96 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reelrank.functions.ratings import RATING_FIELDS
+from reelrank.functions.ratings import PAIR, RATING_FIELDS
+from reelrank.functions.shards import shard
+from reelrank.limits import parts_needed
 from reelrank.sources.schemas import RATINGS
 
-# A user's state is one such record per rated movie, so the catalogue bounds it.
-_RECORD = [("movie_id", "<i8"), ("rated_at", "<i8"), ("rating", "<f8")]
+# A group's state is one such record per pair, compressed.
+_RECORD = np.dtype(list(zip(RATING_FIELDS, ("<i8", "<i8", "<f8", "<i8"))))
+_CODEC = "zstd"
+
+_GROUP_RATINGS = 4_096
+_MIN_GROUPS = 2_048
+
+
+def groups_for(ratings: int) -> int:
+    """How many state groups suit so many ratings: a power of two, so that it rarely changes."""
+    return max(_MIN_GROUPS, 1 << (parts_needed(ratings, _GROUP_RATINGS) - 1).bit_length())
 
 
-def changes_from(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def changes_from(stored: DataFrame, incoming: DataFrame, groups: int = _MIN_GROUPS) -> DataFrame:
     """Per batch, the valid ``incoming`` ratings that become current, with ``previous_rating``.
 
-    Both are streams. ``stored`` must deliver the ratings so far in the first batch.
+    Both are streams. ``stored`` must deliver the ratings so far in the first batch, and the number
+    of ``groups`` must stay the same for as long as a checkpoint is used.
     """
     both = stored.withColumn("is_new", F.lit(False)).unionByName(
         incoming.withColumn("is_new", F.lit(True))
     )
-    return both.groupBy("user_id").applyInPandasWithState(
-        _update_user,
+    by_group = both.withColumn("group", shard(F.struct(*PAIR), groups)).groupBy("group")
+    return by_group.applyInPandasWithState(
+        _update_group,
         outputStructType=f"{RATINGS}, previous_rating double",
-        stateStructType="records binary",
+        stateStructType="pairs bigint, records binary",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
 
 
-def _update_user(
-    key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
+def _update_group(
+    _key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    records = np.frombuffer(state.get[0] if state.exists else b"", _RECORD).tolist()
-    standing = {movie: (at, rating) for movie, at, rating in records}
-    latest: dict[int, tuple[int, float]] = {}
+    records = _unpack(*state.get) if state.exists else np.empty(0, _RECORD)
+    is_new = np.zeros(len(records), bool)
     for chunk in chunks:
-        columns = (chunk[name].tolist() for name in ("is_new", "movie_id", "rated_at", "rating"))
-        for is_new, movie, at, rating in zip(*columns):
-            versions = latest if is_new else standing
-            versions[movie] = max(versions.get(movie, ()), (at, rating))
-
-    changes = []
-    for movie, (at, rating) in latest.items():
-        previous = standing.get(movie, ())
-        if (at, rating) > previous:
-            changes.append((key[0], movie, rating, at, previous[1] if previous else np.nan))
-            standing[movie] = at, rating
-    records = [(movie, *version) for movie, version in standing.items()]
-    state.update((np.array(records, _RECORD).tobytes(),))
-    if changes:
-        yield pd.DataFrame(changes, columns=[*RATING_FIELDS, "previous_rating"])
+        arrived = np.empty(len(chunk), _RECORD)
+        for name in RATING_FIELDS:
+            arrived[name] = chunk[name].to_numpy()
+        records, is_new = _contenders(
+            np.concatenate([records, arrived]), np.append(is_new, chunk["is_new"].to_numpy(bool))
+        )
+
+    wins = _ends_pair(records)
+    state.update(_pack(records[wins]))
+    changed = np.flatnonzero(wins & is_new)
+    if len(changed):
+        # The row before a winner is the rating it replaces, unless that row won another pair.
+        previous = np.where(wins[changed - 1], np.nan, records["rating"][changed - 1])
+        columns = {name: records[name][changed] for name in RATING_FIELDS}
+        yield pd.DataFrame({**columns, "previous_rating": previous})
+
+
+def _contenders(records: np.ndarray, is_new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's latest standing and latest new rating, the winner last. A tie changes nothing."""
+    order = np.lexsort(
+        (~is_new, records["rating"], records["rated_at"], records["movie_id"], records["user_id"])
+    )
+    records, is_new = records.take(order), is_new[order]
+    kept = np.empty(len(records), bool)
+    for side in (is_new, ~is_new):
+        kept[side] = _ends_pair(records.compress(side))
+    return records.compress(kept), is_new[kept]
+
+
+def _ends_pair(ordered: np.ndarray) -> np.ndarray:
+    users, movies = ordered["user_id"], ordered["movie_id"]
+    ends = np.ones(len(ordered), bool)
+    ends[:-1] = (users[1:] != users[:-1]) | (movies[1:] != movies[:-1])
+    return ends
+
+
+def _pack(records: np.ndarray) -> tuple[int, bytes]:
+    """Bytes at the same place in each record are alike, so they are put side by side."""
+    planes = records.view(np.uint8).reshape(-1, _RECORD.itemsize).T
+    return len(records), pa.compress(planes.tobytes(), _CODEC, asbytes=True)
+
+
+def _unpack(pairs: int, packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, pairs * _RECORD.itemsize, _CODEC), np.uint8)
+    return np.frombuffer(planes.reshape(_RECORD.itemsize, pairs).T.tobytes(), _RECORD)

@@ -11,6 +11,7 @@ from reelrank.plans import streams
 from reelrank.session import overridden
 from reelrank.sources.inputs import read_table, stream_table
 from reelrank.sources.schemas import RATINGS
+from reelrank.streaming import standing
 from reelrank.streaming.batches import DeliveryLog
 from reelrank.streaming.ratings import count_hourly_votes, hourly_votes, update_averages
 from tests.odd_tables import odd_tables
@@ -86,6 +87,25 @@ def test_averages_read_the_stored_ratings_only_when_they_start(spark, store, tmp
     assert after(4, 7, 3.0, 11) == (8, 3.0)
 
 
+def averages_after(spark, store, folder, users, rating, at):
+    """The number of state keys and the movie's statistics after so many users have rated it."""
+    fields = ("id user_id", "7L movie_id", f"{rating}D rating", f"{at}L rated_at")
+    sent = spark.range(users).selectExpr(*fields, "now() received_at")
+    sent.coalesce(1).write.mode("append").parquet(f"{folder}/rating_feed.parquet")
+    query = update_averages(stream_table(spark, str(folder), "rating_feed"), store)
+    query.awaitTermination()
+    [state] = query.lastProgress["stateOperators"]
+    movie = store.movies.read().first()
+    return state["numRowsTotal"], movie.avg_rating, movie.num_of_ratings
+
+
+def test_averages_keep_many_users_under_one_key_and_regroup(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(standing, "_MIN_GROUPS", 1)
+    store.movies.replace(spark.sql("SELECT '7' AS id"))
+    assert averages_after(spark, store, tmp_path, 24_000, rating=1, at=10) == (1, 1.0, 24_000)
+    assert averages_after(spark, store, tmp_path, 12_000, rating=5, at=11) == (8, 3.0, 24_000)
+
+
 def test_backlog_is_worked_off_in_bounded_batches(spark, store, odd_dir, tmp_path):
     for number in range(PIECES):
         write_tables(tmp_path, {"rating_feed": piece(odd_tables()["rating_feed"], number)})
