@@ -23,6 +23,7 @@ class Limits:
         task_scores: Scores that one task computes against a broadcast side.
         block_ratings: Most ratings that one task of a fit holds in memory.
         small_block_ratings: Ratings that it holds at a time while the movies are few.
+        aggregate_rows: Rows that one task of a ``bounded_aggregate`` takes in.
         hot_ratings: Ratings above which a user is never gathered in one task.
         tile_movies: Movies on each side of a tile of the co-rating matrix.
         tile_ratings: Ratings in such a tile.
@@ -35,6 +36,7 @@ class Limits:
     task_scores: int = 200_000_000
     block_ratings: int = 1_000_000
     small_block_ratings: int = 200_000
+    aggregate_rows: int = 500_000
     hot_ratings: int = 100_000
     tile_movies: int = 1_500
     tile_ratings: int = 4_000_000

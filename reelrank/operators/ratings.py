@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.aggregates import latest_submission
 from reelrank.functions.ratings import PAIR, RATING_FIELDS, is_valid_rating, on_scale, rating_id
 from reelrank.operators.joins import join_aggregate
+from reelrank.operators.sizes import bounded_aggregate
 
 
 def valid_ratings(*tables: DataFrame) -> DataFrame:
@@ -97,9 +98,9 @@ def account_for_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
         table.select(F.lit(name).alias("source"), defect.alias("defect"), *RATING_FIELDS)
         for name, table in sources.items()
     )
+    rows = reduce(DataFrame.unionByName, labelled)
     totals = (
-        reduce(DataFrame.unionByName, labelled)
-        .groupBy("source", "defect", *PAIR)
+        rows.groupBy("source", "defect", *PAIR)
         .agg(F.count("*").alias("rows"), F.count_distinct("rated_at", "rating").alias("versions"))
         .groupBy("source", "defect")
         .agg(
@@ -115,7 +116,8 @@ def account_for_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
     source_rows = F.sum("row_count").over(Window.partitionBy("source"))
     return (
-        totals.select("source", F.explode(outcomes).alias("outcome", "row_count"))
+        bounded_aggregate(totals, rows.count(), "row-totals")
+        .select("source", F.explode(outcomes).alias("outcome", "row_count"))
         .where("row_count > 0")
         .withColumn("share", F.col("row_count") / source_rows)
     )

@@ -1,4 +1,4 @@
-"""The shape of a set of current ratings, from which iterative operators lay out their work."""
+"""The size and shape of a set of ratings, from which operators lay out their work."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.shards import shard
 from reelrank.limits import Limits, parts_needed
+from reelrank.session import overridden
 from reelrank.sources.scratch import materialize
 
 # Fewer ratings than this are not worth a task of their own.
@@ -53,6 +54,24 @@ def blocks_needed(spark: SparkSession, ratings: int, cores: int | None = None) -
     return max(2, for_cores, parts_needed(ratings, Limits.of(spark).block_ratings))
 
 
+def bounded_aggregate(aggregate: DataFrame, input_rows: int, label: str) -> DataFrame:
+    """Compute an aggregate now, in tasks of about ``Limits.aggregate_rows`` input rows.
+
+    Spark sizes tasks by compressed bytes, but with nearly as many groups as rows a task's hash
+    table is many times that. A Parquet row group is the smallest piece that a scan can be cut into.
+    """
+    spark = aggregate.sparkSession
+    tasks = parts_needed(input_rows, Limits.of(spark).aggregate_rows)
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with overridden(spark, settings):
+        return materialize(aggregate, label)
+
+
 def with_user_part(ratings: DataFrame, sizes: RatingSizes) -> DataFrame:
     """Add ``part``, which cuts the ratings of split users into pieces of bounded size.
 
