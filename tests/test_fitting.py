@@ -112,6 +112,20 @@ def test_blocks_stay_small_as_the_ratings_grow(spark):
         assert largest < 220_000
 
 
+def test_a_task_receives_its_blocks_one_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"blocks": [batch.num_rows]})
+
+    ratings = spark.range(1_000_000).selectExpr("id div 9 user_id", "id % 50 movie_id", "3 rating")
+    settings = spark.conf.getAll
+    with RatingBlocks(ratings, cores=2) as blocks:
+        received = rows(blocks._packed.mapInArrow(sizes, "blocks bigint"))
+    assert blocks.count > blocks.tasks
+    assert received == [(1,)] * blocks.count
+    assert spark.conf.getAll == settings
+
+
 def test_warm_start_equals_plain_alternation(spark, odd_dir, any_limits):
     model = model_in(training.warm_start_factors(spark, odd_dir))
     expected = alternate(ratings_of(odd_dir), saved_vectors(odd_dir, "movie"), PENALTY, ITERATIONS)

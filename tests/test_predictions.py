@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from reelrank.operators.als import blocks
-from reelrank.plans import predictions, recommendations
+from reelrank.operators.matrix.tiles import ScoreGrid
+from reelrank.plans import evaluation, predictions, recommendations
 from reelrank.plans.inputs import exported_ratings
 from reelrank.session import overridden
 from tests.support import ask, assert_same_rows, by_sql, duck
@@ -71,6 +73,28 @@ def test_small_blocks_give_the_same_recommendations(spark, odd_dir, monkeypatch)
         assert_same_rows(recommendations.recommend_unseen(spark, odd_dir), expected)
 
 
+def test_tiles_stay_small_as_their_users_rate_more(spark):
+    def excluded(tile):
+        yield pa.record_batch({"pairs": [len(tile.excluded)]})
+
+    users, movies = (spark.range(n).selectExpr("id", "array(1D) features") for n in (2_000, 600))
+    grid = ScoreGrid(users, movies)
+    for count in (250_000, 1_000_000):
+        seen = spark.range(count).selectExpr("id % 2000 AS id", "id div 2000 AS match_id")
+        sizes = grid.map(excluded, "pairs bigint", seen)
+        total, largest = sizes.selectExpr("sum(pairs)", "max(pairs)").first()
+        assert total == count
+        assert largest < 300_000
+
+
+def test_finer_tiles_give_the_same_lists(spark, odd_dir, any_limits):
+    with overridden(spark, {"spark.reelrank.tile_exclusions": 20}):
+        audiences = recommendations.movie_audiences(spark, odd_dir)
+        quality = evaluation.ranking_quality(spark, odd_dir)
+    assert_same_rows(audiences, by_sql("movie_audiences", odd_dir))
+    assert_same_rows(quality, by_sql("ranking_quality", odd_dir))
+
+
 def test_list_length_is_a_setting(spark, odd_dir):
     top_ten = by_sql("top_movies_per_user", odd_dir)
     top_three = top_ten.filter(top_ten["place"].to_numpy() <= 3)
