@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.sources.key_filter import candidate_rows
 from reelrank.sources.scratch import materialize
 
 
@@ -32,13 +33,5 @@ def join_measured(
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """A semi join on all columns of ``wanted``, for rows that are too wide to shuffle in vain.
-
-    The rows first pass a bitmap of the wanted keys' hashes, which lets few others through. It has
-    at most 2^22 words however many keys there are, so it can always be broadcast.
-    """
-    digest = f"xxhash64({', '.join(wanted.columns)})"
-    word, bit = F.expr(f"shiftright({digest}, 42)"), F.expr(f"shiftleft(1L, int({digest} & 63))")
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "semi").join(wanted, wanted.columns, "semi")
+    """A semi join on all columns of ``wanted``, for rows that are too wide to shuffle in vain."""
+    return candidate_rows(rows, wanted).join(wanted, wanted.columns, "semi")

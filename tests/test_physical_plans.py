@@ -19,12 +19,13 @@ from reelrank.plans import recommendations, scoring
 from reelrank.plans.inputs import exported_ratings
 from reelrank.session import overridden
 from reelrank.sources.inputs import read_table
+from reelrank.sources.table import Table
 from tests.support import rows
 
 
-def plan_of(frame):
+def plan_of(frame, mode="simple"):
     with redirect_stdout(StringIO()) as printed:
-        frame.explain()
+        frame.explain(mode)
     return printed.getvalue()
 
 
@@ -78,6 +79,19 @@ def test_hot_key_is_split_in_a_join_with_its_aggregate(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_rewrite_does_not_shuffle_the_rows_it_replaces(spark, tmp_path, tight_limits, monkeypatch):
+    load = "transform(sequence(1, 1000), i -> xxhash64(id, i)) AS load"
+    wide = Table(spark, str(tmp_path), "id bigint, load array<bigint>", ["id"])
+    wide.replace(spark.range(1_000).selectExpr("id", load))
+    new, copies = spark.range(10, 1_000).selectExpr("id", "array(id) AS load"), []
+    monkeypatch.setattr(wide, "replace", lambda content, _tag: copies.append(content))
+    wide.upsert_and_rewrite(new, new.select("id"))
+    [copy] = copies
+    assert [len(load) for _, load in rows(copy)] == [1_000] * 10 + [1] * 990
+    units = re.findall(r"ShuffleQueryStage.*sizeInBytes=[\d.]+ (\w+)", plan_of(copy, "formatted"))
+    assert units and set(units) <= {"B", "KiB"}
+
+
 def test_an_iteration_shuffles_only_the_evidence(spark, odd_dir):
     with RatingBlocks(exported_ratings(spark, odd_dir)) as blocks:
         plan = plan_of(Fit(blocks, [Trial(2, 0.1)]).start_at_random(1).next_movies())

@@ -1,16 +1,21 @@
 """The jobs that refit and publish: whose rows they write, and in what shape."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from reelrank.jobs.predictions import publish
+from reelrank.model import FactorModel
 from reelrank.operators.als import blocks
 from reelrank.operators.matrix.tiles import ScoreGrid
+from reelrank.operators.scoring import prediction_lists
 from reelrank.plans import evaluation, predictions, recommendations
 from reelrank.plans.inputs import exported_ratings
 from reelrank.session import overridden
-from tests.support import ask, assert_same_rows, by_sql, duck
+from tests.support import ask, assert_same_rows, by_sql, duck, rows
 
 RATERS = "SELECT DISTINCT user_id::VARCHAR FROM current_export"
 
@@ -46,6 +51,31 @@ def test_refresh_writes_full_lists_and_leaves_the_others(spark, odd_dir, plan, r
     assert_same_rows(result.where("refreshed IS NOT TRUE"), untouched.to_arrow_table())
 
 
+def model_with_tastes(spark, tastes):
+    """4,000 users whose vectors point in so many directions, and 1,000 movies."""
+    vector = "transform(sequence(1, 6), i -> {} * xxhash64({}, i) / pow(2, 63)) AS features"
+    of_user = vector.format("pow(2, id div 2000)", f"id % {tastes}")
+    return FactorModel(
+        spark.range(4_000).selectExpr("id AS user_id", of_user),
+        spark.range(1_000).selectExpr("id AS movie_id", vector.format(1, "-id")),
+    )
+
+
+def test_lists_of_users_with_one_taste_share_their_space(spark, store):
+    publish(store, model_with_tastes(spark, 200))
+    entries = store.predictions.read().selectExpr("sum(size(movie_ids))").first()[0]
+    assert entries == 4_000 * 1_000
+    assert sum(file.stat().st_size for file in Path(store.root).rglob("*.parquet")) < entries / 4
+
+
+def test_users_with_one_taste_are_spread_over_the_tasks(spark):
+    with overridden(spark, {"spark.reelrank.task_scores": 500_000}):
+        lists = prediction_lists(model_with_tastes(spark, 1))
+    sizes = [size for _, size in rows(lists.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 4_000
+    assert max(sizes) < 1_000
+
+
 def test_recommendations_are_stored_movies_that_the_user_has_not_rated(spark, odd_dir):
     candidates = """SELECT user_id, list((movie_id, title))
         FROM (SELECT DISTINCT user_id FROM current_export)

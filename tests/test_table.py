@@ -51,6 +51,13 @@ def test_rewrite_replaces_all_rows_of_the_given_keys(table, frame):
     assert rows(table.read()) == [("a", 1), ("c", 3)]
 
 
+def test_rewrite_keeps_null_and_repeated_keys_and_pending_upserts(table, frame, any_limits):
+    table.replace(frame((None, 0), ("a", 1), ("a", 1), ("b", 2), ("b", 2)))
+    table.upsert(frame(("d", 4)))
+    table.upsert_and_rewrite(frame(("b", 3)), frame(("b", 0), ("b", 0), (None, 0)).select("id"))
+    assert rows(table.read()) == [(None, 0), ("a", 1), ("a", 1), ("b", 3), ("d", 4)]
+
+
 def test_tagged_write_happens_once(spark, tmp_path, frame):
     log = Table(spark, str(tmp_path), SCHEMA)
     for tag in ("first", "first", "second"):
