Shuffle less on the way to because_you_liked's tiles

Symptom: because_you_liked wrote and read 562 MB of shuffle for 5M ratings, 0.03 GB of input.
Evidence: The similarity matrix took 162 MB as doubles that hardly compress, the baskets 145 MB in three shuffles with unused ratings, the ratings copied per tile 92 MB and the picks 82 MB.
Fix: The matrix travels as counts of common fans and is divided in the tile, two tiles of a share run in one task that receives each rating once and merges their picks, and pair_sums shuffles by user once and carries ratings only if it is given them.
Effect: at 1 GB of input CPU 1695 -> 1254 s, shuffle 5.70 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.06 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 9848 -> 8464 s, shuffle 41.42 -> 23.65 GB, spill 1.01 -> 0.43 GB, read 6.49 -> 6.46 GB, longest task 106 -> 58 s, peak JVM execution memory of a task 1443 -> 738 MB; with hot keys, at 1 GB of input CPU 1082 -> 1274 s, shuffle 4.41 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.86 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 587 -> 453 MB.

@@ -27,7 +27,6 @@ from reelrank.sources.scratch import materialize
 MIN_COMMON_USERS = 10
 
 _SUMS = ["n", "x", "y", "xx", "yy", "xy"]
-_PAIR_SUMS = "movie_id bigint, neighbour_id bigint, " + ", ".join(f"{s} double" for s in _SUMS)
 # A variance below this share of the sum of squares is rounding noise on constant ratings.
 _NOISE = 1e-12
 # With smaller groups more users fit a tile, so fewer tiles report on each pair of movies.
@@ -67,14 +66,17 @@ def pair_sums(ratings: DataFrame, movies: DataFrame, min_common: int = 1) -> Dat
     """One row per unordered pair of ``movie_id`` and ``neighbour_id`` with enough common raters.
 
     ``n`` counts those, and the other columns sum their ratings ``x`` and ``y`` and the products.
-    ``movies`` are those that take part, with the ``count`` of their ratings.
+    Rows without a ``rating`` column are only counted. ``movies`` are those that take part, with the
+    ``count`` of their ratings.
     """
+    sums = _SUMS if "rating" in ratings.columns else ["n"]
+    schema = "movie_id bigint, neighbour_id bigint, " + ", ".join(f"{s} double" for s in sums)
     return (
         _tiled_baskets(ratings, movies)
         .groupBy("low", "high", "share")
-        .applyInArrow(lambda tile: _sums_in_tile(tile, min_common), _PAIR_SUMS)
+        .applyInArrow(lambda tile: _sums_in_tile(tile, sums, min_common), schema)
         .groupBy("movie_id", "neighbour_id")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .agg(*(F.sum(name).alias(name) for name in sums))
         .where(F.col("n") >= min_common)
     )
 
@@ -84,24 +86,25 @@ def _tiled_baskets(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     spark = ratings.sparkSession
     limits = Limits.of(spark)
     groups = max(_MIN_GROUPS, parts_needed(movies.count(), limits.tile_movies))
-    movies = movies.withColumn("group", shard("movie_id", groups))
-    sizes = dict(movies.groupBy("group").sum("count").collect())
+    own_group = shard("movie_id", groups).alias("group")
+    sizes = dict(movies.groupBy(own_group).sum("count").collect())
     loads = F.expr(f"array({', '.join(f'{sizes.get(group, 0)}L' for group in range(groups))})")
     shares = F.ceil((loads[F.col("low")] + loads[F.col("high")]) / limits.tile_ratings)
     tiles = groups * (groups + parts_needed(sum(sizes.values()), limits.tile_ratings))
+    fields = [name for name in ("movie_id", "rating") if name in ratings.columns]
+    # One shuffle by user serves both the baskets and the window over them.
     return (
         ratings.join(movies, "movie_id")
-        .repartition("user_id", "group")
-        .groupBy("user_id", "group")
-        .agg(F.collect_list(F.struct("movie_id", "rating")).alias("basket"))
+        .repartition("user_id")
+        .groupBy("user_id", own_group)
+        .agg(F.collect_list(F.struct(*fields)).alias("basket"))
         .withColumn("rated_groups", F.collect_list("group").over(Window.partitionBy("user_id")))
         .withColumn("other", F.explode("rated_groups"))
         .where("other != group OR size(basket) > 1")
         .selectExpr(
             "user_id",
             "group",
-            "basket.movie_id AS movie_ids",
-            "basket.rating AS ratings",
+            *(f"basket.{name} AS {name}s" for name in fields),
             "least(group, other) AS low",
             "greatest(group, other) AS high",
         )
@@ -110,16 +113,16 @@ def _tiled_baskets(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def _sums_in_tile(tile: pa.Table, min_common: int) -> pa.Table:
-    """``_SUMS`` over the tile's common users, for each unordered pair of movies that has any."""
+def _sums_in_tile(tile: pa.Table, names: list[str], min_common: int) -> pa.Table:
+    """The sums over the tile's common users, for each unordered pair of movies that has any."""
     # Every user has a basket on both sides, so sorting lines the two up.
     low, high = (
         tile.filter(pc.equal(tile["group"], tile[side])).sort_by("user_id")
         for side in ("low", "high")
     )
-    low_ratings, high_ratings = flattened(low["ratings"]), flattened(high["ratings"])
-    rater = np.repeat(np.arange(low.num_rows), list_lengths(low["ratings"]))
-    basket_sizes = list_lengths(high["ratings"])
+    ratings = [flattened(side["ratings"]) for side in (low, high) if "ratings" in side.column_names]
+    rater = np.repeat(np.arange(low.num_rows), list_lengths(low["movie_ids"]))
+    basket_sizes = list_lengths(high["movie_ids"])
     basket_ends = basket_sizes.cumsum()
     neighbour_ids, columns = np.unique(flattened(high["movie_ids"]), return_inverse=True)
     is_diagonal = tile["low"][0] == tile["high"][0]
@@ -128,10 +131,13 @@ def _sums_in_tile(tile: pa.Table, min_common: int) -> pa.Table:
     for movie_id, own in grouped(flattened(low["movie_ids"])):
         sizes = basket_sizes[rater[own]]
         others = np.arange(sizes.sum()) + np.repeat(basket_ends[rater[own]] - sizes.cumsum(), sizes)
-        x, y = np.repeat(low_ratings[own], sizes), high_ratings[others]
+        summed = [None]
+        if ratings:
+            x, y = np.repeat(ratings[0][own], sizes), ratings[1][others]
+            summed += [x, y, x * x, y * y, x * y]
         add_up = partial(np.bincount, columns[others], minlength=len(neighbour_ids))
-        row = np.array([add_up(terms) for terms in (None, x, y, x * x, y * y, x * y)])
+        row = np.array([add_up(terms) for terms in summed], np.float64)
         kept = (row[0] >= fewest) & ((neighbour_ids > movie_id) | (not is_diagonal))
         pairs.append(np.array([np.full(kept.sum(), movie_id), neighbour_ids[kept]]))
         sums.append(row[:, kept])
-    return pa.table([*np.hstack(pairs), *np.hstack(sums)], ["movie_id", "neighbour_id", *_SUMS])
+    return pa.table([*np.hstack(pairs), *np.hstack(sums)], ["movie_id", "neighbour_id", *names])

@@ -3,6 +3,9 @@
 A user's scores are their likes times the similarity matrix. As a join that would be one row per
 like and similar movie. Here the candidates are hashed into groups and the users into shares. A
 *tile* multiplies one share by one group's columns, and only each user's best few become rows.
+
+Every share needs the whole matrix, so it travels as counts of common fans, which compress far
+better than the similarities that a tile makes of them.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import LIKED_FROM, PAIR
@@ -28,6 +31,9 @@ _PICKS = "user_id bigint, movie_id bigint, score double, because_id bigint"
 _PICK_FIELDS = pa.schema(
     {"user_id": pa.int64(), "movie_id": pa.int64(), "score": pa.float64(), "because_id": pa.int64()}
 )
+# A *strip* is so many tiles of one share. They run in one task, which passes on only each user's
+# best of them all. Longer strips would shuffle less, but leave the task more to sort.
+_STRIP_TILES = 2
 
 
 def recommend_by_likes(current: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -40,32 +46,17 @@ def recommend_by_likes(current: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     check_list_length(k)
     spark, limits = current.sparkSession, Limits.of(current.sparkSession)
     is_liked = F.col("rating") >= LIKED_FROM
-    likes = current.where(is_liked).select(*PAIR, "rating")
+    likes = current.where(is_liked).select(PAIR)
     fans = materialize(likes.groupBy("movie_id").count(), "movies")
-    similar = materialize(_similarities(likes, fans), "similarities")
+    pairs = materialize(pair_sums(likes, fans), "pairs")
     groups = max(
         parts_needed(fans.count(), limits.tile_movies),
-        parts_needed(similar.count(), limits.tile_ratings),
+        parts_needed(2 * pairs.count(), limits.tile_ratings),
     )
     shares = blocks_needed(spark, current.count())
 
-    # A like bears on every group. Any other rating only rules out its own movie.
-    own_group = shard("movie_id", groups)
-    reached = F.when(is_liked, F.sequence(F.lit(0), F.lit(groups - 1)))
-    rated = current.select(
-        *PAIR,
-        is_liked.alias("is_liked"),
-        shard("user_id", shares).alias("share"),
-        F.explode(reached.otherwise(F.array(own_group))).alias("group"),
-    )
-    links = (
-        similar.groupBy("liked_id", own_group.alias("group"))
-        .agg(F.collect_list(F.struct("movie_id", "similarity")).alias("links"))
-        .select("liked_id", "group", "links.movie_id", "links.similarity")
-        .withColumn("share", each_shard(shares))
-    )
-    tile, tasks = ["group", "share"], partitions_for(spark, groups * shares)
-    left, right = (side.repartition(tasks, *tile).groupBy(tile) for side in (rated, links))
+    rated = current.select(is_liked.alias("is_liked"), "movie_id", "user_id")
+    left, right = _tiles(rated, _similarities(pairs, fans, groups), groups, shares)
     picks = left.cogroup(right).applyInArrow(lambda one, other: _pick(one, other, k), _PICKS)
     merit = F.rint(F.col("score") * 10**SIMILARITY_DECIMALS)
     return top_per_group(picks, "user_id", [merit.desc(), "movie_id"], k).select(
@@ -73,19 +64,51 @@ def recommend_by_likes(current: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     )
 
 
-def _similarities(likes: DataFrame, fans: DataFrame) -> DataFrame:
-    """The ``similarity`` of each ``liked_id`` to every other ``movie_id`` that shares a fan."""
+def _similarities(pairs: DataFrame, fans: DataFrame, groups: int) -> DataFrame:
+    """The similarity matrix as counts, in one row per ``liked_id`` and ``group`` of candidates.
+
+    The liked movie has so many ``fans``, and so many in ``common`` with each listed ``movie_id``.
+    It also lists itself, so that every candidate has a row with its ``fans`` in its own group.
+    """
+    both_ways = pairs.selectExpr(
+        "stack(2, movie_id, neighbour_id, neighbour_id, movie_id) AS (liked_id, movie_id)",
+        "int(n) AS common",
+    )
+    # Sorted lists resemble each other, and so compress.
     return (
-        pair_sums(likes, fans)
-        .join(fans.toDF("movie_id", "fans"), "movie_id")
-        .join(fans.toDF("neighbour_id", "other_fans"), "neighbour_id")
-        .selectExpr(
-            "stack(2, movie_id, neighbour_id, neighbour_id, movie_id) AS (liked_id, movie_id)",
-            "n / sqrt(double(fans) * other_fans) AS similarity",
-        )
+        both_ways.union(fans.selectExpr("movie_id AS liked_id", "movie_id", "int(count)"))
+        .groupBy(shard("movie_id", groups).alias("group"), "liked_id")
+        .agg(F.sort_array(F.collect_list(F.struct("movie_id", "common"))).alias("links"))
+        .select("liked_id", "group", "links.movie_id", "links.common")
+        .join(fans.toDF("liked_id", "fans"), "liked_id")
     )
 
 
+def _tiles(rated: DataFrame, links: DataFrame, groups: int, shares: int) -> list[GroupedData]:
+    """Both sides grouped by tile. A rating is shuffled once per strip, and copied on arrival."""
+    per_share = parts_needed(groups, _STRIP_TILES)
+    tasks = partitions_for(rated.sparkSession, shares * per_share)
+    first, own_group = shard("user_id", shares) * per_share, shard("movie_id", groups)
+    strip = _reached(F.sequence(first, first + per_share - 1), first + own_group % per_share)
+    groups_of_strip = F.expr(f"sequence(strip % {per_share}, {groups - 1}, {per_share})")
+    rated = (
+        rated.select(strip.alias("strip"), "*")
+        .repartitionById(tasks, "strip")
+        .withColumn("group", _reached(groups_of_strip, own_group))
+    )
+    links = (
+        links.withColumn("share", each_shard(shares))
+        .selectExpr(f"share * {per_share} + group % {per_share} AS strip", *links.columns)
+        .repartitionById(tasks, "strip")
+    )
+    return [side.groupBy("strip", "group") for side in (rated, links)]
+
+
+def _reached(parts: Column, own: Column) -> Column:
+    """A like bears on all ``parts``. Any other rating only rules out its movie in its ``own``."""
+    return F.explode(F.when(F.col("is_liked"), parts).otherwise(F.array(own)))
+
+
 def _pick(rated: pa.Table, links: pa.Table, k: int) -> pa.Table:
     picks = list(_picks_per_user(rated, links, k)) if rated.num_rows and links.num_rows else []
     if not picks:
@@ -99,7 +122,9 @@ def _picks_per_user(rated: pa.Table, links: pa.Table, k: int) -> Iterator[tuple[
     liked_ids, lengths = links["liked_id"].to_numpy(), list_lengths(links["movie_id"])
     ends, sources = lengths.cumsum(), np.repeat(liked_ids, lengths)
     movie_ids, columns = np.unique(flattened(links["movie_id"]), return_inverse=True)
-    similarities = flattened(links["similarity"])
+    fans = links["fans"].to_numpy().astype(np.float64)
+    other_fans = fans[positions_in(liked_ids, movie_ids)]
+    similarities = flattened(links["common"]) / np.sqrt(fans.repeat(lengths) * other_fans[columns])
     rated_ids = rated["movie_id"].to_numpy()
     liked_rows = np.where(rated["is_liked"].to_numpy(), positions_in(liked_ids, rated_ids), -1)
     seen_columns = positions_in(movie_ids, rated_ids)
