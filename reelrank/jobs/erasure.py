@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import id_text
+from reelrank.functions.ratings import PAIR, id_text
 from reelrank.model import FactorModel
 from reelrank.operators.averages import movie_averages, movies_with_averages
 from reelrank.sources.models import load_model, load_model_params, model_paths, save_model
@@ -41,12 +41,14 @@ def erase_inactive_users(store: Store, active_since: int) -> Erasure:
         recent = ratings.where(F.col("rated_at") >= active_since)
         active = materialize(recent.select("user_id").distinct(), "users")
         named = active.select(id_text("user_id").alias("id"))
+        losses = materialize(_losses(ratings, active), "losses")
+        lost_ratings = losses.agg(F.sum("lost")).first()[0] or 0
         affected = {
-            "movies": _correct_averages(store.movies, ratings, active),
+            "movies": _correct_averages(store.movies, losses),
             "predictions": _keep_only(store.predictions, named),
             "recommendations": _keep_only(store.recommendations, active),
             "user_vectors": _keep_vectors(store, active),
-            "ratings": _keep_only(store.ratings, active),
+            "ratings": _keep_only(store.ratings, active, ratings, lost_ratings),
         }
     tables = (store.ratings, store.predictions, store.recommendations)
     to_expire = [path for table in tables for path in table.superseded_paths()]
@@ -54,20 +56,39 @@ def erase_inactive_users(store: Store, active_since: int) -> Erasure:
     return Erasure(affected, to_expire + model_paths(store.spark, store.candidate_folder))
 
 
-def _correct_averages(movies: Table, ratings: DataFrame, active: DataFrame) -> int:
-    lost = ratings.join(active, "user_id", "left_anti").select(id_text("movie_id").alias("id"))
-    losing = movies.read().join(lost.distinct(), "id", "semi")
-    averages = movie_averages(ratings.join(active, "user_id", "semi"))
-    corrected = materialize(movies_with_averages(losing, averages, keep_unrated=True), "movies")
+def _losses(ratings: DataFrame, active: DataFrame) -> DataFrame:
+    """Per movie that loses ratings, how many are ``lost`` and the statistics of the rest."""
+    votes = (
+        ratings.select(*PAIR, "rating")
+        .join(active.withColumn("stays", F.lit(True)), "user_id", "left")
+        .selectExpr("movie_id", "stays", "if(stays, rating, NULL) AS rating")
+    )
+    return (
+        movie_averages(votes, F.count_if(F.isnull("stays")).alias("lost"))
+        .where("lost > 0")
+        .withColumn("num_of_ratings", F.col("num_of_ratings") - F.col("lost"))
+    )
+
+
+def _correct_averages(movies: Table, losses: DataFrame) -> int:
+    corrected = materialize(movies_with_averages(movies.read(), losses), "movies")
     count = corrected.count()
     if count:
         movies.upsert(corrected)
     return count
 
 
-def _keep_only(table: Table, users: DataFrame) -> int:
-    rows = table.snapshot()
-    count = rows.join(users, users.columns, "left_anti").count()
+def _keep_only(
+    table: Table, users: DataFrame, rows: DataFrame | None = None, count: int | None = None
+) -> int:
+    """Delete the rows of all other users and return their ``count``.
+
+    A caller that already has that count, or a snapshot of the table's ``rows``, saves their scans.
+    """
+    if rows is None:
+        rows = table.snapshot()
+    if count is None:
+        count = rows.join(users, users.columns, "left_anti").count()
     if count:
         table.replace(rows.join(users, users.columns, "semi").select(rows.columns))
     return count

@@ -1,9 +1,11 @@
 """Erasing inactive users survives a stop and says which folders still hold them."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.jobs.erasure import erase_inactive_users
 from reelrank.operators.ratings import keyed_ratings
@@ -36,3 +38,41 @@ def test_stopped_erasure_ends_with_the_same_tables(spark, store, last_written):
         if 2 in pq.read_table(file).to_pydict().get("user_id", [])
     }
     assert holding == set(erased.to_expire)
+
+
+def test_ratings_are_merged_once_and_read_three_times(spark, store, monkeypatch):
+    votes = [(user, movie, 3.0, 98 + user) for user in range(4) for movie in range(5)]
+    movies = [(str(movie), None, None, None, None, 2.5, 7) for movie in range(5)]
+    store.ratings.replace(keyed_ratings(spark.createDataFrame(votes, schemas.RATINGS)))
+    store.movies.replace(spark.createDataFrame(movies, schemas.STORED_MOVIES))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def tally():
+        rows_read.add(1)
+        return True
+
+    tallied = store.ratings.read().where(F.udf(tally, "boolean").asNondeterministic()())
+    monkeypatch.setattr(store.ratings, "snapshot", Mock(return_value=tallied))
+    affected = erase_inactive_users(store, ACTIVE_SINCE).affected
+
+    assert (affected["ratings"], affected["movies"]) == (10, 5)
+    assert rows_read.value <= 3 * len(votes)
+    store.ratings.snapshot.assert_called_once()
+
+
+def test_odd_ratings_are_counted_and_a_second_run_writes_nothing(spark, store, any_limits):
+    kept = [(1, None, 2.0, 5), (1, 1, 3.0, None), *2 * [(1, 1, 4.5, 100)], (1, 2, None, 5)]
+    lost = [(None, 1, 1.0, 100), (2, None, 1.0, 5), (2, 2, 1e300, None), *2 * [(3, 9, 1.0, 99)]]
+    movies = [(name, None, None, None, None, 2.5, 7) for name in ("1", "2", "3")]
+    store.ratings.replace(spark.createDataFrame(kept + lost, schemas.RATINGS))
+    store.movies.replace(spark.createDataFrame(movies, schemas.STORED_MOVIES))
+
+    affected = erase_inactive_users(store, ACTIVE_SINCE).affected
+    assert (affected["ratings"], affected["movies"]) == (len(lost), 2)
+    assert rows(store.ratings.read()) == kept
+    statistics = rows(store.movies.read().select("id", "avg_rating", "num_of_ratings"))
+    assert statistics == [("1", 4.0, 3), ("2", None, 1), ("3", 2.5, 7)]
+
+    versions = store.ratings.version(), store.movies.version()
+    assert not any(erase_inactive_users(store, ACTIVE_SINCE).affected.values())
+    assert (store.ratings.version(), store.movies.version()) == versions
