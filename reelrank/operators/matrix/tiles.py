@@ -7,6 +7,7 @@ wants from the tile (the best ten, a sum, a list) becomes rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from copy import copy
 from typing import NamedTuple
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.shards import each_shard, shard
@@ -37,6 +38,8 @@ LEFT, RIGHT, EXCLUDED = range(3)
 CHUNK_SCORES = 1 << 17
 # Fewer scores than this are not worth a task of their own.
 _MIN_TASK_SCORES = 1 << 19
+# Quantiles are taken before the number of tasks is known; so many for each keep their ranges even.
+_QUANTILES_PER_TASK = 10
 
 
 class Tile(NamedTuple):
@@ -88,13 +91,16 @@ def as_vectors(table: DataFrame, id_column: str) -> DataFrame:
     return table.select(F.col(id_column).cast("bigint").alias("id"), "features")
 
 
-def measure(left: DataFrame, right: DataFrame) -> tuple[int, int, int]:
-    """The row counts of two vector tables and the length of their vectors, in one job."""
-    both = left.selectExpr("true AS is_left", "0 AS length").unionByName(
-        right.selectExpr("false AS is_left", "size(features) AS length")
+def measure(left: DataFrame, right: DataFrame, *further: str) -> tuple:
+    """The row counts of two vector tables and the length of their vectors, in one job.
+
+    Any ``further`` aggregates of the left table's columns follow them. Those must skip nulls.
+    """
+    both = left.withColumns({"is_left": F.lit(True), "length": F.lit(0)}).unionByName(
+        right.selectExpr("false AS is_left", "size(features) AS length"), allowMissingColumns=True
     )
     sizes = ["count_if(is_left)", "count_if(NOT is_left)", "coalesce(max(length), 0)"]
-    return tuple(both.selectExpr(*sizes).first())
+    return tuple(both.selectExpr(*sizes, *further).first())
 
 
 def map_tiles(
@@ -129,12 +135,17 @@ class ScoreGrid:
 
     The right table is counted first. It is broadcast if it is within ``Limits.broadcast_values``;
     otherwise it is cut into blocks as the left one always is, and shuffled to the tiles.
+
+    With ``by_direction`` the count also notes which ways the left vectors point, which spares
+    ``map_by_direction`` a scan of them.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame) -> None:
+    def __init__(self, left: DataFrame, right: DataFrame, by_direction: bool = False) -> None:
         spark = left.sparkSession
         limits = Limits.of(spark)
-        left_rows, right_rows, length = measure(left, right)
+        quantiles = _direction_quantiles(spark) if by_direction else "NULL"
+        measured = _with_direction(left) if by_direction else left
+        left_rows, right_rows, length, directions = measure(measured, right, quantiles)
         self._right = right
         self._shared_right = None
         self.right_rows = right_rows
@@ -142,7 +153,7 @@ class ScoreGrid:
         if right_rows * length <= limits.broadcast_values:
             self._shared_right = spark.sparkContext.broadcast(tuple(to_vectors(right.toArrow())))
             self.right_blocks = 1
-        self._set_left(left, left_rows)
+        self._set_left(left, left_rows, directions)
 
     def with_left(self, left: DataFrame) -> ScoreGrid:
         """The grid of another left table, which shares the broadcast of the right one."""
@@ -150,9 +161,10 @@ class ScoreGrid:
         grid._set_left(left, left.count())
         return grid
 
-    def _set_left(self, left: DataFrame, rows: int) -> None:
+    def _set_left(self, left: DataFrame, rows: int, directions: list[float] | None = None) -> None:
         limits = Limits.of(left.sparkSession)
         self._left = left
+        self._directions = directions
         self.left_blocks = parts_needed(rows, limits.tile_rows)
         if self._shared_right:
             scores = rows * self.right_rows
@@ -207,13 +219,22 @@ class ScoreGrid:
                 if len(left.ids) and len(right.ids):
                     yield from function(Tile(left, right))
 
+        return self._direction_ranges().sortWithinPartitions("cosine", "id").mapInArrow(run, schema)
+
+    def _direction_ranges(self) -> DataFrame:
+        """The left vectors with their ``cosine``, and one range of it in each partition."""
         partitions = partitions_for(self._left.sparkSession, self.left_blocks)
-        cosine = F.try_divide(F.get("features", 0), norm(F.col("features")))
+        left, known = _with_direction(self._left), self._directions
+        if not known or partitions == 1:
+            return left.drop("direction").repartitionByRange(partitions, "cosine", "id")
+        cuts = F.lit([known[part * len(known) // partitions] for part in range(1, partitions)])
+        direction = F.col("direction")
+        place = F.array_position(F.sort_array(F.array_append(cuts, direction)), direction)
         return (
-            self._left.withColumn("cosine", cosine.cast("float"))
-            .repartitionByRange(partitions, "cosine", "id")
-            .sortWithinPartitions("cosine", "id")
-            .mapInArrow(run, schema)
+            left.withColumn("range_no", place.cast("int") - 1)
+            .drop("direction")
+            .repartitionById(partitions, "range_no")
+            .drop("range_no")
         )
 
     def _exclusions(self, pairs: DataFrame, row_start: Column) -> DataFrame:
@@ -228,6 +249,23 @@ class ScoreGrid:
         )
 
 
+def _with_direction(vectors: DataFrame) -> DataFrame:
+    """Add the ``cosine`` with the first axis, and a finite ``direction`` that follows it.
+
+    A tiny offset from the id breaks ties, so that equal vectors can be cut into several ranges.
+    """
+    cosine = F.try_divide(F.get("features", 0), norm(F.col("features")))
+    direction = F.expr("coalesce(nanvl(double(cosine), 2), -2) + xxhash64(id) / pow(2, 90)")
+    return vectors.withColumn("cosine", cosine.cast("float")).withColumn("direction", direction)
+
+
+def _direction_quantiles(spark: SparkSession) -> str:
+    """An aggregate for evenly spaced quantiles of ``direction``, enough for any number of tasks."""
+    steps = _QUANTILES_PER_TASK * partitions_for(spark, sys.maxsize)
+    shares = ", ".join(f"{step / steps}D" for step in range(steps))
+    return f"approx_percentile(direction, array({shares}), {steps})"
+
+
 def _cells(exclusions: pa.Table, left: Vectors, right: Vectors) -> np.ndarray:
     if not exclusions.num_rows:
         return np.empty(0, np.int64)

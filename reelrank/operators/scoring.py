@@ -45,9 +45,10 @@ def score_pairs(pairs: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
-def user_movie_grid(model: FactorModel) -> ScoreGrid:
+def user_movie_grid(model: FactorModel, by_direction: bool = False) -> ScoreGrid:
     """Users on the left, movies on the right."""
-    return ScoreGrid(as_vectors(model.users, "user_id"), as_vectors(model.movies, "movie_id"))
+    users, movies = as_vectors(model.users, "user_id"), as_vectors(model.movies, "movie_id")
+    return ScoreGrid(users, movies, by_direction)
 
 
 def all_predictions(model: FactorModel) -> DataFrame:
@@ -59,7 +60,7 @@ def all_predictions(model: FactorModel) -> DataFrame:
 
 def prediction_lists(model: FactorModel) -> DataFrame:
     """Per ``user_id`` all ``movie_ids``, best first, and their ``predicted_ratings``."""
-    return lists_of(user_movie_grid(model))
+    return lists_of(user_movie_grid(model, by_direction=True))
 
 
 def lists_of(grid: ScoreGrid) -> DataFrame:

@@ -11,7 +11,7 @@ from reelrank.jobs.predictions import publish
 from reelrank.model import FactorModel
 from reelrank.operators.als import blocks
 from reelrank.operators.matrix.tiles import ScoreGrid
-from reelrank.operators.scoring import prediction_lists
+from reelrank.operators.scoring import lists_of, prediction_lists, user_movie_grid
 from reelrank.plans import evaluation, predictions, recommendations
 from reelrank.plans.inputs import exported_ratings
 from reelrank.session import overridden
@@ -76,6 +76,35 @@ def test_users_with_one_taste_are_spread_over_the_tasks(spark):
     assert max(sizes) < 1_000
 
 
+def test_publishing_reads_the_users_twice(spark, store):
+    model, rows_read = model_with_tastes(spark, 200), spark.sparkContext.accumulator(0)
+
+    def tally():
+        rows_read.add(1)
+        return True
+
+    tallied = model.users.where(F.udf(tally, "boolean").asNondeterministic()())
+    with overridden(spark, {"spark.reelrank.task_scores": 500_000}):
+        publish(store, FactorModel(tallied, model.movies))
+    assert store.predictions.read().count() == 4_000
+    assert rows_read.value <= 2 * 4_000
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_zero_infinite_and_repeated_vectors_keep_their_lists(spark, copies):
+    vectors = [[0.0, 0.0], [0.0, 0.0], [float("inf"), 1.0], [-1.0, 0.0], [1.0, 2.0], [2.0, 4.0]]
+    schema = "{}_id bigint, features array<float>"
+    model = FactorModel(
+        spark.createDataFrame(copies * list(enumerate(vectors)), schema.format("user")),
+        spark.createDataFrame([(1, [1.0, 0.5]), (2, [0.5, 1.0])], schema.format("movie")),
+    )
+    with overridden(spark, {"spark.reelrank.task_scores": 1}):
+        lists = rows(prediction_lists(model))
+        assert lists == rows(lists_of(user_movie_grid(model)))
+    assert len(lists) == copies * len(vectors)
+    assert lists[:copies] == copies * [(0, [1, 2], [0.5, 0.5])]
+
+
 def test_recommendations_are_stored_movies_that_the_user_has_not_rated(spark, odd_dir):
     candidates = """SELECT user_id, list((movie_id, title))
         FROM (SELECT DISTINCT user_id FROM current_export)
